@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 ColumnOrName = Column | str
 
 
+def quoted(name: str) -> str:
+    """A column name as an SQL identifier. It may come from a file's header, and hold dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def as_column(column: ColumnOrName) -> Column:
-    """A name is taken literally, dots and backticks included, because it may come from a file's header."""
-    if isinstance(column, str):
-        return F.col("`" + column.replace("`", "``") + "`")
-    return column
+    """The column itself, or the one with literally this name."""
+    return F.col(quoted(column)) if isinstance(column, str) else column
 
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:

@@ -23,7 +23,7 @@ _RECORD = r'(?:[^"\r\n]++|\r(?!\n)|"[^"]*+"?)++'
 
 def csv_records(content: Column) -> Column:
     """The non-empty records of a file. They end at LF or CRLF outside quotes; a byte-order mark is dropped."""
-    text = F.when(content.startswith("﻿"), F.substr(content, F.lit(2))).otherwise(content)
+    text = F.when(content.startswith("\N{BYTE ORDER MARK}"), F.substr(content, F.lit(2))).otherwise(content)
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 

@@ -28,7 +28,7 @@ def spelling_key(label: ColumnOrName) -> Column:
     """What is left of a label without differences in Unicode form, case and spacing. Accents still matter."""
     # Spark has no NFC function, but ships ICU for its collations.
     composed = F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), as_column(label), F.lit(False))
-    return F.trim(F.regexp_replace(F.lower(composed), "[ \t\r\n ]+", " "))
+    return F.trim(F.regexp_replace(F.lower(composed), "[ \t\r\n\N{NO-BREAK SPACE}]+", " "))
 
 
 def most_frequent(label: str, count: str = "row_count") -> Column:

@@ -76,7 +76,6 @@ def read_as(text: Column, data_type: DataType) -> Column:
     return text.try_cast(data_type)
 
 
-def or_fail(value: Column, text: Column, what: str) -> Column:
+def or_fail(value: Column, text: Column, complaint: str) -> Column:
     """``value`` as read from ``text``; the job fails where there was text but it could not be read."""
-    complaint = F.concat(F.lit(f"Unreadable {what}: "), text)
-    return F.coalesce(value, F.when(text.isNotNull(), F.raise_error(complaint)))
+    return F.coalesce(value, F.when(text.isNotNull(), F.raise_error(F.concat(F.lit(f"{complaint}: "), text))))

@@ -9,39 +9,38 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.labels import SPEND_SEGMENTS, threshold_label
 from tillroll.functions.money import log_scale
+from tillroll.operators.moments import value_counts
 from tillroll.operators.segments import spend_cuts, user_totals
 
 
 def natural_spend_segments(rows: DataFrame, max_passes: int = 50) -> DataFrame:
     """Refine the quantile segments by k-means on log spend; ``centre`` is the mean log spend of a user's segment.
 
-    Each pass is one aggregate over the users. A segment that starts empty is left out, and one that empties later
-    keeps its centre.
+    Each pass is one aggregate over the distinct totals, of which a large shop has far fewer than users. A segment
+    that starts empty is left out, and one that empties later keeps its centre.
     """
-    totals = user_totals(rows)
-    position = log_scale("total_amount")
-    segment = threshold_label("total_amount", spend_cuts(totals))
-    centres: dict[str, float] = {}
-    sizes = None
+    users = user_totals(rows).withColumn("position", log_scale("total_amount"))
+    totals = value_counts(users, ["total_amount", "position"])
+    size = F.sum("row_count")
+    mean = F.sum(F.col("row_count") * F.col("position")) / size
+
+    level = threshold_label("total_amount", spend_cuts(users), range(len(SPEND_SEGMENTS)))
+    centres: dict[int, float] = {}
+    sizes: dict[int, int] = {}
     for _ in range(max_passes):
-        new_sizes, means = _describe(totals.select(segment.alias("segment"), position.alias("position")))
+        groups = totals.groupBy(level).agg(size, mean).collect()
         # Segments are consecutive ranges of spend, so nobody has moved if none has changed its size.
-        if new_sizes == sizes or not means:
+        previous_sizes, sizes = sizes, {number: count for number, count, _ in groups}
+        if sizes == previous_sizes:
             break
-        sizes, centres = new_sizes, centres | means
-        segment = _nearest(position, centres)
-    centre = F.coalesce(F.lit(None).cast("double"), *(F.when(F.col("segment") == n, c) for n, c in centres.items()))
-    return totals.withColumn("segment", segment).withColumn("centre", centre)
+        centres |= {number: centre for number, _, centre in groups}
+        level = _nearest(centres)
+    by_level = F.lit([centres.get(number) for number in range(len(SPEND_SEGMENTS))]).cast("array<double>")
+    segment, centre = F.get(F.lit(list(SPEND_SEGMENTS)), level), F.get(by_level, level)
+    return users.select("user_id", "total_amount", segment.alias("segment"), centre.alias("centre"))
 
 
-def _describe(users: DataFrame) -> tuple[list[int], dict[str, float]]:
-    """The size of every segment, and the mean position of those that have users."""
-    members = [F.when(F.col("segment") == name, F.col("position")) for name in SPEND_SEGMENTS]
-    [(sizes, means)] = users.agg(F.array(*map(F.count, members)), F.array(*map(F.avg, members))).collect()
-    return sizes, {name: mean for name, mean in zip(SPEND_SEGMENTS, means, strict=True) if mean is not None}
-
-
-def _nearest(position: Column, centres: Mapping[str, float]) -> Column:
-    """The segment with the nearest centre; ties go to the lower one."""
-    distances = F.array(*(F.abs(position - centre) for centre in centres.values()))
-    return F.element_at(F.lit(list(centres)), F.array_position(distances, F.array_min(distances)).cast("int"))
+def _nearest(centres: Mapping[int, float]) -> Column:
+    """The level of the segment with the nearest centre; ties go to the lower one."""
+    options = (f"(abs(position - double('{centre!r}')), {level})" for level, centre in centres.items())
+    return F.expr(f"array_min(array({', '.join(options)})).col2")

@@ -12,7 +12,7 @@ those are scored, which gives exactly the lists that scoring every article would
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.labels import most_frequent
@@ -42,14 +42,10 @@ def recommend_items(rows: DataFrame, offers: int = 10, prior: float = 3.0) -> Da
     owned = owned.drop("shelf")
     catalogue = _catalogue(items)
 
-    reach = F.least(F.col("owned") + offers, F.col("shelf_size"))
-    candidates = fan_out(_interests(owned, items, catalogue, prior), reach, "step").select(
-        "user_id", "weight", (F.col("shelf_start") + F.col("step")).alias("position")
-    )
-    demand = candidates.groupBy("position").agg(F.count("*").alias("row_count"))
-    scored = attach(candidates, catalogue.drop("shelf").join(demand, "position"), ["position"]).select(
-        "user_id", "item_id", (F.col("weight") * F.col("buyers")).alias("score")
-    )
+    interests = _weigh(_interests(owned, items, catalogue, offers), prior)
+    candidates = _look_up(fan_out(interests, F.col("reach"), "step"), F.col("shelf_start") + F.col("step"), catalogue)
+    score = F.col("weight") * F.col("buyers")
+    scored = candidates.where(score >= F.col("sure_score")).select("user_id", "item_id", score.alias("score"))
     # An article can be found on two shelves. The score from its category's, which is the higher, is the true one.
     new_to_user = (
         scored.unionByName(owned, allowMissingColumns=True)
@@ -68,21 +64,48 @@ def _on_both_shelves(rows: DataFrame) -> DataFrame:
 def _catalogue(items: DataFrame) -> DataFrame:
     """All shelves one after the other, with a running ``position``."""
     order = ["shelf", F.desc("buyers"), "item_id"]
-    numbered, _ = running_sums(_on_both_shelves(items), order, {"position": F.lit(1)})
-    return checkpoint(numbered)
+    return checkpoint(running_sums(_on_both_shelves(items), order, {"position": F.lit(1)}))
+
 
+def _look_up(rows: DataFrame, position: Column, catalogue: DataFrame) -> DataFrame:
+    """Add the ``item_id`` and ``buyers`` found at a position of the catalogue."""
+    rows = rows.withColumn("position", position)
+    demand = rows.groupBy("position").agg(F.count("*").alias("row_count"))
+    return attach(rows, catalogue.drop("shelf").join(demand, "position"), ["position"]).drop("position")
 
-def _interests(owned: DataFrame, items: DataFrame, catalogue: DataFrame, prior: float) -> DataFrame:
-    """Each shelf that a user has bought from, with the ``weight`` that turns an article's buyers into its score."""
+
+def _interests(owned: DataFrame, items: DataFrame, catalogue: DataFrame, offers: int) -> DataFrame:
+    """Each shelf that a user has bought from, and how far along it their offers can lie, as ``reach``.
+
+    Where the shelf alone can fill their list, all of these offers have at least ``sure_buyers`` buyers.
+    """
     shelved = attach(owned, items.withColumnRenamed("buyers", "row_count"), ["item_id"])
-    interests = _on_both_shelves(shelved).groupBy("user_id", "shelf").agg(F.count("*").alias("owned"))
+    counted = _on_both_shelves(shelved).groupBy("user_id", "shelf").agg(F.count("*").alias("owned"))
     shelves = catalogue.groupBy("shelf").agg(
-        F.min("position").alias("shelf_start"), F.count("*").alias("shelf_size"), F.sum("buyers").alias("shelf_buyers")
+        F.min("position").alias("shelf_start"),
+        F.count("*").alias("shelf_size"),
+        F.max("buyers").alias("most_buyers"),
+        F.sum("buyers").alias("shelf_buyers"),
+        F.sum("buyers").alias("row_count"),
     )
+    needed = F.col("owned") + offers
+    interests = checkpoint(attach(counted, shelves, ["shelf"]).withColumn("reach", F.least(needed, "shelf_size")))
+    at_reach = _look_up(interests, F.col("shelf_start") + F.col("reach") - 1, catalogue)
+    return at_reach.withColumn("sure_buyers", F.when(F.col("reach") == needed, F.col("buyers")).otherwise(0))
+
+
+def _weigh(interests: DataFrame, prior: float) -> DataFrame:
+    """Add the ``weight`` that turns buyers into a score, and the ``sure_score`` that a user's last offer reaches.
+
+    Shelves whose best article falls short of that score are dropped.
+    """
     # The best-sellers' shelf holds everything, so a user's largest figures are their own and the shop's totals.
-    user = Window.partitionBy("user_id")
+    user, weight = Window.partitionBy("user_id"), F.col("weight")
     all_owned, all_buyers = F.max("owned").over(user), F.max("shelf_buyers").over(user)
     taste = F.when(F.col("shelf") != _BEST_SELLERS, F.col("owned") / F.col("shelf_buyers")).otherwise(0)
-    described = attach(interests, shelves.withColumn("row_count", F.col("shelf_buyers")), ["shelf"])
-    weighted = described.withColumn("weight", (taste + prior / all_buyers) / (all_owned + prior))
-    return checkpoint(weighted.select("user_id", "owned", "shelf_start", "shelf_size", "weight"))
+    return checkpoint(
+        interests.withColumn("weight", (taste + prior / all_buyers) / (all_owned + prior))
+        .withColumn("sure_score", F.max(weight * F.col("sure_buyers")).over(user))
+        .where(weight * F.col("most_buyers") >= F.col("sure_score"))
+        .select("user_id", "shelf_start", "reach", "weight", "sure_score")
+    )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.missing import is_complete
 from tillroll.functions.money import line_amount, money_sum
 from tillroll.operators.cleansing import drop_missing, drop_unpriced
-from tillroll.operators.moments import value_counts
+from tillroll.operators.moments import moments, value_counts
 from tillroll.operators.outliers import DEFAULT_THRESHOLD, OUTLIER_COLUMNS, OutlierBounds, ZScoreTest
 from tillroll.scratch import small_frame
 
@@ -42,9 +42,8 @@ def rejected_rows(rows: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> Data
     """Every row that cleansing drops, with the first ``reason`` that applies and the failed test's ``z_score``."""
     bounds = OutlierBounds.fit(drop_missing(rows), threshold=threshold)
     complete = is_complete(rows.schema)
-    return rows.where(~complete | ~bounds.passes()).withColumns(
-        {"reason": F.when(complete, bounds.reason()).otherwise("missing"), "z_score": F.when(complete, bounds.z_score())}
-    )
+    reason, z_score = F.when(complete, bounds.reason()).otherwise("missing"), F.when(complete, bounds.z_score())
+    return rows.where(~complete | ~bounds.passes()).withColumns({"reason": reason, "z_score": z_score})
 
 
 def threshold_sweep(rows: DataFrame, thresholds: Sequence[float] = (1, 2, 2.5, 3, 4, 5)) -> DataFrame:
@@ -83,19 +82,18 @@ def remove_outliers_repeatedly(
     """
     priced = drop_unpriced(rows)
     counts = value_counts(priced, OUTLIER_COLUMNS)
-    price, quantity = map(F.col, OUTLIER_COLUMNS)
+    price, _ = moments(counts, *OUTLIER_COLUMNS)
     survives, log = F.lit(True), []
     for number in range(1, max_passes + 1):
-        bounds = OutlierBounds.fit_counts(counts.where(survives), threshold=threshold)
-        before, after_price = (test.row_count for test in bounds.tests)
-        [(left, min_price, max_price, min_quantity, max_quantity)] = (
-            counts.where(survives & bounds.passes())
-            .agg(F.coalesce(F.sum("row_count"), F.lit(0)), F.min(price), F.max(price), F.min(quantity), F.max(quantity))
-            .collect()
-        )
-        log.append((number, before - after_price, after_price - left, left, max_price, max_quantity))
+        price_test = ZScoreTest("item_price", price.row_count, price.mean, price.std, threshold)
+        halfway = counts.where(survives & price_test.passes())
+        quantity_test = ZScoreTest.fit(halfway, "quantity", threshold)
+        price, quantity = moments(halfway.where(quantity_test.passes()), *OUTLIER_COLUMNS)
+        before, between, left = price_test.row_count, quantity_test.row_count, price.row_count
+        log.append((number, before - between, between - left, left, price.largest, quantity.largest))
         # Every test keeps a range, so the extremes of the survivors stand for all tests so far.
-        survives = price.between(min_price, max_price) & quantity.between(min_quantity, max_quantity)
+        survives = F.col("item_price").between(price.smallest, price.largest)
+        survives &= F.col("quantity").between(quantity.smallest, quantity.largest)
         if left in (0, before):
             break
     price_type, quantity_type = (dict(rows.dtypes)[column] for column in OUTLIER_COLUMNS)

@@ -3,7 +3,7 @@
 Counting pairs is quadratic in the size of a basket, so ordinary and large baskets take different ways. Both are
 exact, and no basket or pair is left out.
 
-* An ordinary basket has at most ``chunk_size`` articles, so it yields a bounded number of pairs per line.
+* An ordinary basket has at most ``chunk_size`` lines, so it yields a bounded number of pairs per line.
 * A pair that shares ``min_count`` baskets must share one that is not among the ``min_count - 1`` largest of either
   article (prefix filtering, Bayardo et al. 2007). An article's largest baskets therefore form no pairs; they are
   only looked up for the pairs found elsewhere. One huge order thus costs time linear in its size.
@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.joins import attach
 from tillroll.operators.ranking import top_per_group
-from tillroll.scratch import checkpoint, stage
+from tillroll.scratch import checkpoint
+from tillroll.session import shuffle_tasks
 
 CHECKOUT = ("user_id", "transaction_date")
 
@@ -27,30 +28,33 @@ def items_bought_together(rows: DataFrame, min_count: int = 3, chunk_size: int =
 
     A checkout is the set of articles that a user bought, not returned, at one instant.
     """
-    lines = stage(rows.where(F.col("quantity") > 0).select(*CHECKOUT, "item_id").distinct(), "baskets")
+    lines = rows.where(F.col("quantity") > 0).select(*CHECKOUT, "item_id")
     sizes = lines.groupBy(*CHECKOUT).agg(F.count("*").alias("row_count"))
     [(checkouts, largest)] = sizes.agg(F.count("*"), F.max("row_count")).collect()
-    items = lines.groupBy("item_id").agg(F.count("*").alias("count")).where(F.col("count") >= min_count)
-
     if checkouts and largest > chunk_size:
-        pairs = _pairs_with_large_baskets(lines, sizes.where(F.col("row_count") > chunk_size), min_count, chunk_size)
+        counts = _count_with_large_baskets(lines, sizes.where(F.col("row_count") > chunk_size), min_count, chunk_size)
     else:
-        pairs = _count_pairs(_whole_baskets(lines))
-    frequent = _join_both_items(pairs.where(F.col("pair_count") >= min_count), items, "count")
+        counts = _count_pairs(_whole_baskets(lines))
+
+    # An article paired with itself counts the checkouts that hold it.
+    frequent, is_pair = checkpoint(counts.where(F.col("pair_count") >= min_count)), F.col("item_a") < F.col("item_b")
+    items = frequent.where(~is_pair).select(F.col("item_a").alias("item_id"), F.col("pair_count").alias("count"))
     lift = F.col("pair_count").cast("double") * checkouts / (F.col("count_a").cast("double") * F.col("count_b"))
-    return frequent.select("item_a", "item_b", "pair_count", "count_a", "count_b", lift.alias("lift"))
+    pairs = _join_both_items(frequent.where(is_pair), items, "count")
+    return pairs.select("item_a", "item_b", "pair_count", "count_a", "count_b", lift.alias("lift"))
 
 
-def _pairs_with_large_baskets(lines: DataFrame, large: DataFrame, min_count: int, chunk_size: int) -> DataFrame:
-    sized = stage(attach(lines, large.withColumn("size", F.col("row_count")), CHECKOUT, "left"), "baskets")
-    in_ordinary, in_large = sized.where(F.col("size").isNull()), sized.where(F.col("size").isNotNull())
+def _count_with_large_baskets(lines: DataFrame, large: DataFrame, min_count: int, chunk_size: int) -> DataFrame:
+    sized = attach(lines, large.withColumn("size", F.col("row_count")), CHECKOUT, "left")
+    in_ordinary = sized.where(F.col("size").isNull())
+    in_large = checkpoint(sized.where(F.col("size").isNotNull()).distinct())
     held_back = checkpoint(top_per_group(in_large, ["item_id"], [F.desc("size"), *CHECKOUT], min_count - 1))
-    to_pair = in_large.join(held_back, [*CHECKOUT, "item_id"], "left_anti").select(*CHECKOUT, "item_id")
-    found = _count_pairs(_whole_baskets(in_ordinary).unionByName(_chunk_pairs(checkpoint(to_pair), chunk_size)))
+    to_pair = checkpoint(in_large.join(held_back, [*CHECKOUT, "item_id"], "left_anti").drop("size"))
+    found = _count_pairs(_whole_baskets(in_ordinary).unionByName(_chunk_pairs(to_pair, chunk_size)))
 
-    # A basket that both articles held back is looked up from the first one's side only.
-    held = held_back.groupBy("item_id").agg(F.collect_list(F.struct(*CHECKOUT)).alias("held"))
+    held = checkpoint(held_back.groupBy("item_id").agg(F.collect_list(F.struct(*CHECKOUT)).alias("held")))
     candidates = checkpoint(_join_both_items(found, held, "held"))
+    # A basket that both articles held back is looked up from the first one's side only.
     only_b = F.coalesce(F.array_except("held_b", "held_a"), "held_b")
     from_a = candidates.select("item_a", "item_b", F.col("item_b").alias("item_id"), F.inline("held_a"))
     from_b = candidates.select("item_a", "item_b", F.col("item_a").alias("item_id"), F.inline(only_b))
@@ -65,7 +69,7 @@ def _pairs_with_large_baskets(lines: DataFrame, large: DataFrame, min_count: int
 
 def _whole_baskets(lines: DataFrame) -> DataFrame:
     """Baskets already known to be of ordinary size, each facing itself."""
-    baskets = lines.groupBy(*CHECKOUT).agg(F.collect_list("item_id").alias("left")).where(F.size("left") > 1)
+    baskets = lines.groupBy(*CHECKOUT).agg(F.collect_set("item_id").alias("left"))
     return baskets.select("left", F.col("left").alias("right"), F.lit(True).alias("same_chunk"))
 
 
@@ -81,7 +85,9 @@ def _chunk_pairs(lines: DataFrame, chunk_size: int) -> DataFrame:
     later, earlier = F.sequence(chunk, F.col("chunks") - 1), F.sequence(F.lit(0), chunk)
     left = chunks.select(*CHECKOUT, chunk.alias("low"), F.explode(later).alias("high"), items.alias("left"))
     right = chunks.select(*CHECKOUT, F.explode(earlier).alias("low"), chunk.alias("high"), items.alias("right"))
-    facing = left.join(right, [*CHECKOUT, "low", "high"])
+    # Chunks are tiny next to their pairs; a fixed number of tasks keeps Spark from merging them into a few.
+    tile = [*CHECKOUT, "low", "high"]
+    facing = left.repartition(shuffle_tasks(lines.sparkSession), *tile).join(right, tile)
     return facing.select("left", "right", (F.col("low") == F.col("high")).alias("same_chunk"))
 
 
@@ -89,15 +95,14 @@ def _count_pairs(facing: DataFrame) -> DataFrame:
     return (
         facing.withColumn("one", F.explode("left"))
         .withColumn("other", F.explode("right"))
-        .where(~F.col("same_chunk") | (F.col("one") < F.col("other")))
+        .where(~F.col("same_chunk") | (F.col("one") <= F.col("other")))
         .groupBy(F.least("one", "other").alias("item_a"), F.greatest("one", "other").alias("item_b"))
         .agg(F.count("*").alias("pair_count"))
     )
 
 
 def _join_both_items(pairs: DataFrame, items: DataFrame, column: str) -> DataFrame:
-    """Add ``column`` of both articles. The checkpoint lets adaptive execution split a best-seller's pairs."""
-    items = checkpoint(items)
+    """Add ``column`` of both articles. Adaptive execution splits a best-seller's pairs between tasks."""
     for side in "ab":
         renamed = items.select(F.col("item_id").alias(f"item_{side}"), F.col(column).alias(f"{column}_{side}"))
         pairs = pairs.join(renamed, f"item_{side}", "left")

@@ -13,6 +13,7 @@ from tillroll.functions.missing import is_complete, is_finite
 from tillroll.functions.text_forms import iso_timestamp, or_fail
 from tillroll.operators.outliers import DEFAULT_THRESHOLD, OUTLIER_COLUMNS, OutlierBounds
 from tillroll.schema import require_columns
+from tillroll.scratch import stage
 
 
 @dataclass(frozen=True)
@@ -58,7 +59,7 @@ def parse_dates(rows: DataFrame, date_format: str | None = None) -> DataFrame:
     if not isinstance(rows.schema["transaction_date"].dataType, StringType):
         return rows.withColumn("transaction_date", date.cast("timestamp_ntz"))
     parsed = F.to_timestamp_ntz(date, F.lit(date_format)) if date_format else iso_timestamp(date)
-    return with_column_once(rows, "transaction_date", or_fail(parsed, date, "transaction_date"))
+    return with_column_once(rows, "transaction_date", or_fail(parsed, date, "Unreadable transaction_date"))
 
 
 def cleanse_with_bounds(rows: DataFrame, rules: CleansingRules = DEFAULT_RULES) -> tuple[DataFrame, OutlierBounds]:
@@ -66,7 +67,7 @@ def cleanse_with_bounds(rows: DataFrame, rules: CleansingRules = DEFAULT_RULES)
     require_columns(rows.columns)
     complete = parse_dates(drop_missing(rows), rules.date_format)
     if rules.drop_duplicates:
-        complete = drop_duplicates(complete)
+        complete = stage(drop_duplicates(complete), "distinct")
     bounds = OutlierBounds.fit(complete, rules.outlier_columns, rules.threshold, rules.keep_constant)
     return complete.where(bounds.passes()), bounds
 

@@ -151,11 +151,13 @@ def retention_matrix(periods: DataFrame, grain: str = "M") -> DataFrame:
     )
     [(last_period,)] = cells.agg(F.max("active_in")).collect()
     lifetime = Window.partitionBy("cohort").orderBy("period")
+    age = periods_between("cohort", F.lit(last_period), grain)
+    # Each period with buyers also stands for the empty ones that follow it.
     spans = cells.select(
         "cohort",
         "buyers",
         F.col("period").alias("start"),
-        F.coalesce(F.lead("period").over(lifetime) - 1, periods_between("cohort", F.lit(last_period), grain)).alias("end"),
+        F.coalesce(F.lead("period").over(lifetime) - 1, age).alias("end"),
         F.first("buyers").over(lifetime).alias("cohort_size"),
         F.sum("last_seen").over(lifetime).alias("lost_after"),
         "last_seen",

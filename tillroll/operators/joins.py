@@ -17,13 +17,15 @@ from tillroll.scratch import checkpoint
 from tillroll.session import shuffle_tasks
 
 _BYTE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
+# Pieces fall on tasks by their hash, so they have to be small for the tasks to come out even.
+_PIECES_PER_TASK = 32
 
 
 def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Put facts about a key on each row with that key, by an inner or left join.
 
     ``facts`` has one row per key and a ``row_count`` column, which says how many of ``rows`` have that key. If it
-    is too large to broadcast, each key with more rows than one task's share is salted over as many tasks as it needs.
+    is too large to broadcast, each hot key is salted over as many tasks as its number of rows calls for.
     """
     facts = checkpoint(facts)
     payload = facts.drop("row_count")
@@ -37,7 +39,7 @@ def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "i
 
 
 def rows_with_keys(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The stored rows whose key occurs in ``batch``, which is read twice and so should be checkpointed.
+    """The stored rows whose key occurs in ``batch``, which is read twice.
 
     Files outside the batch's key range are skipped, and a small batch finds its rows without shuffling the table.
     """
@@ -49,11 +51,10 @@ def rows_with_keys(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
 
 
 def _salted_join(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str, row_count: int) -> DataFrame:
-    tasks = shuffle_tasks(rows.sparkSession)
-    # Pieces of a quarter share leave room for several of them to hash to the same task.
-    piece = row_count // (4 * tasks) + 1
+    pieces = _PIECES_PER_TASK * shuffle_tasks(rows.sparkSession)
+    piece = row_count // pieces + 1
     facts = facts.withColumn("salts", F.greatest(F.ceil(F.col("row_count") / piece), F.lit(1))).drop("row_count")
-    # Fewer than 4 * tasks keys can each hold more than one piece, whatever the size of the table.
+    # There are fewer hot keys than pieces, whatever the size of the table.
     hot_keys = F.broadcast(facts.where(F.col("salts") > 1).select(*keys, "salts"))
     # A retried task computes the same salts again, and the partition number spreads even exact copies.
     spread = F.xxhash64(F.spark_partition_id(), *map(as_column, rows.columns))

@@ -7,13 +7,13 @@ dependent statistics (those of quantity among the rows with a plausible price, s
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import as_column
+from tillroll.functions.columns import as_column, quoted
 from tillroll.functions.missing import is_present
 from tillroll.scratch import checkpoint
 
@@ -26,9 +26,10 @@ class Moments:
     """Statistics of one column. ``mean`` and ``std`` (population form) are None without rows or with infinities."""
 
     row_count: int
-    mean: float | None = None
-    std: float | None = None
-    largest: float | None = None
+    mean: float | None
+    std: float | None
+    smallest: float | None
+    largest: float | None
 
 
 def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -36,29 +37,33 @@ def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return checkpoint(rows.groupBy(*map(as_column, columns)).agg(F.count("*").alias("row_count")))
 
 
-def moments(counts: DataFrame, column: str) -> Moments:
-    """The statistics of one column of ``value_counts``. Missing values are skipped."""
-    counts = counts.where(is_present(counts.schema[column]))
-    found = _moments_about(counts, column, 0.0)
-    if found.mean is not None and abs(found.mean) > _MAX_CENTRE_DISTANCE * found.std:
-        return _moments_about(counts, column, found.mean)
+def moments(counts: DataFrame, *columns: str) -> list[Moments]:
+    """The statistics of columns of ``value_counts``, over the rows that have a value in all of them."""
+    counts = counts.dropna(subset=[quoted(name) for name in columns])
+    found = _moments_about(counts, dict.fromkeys(columns, 0.0))
+    if any(one.smallest != one.largest and abs(one.mean) > _MAX_CENTRE_DISTANCE * one.std for one in found if one.mean):
+        return _moments_about(counts, {name: one.mean or 0.0 for name, one in zip(columns, found, strict=True)})
     return found
 
 
-def _moments_about(counts: DataFrame, column: str, centre: float) -> Moments:
-    value, weight = as_column(column), F.col("row_count")
-    distance = value.cast("double") - centre
-    [(row_count, first, second, smallest, largest)] = counts.agg(
-        F.sum(weight), F.sum(weight * distance), F.sum(weight * distance * distance), F.min(value), F.max(value)
-    ).collect()
-    if not row_count:
-        return Moments(0)
-    if not math.isfinite(second):
-        return Moments(row_count, largest=largest)
+def _moments_about(counts: DataFrame, centres: Mapping[str, float]) -> list[Moments]:
+    sums = []
+    for name, centre in centres.items():
+        value, distance = quoted(name), f"(double({quoted(name)}) - double('{centre!r}'))"
+        first, second = f"sum(row_count * {distance})", f"sum(row_count * {distance} * {distance})"
+        sums.append(f"struct(sum(row_count), {first}, {second}, min({value}), max({value}))")
+    [found] = counts.selectExpr(*sums).collect()
+    return list(map(_from_sums, centres.values(), found))
+
+
+def _from_sums(centre: float, sums: Row) -> Moments:
+    count, first, second, smallest, largest = sums
+    if not count or not math.isfinite(second):
+        return Moments(count or 0, None, None, smallest, largest)
     if smallest == largest:
-        return Moments(row_count, float(largest), 0.0, largest)
-    shift = first / row_count
-    return Moments(row_count, centre + shift, math.sqrt(max(second / row_count - shift * shift, 0.0)), largest)
+        return Moments(count, float(largest), 0.0, smallest, largest)
+    shift = first / count
+    return Moments(count, centre + shift, math.sqrt(max(second / count - shift * shift, 0.0)), smallest, largest)
 
 
 def column_moments(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

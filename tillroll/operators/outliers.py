@@ -25,7 +25,8 @@ OUTLIER_COLUMNS = ("item_price", "quantity")
 _Z_TOLERANCE = 1e-9
 
 _STORED_TEST = (
-    "test_no int, column_name string, row_count bigint, mean double, std double, threshold double, keep_constant boolean"
+    "test_no int, column_name string, row_count bigint, mean double, std double, "
+    "threshold double, keep_constant boolean"
 )
 
 
@@ -49,7 +50,7 @@ class ZScoreTest:
         cls, counts: DataFrame, column: str, threshold: float = DEFAULT_THRESHOLD, keep_constant: bool = False
     ) -> ZScoreTest:
         """Fit the test on one column of ``value_counts``."""
-        found = moments(counts, column)
+        [found] = moments(counts, column)
         return cls(column, found.row_count, found.mean, found.std, float(threshold), keep_constant)
 
     @property

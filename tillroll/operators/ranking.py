@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,21 +30,24 @@ def sorted_slices(rows: DataFrame, order: Sequence[ColumnOrName], slices: int |
 
 
 def running_sums(
-    rows: DataFrame, order: Sequence[ColumnOrName], terms: Mapping[str, Column]
-) -> tuple[DataFrame, dict[str, float]]:
-    """Add running sums over the whole table, and return them with their grand totals.
+    rows: DataFrame, order: Sequence[ColumnOrName], terms: Mapping[str, Column], by: Sequence[str] = ()
+) -> DataFrame:
+    """Add running sums within each group of ``by``, or over the whole table. Group keys must not be null.
 
-    ``terms`` maps each new column to what it adds up; ``lit(1)`` numbers the rows. Each slice of the sorted table
-    is summed on its own, starting from the total of the slices before it. ``rows`` is read twice.
+    ``terms`` maps each new column to what it adds up; ``lit(1)`` numbers the rows. The table is sorted into slices,
+    which cuts a large group into as many pieces as it needs. Only the last group of a slice can go on in the next
+    one, so one subtotal per slice is all that has to be carried over. ``rows`` is read twice.
     """
-    sliced = sorted_slices(rows, order)
-    subtotals = sliced.groupBy("slice").agg(*(F.sum(term).alias(name) for name, term in terms.items()))
-    totals, starts = dict.fromkeys(terms, 0), []
-    for subtotal in sorted(subtotals.collect()):
-        starts.append((subtotal["slice"], *totals.values()))
-        totals = {name: total + subtotal[name] for name, total in totals.items()}
-    # One row per shuffle partition.
-    carried = F.broadcast(small_frame(rows.sparkSession, starts, subtotals.schema.simpleString()))
-    so_far = Window.partitionBy("slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = {name: F.col(name) + F.sum(term).over(so_far) for name, term in terms.items()}
-    return sliced.join(carried, "slice").withColumns(running).drop("slice"), totals
+    sliced = sorted_slices(rows, [*by, *order])
+    subtotals = sliced.groupBy("slice", *by).agg(*(F.sum(term).alias(name) for name, term in terms.items()))
+    last_groups = top_per_group(subtotals, ["slice"], [F.desc(key) for key in ("slice", *by)], 1)
+    carried: dict[tuple, list] = {}
+    for last, following in pairwise(sorted(last_groups.collect())):
+        group = [last[key] for key in by]
+        before = carried.get((last["slice"], *group), [0] * len(terms))
+        carried[(following["slice"], *group)] = [start + last[name] for start, name in zip(before, terms, strict=True)]
+    starts = small_frame(rows.sparkSession, [(*key, *sums) for key, sums in carried.items()], subtotals.schema)
+
+    so_far = Window.partitionBy("slice", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    running = {name: F.coalesce(name, F.lit(0)) + F.sum(term).over(so_far) for name, term in terms.items()}
+    return sliced.join(F.broadcast(starts), ["slice", *by], "left").withColumns(running).drop("slice")

@@ -2,59 +2,40 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import percent, round_money
-from tillroll.functions.periods import time_slot
+from tillroll.functions.money import money_sum, percent, round_money
 from tillroll.operators.ranking import running_sums
 from tillroll.operators.sales import best_first
 from tillroll.operators.segments import user_totals
 
 
-def user_running_spend(rows: DataFrame, slot_seconds: int = 3600) -> DataFrame:
+def user_running_spend(rows: DataFrame) -> DataFrame:
     """Number each user's checkouts and cumulate their amounts. A checkout is a user's lines of one instant.
 
-    A window per user would put all checkouts of a guest account into one task. They are instead cumulated within
-    slots of ``slot_seconds``, and each slot starts from the subtotals of the user's earlier slots.
+    A plain window per user would put all checkouts of a guest account into one task.
     """
-    checkouts = (
-        rows.groupBy("user_id", "transaction_date")
-        .agg(F.sum("total_amount").alias("amount"))
-        .withColumn("slot", time_slot("transaction_date", slot_seconds))
-    )
-    in_slot = Window.partitionBy("user_id", "slot").orderBy("transaction_date")
-    within = checkouts.withColumns(
-        {"count_in_slot": F.count("*").over(in_slot), "spend_in_slot": F.sum("amount").over(in_slot)}
-    )
-    earlier_slots = Window.partitionBy("user_id").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        checkouts.groupBy("user_id", "slot")
-        .agg(F.count("*").alias("checkouts"), F.sum("amount").alias("spend"))
-        .select(
-            "user_id",
-            "slot",
-            F.coalesce(F.sum("checkouts").over(earlier_slots), F.lit(0)).alias("count_before"),
-            F.coalesce(F.sum("spend").over(earlier_slots), F.lit(0)).alias("spend_before"),
-        )
-    )
-    return within.join(carried, ["user_id", "slot"]).select(
+    checkouts = rows.groupBy("user_id", "transaction_date").agg(F.sum("total_amount").alias("amount"))
+    terms = {"checkout_no": F.lit(1), "running_spend": F.col("amount")}
+    return running_sums(checkouts, ["transaction_date"], terms, by=["user_id"]).select(
         "user_id",
         "transaction_date",
-        (F.col("count_before") + F.col("count_in_slot")).alias("checkout_no"),
+        "checkout_no",
         round_money("amount").alias("checkout_amount"),
-        round_money(F.col("spend_before") + F.col("spend_in_slot")).alias("running_spend"),
+        round_money("running_spend").alias("running_spend"),
     )
 
 
 def spend_concentration(rows: DataFrame) -> DataFrame:
     """Rank all users by spend, with the share of users and of sales reached at each rank."""
+    totals = user_totals(rows)
+    [(user_count, all_sales)] = totals.agg(F.count("*"), money_sum()).collect()
     terms = {"spend_rank": F.lit(1), "sales_so_far": F.col("total_amount")}
-    ranked, totals = running_sums(user_totals(rows), best_first("user_id"), terms)
-    return ranked.select(
+    return running_sums(totals, best_first("user_id"), terms).select(
         "user_id",
         F.col("total_amount").alias("total_spent"),
         "spend_rank",
-        percent("spend_rank", F.lit(totals["spend_rank"])).alias("users_pct"),
-        percent(round_money("sales_so_far"), round_money(F.lit(totals["sales_so_far"]))).alias("sales_pct"),
+        percent("spend_rank", F.lit(user_count)).alias("users_pct"),
+        percent(round_money("sales_so_far"), F.lit(all_sales)).alias("sales_pct"),
     )

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.missing import is_finite
-from tillroll.functions.periods import seconds_between, time_slot
+from tillroll.functions.periods import time_slot
 from tillroll.operators.cleansing import drop_missing, drop_unpriced
 from tillroll.operators.joins import attach
 from tillroll.operators.moments import value_counts
@@ -59,19 +61,26 @@ def double_submissions(rows: DataFrame, within_seconds: int = 60) -> DataFrame:
     Lines in the same slot of that length always belong to one burst. They are merged before the window, so a line
     repeated any number of times brings it only one row per slot.
     """
+    moment, limit = F.col("transaction_date"), F.lit(timedelta(seconds=within_seconds))
     slots = (
         drop_missing(rows)
-        .groupBy(*_SAME_LINE, time_slot("transaction_date", within_seconds).alias("slot"))
-        .agg(F.min("transaction_date").alias("start"), F.max("transaction_date").alias("end"), F.count("*").alias("lines"))
+        .groupBy(*_SAME_LINE, time_slot(moment, within_seconds).alias("slot"))
+        .agg(F.min(moment).alias("start"), F.max(moment).alias("end"), F.count("*").alias("lines"))
+        .withColumn("line_hash", F.xxhash64(*_SAME_LINE))
     )
-    history = Window.partitionBy(*_SAME_LINE).orderBy("start")
+    # With the hash in front, nearly every comparison of the sort is decided by one number.
+    history = Window.partitionBy("line_hash", *_SAME_LINE).orderBy("start")
+    links = {
+        "continues": F.coalesce(F.col("start") - F.lag("end").over(history) <= limit, F.lit(False)),
+        "is_continued": F.lead("start").over(history) - F.col("end") <= limit,
+    }
     return (
-        slots.withColumn("pause", seconds_between(F.lag("end").over(history), "start"))
-        .withColumn("burst", F.count_if(F.col("pause") > within_seconds).over(history))
-        .groupBy(*_SAME_LINE, "burst")
+        slots.withColumns(links)
+        .where((F.col("lines") > 1) | F.col("continues") | F.col("is_continued"))
+        .withColumn("burst", F.count_if(~F.col("continues")).over(history))
+        .groupBy("line_hash", *_SAME_LINE, "burst")
         .agg(F.min("start").alias("first_at"), F.max("end").alias("last_at"), F.sum("lines").alias("row_count"))
-        .where(F.col("row_count") > 1)
-        .drop("burst")
+        .drop("line_hash", "burst")
     )
 
 

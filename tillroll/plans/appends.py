@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import logging
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,9 +14,11 @@ from tillroll.operators.differences import rows_not_stored
 from tillroll.operators.extracts import dated_in, months_of
 from tillroll.operators.joins import rows_with_keys
 from tillroll.operators.sales import with_line_total
-from tillroll.scratch import stage
+from tillroll.scratch import checkpoint, stage
 from tillroll.sources.tables import Table
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class AppendOutcome:
@@ -48,17 +51,20 @@ def append_new_rows(incoming: DataFrame, target: Table) -> DataFrame:
 
 def append_new_records(deliveries: DataFrame, target: Table) -> AppendOutcome:
     """Append the earliest complete delivery of each ``record_id`` that is not stored yet. No record ever changes."""
-    complete = drop_missing(deliveries)
+    complete, is_first_load = drop_missing(deliveries), not target.exists()
     batch = earliest_deliveries(complete, F.count("*").alias("deliveries"))
-    batch = stage(batch.withColumn("is_stored", F.lit(False)), "records")
-    if target.exists():
-        stored = rows_with_keys(target.read().select("record_id"), batch, "record_id")
-        marked = batch.drop("is_stored").join(stored.withColumn("is_stored", F.lit(True)), "record_id", "left")
-        batch = stage(marked.fillna(False, ["is_stored"]), "records")
+    if is_first_load:
+        batch = batch.withColumn("is_stored", F.lit(False))
+    else:
+        stored = rows_with_keys(target.read().select("record_id"), complete, "record_id")
+        batch = batch.join(stored.withColumn("is_stored", F.lit(True)), "record_id", "left")
+    batch = checkpoint(batch.fillna(False, ["is_stored"]))
     is_new = ~F.col("is_stored")
     [(appended, already_added, repeated)] = batch.agg(
         F.count_if(is_new), F.sum(F.when(~is_new, F.col("deliveries"))), F.sum(F.when(is_new, F.col("deliveries") - 1))
     ).collect()
-    if appended or not target.exists():
+    if appended or is_first_load:
         target.append(with_line_total(batch.where(is_new).drop("deliveries", "is_stored")))
-    return AppendOutcome(appended, already_added or 0, repeated or 0)
+    outcome = AppendOutcome(appended, already_added or 0, repeated or 0)
+    _log.info("Appended %d records; skipped %d deliveries as already added and %d as repeated", *astuple(outcome))
+    return outcome

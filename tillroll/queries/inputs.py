@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators.cleansing import cleanse, drop_missing
-from tillroll.operators.outliers import OutlierBounds
+from tillroll.operators.cleansing import cleanse
 from tillroll.operators.sales import with_line_total
 from tillroll.schema import PURCHASE_COLUMNS
 from tillroll.scratch import scratch_path
@@ -18,11 +17,6 @@ def history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "raw_transactions")
 
 
-def history_bounds(spark: SparkSession, data_dir: str) -> OutlierBounds:
-    """The outlier bounds that cleansing finds on the history."""
-    return OutlierBounds.fit(drop_missing(history(spark, data_dir)))
-
-
 def cleansed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleansed history with ``total_amount``, which every analysis works on."""
     return with_line_total(cleanse(history(spark, data_dir)))

@@ -97,7 +97,8 @@ WITH categories AS (
         SELECT item_id, item_category AS usual FROM raw_transactions WHERE item_category IS NOT NULL
         GROUP BY item_id, item_category
         QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY count(*) DESC, item_category) = 1),
-    prices AS (SELECT item_id, median(item_price) AS middle FROM raw_transactions WHERE isfinite(item_price) GROUP BY 1),
+    prices AS (
+        SELECT item_id, median(item_price) AS middle FROM raw_transactions WHERE isfinite(item_price) GROUP BY 1),
     lines AS (SELECT *, item_category AS category, {_PRICE_OR_NULL} AS price FROM raw_transactions)
 SELECT user_id, item_id, coalesce(category, usual) AS item_category, coalesce(price, middle) AS item_price,
        quantity, transaction_date, category IS NULL AND usual IS NOT NULL AS category_filled,

@@ -14,26 +14,27 @@ from tillroll.queries.inputs import (
     WITHIN_HISTORY_BOUNDS,
     fresh_folder,
     history,
-    history_bounds,
     retention_sql,
     segment_sql,
     visits_sql,
 )
 from tillroll.sources.dataset import stream_table
+from tillroll.streaming.job import ScreenedJob
 from tillroll.streaming.retention import LiveRetention
 from tillroll.streaming.sales import LiveDailySales, LiveTopCategories
 from tillroll.streaming.screening import DistinctVersions, OutlierAlerts
 from tillroll.streaming.segments import LiveSegments
 
 
-def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, data_dir, "transaction_feed")
+def _follow_feed(job: ScreenedJob, data_dir: str) -> None:
+    job.load_history(history(job.spark, data_dir))
+    job.run(stream_table(job.spark, data_dir, "transaction_feed"))
 
 
 def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's sales per day, with late purchases added and corrected ones replaced."""
-    job = LiveDailySales(spark, fresh_folder(spark).path, history_bounds(spark, data_dir))
-    job.run(_feed(spark, data_dir))
+    job = LiveDailySales(spark, fresh_folder(spark).path)
+    _follow_feed(job, data_dir)
     return job.report.read()
 
 
@@ -45,8 +46,8 @@ FROM ({LATEST_DELIVERIES}) WHERE {WITHIN_HISTORY_BOUNDS} GROUP BY 1"""
 
 def stream_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three best-selling categories of each week of the feed."""
-    job = LiveTopCategories(spark, fresh_folder(spark).path, history_bounds(spark, data_dir))
-    job.run(_feed(spark, data_dir))
+    job = LiveTopCategories(spark, fresh_folder(spark).path)
+    _follow_feed(job, data_dir)
     return job.report.read()
 
 
@@ -80,8 +81,7 @@ FROM (SELECT *, quantile_cont(total_amount, 0.33) OVER () AS low_cut,
 def stream_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly retention of the history, carried forward with the feed."""
     job = LiveRetention(spark, fresh_folder(spark).path)
-    job.load_history(history(spark, data_dir))
-    job.run(_feed(spark, data_dir))
+    _follow_feed(job, data_dir)
     return job.report.read()
 
 
@@ -93,7 +93,7 @@ STREAM_COHORT_RETENTION_SQL = f"""{WITH_SALES},
 def stream_drop_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each version of each record of the feed once: repeats are dropped and corrections get through."""
     job = DistinctVersions(spark, fresh_folder(spark).path)
-    job.run(_feed(spark, data_dir))
+    job.run(stream_table(spark, data_dir, "transaction_feed"))
     return job.versions.read()
 
 
@@ -102,8 +102,8 @@ STREAM_DROP_DUPLICATES_SQL = f"SELECT DISTINCT record_id, {SIX} FROM transaction
 
 def stream_outlier_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for every delivery whose price or quantity is an outlier by the statistics of the history."""
-    job = OutlierAlerts(spark, fresh_folder(spark).path, history_bounds(spark, data_dir))
-    job.run(_feed(spark, data_dir))
+    job = OutlierAlerts(spark, fresh_folder(spark).path)
+    _follow_feed(job, data_dir)
     return job.alerts.read()
 
 

@@ -45,8 +45,8 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def small_frame(spark: SparkSession, records: Iterable[Sequence], ddl: str) -> DataFrame:
+def small_frame(spark: SparkSession, records: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few statistics or model parameters as a DataFrame. Going through Arrow avoids starting Python workers."""
-    schema = StructType.fromDDL(ddl)
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     named = [dict(zip(schema.fieldNames(), record, strict=True)) for record in records]
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from collections.abc import Iterator, Sequence
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tillroll.functions.columns import with_column_once
 from tillroll.functions.csv_text import csv_fields, csv_records, field_at
@@ -34,37 +36,48 @@ def extract_csv(
     ``multiline`` allows line breaks inside quotes, at the price that a file can no longer be split between tasks.
     """
     records = _whole_file_records(spark, path) if multiline else text_lines(spark.read, path)
-    record = F.col("line")
-    split = with_column_once(records, "fields", or_fail(csv_fields(record), record, "quoting"))
-    first = split.select("fields").first()
+    line, fields = F.col("line"), F.col("fields")
+    split = with_column_once(records, "fields", or_fail(csv_fields(line), line, "Broken quoting"))
+    first = split.select(fields).first()
     if first is None:
-        return small_frame(spark, [], schema.toDDL())
+        return small_frame(spark, [], schema)
     header = [name.replace('""', '"') for name in first["fields"]]
     require_columns(header, schema.fieldNames())
     if len(set(header)) < len(header):
         raise ValueError(f"The header names a column twice: {header}")
 
-    is_header = F.col("fields") == F.lit(first["fields"])
-    fitting = or_fail(F.when(F.size("fields") <= len(header), F.col("fields")), record, "record, with surplus fields")
-    checked = with_column_once(split, "fields", F.when(~is_header, fitting))
-    types = {field.name: field.dataType for field in schema} | {n: StringType() for n in header if n not in schema.names}
-    texts = checked.select(
-        "file",
-        F.col("fields").isNull().alias("is_header"),
-        *(unless_marker(field_at(F.col("fields"), index)).alias(f"text_{index}") for index in range(len(header))),
-    )
-    values = []
-    for name, data_type in types.items():
-        text = F.col(f"text_{header.index(name)}")
-        values.append(or_fail(read_as(text, data_type), text, name).alias(name))
-    staged = stage(texts.select(F.struct("file", "is_header").alias("_origin"), *values), "extract")
+    # A task cannot tell which line of a file it is on, so headers are known by their text and counted afterwards.
+    fitting = or_fail(F.when(F.size(fields) <= len(header), fields), line, "Surplus fields")
+    checked = with_column_once(split, "fields", F.when(fields != F.lit(first["fields"]), fitting))
+    origin = F.struct("file", fields.isNull().alias("is_header")).alias("_origin")
+    texts = checked.select(origin, *(unless_marker(field_at(fields, n)).alias(f"text_{n}") for n in range(len(header))))
+    staged = stage(texts.select("_origin", *_typed_columns(header, schema)), "extract")
     _require_one_header_each(staged.select("_origin.*"))
     return staged.where(~F.col("_origin.is_header")).drop("_origin")
 
 
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Write rows to a new folder as headed CSV files in the form that ``extract_csv`` reads, text unchanged."""
+    rows.write.options(
+        header=True,
+        escape='"',
+        quoteAll=True,
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+        timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
+    ).csv(str(path))
+
+
 def _whole_file_records(spark: SparkSession, path: str) -> DataFrame:
-    files = spark.read.text(str(path), wholetext=True)
-    return files.select(F.col("_metadata.file_path").alias("file"), F.explode(csv_records(F.col("value"))).alias("line"))
+    records = F.explode(csv_records(F.col("value"))).alias("line")
+    return spark.read.text(str(path), wholetext=True).select(F.col("_metadata.file_path").alias("file"), records)
+
+
+def _typed_columns(header: Sequence[str], schema: StructType) -> Iterator[Column]:
+    extras = [StructField(name, StringType()) for name in header if name not in schema.fieldNames()]
+    for field in [*schema.fields, *extras]:
+        text = F.col(f"text_{header.index(field.name)}")
+        yield or_fail(read_as(text, field.dataType), text, f"Unreadable {field.name}").alias(field.name)
 
 
 def _require_one_header_each(origins: DataFrame) -> None:

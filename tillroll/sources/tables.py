@@ -81,13 +81,19 @@ class _LoadedTable:
         matches = filter(None, map(_LOAD_FOLDER.fullmatch, self._folder.names()))
         return sorted(_Load(int(found[1]), found[2], found[3], found[0]) for found in matches)
 
+    def _current(self) -> list[_Load]:
+        """The loads from the last full replacement on."""
+        loads = self._loads()
+        replaced_at = max((known.number for known in loads if known.kind == "replace"), default=0)
+        return [known for known in loads if known.number >= replaced_at]
+
     def _schema(self, loads: list[_Load]) -> StructType:
         if not loads:
             raise FileNotFoundError(f"Nothing to read in {self.path}")
-        return StructType.fromJson(json.loads(self._folder.read_text(f"{loads[-1].folder}/{_SCHEMA_FILE}")))
+        return StructType.fromJson(json.loads(self._folder.read_text(f"{loads[0].folder}/{_SCHEMA_FILE}")))
 
     def _require_same_columns(self, rows: DataFrame) -> None:
-        if loads := self._loads():
+        if loads := self._current():
             stored = {field.name: field.dataType.simpleString() for field in self._schema(loads)}
             if stored != dict(rows.dtypes):
                 raise ValueError(f"{self.path} has the columns {stored}, but the load has {dict(rows.dtypes)}")
@@ -120,11 +126,6 @@ class ParquetTable(_LoadedTable):
         loads = self._current() if load is None else [known for known in self._loads() if known.name == load]
         return self.spark.read.schema(self._schema(loads)).parquet(*(self._folder / known.folder for known in loads))
 
-    def _current(self) -> list[_Load]:
-        loads = self._loads()
-        replaced_at = max((known.number for known in loads if known.kind == "replace"), default=0)
-        return [known for known in loads if known.number >= replaced_at]
-
     def _write(self, rows: DataFrame, kind: str, load: str | None) -> bool:
         if self.has_load(load):
             return False

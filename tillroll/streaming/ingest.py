@@ -34,4 +34,4 @@ class InboxIngest(StreamingJob):
 
     def read(self) -> DataFrame:
         """All purchases landed so far."""
-        return self.landing.read() if self.landing.exists() else small_frame(self.spark, [], PURCHASE_SCHEMA.toDDL())
+        return self.landing.read() if self.landing.exists() else small_frame(self.spark, [], PURCHASE_SCHEMA)

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tillroll.operators.cleansing import DEFAULT_RULES, CleansingRules, cleanse_with_bounds
+from tillroll.operators.outliers import OutlierBounds
 from tillroll.schema import DELIVERY_SCHEMA
-from tillroll.sources.tables import TableFolder
+from tillroll.sources.tables import ParquetTable, TableFolder
 
 
 def parquet_stream(
@@ -66,6 +69,35 @@ class StreamingJob(ABC):
             query.stop()
 
 
+class ScreenedJob(StreamingJob):
+    """A job that judges deliveries by the outlier bounds of the history.
+
+    The bounds are stored with the job, so that it judges the same way after a restart, even if the history has grown.
+    """
+
+    def load_history(self, history: DataFrame, rules: CleansingRules = DEFAULT_RULES) -> None:
+        """Take the bounds and the starting state from the uncleansed history. Only the first call does anything."""
+        stored = self.folder.table("bounds")
+        if not stored.exists():
+            cleansed, self.bounds = cleanse_with_bounds(history, rules)
+            self.start_from(cleansed)
+            stored.replace(self.bounds.to_frame(self.spark))
+
+    def start_from(self, cleansed: DataFrame) -> None:
+        """Store whatever else the job needs of the cleansed history."""
+
+    @cached_property
+    def bounds(self) -> OutlierBounds:
+        """The bounds that ``load_history`` stored."""
+        return OutlierBounds.from_frame(self.folder.table("bounds").read())
+
+
 def load_name(batch_no: int) -> str:
     """The name under which a micro-batch is written to a table."""
     return f"batch-{batch_no}"
+
+
+def append_stateful(table: ParquetTable, batch: DataFrame, batch_no: int) -> None:
+    """Append a micro-batch of a stream with state. Even one that is stored already has to run, to rebuild the state."""
+    if not table.append(batch, load_name(batch_no)):
+        batch.write.format("noop").mode("append").save()

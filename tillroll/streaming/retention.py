@@ -6,15 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.periods import periods_between
-from tillroll.operators.cleansing import DEFAULT_RULES, CleansingRules, cleanse_with_bounds, screen
+from tillroll.operators.cleansing import screen
 from tillroll.operators.cohorts import retention, user_periods, with_retention_rate
 from tillroll.operators.joins import rows_with_keys
-from tillroll.operators.outliers import OutlierBounds
 from tillroll.scratch import checkpoint
-from tillroll.streaming.job import StreamingJob, load_name
+from tillroll.streaming.job import ScreenedJob, load_name
 
 
-class LiveRetention(StreamingJob):
+class LiveRetention(ScreenedJob):
     """Keeps the retention table in ``report``, from a stored list of the months in which each user was active.
 
     A micro-batch looks only at its own users. It takes their months out of the cohort they were in and adds them,
@@ -25,17 +24,13 @@ class LiveRetention(StreamingJob):
         super().__init__(spark, folder)
         self.report = self.folder.table("report")
         self._activity = self.folder.table("activity")
-        self._bounds = self.folder.table("bounds")
 
-    def load_history(self, history: DataFrame, rules: CleansingRules = DEFAULT_RULES) -> None:
-        """Store the starting point, and the outlier bounds by which deliveries are judged. Only one call counts."""
-        cleansed, bounds = cleanse_with_bounds(history, rules)
-        self._bounds.replace(bounds.to_frame(self.spark), "history")
-        self._activity.append(user_periods(cleansed), "history")
-        self.report.replace(retention(self._activity.read()), "history")
+    def start_from(self, cleansed: DataFrame) -> None:
+        self._activity.replace(user_periods(cleansed))
+        self.report.replace(retention(self._activity.read()))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return screen(stream, OutlierBounds.from_frame(self._bounds.read())).select("user_id", "transaction_date")
+        return screen(stream, self.bounds).select("user_id", "transaction_date")
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         delivered = checkpoint(user_periods(batch))

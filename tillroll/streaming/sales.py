@@ -9,27 +9,25 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import line_amount, round_money
 from tillroll.functions.periods import calendar_date, period_start
-from tillroll.operators.outliers import OutlierBounds
 from tillroll.operators.ranking import top_per_group
 from tillroll.operators.sales import best_first
 from tillroll.sources.records import RecordTable
-from tillroll.streaming.job import StreamingJob, load_name
+from tillroll.streaming.job import ScreenedJob, load_name
 
 # Running totals are decimal, so that withdrawing an amount undoes adding it exactly.
 _EXACT_MONEY = "decimal(38,12)"
 
 
-class CorrectedTotals(StreamingJob):
-    """Sums the latest delivery of each record, if it is complete and within ``bounds``.
+class CorrectedTotals(ScreenedJob):
+    """Sums the latest delivery of each record, if it is complete and within the history's bounds.
 
     A streaming aggregation can only add, whereas a correction has to take back what its record added before,
     possibly to another group. Each micro-batch is therefore merged into a ``RecordTable``, and what that merge added
     and withdrew is applied to the stored totals. No earlier purchase is summed again.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, bounds: OutlierBounds):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.bounds = bounds
         self.records = RecordTable(self.folder.table("records"))
         self.report = self.folder.table("report")
         self._totals = self.folder.table("totals")
@@ -72,8 +70,8 @@ class LiveDailySales(CorrectedTotals):
 class LiveTopCategories(CorrectedTotals):
     """Keeps the ``top_n`` best-selling categories of each week in ``report``."""
 
-    def __init__(self, spark: SparkSession, folder: str, bounds: OutlierBounds, top_n: int = 3):
-        super().__init__(spark, folder, bounds)
+    def __init__(self, spark: SparkSession, folder: str, top_n: int = 3):
+        super().__init__(spark, folder)
         self.top_n = top_n
 
     def groups(self) -> dict[str, Column]:

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.cleansing import drop_missing
-from tillroll.operators.outliers import OutlierBounds
-from tillroll.streaming.job import StreamingJob, load_name
+from tillroll.streaming.job import ScreenedJob, StreamingJob, append_stateful, load_name
 
 
 class DistinctVersions(StreamingJob):
@@ -31,15 +30,14 @@ class DistinctVersions(StreamingJob):
         return stamped.groupBy(*content.columns).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        self.versions.append(batch.where("is_new").drop("is_new"), load_name(batch_no))
+        append_stateful(self.versions, batch.where("is_new").drop("is_new"), batch_no)
 
 
-class OutlierAlerts(StreamingJob):
+class OutlierAlerts(ScreenedJob):
     """Sorts complete deliveries into ``alerts`` and ``passed`` by the history's bounds, which they never move."""
 
-    def __init__(self, spark: SparkSession, folder: str, bounds: OutlierBounds):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.bounds = bounds
         self.alerts = self.folder.table("alerts")
         self.passed = self.folder.table("passed")
 

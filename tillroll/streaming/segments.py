@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.operators.cleansing import drop_unpriced
 from tillroll.operators.sales import user_spend, with_line_total
 from tillroll.operators.segments import label_spenders
-from tillroll.streaming.job import StreamingJob, load_name
+from tillroll.streaming.job import StreamingJob, append_stateful
 
 
 class LiveSegments(StreamingJob):
@@ -29,7 +29,7 @@ class LiveSegments(StreamingJob):
         return user_spend(with_line_total(drop_unpriced(stream)), "total_amount")
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        self._spend.append(batch.withColumn("batch_no", F.lit(batch_no).cast("long")), load_name(batch_no))
+        append_stateful(self._spend, batch.withColumn("batch_no", F.lit(batch_no).cast("long")), batch_no)
 
     def spend(self) -> DataFrame:
         """Each user's current total, and the number of the micro-batch that last changed it."""
