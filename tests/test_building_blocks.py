@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.datasets import at, line, purchases
 from tillroll.operators.baskets import items_bought_together
 from tillroll.operators.differences import rows_not_stored
@@ -19,6 +19,7 @@ from tillroll.operators.fan_out import fan_out
 from tillroll.operators.joins import attach, rows_with_keys
 from tillroll.operators.quantiles import column_quantiles, exact_quantiles
 from tillroll.operators.ranking import running_sums
+from tillroll.queries import sales
 from tillroll.scratch import small_frame
 
 FRACTIONS = [0.0, 0.33, 0.5, 0.66, 1.0]
@@ -90,10 +91,11 @@ def test_attach_equals_a_plain_join_and_broadcasts_only_what_fits(spark, configu
     assert ("salt" in attached._jdf.queryExecution().executedPlan().toString()) == (threshold != "10MB")
 
 
-def test_attach_spreads_exact_copies_of_a_hot_key(spark, as_if_large):
-    rows = spark.range(0, 24_000, numPartitions=48).selectExpr("if(id % 2 = 0, 0, id) AS key")
+@pytest.mark.parametrize("hot_key", ["0", "NULL"])
+def test_attach_spreads_exact_copies_of_a_hot_key(spark, as_if_large, hot_key):
+    rows = spark.range(0, 24_000, numPartitions=48).selectExpr(f"if(id % 2 = 0, {hot_key}, id) AS key")
     facts = rows.groupBy("key").agg(F.max("key").alias("fact"), F.count("*").alias("row_count"))
-    assert largest_share(attach(rows, facts, ["key"])) < 0.25
+    assert largest_share(attach(rows, facts, ["key"], "left")) < 0.25
 
 
 def test_rows_with_keys_neither_repeats_rows_nor_minds_an_empty_batch(spark):
@@ -139,6 +141,11 @@ def test_pairs_match_brute_force_whichever_baskets_count_as_large(spark, min_cou
     assert_same_rows(items_bought_together(checkouts(spark, baskets), min_count, chunk_size), expected)
 
 
+def test_large_baskets_of_cleansed_rows_without_adaptive_execution(spark, configure, awkward_data):
+    configure("spark.sql.adaptive.enabled", False)
+    assert_matches_sql(sales.items_bought_together(spark, awkward_data), sales.ITEMS_BOUGHT_TOGETHER_SQL, awkward_data)
+
+
 def test_two_huge_orders_count_without_their_billions_of_pairs_being_formed(spark):
     baskets = [range(60_000), range(60_000), [1, 2], [2, 3], [3, 70_000]]
     expected = [(1, 2, 3, 3, 4, 3 * 5 / 12), (2, 3, 3, 4, 4, 3 * 5 / 16)]

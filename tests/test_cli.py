@@ -55,8 +55,9 @@ def test_run_incremental(command, folder):
 def test_file_loads(command, folder):
     command("load-month --extract {csv} --month 2024-03 --landing {out}/landing")
     assert folder.monthly_table("landing").read().collect() == [(*SHOP[3], date(2024, 3, 1))]
-    command("load-uploads --uploads {csv} --table {out}/stored --refused {out}/refused")
-    assert [folder.table(name).read().count() for name in ("stored", "refused")] == [len(SHOP), 0]
+    for refused in (0, 1):
+        command("load-uploads --uploads {csv} --table {out}/stored --folder {out}")
+        assert [folder.table(name).read().count() for name in ("stored", "refused")] == [len(SHOP), refused]
 
 
 def test_keyed_loads(command, folder):

@@ -86,7 +86,7 @@ def test_csv_text_written_by_python_is_read_back_exactly(spark, files, quoting):
 
     def read(content):
         split = F.transform(csv_text.csv_records(content), csv_text.csv_fields)
-        return F.transform(split, lambda fields: F.array(*(csv_text.field_at(fields, index) for index in range(3))))
+        return F.transform(split, lambda fields: F.transform(fields, lambda field: csv_text.field_value(field)))
 
     assert apply(spark, read, map(written, files)) == files
 

@@ -92,7 +92,7 @@ def test_a_resumed_run_redoes_no_finished_stage_and_stores_every_row_once(spark,
 
 
 def test_an_incremental_run_lands_only_new_files_but_judges_all_rows_afresh(spark, folder, tmp_path):
-    ingest, inbox = InboxIngest(spark, tmp_path / "ingest"), write_files(tmp_path / "inbox")
+    ingest, inbox = InboxIngest(spark, tmp_path / "ingest", folder.table("quarantine")), write_files(tmp_path / "inbox")
     costly = line(price=900.0, when="2023-06-01")
 
     def run():
@@ -109,4 +109,5 @@ def test_an_incremental_run_lands_only_new_files_but_judges_all_rows_afresh(spar
     assert published[date(2023, 6, 1)] == 900
     assert run() == published
     assert_same_rows(ingest.read(), [*SHOP * 3, costly, *more])
+    assert_same_rows(ingest.quarantine.read(), [(f"file:{inbox}/a.csv", "transfer complete", "bad_shape")])
     assert_reports_of(spark, folder, [*SHOP * 3, costly, *more])

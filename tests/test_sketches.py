@@ -9,8 +9,9 @@ import pytest
 
 from tests.comparing import assert_same_rows, connect
 from tillroll.functions.periods import GRAINS
+from tillroll.operators.cohorts import approx_retention, cohort_retention, cohort_sketches
 from tillroll.queries import activity, cohorts, quality, segments
-from tillroll.queries.inputs import WITH_SALES
+from tillroll.queries.inputs import WITH_SALES, cleansed_sales
 
 
 @pytest.fixture(params=["awkward_data", "large_data"])
@@ -58,6 +59,13 @@ def test_approximate_retention_has_exactly_the_cells_of_the_exact_one(spark, dat
         assert rate == retained / size * 100 and (period > 0 or rate == 100)
 
 
+def test_monthly_cohort_sketches_also_answer_quarters_but_not_weeks(spark, awkward_data):
+    rows = cleansed_sales(spark, awkward_data)
+    assert_same_rows(approx_retention(cohort_sketches(rows), "Q"), cohort_retention(rows, "Q"))
+    with pytest.raises(ValueError, match="grain"):
+        approx_retention(cohort_sketches(rows), "W")
+
+
 def test_buyers_of_long_periods_are_estimated_from_daily_summaries(spark, data):
     counts = (
         f""" SELECT '{grain}', date_trunc('{unit}', transaction_date)::DATE, count(*), count(DISTINCT user_id)

@@ -125,6 +125,16 @@ def test_an_append_only_parquet_table_is_plain_parquet(spark, folder):
     assert_same_rows(spark.read.parquet(table.path).drop("load"), SHOP)
 
 
+def test_compacting_keeps_the_rows_and_the_names_of_the_loads(spark, folder):
+    table = folder.table("transactions")
+    for name in ("a", "b"):
+        table.append(purchases(spark, SHOP), name)
+    table.compact()
+    assert not table.append(purchases(spark, SHOP), "b")
+    assert len(table.read().inputFiles()) == 1
+    assert_same_rows(table.read(), SHOP * 2)
+
+
 def test_months_are_replaced_and_emptied_without_touching_the_others(spark, folder):
     table = folder.monthly_table("landing")
     table.replace_months(purchases(spark, SHOP))

@@ -64,8 +64,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _run_incremental(spark: SparkSession, options: argparse.Namespace) -> None:
     """Land the CSV files that are new in an inbox, then redo the reports over everything landed."""
-    ingest, reports = InboxIngest(spark, options.folder), TableFolder(spark, options.reports)
-    run_incremental(options.inbox, ingest, reports, _rules(options))
+    ingest = InboxIngest(spark, options.folder, quarantine=TableFolder(spark, options.folder).table("quarantine"))
+    run_incremental(options.inbox, ingest, TableFolder(spark, options.reports), _rules(options))
 
 
 def _load_month(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -75,8 +75,9 @@ def _load_month(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _load_uploads(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Load a folder of CSV files with differing headers, each wholly or not at all."""
-    load_uploads(read_uploads(spark, options.uploads), _table(spark, options.table), _table(spark, options.refused))
+    """Load a folder of CSV files with differing headers, each wholly or not at all, and none twice."""
+    files, own = read_uploads(spark, options.uploads), TableFolder(spark, options.folder)
+    load_uploads(files, _table(spark, options.table), own.table("refused"), own.table("digests"), options.run_name)
 
 
 def _append_records(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -130,7 +131,7 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     csv, parquet = "folder of headed CSV files", "folder of Parquet files"
-    reports, own_folder = "folder for the report tables", "folder for the job's tables and checkpoint"
+    reports, own_folder = "folder for the report tables", "folder for the job's own tables"
 
     run = add("run", _run, export=csv, reports=reports, table=_TABLE_HELP)
     run.add_argument("--run-name", help="makes the run resumable, and safe to trigger again under this name")
@@ -142,7 +143,8 @@ def _parser() -> argparse.ArgumentParser:
         cleansing.add_argument("--date-format", help="Spark datetime pattern, if the dates are not ISO 8601")
 
     add("load-month", _load_month, extract=csv, month="the month, as yyyy-MM", landing="path of the landing table")
-    add("load-uploads", _load_uploads, uploads=csv, table=_TABLE_HELP, refused="table for the files left out")
+    uploads = add("load-uploads", _load_uploads, uploads=csv, table=_TABLE_HELP, folder=own_folder)
+    uploads.add_argument("--run-name", help="makes it safe to repeat a load that failed halfway")
     add("append-records", _append_records, deliveries=parquet, table=_TABLE_HELP)
     add("upsert-records", _upsert_records, deliveries=parquet, records="path of the record table")
     add("export", _export, table=_TABLE_HELP, to="folder to create")

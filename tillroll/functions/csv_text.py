@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StringType
 
-from tillroll.functions.text_forms import MISSING_MARKERS
+from tillroll.functions.text_forms import MISSING_MARKERS, read_as
 
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _BARE_FIELD = r'[^",]*+'
@@ -30,15 +31,17 @@ def csv_records(content: Column) -> Column:
 def csv_fields(record: Column) -> Column:
     """The fields of a record without their enclosing quotes, or null if its quoting is broken.
 
-    Inner quotes are still doubled; ``field_at`` undoes that for the fields that are used.
+    Inner quotes are still doubled; ``field_value`` undoes that for the fields that are read as text.
     """
     quoted_fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_CONTENT), 1)
     return F.when(~record.contains('"'), F.split(record, ",")).when(record.rlike(_WELL_QUOTED_RECORD), quoted_fields)
 
 
-def field_at(fields: Column, index: Column | int) -> Column:
-    """The text of one field, counted from 0, or null if the record is too short."""
-    return F.replace(F.get(fields, index), F.lit('""'), F.lit('"'))
+def field_value(field: Column, data_type: DataType = StringType()) -> Column:
+    """Read one of the ``csv_fields`` as a value of ``data_type``, or as null if it is unreadable."""
+    if isinstance(data_type, StringType):
+        return F.replace(field, F.lit('""'), F.lit('"'))
+    return read_as(field, data_type)
 
 
 def has_marker(fields: Column) -> Column:

@@ -21,6 +21,7 @@ from tillroll.scratch import checkpoint
 from tillroll.session import shuffle_tasks
 
 CHECKOUT = ("user_id", "transaction_date")
+_PAIR = ("item_a", "item_b")
 
 
 def items_bought_together(rows: DataFrame, min_count: int = 3, chunk_size: int = 64) -> DataFrame:
@@ -41,7 +42,7 @@ def items_bought_together(rows: DataFrame, min_count: int = 3, chunk_size: int =
     items = frequent.where(~is_pair).select(F.col("item_a").alias("item_id"), F.col("pair_count").alias("count"))
     lift = F.col("pair_count").cast("double") * checkouts / (F.col("count_a").cast("double") * F.col("count_b"))
     pairs = _join_both_items(frequent.where(is_pair), items, "count")
-    return pairs.select("item_a", "item_b", "pair_count", "count_a", "count_b", lift.alias("lift"))
+    return pairs.select(*_PAIR, "pair_count", "count_a", "count_b", lift.alias("lift"))
 
 
 def _count_with_large_baskets(lines: DataFrame, large: DataFrame, min_count: int, chunk_size: int) -> DataFrame:
@@ -51,20 +52,25 @@ def _count_with_large_baskets(lines: DataFrame, large: DataFrame, min_count: int
     held_back = checkpoint(top_per_group(in_large, ["item_id"], [F.desc("size"), *CHECKOUT], min_count - 1))
     to_pair = checkpoint(in_large.join(held_back, [*CHECKOUT, "item_id"], "left_anti").drop("size"))
     found = _count_pairs(_whole_baskets(in_ordinary).unionByName(_chunk_pairs(to_pair, chunk_size)))
+    return _add_held_back(found, held_back, in_large, min_count)
 
+
+def _add_held_back(pairs: DataFrame, held_back: DataFrame, in_large: DataFrame, min_count: int) -> DataFrame:
+    """Count the baskets that both articles held back, and look the other article up in those that only one did."""
     held = checkpoint(held_back.groupBy("item_id").agg(F.collect_list(F.struct(*CHECKOUT)).alias("held")))
-    candidates = checkpoint(_join_both_items(found, held, "held"))
-    # A basket that both articles held back is looked up from the first one's side only.
-    only_b = F.coalesce(F.array_except("held_b", "held_a"), "held_b")
-    from_a = candidates.select("item_a", "item_b", F.col("item_b").alias("item_id"), F.inline("held_a"))
-    from_b = candidates.select("item_a", "item_b", F.col("item_a").alias("item_id"), F.inline(only_b))
-    shared = from_a.unionByName(from_b).join(in_large, [*CHECKOUT, "item_id"], "left_semi")
-    return (
-        candidates.select("item_a", "item_b", "pair_count")
-        .unionByName(shared.select("item_a", "item_b", F.lit(1).alias("pair_count")))
-        .groupBy("item_a", "item_b")
-        .agg(F.sum("pair_count").alias("pair_count"))
+    of_a, of_b = (F.coalesce(name, F.array()) for name in ("held_a", "held_b"))
+    candidates = _join_both_items(pairs, held, "held").select(
+        *_PAIR,
+        (F.col("pair_count") + F.size(F.array_intersect(of_a, of_b))).alias("pair_count"),
+        F.array_except(of_a, of_b).alias("only_a"),
+        F.array_except(of_b, of_a).alias("only_b"),
     )
+    candidates = checkpoint(candidates.where(F.col("pair_count") + F.size("only_a") + F.size("only_b") >= min_count))
+    from_a = candidates.select(*_PAIR, F.col("item_b").alias("item_id"), F.inline("only_a"))
+    from_b = candidates.select(*_PAIR, F.col("item_a").alias("item_id"), F.inline("only_b"))
+    shared = from_a.unionByName(from_b).join(in_large, [*CHECKOUT, "item_id"], "left_semi")
+    counts = candidates.select(*_PAIR, "pair_count").unionByName(shared.select(*_PAIR, F.lit(1).alias("pair_count")))
+    return counts.groupBy(*_PAIR).agg(F.sum("pair_count").alias("pair_count"))
 
 
 def _whole_baskets(lines: DataFrame) -> DataFrame:
@@ -87,7 +93,7 @@ def _chunk_pairs(lines: DataFrame, chunk_size: int) -> DataFrame:
     right = chunks.select(*CHECKOUT, F.explode(earlier).alias("low"), chunk.alias("high"), items.alias("right"))
     # Chunks are tiny next to their pairs; a fixed number of tasks keeps Spark from merging them into a few.
     tile = [*CHECKOUT, "low", "high"]
-    facing = left.repartition(shuffle_tasks(lines.sparkSession), *tile).join(right, tile)
+    facing = left.repartition(shuffle_tasks(lines.sparkSession), *tile).join(right.hint("merge"), tile)
     return facing.select("left", "right", (F.col("low") == F.col("high")).alias("same_chunk"))
 
 

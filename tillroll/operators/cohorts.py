@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import percent, round_money
 from tillroll.functions.periods import period_start, periods_between
-from tillroll.functions.sketches import distinct_estimate, distinct_sketch
+from tillroll.functions.sketches import distinct_estimate, distinct_sketch, merged_sketch
 from tillroll.operators.joins import attach
 from tillroll.operators.segments import with_segment
 from tillroll.scratch import checkpoint
@@ -131,11 +131,20 @@ def retention_by_first_category(rows: DataFrame) -> DataFrame:
     return retention(months.withColumn("first_category", first_category), by=["first_category"])
 
 
-def approx_cohort_retention(rows: DataFrame, grain: str = "M") -> DataFrame:
-    """Retention with sketched user counts, which need no row per user and period."""
-    lines = assign_cohorts(rows.select("user_id", "transaction_date"), grain)
-    estimate = distinct_estimate(distinct_sketch("user_id")).alias("retained_users")
-    return with_retention_rate(lines.groupBy("cohort", "period").agg(estimate))
+def cohort_sketches(rows: DataFrame) -> DataFrame:
+    """A sketch of the buyers of each monthly ``cohort`` in each month, from a single shuffle with one row per user."""
+    users = rows.groupBy("user_id").agg(F.collect_set(period_start("transaction_date", "M")).alias("months"))
+    visits = users.withColumn("cohort", F.array_min("months")).withColumn("active_in", F.explode("months"))
+    return visits.groupBy("cohort", "active_in").agg(distinct_sketch("user_id").alias("user_sketch"))
+
+
+def approx_retention(sketches: DataFrame, grain: str = "M") -> DataFrame:
+    """Estimated retention from ``cohort_sketches``. Unlike counts of users, these add up to quarters and years."""
+    if grain not in ("M", "Q", "Y"):
+        raise ValueError(f"Monthly sketches cannot answer the grain {grain!r}")
+    cohort, period = period_start("cohort", grain), periods_between("cohort", "active_in", grain)
+    estimate = distinct_estimate(merged_sketch("user_sketch")).alias("retained_users")
+    return with_retention_rate(sketches.groupBy(cohort.alias("cohort"), period.alias("period")).agg(estimate))
 
 
 def retention_matrix(periods: DataFrame, grain: str = "M") -> DataFrame:

@@ -1,4 +1,4 @@
-"""Turning one row into many without one task having to produce them all."""
+"""Sharing out work that is much larger than the rows it starts from."""
 
 from __future__ import annotations
 
@@ -19,3 +19,9 @@ def fan_out(rows: DataFrame, copies: Column, number: str) -> DataFrame:
     spread = bundles.repartition(shuffle_tasks(rows.sparkSession), *map(as_column, bundles.columns))
     last = F.least(F.col(number) + _ROWS_PER_BUNDLE, copies) - 1
     return spread.withColumn(number, F.explode(F.sequence(F.col(number), last)))
+
+
+def use_all_cores(scan: DataFrame) -> DataFrame:
+    """Before costly parsing, spread a scan that has fewer tasks than there are cores. Larger ones stay as they are."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan

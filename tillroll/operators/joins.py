@@ -43,24 +43,28 @@ def rows_with_keys(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
 
     Files outside the batch's key range are skipped, and a small batch finds its rows without shuffling the table.
     """
-    keys = batch.select(key)
-    [(size, lowest, highest)] = keys.agg(_bytes_of(keys.schema), F.min(key), F.max(key)).collect()
+    keys = batch.select(key).distinct()
+    [(size, lowest, highest)] = batch.agg(_bytes_of(keys.schema), F.min(key), F.max(key)).collect()
     if _fits_broadcast(stored.sparkSession, size):
         keys = F.broadcast(keys)
     return stored.where(F.col(key).between(lowest, highest)).join(keys, key, "left_semi")
 
 
 def _salted_join(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str, row_count: int) -> DataFrame:
-    pieces = _PIECES_PER_TASK * shuffle_tasks(rows.sparkSession)
-    piece = row_count // pieces + 1
-    facts = facts.withColumn("salts", F.greatest(F.ceil(F.col("row_count") / piece), F.lit(1))).drop("row_count")
-    # There are fewer hot keys than pieces, whatever the size of the table.
-    hot_keys = F.broadcast(facts.where(F.col("salts") > 1).select(*keys, "salts"))
+    piece = row_count // (_PIECES_PER_TASK * shuffle_tasks(rows.sparkSession)) + 1
+    key_hash = F.xxhash64(*keys).alias("key_hash")
+    # Two numbers per hot key, and fewer hot keys than pieces, whatever the size of the table. Null can be one.
+    hot_keys = facts.where(F.col("row_count") > piece).groupBy(key_hash)
+    salts = F.broadcast(hot_keys.agg(F.ceil(F.sum("row_count") / piece).alias("salts")))
+
+    def with_salts(side: DataFrame) -> DataFrame:
+        return side.select("*", key_hash).join(salts, "key_hash", "left").fillna(1, ["salts"]).drop("key_hash")
+
     # A retried task computes the same salts again, and the partition number spreads even exact copies.
     spread = F.xxhash64(F.spark_partition_id(), *map(as_column, rows.columns))
-    salted = rows.join(hot_keys, list(keys), "left").withColumn("salt", F.coalesce(F.pmod(spread, "salts"), F.lit(0)))
-    copies = facts.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
-    return salted.drop("salts").join(copies.drop("salts"), [*keys, "salt"], how)
+    salted = with_salts(rows).withColumn("salt", F.pmod(spread, "salts"))
+    copies = with_salts(facts).withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
+    return salted.drop("salts").join(copies.drop("salts", "row_count"), [*keys, "salt"], how)
 
 
 def _bytes_of(schema: StructType) -> Column:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import line_amount, money_sum, percent, round_money
 from tillroll.functions.periods import add_periods, calendar_date, month_label, period_start
-from tillroll.operators.joins import attach
 from tillroll.operators.ranking import top_per_group
 
 
@@ -50,20 +49,12 @@ def top_categories(rows: DataFrame, top_n: int = 3) -> DataFrame:
 
 
 def top_items_per_category(rows: DataFrame, top_n: int = 3) -> DataFrame:
-    """The best-selling articles of each category, with their sales, units and distinct buyers.
-
-    Counting buyers shuffles a row per buyer and article, so it is done for the winners only.
-    """
-    keys = ["item_category", "item_id"]
-    totals = rows.groupBy(*keys).agg(
-        money_sum().alias("total_amount"), F.sum("quantity").alias("units"), F.count("*").alias("row_count")
-    )
-    winners = top_per_group(totals, ["item_category"], best_first("item_id"), top_n)
-    return (
-        attach(rows.select(*keys, "user_id"), winners, keys)
-        .groupBy("item_category", "sales_rank", "item_id", "total_amount", "units")
-        .agg(F.count_distinct("user_id").alias("buyers"))
+    """The best-selling articles of each category, with their sales, units and distinct buyers."""
+    totals = rows.groupBy("item_category", "item_id").agg(
+        money_sum().alias("total_amount"), F.sum("quantity").alias("units"), F.count_distinct("user_id").alias("buyers")
     )
+    best = top_per_group(totals, ["item_category"], best_first("item_id"), top_n)
+    return best.select("item_category", "sales_rank", "item_id", "total_amount", "units", "buyers")
 
 
 def monthly_category_ranking(rows: DataFrame) -> DataFrame:

@@ -47,10 +47,10 @@ def item_price_outliers(rows: DataFrame, factor: float = 5.0) -> DataFrame:
     priced = drop_unpriced(rows)
     counts = value_counts(priced, ["item_id", "item_price"])
     lines_per_item = counts.groupBy("item_id").agg(F.sum("row_count").alias("row_count"))
-    items = median_prices(counts).where(F.col("median_price") > 0).join(lines_per_item, "item_id")
+    median = F.col("median_price")
     return (
-        attach(priced, items, ["item_id"])
-        .withColumn("price_ratio", F.col("item_price") / F.col("median_price"))
+        attach(priced, median_prices(counts).join(lines_per_item, "item_id"), ["item_id"])
+        .withColumn("price_ratio", F.when(median > 0, F.col("item_price") / median))
         .where(_outside(F.col("price_ratio"), 1 / factor, factor))
     )
 

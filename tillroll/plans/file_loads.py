@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.fan_out import use_all_cores
 from tillroll.operators.sales import with_line_total
-from tillroll.scratch import stage
+from tillroll.scratch import checkpoint, stage
 from tillroll.sources.inbox import accepted_records, check_lines, rejected_lines
 from tillroll.sources.tables import Table
-from tillroll.sources.uploads import repeated_uploads, upload_records, validate_uploads
+from tillroll.sources.uploads import first_uploads, upload_records, validate_uploads
 
 
 def load_inbox_lines(lines: DataFrame, target: Table, quarantine: Table, load: str | None = None) -> None:
@@ -17,24 +18,31 @@ def load_inbox_lines(lines: DataFrame, target: Table, quarantine: Table, load: s
 
     ``lines`` has ``line_no`` and ``line``. Line 1 of a file is its header; it and empty lines go to neither table.
     """
-    checked = check_lines(lines.where((F.col("line_no") != 1) & (F.col("line") != "")))
+    checked = check_lines(use_all_cores(lines).where((F.col("line_no") != 1) & (F.col("line") != "")))
     # Parsing is the costly part, so it is done once for both tables. Only rejected lines need their text kept.
     checked = stage(checked.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))), "inbox")
     quarantine.append(rejected_lines(checked), load)
     target.append(accepted_records(checked), load)
 
 
-def load_uploads(files: DataFrame, target: Table, refused: Table, load: str | None = None) -> None:
+def load_uploads(
+    files: DataFrame, target: Table, refused: Table, digests: Table | None = None, load: str | None = None
+) -> None:
     """Append the complete records of every valid file in ``files`` to ``target``, with their ``total_amount``.
 
     A file loads wholly or not at all, and of files with identical content only the first. All other files are
-    listed in ``refused`` with a ``reason``: their status, or 're_uploaded'.
+    listed in ``refused`` with a ``reason``: their status, or 're_uploaded'. With a table of ``digests``, content
+    seen by earlier calls is recognised too. With a ``load`` name, a call that failed halfway can be repeated.
     """
+    originals = checkpoint(first_uploads(files))
+    if digests and digests.exists():
+        originals = originals.join(digests.read(), "digest", "left_anti")
     status = F.col("file_status")
-    repeated = repeated_uploads(files).withColumn("repeated", F.lit("re_uploaded"))
-    reason = F.when(status != "ok", status).otherwise(F.col("repeated")).alias("reason")
-    verdicts = validate_uploads(files).join(repeated, "file_id", "left").select("file_id", reason)
+    reason = F.when(status != "ok", status).when(F.col("digest").isNull(), "re_uploaded").alias("reason")
+    verdicts = validate_uploads(files).join(originals, "file_id", "left").select("file_id", reason)
     # As Parquet the list has a known size, so Spark broadcasts it while it is small and shuffles no file text.
     left_out = stage(verdicts.where(F.col("reason").isNotNull()), "refused")
     refused.append(left_out, load)
     target.append(with_line_total(upload_records(files.join(left_out, "file_id", "left_anti"))), load)
+    if digests:
+        digests.append(originals, load)

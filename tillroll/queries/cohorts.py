@@ -127,7 +127,7 @@ COHORT_RETENTION_GRAINS_SQL = WITH_SALES + " UNION ALL ".join(
 
 def approx_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly retention with estimated user counts."""
-    return cohorts.approx_cohort_retention(cleansed_sales(spark, data_dir))
+    return cohorts.approx_retention(cohorts.cohort_sketches(cleansed_sales(spark, data_dir)))
 
 
 def retention_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:

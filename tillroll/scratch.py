@@ -35,7 +35,8 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, so that later passes neither repeat the work nor see different values."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # A checkpoint shares its column identities with its source, which can break a join of the two; new names don't.
+    return rows.checkpoint().toDF(*rows.columns)
 
 
 def stage(rows: DataFrame, purpose: str) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tillroll.functions.columns import with_column_once
-from tillroll.functions.csv_text import csv_fields, csv_records, field_at
-from tillroll.functions.text_forms import or_fail, read_as, unless_marker
+from tillroll.functions.csv_text import csv_fields, csv_records, field_value
+from tillroll.functions.text_forms import or_fail, unless_marker
 from tillroll.schema import EXPORT_SCHEMA, require_columns
 from tillroll.scratch import small_frame, stage
 
@@ -50,7 +50,7 @@ def extract_csv(
     fitting = or_fail(F.when(F.size(fields) <= len(header), fields), line, "Surplus fields")
     checked = with_column_once(split, "fields", F.when(fields != F.lit(first["fields"]), fitting))
     origin = F.struct("file", fields.isNull().alias("is_header")).alias("_origin")
-    texts = checked.select(origin, *(unless_marker(field_at(fields, n)).alias(f"text_{n}") for n in range(len(header))))
+    texts = checked.select(origin, *(unless_marker(F.get(fields, n)).alias(f"text_{n}") for n in range(len(header))))
     staged = stage(texts.select("_origin", *_typed_columns(header, schema)), "extract")
     _require_one_header_each(staged.select("_origin.*"))
     return staged.where(~F.col("_origin.is_header")).drop("_origin")
@@ -77,7 +77,7 @@ def _typed_columns(header: Sequence[str], schema: StructType) -> Iterator[Column
     extras = [StructField(name, StringType()) for name in header if name not in schema.fieldNames()]
     for field in [*schema.fields, *extras]:
         text = F.col(f"text_{header.index(field.name)}")
-        yield or_fail(read_as(text, field.dataType), text, f"Unreadable {field.name}").alias(field.name)
+        yield or_fail(field_value(text, field.dataType), text, f"Unreadable {field.name}").alias(field.name)
 
 
 def _require_one_header_each(origins: DataFrame) -> None:

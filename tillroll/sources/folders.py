@@ -10,7 +10,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._java = spark._jvm
+        self._hadoop_path = self._java.org.apache.hadoop.fs.Path
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._hadoop_path(self.path).getFileSystem(settings)
 
@@ -22,7 +23,10 @@ class Folder:
         folder = self._hadoop_path(self / inside)
         if not self._files.exists(folder):
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(folder))
+        # Joined in the JVM, because a call per entry is slow for a table with thousands of loads.
+        paths = self._java.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(folder))
+        listing = self._java.scala.Predef.genericWrapArray(paths).mkString("\n")
+        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
     def make_folder(self, name: str) -> None:
         """Create a folder inside this one, unless it exists."""

@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import with_column_once
-from tillroll.functions.csv_text import csv_fields, field_at, has_marker
-from tillroll.functions.text_forms import read_as
+from tillroll.functions.csv_text import csv_fields, field_value, has_marker
 from tillroll.schema import PURCHASE_COLUMNS, PURCHASE_SCHEMA
 
 _NUMBER_COLUMNS = ("user_id", "item_id", "item_price", "quantity")
@@ -26,7 +25,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
     not six fields), 'missing_value', 'bad_number' and 'bad_date'.
     """
     fields, purchase = F.col("fields"), F.col("purchase")
-    typed = [read_as(field_at(fields, n), field.dataType).alias(field.name) for n, field in enumerate(PURCHASE_SCHEMA)]
+    typed = [field_value(F.get(fields, n), field.dataType).alias(field.name) for n, field in enumerate(PURCHASE_SCHEMA)]
     reason = (
         F.when(fields.isNull() | (F.size(fields) != len(PURCHASE_COLUMNS)), "bad_shape")
         .when(has_marker(fields), "missing_value")

@@ -121,6 +121,10 @@ class ParquetTable(_LoadedTable):
         """Make ``rows``, which may be computed from this very table, its new content."""
         return self._write(rows, "replace", load)
 
+    def compact(self) -> None:
+        """Rewrite many small loads, such as those of a stream, as one. Their names stay taken."""
+        self.replace(self.read().hint("rebalance"))
+
     def read(self, load: str | None = None) -> DataFrame:
         """The table's rows, or only those written by the named load."""
         loads = self._current() if load is None else [known for known in self._loads() if known.name == load]
@@ -148,8 +152,8 @@ class MonthlyTable(_LoadedTable):
         dated = dated.where(month.isNotNull() if months is None else month.isin(starts))
         self._require_same_columns(dated)
         with self._new_load("months", None, dated.schema) as path:
-            # Rebalancing gives a small month one file and splits a large one over as many tasks as it needs.
-            dated.hint("rebalance", "month_start").write.partitionBy("month_start").parquet(path)
+            # Purchases come roughly in time order, so a task meets few months and a shuffle by month would not pay.
+            dated.write.partitionBy("month_start").parquet(path)
             written = Folder(self.spark, path)
             for start in starts:
                 written.make_folder(f"month_start={start.isoformat()}")

@@ -1,7 +1,8 @@
-"""Uploaded CSV files: very many small ones, each with a header of its own.
+"""Uploaded CSV files: very many, mostly small, and each with a header of its own.
 
 The input has one row per file, with ``file_id``, ``arrived_at`` and ``content``. Files are exploded into records,
-and verdicts are aggregated back per file. That happens inside the scanning task, so no file text is shuffled.
+and verdicts are aggregated back per file. An ordinary file never leaves the task that scans it; only the records
+of unusually large ones are shared out.
 """
 
 from __future__ import annotations
@@ -14,18 +15,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import with_column_once
-from tillroll.functions.csv_text import csv_fields, csv_records, field_at, has_marker
-from tillroll.functions.text_forms import decimal_number, iso_timestamp, read_as, unless_marker, whole_number
+from tillroll.functions.csv_text import csv_fields, csv_records, field_value, has_marker
+from tillroll.functions.text_forms import decimal_number, iso_timestamp, unless_marker, whole_number
 from tillroll.schema import PURCHASE_COLUMNS, PURCHASE_SCHEMA
+from tillroll.session import shuffle_tasks
 
 EXTRA_COLUMNS = ("sales_channel", "order_note")
+LARGE_FILE_BYTES = 2**20
 
 
 def read_uploads(spark: SparkSession, path: str) -> DataFrame:
     """The files below a folder as a table of uploads. A file's path is its id, and its change time its arrival."""
-    return spark.read.format("binaryFile").load(str(path), recursiveFileLookup=True).select(
+    files = spark.read.format("binaryFile").load(str(path), recursiveFileLookup=True)
+    return files.select(
         F.col("path").alias("file_id"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("arrived_at"),
+        F.col("modificationTime").alias("arrived_at"),
         F.col("content").cast("string").alias("content"),
     )
 
@@ -36,42 +40,30 @@ def validate_uploads(files: DataFrame) -> DataFrame:
     The status is the first that applies of 'empty', 'bad_quotes', 'bad_header' (a purchase column is absent, or
     a name comes twice), 'extra_fields' and 'bad_value' (an unreadable number or date in a complete record).
     """
-    header, fields = F.col("header"), F.col("fields")
-    unreadable = reduce(or_, (value.isNull() for value in _purchase_values().values()))
-    known_names = F.size(F.array_intersect(header, F.lit(list(PURCHASE_COLUMNS))))
-    faults = {
-        "empty": F.col("record_count") < 0,
-        "bad_quotes": header.isNull() | (F.col("record").isNotNull() & fields.isNull()),
-        "bad_header": F.col("bad_header"),
-        "extra_fields": F.size(fields) > F.size(header),
-        "bad_value": _is_complete() & unreadable,
-    }
-    headed = _with_header(files).withColumn(
-        "bad_header", (known_names < len(PURCHASE_COLUMNS)) | (F.size(F.array_distinct(header)) < F.size(header))
-    )
+    unreadable = reduce(or_, (value.isNull() for value in _purchase_values()))
+    faults = _faults_of_form() | {"bad_value": F.col("is_complete") & unreadable}
     status = F.coalesce(*(F.when(F.bool_or(fault), name) for name, fault in faults.items()), F.lit("ok"))
     verdicts = (
-        _explode_records(headed)
+        _records(files, PURCHASE_COLUMNS)
         .groupBy("file_id", "record_count")
-        .agg(status.alias("file_status"), F.count_if(_is_complete()).alias("complete_count"))
+        .agg(status.alias("file_status"), F.count_if("is_complete").alias("complete_count"))
     )
     is_ok = F.col("file_status") == "ok"
     counts = [F.when(is_ok, F.col(name)).cast("long").alias(name) for name in ("record_count", "complete_count")]
     return verdicts.select("file_id", "file_status", *counts)
 
 
-def repeated_uploads(files: DataFrame) -> DataFrame:
-    """The ``file_id`` of every file whose content arrived before; at equal times the smallest id is the first."""
-    digest = F.sha2("content", 256)
-    originals = files.groupBy(digest).agg(F.min(F.struct("arrived_at", "file_id"))["file_id"].alias("file_id"))
-    return files.select("file_id").join(originals, "file_id", "left_anti")
+def first_uploads(files: DataFrame) -> DataFrame:
+    """The ``digest`` of each distinct content, and the ``file_id`` that brought it first; ties go to the smallest."""
+    first = F.min(F.struct("arrived_at", "file_id"))["file_id"]
+    return files.groupBy(F.sha2("content", 256).alias("digest")).agg(first.alias("file_id"))
 
 
 def upload_records(files: DataFrame, extra_columns: Sequence[str] = EXTRA_COLUMNS) -> DataFrame:
     """The complete records of valid files, typed. An extra column is null for files that don't have it."""
-    complete = _explode_records(_with_header(files)).where(_is_complete())
-    values = _purchase_values() | {name: _text_of(name) for name in extra_columns}
-    return complete.select("file_id", *(value.alias(name) for name, value in values.items()))
+    complete = _records(files, [*PURCHASE_COLUMNS, *extra_columns]).where("is_complete")
+    extras = [field_value(_field(name)).alias(name) for name in extra_columns]
+    return complete.select("file_id", *_purchase_values(), *extras)
 
 
 def infer_upload_schemas(files: DataFrame) -> DataFrame:
@@ -79,56 +71,82 @@ def infer_upload_schemas(files: DataFrame) -> DataFrame:
 
     The type is the first that fits of 'empty', 'whole', 'decimal', 'date' and 'text'.
     """
-    text = F.col("text")
-    fits = {
-        "empty": text.isNull(),
-        "whole": whole_number(text).isNotNull(),
-        "decimal": decimal_number(text).isNotNull(),
-        "date": iso_timestamp(text).isNotNull(),
-    }
-    inferred = F.coalesce(*(F.when(F.every(text.isNull() | fit), name) for name, fit in fits.items()), F.lit("text"))
+    text, kind = F.col("text"), F.col("kind")
+    narrowest = (
+        F.when(whole_number(text).isNotNull(), "whole")
+        .when(decimal_number(text).isNotNull(), "decimal")
+        .when(iso_timestamp(text).isNotNull(), "date")
+        .when(text.isNotNull(), "text")
+    )
+    fitting = {"empty": [], "whole": ["whole"], "decimal": ["whole", "decimal"], "date": ["date"]}
+    options = (F.when(F.count_if(kind.isin(kinds)) == F.count(kind), name) for name, kinds in fitting.items())
+    is_faulty = F.coalesce(reduce(or_, _faults_of_form().values()), F.lit(False)).alias("is_faulty")
+    cells = (
+        _records(files, [])
+        .select("file_id", "record_count", "fields", "header", is_faulty)
+        .select("*", F.posexplode("header").alias("position", "name"))
+        .withColumn("text", unless_marker(F.get("fields", "position")))
+    )
     columns = (
-        _explode_records(_with_header(files))
-        .select("file_id", "record_count", "fields", F.posexplode("header").alias("position", "name"))
-        .withColumn("text", unless_marker(field_at(F.col("fields"), F.col("position"))))
+        with_column_once(cells, "kind", narrowest)
         .groupBy("file_id", "record_count", "position", "name")
-        .agg(F.count(text).alias("value_count"), inferred.alias("inferred_type"))
+        .agg(
+            F.count(kind).alias("value_count"),
+            F.coalesce(*options, F.lit("text")).alias("inferred_type"),
+            F.bool_or("is_faulty").alias("is_faulty"),
+        )
     )
-    well_formed = validate_uploads(files).where(F.col("file_status").isin("ok", "bad_value"))
-    return columns.join(well_formed, "file_id", "left_semi").select(
+    return columns.where(~F.col("is_faulty")).select(
         "file_id",
         (F.col("position") + 1).alias("column_no"),
-        F.replace("name", F.lit('""'), F.lit('"')).alias("column_name"),
+        field_value(F.col("name")).alias("column_name"),
         (F.col("record_count") - F.col("value_count")).alias("missing_count"),
         "inferred_type",
     )
 
 
-def _with_header(files: DataFrame) -> DataFrame:
-    """Each file's ``header`` fields and remaining ``records``. ``record_count`` is -1 without even a header."""
-    records = F.col("records")
-    split = with_column_once(files, "records", csv_records(F.coalesce("content", F.lit(""))))
-    return with_column_once(split, "header", csv_fields(F.get(records, 0))).select(
-        "file_id",
-        "header",
+def _records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per ``record``, with its ``fields`` and the ``positions`` of the named columns.
+
+    A file without records keeps one row, in which the record is null.
+    """
+    is_large = F.coalesce(F.octet_length("content"), F.lit(0)) > LARGE_FILE_BYTES
+    large = _explode(files.where(is_large), columns).repartition(shuffle_tasks(files.sparkSession))
+    records = _explode(files.where(~is_large), columns).unionByName(large)
+    fields = F.col("fields")
+    split = with_column_once(records, "fields", csv_fields(F.col("record")))
+    return split.withColumn("is_complete", (F.size(fields) == F.size("header")) & ~has_marker(fields))
+
+
+def _explode(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The records of each file, beside what its header says. ``record_count`` is -1 without even a header."""
+    records, header = F.col("records"), F.col("header")
+    lacks_columns = F.size(F.array_except(F.lit(list(PURCHASE_COLUMNS)), header)) > 0
+    positions = [(F.array_position(header, name) - 1).cast("int").alias(name) for name in columns]
+    layout = F.struct(
         (F.size(records) - 1).alias("record_count"),
-        F.slice(records, 2, F.size(records)).alias("records"),
+        (lacks_columns | (F.size(F.array_distinct(header)) < F.size(header))).alias("bad_header"),
+        F.struct(*positions).alias("positions"),
     )
+    split = with_column_once(files, "records", csv_records(F.coalesce("content", F.lit(""))))
+    headed = with_column_once(with_column_once(split, "header", csv_fields(F.get(records, 0))), "layout", layout)
+    record = F.explode_outer(F.slice(records, 2, F.size(records))).alias("record")
+    return headed.select("file_id", header, "layout.*", records).select("*", record).drop("records")
 
 
-def _explode_records(headed: DataFrame) -> DataFrame:
-    """One row per ``record`` with its ``fields``, and a row of nulls for a file without records."""
-    records = headed.withColumn("record", F.explode_outer("records")).drop("records")
-    return with_column_once(records, "fields", csv_fields(F.col("record")))
-
-
-def _is_complete() -> Column:
-    return (F.size("fields") == F.size("header")) & ~has_marker(F.col("fields"))
+def _faults_of_form() -> dict[str, Column]:
+    header, fields = F.col("header"), F.col("fields")
+    return {
+        "empty": F.col("record_count") < 0,
+        "bad_quotes": header.isNull() | (F.col("record").isNotNull() & fields.isNull()),
+        "bad_header": F.col("bad_header"),
+        "extra_fields": F.size(fields) > F.size(header),
+    }
 
 
-def _text_of(column: str) -> Column:
-    return field_at(F.col("fields"), F.array_position("header", column).cast("int") - 1)
+def _field(column: str) -> Column:
+    return F.get("fields", F.col("positions")[column])
 
 
-def _purchase_values() -> dict[str, Column]:
-    return {field.name: read_as(_text_of(field.name), field.dataType) for field in PURCHASE_SCHEMA}
+def _purchase_values() -> list[Column]:
+    return [field_value(_field(field.name), field.dataType).alias(field.name) for field in PURCHASE_SCHEMA]

@@ -3,23 +3,28 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillroll.schema import PURCHASE_SCHEMA
-from tillroll.scratch import small_frame
+from tillroll.functions.csv_text import csv_fields
+from tillroll.schema import PURCHASE_COLUMNS, PURCHASE_SCHEMA
+from tillroll.scratch import checkpoint, small_frame
 from tillroll.sources.csv_export import text_lines
-from tillroll.sources.inbox import accepted_records, check_lines
+from tillroll.sources.inbox import accepted_records, check_lines, rejected_lines
+from tillroll.sources.tables import Table
 from tillroll.streaming.job import StreamingJob, batch_limit, load_name
 
 
 class InboxIngest(StreamingJob):
     """Appends the usable lines of new files to the ``landing`` table, repeats and outliers included.
 
-    A header is no usable line, so it falls away with the others that ``check_lines`` rejects.
+    A header is no usable line, so it falls away with the others that ``check_lines`` rejects. Those others
+    are kept in ``quarantine``, if one is given, with their file and reason.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, quarantine: Table | None = None):
         super().__init__(spark, folder)
         self.landing = self.folder.table("landing")
+        self.quarantine = quarantine
 
     def watch(self, inbox_folder: str, files_per_batch: int | None = None) -> DataFrame:
         """The lines of the files that arrive in a folder, as a stream. Large files are split between tasks."""
@@ -27,10 +32,14 @@ class InboxIngest(StreamingJob):
         return text_lines(reader, inbox_folder)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return accepted_records(check_lines(stream))
+        return check_lines(stream)
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        self.landing.append(batch, load_name(batch_no))
+        if self.quarantine:
+            batch = checkpoint(batch)
+            is_header = csv_fields(F.col("line")).eqNullSafe(F.lit(list(PURCHASE_COLUMNS)))
+            self.quarantine.append(rejected_lines(batch).where(~is_header), load_name(batch_no))
+        self.landing.append(accepted_records(batch), load_name(batch_no))
 
     def read(self) -> DataFrame:
         """All purchases landed so far."""
