@@ -1,49 +1,19 @@
-"""The shape of the physical plans, which decides whether the analyses hold up at scale."""
+"""Scans, pushed filters and partial steps that decide whether the analyses hold up at scale."""
 
 from __future__ import annotations
 
 import re
-from unittest import mock
 
 import pytest
 
-from tests.test_queries import QUERIES
+from tests.explaining import run_explained
 from tillroll.queries import cleansing, cohorts, loads, runs, sales
 
-# Their last step runs over one row per day or month.
-CALENDAR_SERIES = {"daily_sales_trend", "daily_sales_anomalies", "rolling_active_users", "monthly_user_lifecycle"}
-ANALYSES = [name for name, (query, _) in QUERIES.items() if not query.__module__.endswith(("runs", "loads", "streams"))]
-
-
-def plan_of(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
 
 @pytest.fixture
 def plans(spark, small_data, configure):
-    """Run a query, and give the plans of everything that it checkpoints and of its result."""
     configure("spark.sql.maxMetadataStringLength", 10_000)
-    configure("spark.sql.debug.maxToStringFields", 1_000)
-
-    def run(query) -> list[str]:
-        frame = type(spark.range(1))
-        with mock.patch.object(frame, "checkpoint", autospec=True, side_effect=frame.checkpoint) as checkpoint:
-            result = query(spark, small_data)
-        frames = [*(call.args[0] for call in checkpoint.call_args_list), result]
-        return [plan_of(rows).split("== Initial Plan ==")[-1] for rows in frames]
-
-    return run
-
-
-@pytest.mark.parametrize("name", ANALYSES)
-def test_no_python_no_cross_join_and_no_window_over_a_whole_table(plans, name):
-    for plan in plans(QUERIES[name][0]):
-        assert not re.search(r"EvalPython|InPandas|InArrow|CartesianProduct|NestedLoopJoin", plan)
-        assert name in CALENDAR_SERIES or not re.search(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition", plan)
-
-
-def test_the_check_for_windows_over_a_whole_table_finds_one(plans):
-    assert re.search(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition", plans(sales.daily_sales_trend)[-1])
+    return lambda query: run_explained(query, spark, small_data)[1]
 
 
 def test_cleansing_is_one_scan_for_the_statistics_and_a_filter_pushed_into_another(plans):

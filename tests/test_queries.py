@@ -9,6 +9,7 @@ import pkgutil
 import pytest
 
 from tests.comparing import assert_matches_sql
+from tests.explaining import PYTHON_OR_CROSS_JOIN, WINDOW_IN_ONE_TASK, run_explained
 from tillroll import queries
 
 MODULES = [importlib.import_module(found.name) for found in pkgutil.iter_modules(queries.__path__, "tillroll.queries.")]
@@ -22,12 +23,18 @@ QUERIES = {
 }
 WITH_SQL = [name for name, (_, sql) in QUERIES.items() if sql]
 WITHOUT_SQL = [name for name, (_, sql) in QUERIES.items() if not sql]
+# Their last step runs over one row per day or month.
+CALENDAR_SERIES = {"daily_sales_trend", "daily_sales_anomalies", "rolling_active_users", "monthly_user_lifecycle"}
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(spark, small_data, name):
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_has_a_distributed_plan_and_matches_its_sql(spark, small_data, name):
     query, sql = QUERIES[name]
-    assert_matches_sql(query(spark, small_data), sql, small_data)
+    result, plans = run_explained(query, spark, small_data)
+    assert not any(map(PYTHON_OR_CROSS_JOIN.search, plans))
+    assert any(map(WINDOW_IN_ONE_TASK.search, plans)) == (name in CALENDAR_SERIES)
+    if sql:
+        assert_matches_sql(result, sql, small_data)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import ColumnOrName, as_column
+from tillroll.functions.columns import ColumnOrName, as_column, quoted
 
 SPEND_SEGMENTS = ("low_spenders", "medium_spenders", "high_spenders")
 
@@ -24,6 +24,15 @@ def threshold_label(
     return label
 
 
+def nearest_centre(point: str, centres: Mapping[int, Sequence[float]]) -> Column:
+    """The squared ``distance`` and the ``number`` of the centre nearest an array column; ties go to the lowest."""
+    options = []
+    for number, centre in centres.items():
+        distance = " + ".join(f"pow({quoted(point)}[{axis}] - double('{at!r}'), 2)" for axis, at in enumerate(centre))
+        options.append(f"named_struct('distance', {distance}, 'number', {number})")
+    return F.expr(f"array_min(array({', '.join(options)}))")
+
+
 def spelling_key(label: ColumnOrName) -> Column:
     """What is left of a label without differences in Unicode form, case and spacing. Accents still matter."""
     # Spark has no NFC function, but ships ICU for its collations.

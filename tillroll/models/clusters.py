@@ -8,6 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.labels import nearest_centre
 from tillroll.functions.money import log_scale
 from tillroll.operators.quantiles import column_quantiles
 from tillroll.scratch import checkpoint, small_frame
@@ -30,32 +31,19 @@ class CustomerClusters:
 
     @classmethod
     def fit(cls, users: DataFrame, settled_share: float = 0.99, max_passes: int = 50) -> CustomerClusters:
-        """Move the centres until ``settled_share`` of the users stay where they are. A pass is one aggregate."""
+        """Move the centres until ``settled_share`` of the users lie nearest the mean of their own cluster."""
         logs = [log_scale(name) for name in MEASURES]
         spreads = [F.when(F.min(log) < F.max(log), F.stddev_pop(log)).otherwise(0.0) for log in logs]
-        [(means, deviations, user_count)] = users.agg(
-            F.array(*map(F.avg, logs)), F.array(*spreads), F.count("*")
-        ).collect()
-        model = cls(means, deviations)
+        [(means, deviations)] = users.agg(F.array(*map(F.avg, logs)), F.array(*spreads)).collect()
+        scaling = cls(means, deviations)
         medians = column_quantiles(users, ["recency_days", "total_amount"], [0.5])
         lapsed, generous = ((F.col(name) > median).cast("int") for name, [median] in medians.items())
-        points = checkpoint(users.select(model._point().alias("point"), (2 * lapsed + generous).alias("quadrant")))
-
-        point = F.col("point")
-        before, now = F.lit(-1), F.col("quadrant")
-        for _ in range(max_passes if user_count else 0):
-            mean = F.array(*(F.avg(point[axis]) for axis in range(len(MEASURES))))
-            clusters = sorted(points.groupBy(now).agg(mean, F.count_if(now == before)).collect())
-            settled = sum(stayed for _, _, stayed in clusters) >= settled_share * user_count
-            if settled and len(clusters) == len(model.centres):
-                break
-            model = replace(model, centres=_fill_up([centre for _, centre, _ in clusters], points))
-            before, now = now, _nearest(point, model.centres)
-        return model
+        points = checkpoint(users.select(scaling._point().alias("point"), (2 * lapsed + generous).alias("start")))
+        return replace(scaling, centres=_settle(points, settled_share, max_passes))
 
     def assign(self, users: DataFrame) -> DataFrame:
         """Add ``cluster_no`` to ``rfm_measures``, including those of users who were not seen in training."""
-        number = _nearest(F.col("point"), self.centres) if self.centres else F.lit(None).cast("int")
+        number = _nearest(self.centres)["number"] if self.centres else F.lit(None).cast("int")
         return users.withColumn("point", self._point()).withColumn("cluster_no", number).drop("point")
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
@@ -77,22 +65,34 @@ class CustomerClusters:
         return F.array(*((log_scale(name) - mean) / std if std else F.lit(0.0) for name, mean, std in scaling))
 
 
-def _squared_distances(point: Column, centres: Sequence[Sequence[float]]) -> Column:
-    return F.array(*(sum((point[axis] - at) ** 2 for axis, at in enumerate(centre)) for centre in centres))
+def _settle(points: DataFrame, settled_share: float, max_passes: int) -> list[list[float]]:
+    """Lloyd's algorithm. One aggregate per pass gives the next centres and checks the clusters of the pass before."""
+    mean = F.array(*(F.avg(F.col("point")[axis]) for axis in range(len(MEASURES)))).alias("mean")
+    before = now = F.col("start")
+    centres, candidate = [], None
+    for _ in range(max_passes):
+        sizes = F.count("*").alias("users"), F.count_if(now == before).alias("stayed")
+        clusters = sorted(points.groupBy(now).agg(mean, *sizes).collect())
+        if not clusters:
+            break
+        if candidate and sum(one.stayed for one in clusters) >= settled_share * sum(one.users for one in clusters):
+            return candidate
+        candidate = centres if len(centres) == len(clusters) else None
+        centres = _fill_up([one.mean for one in clusters], points)
+        before, now = now, _nearest(centres)["number"]
+    return centres
 
 
-def _nearest(point: Column, centres: Sequence[Sequence[float]]) -> Column:
-    distances = _squared_distances(point, centres)
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+def _nearest(centres: Sequence[Sequence[float]]) -> Column:
+    return nearest_centre("point", dict(enumerate(centres)))
 
 
 def _fill_up(centres: list[list[float]], points: DataFrame) -> list[list[float]]:
     """Give each cluster without users a new start at the point farthest from all centres, if any lies apart."""
     while len(centres) < _CLUSTERS:
-        distance = F.array_min(_squared_distances(F.col("point"), centres))
-        [(farthest,)] = points.agg(F.max(F.struct(distance.alias("distance"), "point"))).collect()
+        [((distance, farthest),)] = points.agg(F.max(F.struct(_nearest(centres)["distance"], "point"))).collect()
         # The mean of equal points can miss them by a rounding error.
-        if farthest["distance"] < 1e-24:
+        if distance < 1e-24:
             break
-        centres = [*centres, farthest["point"]]
+        centres = [*centres, farthest]
     return centres

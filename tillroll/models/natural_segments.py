@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.labels import SPEND_SEGMENTS, threshold_label
+from tillroll.functions.labels import SPEND_SEGMENTS, nearest_centre, threshold_label
 from tillroll.functions.money import log_scale
 from tillroll.operators.moments import value_counts
 from tillroll.operators.segments import spend_cuts, user_totals
@@ -19,10 +17,11 @@ def natural_spend_segments(rows: DataFrame, max_passes: int = 50) -> DataFrame:
     Each pass is one aggregate over the distinct totals, of which a large shop has far fewer than users. A segment
     that starts empty is left out, and one that empties later keeps its centre.
     """
-    users = user_totals(rows).withColumn("position", log_scale("total_amount"))
-    totals = value_counts(users, ["total_amount", "position"])
+    users = user_totals(rows)
+    point = F.array(log_scale("total_amount"))
+    totals = value_counts(users, ["total_amount"]).withColumn("point", point)
     size = F.sum("row_count")
-    mean = F.sum(F.col("row_count") * F.col("position")) / size
+    mean = F.sum(F.col("row_count") * F.col("point")[0]) / size
 
     level = threshold_label("total_amount", spend_cuts(users), range(len(SPEND_SEGMENTS)))
     centres: dict[int, float] = {}
@@ -34,13 +33,7 @@ def natural_spend_segments(rows: DataFrame, max_passes: int = 50) -> DataFrame:
         if sizes == previous_sizes:
             break
         centres |= {number: centre for number, _, centre in groups}
-        level = _nearest(centres)
+        level = nearest_centre("point", {number: [centre] for number, centre in centres.items()})["number"]
     by_level = F.lit([centres.get(number) for number in range(len(SPEND_SEGMENTS))]).cast("array<double>")
     segment, centre = F.get(F.lit(list(SPEND_SEGMENTS)), level), F.get(by_level, level)
-    return users.select("user_id", "total_amount", segment.alias("segment"), centre.alias("centre"))
-
-
-def _nearest(centres: Mapping[int, float]) -> Column:
-    """The level of the segment with the nearest centre; ties go to the lower one."""
-    options = (f"(abs(position - double('{centre!r}')), {level})" for level, centre in centres.items())
-    return F.expr(f"array_min(array({', '.join(options)})).col2")
+    return users.withColumn("point", point).withColumns({"segment": segment, "centre": centre}).drop("point")

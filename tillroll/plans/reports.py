@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.periods import calendar_date
 from tillroll.operators import cohorts, sales, segments
 from tillroll.scratch import checkpoint
+from tillroll.session import side_by_side
 from tillroll.sources.tables import TableStore
 
 REPORT_NAMES = ("user_spend", "daily_sales", "top_categories", "customer_segments", "cohort_retention")
@@ -22,9 +20,10 @@ def analyze(rows: DataFrame) -> dict[str, DataFrame]:
     The purchases are scanned twice rather than five times: subtotals by user and month give spend, segments and
     retention, and subtotals by day and category give the other two. Daily sales are in date order, ready to chart.
     """
-    by_user = checkpoint(cohorts.monthly_user_spend(rows))
     day = calendar_date("transaction_date").alias("transaction_date")
-    by_day = checkpoint(rows.groupBy(day, "item_category").agg(F.sum("total_amount").alias("total_amount")))
+    daily_category_sales = rows.groupBy(day, "item_category").agg(F.sum("total_amount").alias("total_amount"))
+    subtotals = [cohorts.monthly_user_spend(rows), daily_category_sales]
+    by_user, by_day = side_by_side(rows.sparkSession, checkpoint, subtotals)
     totals = segments.user_totals(by_user)
     return {
         "user_spend": totals.withColumnRenamed("total_amount", "total_spent"),
@@ -36,13 +35,6 @@ def analyze(rows: DataFrame) -> dict[str, DataFrame]:
 
 
 def publish_reports(rows: DataFrame, store: TableStore, load: str | None = None) -> None:
-    """Replace the five report tables. Most are too small to fill a cluster, so they are written side by side."""
+    """Replace the five report tables."""
     reports = analyze(rows)
-
-    def publish(name: str) -> None:
-        store.table(name).replace(reports[name], load)
-
-    with ThreadPoolExecutor(len(reports)) as pool:
-        writes = [pool.submit(inheritable_thread_target(rows.sparkSession)(publish), name) for name in reports]
-        for write in writes:
-            write.result()
+    side_by_side(rows.sparkSession, lambda name: store.table(name).replace(reports[name], load), reports)

@@ -1,11 +1,14 @@
-"""A Spark session with settings that suit the library's jobs. No result depends on any of them."""
+"""Starting a Spark session and running jobs in it."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# They suit the library's jobs, but no result depends on any of them.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -31,3 +34,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def shuffle_tasks(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def side_by_side(spark: SparkSession, action: Callable, inputs: Iterable) -> list:
+    """Call ``action`` on a few inputs at once, so that the Spark jobs of one use the cores that another leaves idle."""
+    with ThreadPoolExecutor() as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(action), one) for one in inputs]
+        return [call.result() for call in started]
