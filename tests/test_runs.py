@@ -92,7 +92,7 @@ def test_a_resumed_run_redoes_no_finished_stage_and_stores_every_row_once(spark,
 
 
 def test_an_incremental_run_lands_only_new_files_but_judges_all_rows_afresh(spark, folder, tmp_path):
-    ingest, inbox = InboxIngest(spark, tmp_path / "ingest", folder.table("quarantine")), write_files(tmp_path / "inbox")
+    ingest, inbox = InboxIngest(spark, tmp_path / "ingest", keep_rejected=True), write_files(tmp_path / "inbox")
     costly = line(price=900.0, when="2023-06-01")
 
     def run():

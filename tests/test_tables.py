@@ -99,12 +99,15 @@ def test_a_violated_key_rolls_the_whole_sql_load_back(spark):
     assert table.append(purchases(spark, SHOP[:1]), "overlap")
 
 
-def test_a_sql_table_can_be_read_in_parallel(spark):
+@pytest.mark.parametrize("column", ["transaction_date", "user_id", "day"])
+def test_a_sql_table_is_read_in_parallel_with_every_row_once(spark, column):
+    rows = purchases(spark, [*SHOP, line(user=None, when=None)]).withColumn("day", F.to_date("transaction_date"))
     table = embedded_database(spark).table("shop.transactions")
-    table.append(purchases(spark, SHOP))
-    rows = table.read(partitionColumn="user_id", lowerBound=1, upperBound=5, numPartitions=4)
-    assert rows.select(F.spark_partition_id()).distinct().count() == 4
-    assert_same_rows(rows, SHOP)
+    table.append(rows)
+    read = table.read(split_by=["absent", "item_category", column])
+    assert read.select(F.spark_partition_id()).distinct().count() >= 3
+    assert_same_rows(read, rows)
+    assert_same_rows(read.where(F.col("quantity") == 2), rows.where(F.col("quantity") == 2))
 
 
 def test_connection_errors_are_not_taken_for_an_absent_table_and_show_no_password(spark):

@@ -64,7 +64,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _run_incremental(spark: SparkSession, options: argparse.Namespace) -> None:
     """Land the CSV files that are new in an inbox, then redo the reports over everything landed."""
-    ingest = InboxIngest(spark, options.folder, quarantine=TableFolder(spark, options.folder).table("quarantine"))
+    ingest = InboxIngest(spark, options.folder, keep_rejected=True)
     run_incremental(options.inbox, ingest, TableFolder(spark, options.reports), _rules(options))
 
 

@@ -10,21 +10,21 @@ from tillroll.schema import PURCHASE_COLUMNS, PURCHASE_SCHEMA
 from tillroll.scratch import checkpoint, small_frame
 from tillroll.sources.csv_export import text_lines
 from tillroll.sources.inbox import accepted_records, check_lines, rejected_lines
-from tillroll.sources.tables import Table
 from tillroll.streaming.job import StreamingJob, batch_limit, load_name
 
 
 class InboxIngest(StreamingJob):
     """Appends the usable lines of new files to the ``landing`` table, repeats and outliers included.
 
-    A header is no usable line, so it falls away with the others that ``check_lines`` rejects. Those others
-    are kept in ``quarantine``, if one is given, with their file and reason.
+    A header is no usable line, so it falls away with the others that ``check_lines`` rejects. With
+    ``keep_rejected``, those others go to the ``quarantine`` table with their file and reason.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, quarantine: Table | None = None):
+    def __init__(self, spark: SparkSession, folder: str, keep_rejected: bool = False):
         super().__init__(spark, folder)
         self.landing = self.folder.table("landing")
-        self.quarantine = quarantine
+        self.quarantine = self.folder.table("quarantine")
+        self.keep_rejected = keep_rejected
 
     def watch(self, inbox_folder: str, files_per_batch: int | None = None) -> DataFrame:
         """The lines of the files that arrive in a folder, as a stream. Large files are split between tasks."""
@@ -35,7 +35,7 @@ class InboxIngest(StreamingJob):
         return check_lines(stream)
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        if self.quarantine:
+        if self.keep_rejected:
             batch = checkpoint(batch)
             is_header = csv_fields(F.col("line")).eqNullSafe(F.lit(list(PURCHASE_COLUMNS)))
             self.quarantine.append(rejected_lines(batch).where(~is_header), load_name(batch_no))

@@ -37,7 +37,7 @@ class LiveSegments(StreamingJob):
         return self._spend.read().groupBy("user_id").agg(*newest)
 
     def publish(self) -> None:
-        """Replace the ``segments`` table. The cuts move, so even a user who bought nothing can change segment."""
+        """Replace ``segments`` while the stream is stopped. The cuts move, so any user can change segment."""
         if self._spend.exists():
             self._spend.replace(self.spend())
             self.segments.replace(label_spenders(self._spend.read().drop("batch_no")))
