@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+import os
 import random
 import struct
+import time
 from datetime import date
 from pathlib import Path
 
@@ -12,11 +14,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.comparing import assert_matches_sql, assert_same_rows
-from tests.datasets import SHOP, deliveries, delivery, purchases
+from tests.datasets import SHOP, as_csv, deliveries, delivery, purchases, write_files
 from tests.faults import stopped_before_publishing
 from tillroll.queries import streams
 from tillroll.queries.inputs import history
 from tillroll.sources.dataset import TABLE_SCHEMAS
+from tillroll.streaming.ingest import InboxIngest
 from tillroll.streaming.job import ScreenedJob, parquet_stream
 from tillroll.streaming.retention import LiveRetention
 from tillroll.streaming.sales import LiveDailySales, LiveTopCategories
@@ -120,6 +123,17 @@ def test_every_complete_delivery_raises_an_alert_or_passes_by_the_first_history(
     assert_same_rows(job.passed.read(), [ordinary])
 
 
+def test_a_late_file_that_kept_its_old_change_time_is_still_landed(spark, tmp_path):
+    ingest, inbox = InboxIngest(spark, tmp_path / "job"), tmp_path / "inbox"
+    ingest.run(ingest.watch(write_files(inbox, june=as_csv(SHOP[:3]))))
+    write_files(inbox, may=as_csv(SHOP[3:]))
+    two_months_ago = time.time() - 60 * 86_400
+    os.utime(inbox / "may.csv", (two_months_ago, two_months_ago))
+    for _ in range(2):
+        ingest.run(ingest.watch(inbox))
+        assert_same_rows(ingest.read(), SHOP)
+
+
 def test_a_job_can_also_keep_running(spark, tmp_path):
     job, feed = DistinctVersions(spark, tmp_path / "job"), tmp_path / "feed"
     feed.mkdir()

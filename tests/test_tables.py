@@ -67,6 +67,20 @@ def test_a_failed_load_leaves_the_table_as_it_was_and_can_be_repeated(spark, tab
     assert getattr(table, write)(purchases(spark, SHOP), "second")
 
 
+def test_a_last_check_sees_the_load_before_anyone_else_and_can_abandon_it(spark, table):
+    table.append(purchases(spark, SHOP[:2]))
+
+    def refuse(written):
+        assert_same_rows(written, SHOP)
+        assert_same_rows(table.read(), SHOP[:2])
+        raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        table.append(purchases(spark, SHOP), "second", before_commit=refuse)
+    assert_same_rows(table.read(), SHOP[:2])
+    assert table.append(purchases(spark, SHOP), "second")
+
+
 def test_a_load_with_an_unknown_column_is_refused(spark, table):
     table.append(purchases(spark, SHOP))
     with pytest.raises(Exception, match="surprise"):

@@ -132,7 +132,10 @@ def retention_by_first_category(rows: DataFrame) -> DataFrame:
 
 
 def cohort_sketches(rows: DataFrame) -> DataFrame:
-    """A sketch of the buyers of each monthly ``cohort`` in each month, from a single shuffle with one row per user."""
+    """A sketch of the buyers of each monthly ``cohort`` in each month, from a single shuffle with one row per user.
+
+    A user's set of months cannot outgrow the calendar.
+    """
     users = rows.groupBy("user_id").agg(F.collect_set(period_start("transaction_date", "M")).alias("months"))
     visits = users.withColumn("cohort", F.array_min("months")).withColumn("active_in", F.explode("months"))
     return visits.groupBy("cohort", "active_in").agg(distinct_sketch("user_id").alias("user_sketch"))

@@ -40,14 +40,17 @@ def running_sums(
     """
     sliced = sorted_slices(rows, [*by, *order])
     subtotals = sliced.groupBy("slice", *by).agg(*(F.sum(term).alias(name) for name, term in terms.items()))
-    last_groups = top_per_group(subtotals, ["slice"], [F.desc(key) for key in ("slice", *by)], 1)
+    last_groups = top_per_group(subtotals, ["slice"], [F.desc(key) for key in by], 1) if by else subtotals
+    ends = sorted(last_groups.collect())
     carried: dict[tuple, list] = {}
-    for last, following in pairwise(sorted(last_groups.collect())):
-        group = [last[key] for key in by]
-        before = carried.get((last["slice"], *group), [0] * len(terms))
-        carried[(following["slice"], *group)] = [start + last[name] for start, name in zip(before, terms, strict=True)]
+    for end, following in pairwise(ends):
+        group = [end[key] for key in by]
+        before = carried.get((end["slice"], *group), [0] * len(terms))
+        carried[(following["slice"], *group)] = [start + end[name] for start, name in zip(before, terms, strict=True)]
     starts = small_frame(rows.sparkSession, [(*key, *sums) for key, sums in carried.items()], subtotals.schema)
 
-    so_far = Window.partitionBy("slice", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*by, "slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     running = {name: F.coalesce(name, F.lit(0)) + F.sum(term).over(so_far) for name, term in terms.items()}
-    return sliced.join(F.broadcast(starts), ["slice", *by], "left").withColumns(running).drop("slice")
+    # One task per slice; hashing the slices would give some tasks several and others none.
+    placed = sliced.repartitionById(ends[-1]["slice"] + 1 if ends else 1, "slice")
+    return placed.join(F.broadcast(starts), ["slice", *by], "left").withColumns(running).drop("slice")

@@ -13,7 +13,7 @@ from tillroll.plans.reports import publish_reports
 from tillroll.schema import EXPORT_SCHEMA
 from tillroll.sources.csv_export import extract_csv
 from tillroll.sources.folders import Folder
-from tillroll.sources.tables import Table, TableFolder, TableStore, checked_load_name
+from tillroll.sources.tables import BeforeCommit, Table, TableFolder, TableStore, checked_load_name
 
 STAGES = ("extract", "cleanse", "transform", "store")
 
@@ -28,12 +28,12 @@ def run_etl(
     """Cleanse ``purchases``, replace the reports, and append the rows with their ``total_amount`` to ``target``.
 
     Ids may be numbers or text, prices double or decimal, and dates times or text; extra columns are stored too.
-    Bad input fails before anything is written, and storing comes last, so a failed run leaves ``target`` as it was.
-    Every run appends again, unless it has the ``run_name`` of an earlier one.
+    Bad input fails before anything is written, and the rows become visible last, so a failed run leaves ``target``
+    as it was. Every run appends again, unless it has the ``run_name`` of an earlier one.
     """
     enriched = with_line_total(cleanse(purchases, rules))
-    publish_reports(enriched, reports, run_name)
-    target.append(enriched, run_name)
+    # Reporting on the written rows reads three columns at a time, instead of cleansing the source again and again.
+    target.append(enriched, run_name, before_commit=lambda written: publish_reports(written, reports, run_name))
 
 
 def run_monthly(
@@ -52,7 +52,8 @@ class ResumableRun:
     """One named run of the job that keeps what each stage produced, so that a restart continues where it stopped.
 
     A stage is recorded as finished after its work. Should the run stop between the two, the stage runs again, which
-    is harmless because all its writes carry the run's name.
+    is harmless because all its writes carry the run's name. ``before_commit`` is a last check, such as one of
+    control totals or of a deadline, that can stop the run before its rows become visible.
     """
 
     def __init__(
@@ -64,9 +65,11 @@ class ResumableRun:
         reports: TableStore,
         target: Table,
         rules: CleansingRules = DEFAULT_RULES,
+        before_commit: BeforeCommit | None = None,
     ):
         self.name = checked_load_name(run_name)
         self.source, self.reports, self.target, self.rules = source, reports, target, rules
+        self.before_commit = before_commit
         outputs = TableFolder(spark, f"{runs_folder}/run-{run_name}")
         self._extracted, self._cleansed = outputs.table("extracted"), outputs.table("cleansed")
         self._finished = Folder(spark, f"{outputs.path}/finished")
@@ -96,4 +99,4 @@ class ResumableRun:
         publish_reports(with_line_total(self._cleansed.read()), self.reports, self.name)
 
     def _store(self) -> None:
-        self.target.append(with_line_total(self._cleansed.read()), self.name)
+        self.target.append(with_line_total(self._cleansed.read()), self.name, self.before_commit)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from contextlib import suppress
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from tillroll.functions.money import money_sum
 from tillroll.operators.cleansing import drop_missing
 from tillroll.operators.sales import with_line_total
 from tillroll.plans import reports
-from tillroll.plans.monthly_run import run_etl
+from tillroll.plans.monthly_run import ResumableRun, run_etl
 from tillroll.queries.cleansing import CLEANSE_MARKETPLACE_SQL
 from tillroll.queries.cohorts import COHORT_RETENTION_SQL
 from tillroll.queries.inputs import COMPLETE, cleansed_sales, fresh_folder, history
@@ -94,6 +95,29 @@ MARKETPLACE_ETL_RUN_SQL = f"""
 SELECT *, (item_price::DECIMAL(33, 2) * quantity)::DECIMAL(33, 2) AS total_amount FROM ({CLEANSE_MARKETPLACE_SQL})"""
 
 
+def resume_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A restart drill: the run stops after cleansing and while storing, finishes, and is triggered once more.
+
+    Returns the stored table, which holds exactly the rows of one undisturbed run.
+    """
+    folder = fresh_folder(spark)
+    source, target = partial(history, spark, data_dir), folder.table("transactions")
+    trigger = partial(ResumableRun, spark, f"{folder.path}/runs", "drill", source, folder, target)
+    trigger().run(until="cleanse")
+    with suppress(InterruptedError):
+        trigger(before_commit=_interrupt).run()
+    trigger().run()
+    trigger().run()
+    return target.read()
+
+
+def _interrupt(written: DataFrame) -> None:
+    raise InterruptedError("Stopped with all rows written and none of them visible")
+
+
+RESUME_ETL_RUN_SQL = LINE_TOTAL_SQL
+
+
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the enriched history in a new Parquet table, and read the whole table back."""
     table = fresh_folder(spark).table("transactions")

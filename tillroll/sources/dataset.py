@@ -30,6 +30,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Like ``read_table``, as a stream that also takes in the files added later."""
+    """Like ``read_table``, as a stream."""
     # A stream cannot start from a single file, but it can from a pattern that matches one.
     return spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")

@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import date
 from typing import NamedTuple, Protocol
@@ -30,6 +30,9 @@ _LOAD_NAME = r"[A-Za-z0-9_.-]{1,128}"
 _LOAD_FOLDER = re.compile(rf"load=(\d+)-(append|replace|months)-({_LOAD_NAME})")
 _SCHEMA_FILE = "_schema.json"
 
+# Called with the rows of a load once they are written, but before they become visible. Raising abandons the load.
+BeforeCommit = Callable[[DataFrame], object]
+
 
 class Table(Protocol):
     """What the jobs need of a place that stores rows. Writes return False if ``load`` was stored before."""
@@ -38,7 +41,7 @@ class Table(Protocol):
 
     def read(self) -> DataFrame: ...
 
-    def append(self, rows: DataFrame, load: str | None = None) -> bool: ...
+    def append(self, rows: DataFrame, load: str | None = None, before_commit: BeforeCommit | None = None) -> bool: ...
 
     def replace(self, rows: DataFrame, load: str | None = None) -> bool: ...
 
@@ -112,10 +115,10 @@ class _LoadedTable:
 class ParquetTable(_LoadedTable):
     """A table that is appended to or replaced as a whole."""
 
-    def append(self, rows: DataFrame, load: str | None = None) -> bool:
+    def append(self, rows: DataFrame, load: str | None = None, before_commit: BeforeCommit | None = None) -> bool:
         """Add all of ``rows`` or none, creating the table if it is absent."""
         self._require_same_columns(rows)
-        return self._write(rows, "append", load)
+        return self._write(rows, "append", load, before_commit)
 
     def replace(self, rows: DataFrame, load: str | None = None) -> bool:
         """Make ``rows``, which may be computed from this very table, its new content."""
@@ -130,11 +133,13 @@ class ParquetTable(_LoadedTable):
         loads = self._current() if load is None else [known for known in self._loads() if known.name == load]
         return self.spark.read.schema(self._schema(loads)).parquet(*(self._folder / known.folder for known in loads))
 
-    def _write(self, rows: DataFrame, kind: str, load: str | None) -> bool:
+    def _write(self, rows: DataFrame, kind: str, load: str | None, before_commit: BeforeCommit | None = None) -> bool:
         if self.has_load(load):
             return False
         with self._new_load(kind, load, rows.schema) as path:
             rows.write.parquet(path)
+            if before_commit:
+                before_commit(self.spark.read.schema(rows.schema).parquet(path))
         return True
 
 

@@ -10,7 +10,7 @@ from tillroll.schema import PURCHASE_COLUMNS, PURCHASE_SCHEMA
 from tillroll.scratch import checkpoint, small_frame
 from tillroll.sources.csv_export import text_lines
 from tillroll.sources.inbox import accepted_records, check_lines, rejected_lines
-from tillroll.streaming.job import StreamingJob, batch_limit, load_name
+from tillroll.streaming.job import StreamingJob, file_source_options, load_name
 
 
 class InboxIngest(StreamingJob):
@@ -28,7 +28,7 @@ class InboxIngest(StreamingJob):
 
     def watch(self, inbox_folder: str, files_per_batch: int | None = None) -> DataFrame:
         """The lines of the files that arrive in a folder, as a stream. Large files are split between tasks."""
-        reader = self.spark.readStream.schema("value string").options(**batch_limit(files_per_batch))
+        reader = self.spark.readStream.schema("value string").options(**file_source_options(files_per_batch))
         return text_lines(reader, inbox_folder)
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -19,12 +19,13 @@ def parquet_stream(
     spark: SparkSession, path: str, schema: StructType = DELIVERY_SCHEMA, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream. ``files_per_batch`` cuts a backlog into steps."""
-    return spark.readStream.schema(schema).options(**batch_limit(files_per_batch)).parquet(str(path))
+    return spark.readStream.schema(schema).options(**file_source_options(files_per_batch)).parquet(str(path))
 
 
-def batch_limit(files_per_batch: int | None) -> dict[str, int]:
-    """The file source's option for the size of a micro-batch."""
-    return {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+def file_source_options(files_per_batch: int | None) -> dict[str, str | int]:
+    """Options for watching a folder. By default Spark would skip a file that is dated a week before the newest."""
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return {"maxFileAge": "36500d", **limit}
 
 
 class StreamingJob(ABC):
