@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from tillroll.functions.columns import as_column
 from tillroll.scratch import checkpoint
@@ -68,9 +68,23 @@ def _salted_join(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: st
 
 
 def _bytes_of(schema: StructType) -> Column:
-    """An aggregate for the size of flat rows: a word per value, plus the text."""
-    texts = [field.name for field in schema.fields if isinstance(field.dataType, StringType)]
-    return F.sum(sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), F.lit(8 * len(schema))))
+    """An aggregate for the size of rows: a word per value, plus all text and bytes, however deeply nested."""
+    return F.sum(sum(_value_bytes(as_column(field.name), field.dataType) for field in schema.fields))
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    word = F.lit(8).cast("bigint")
+    match kind:
+        case StringType() | BinaryType():
+            return F.coalesce(word + F.octet_length(value), word)
+        case StructType():
+            return sum((_value_bytes(value[field.name], field.dataType) for field in kind.fields), word)
+        case ArrayType():
+            return F.coalesce(F.aggregate(value, word, lambda size, one: size + _value_bytes(one, kind.elementType)), word)
+        case MapType():
+            keys = _value_bytes(F.map_keys(value), ArrayType(kind.keyType))
+            return keys + _value_bytes(F.map_values(value), ArrayType(kind.valueType))
+    return word
 
 
 def _fits_broadcast(spark: SparkSession, size: int | None) -> bool:

@@ -38,11 +38,19 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(source, target):
             raise OSError(f"Could not rename {self / old} to {self / new}")
 
+    def uri(self, name: str) -> str:
+        """The path of an entry with its scheme, for those who would take a bare path for a local one."""
+        return self._files.makeQualified(self._hadoop_path(self / name)).toString()
+
     def write_text(self, name: str, text: str) -> None:
+        """Create a small text file."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Create a small file."""
         stream = self._files.create(self._hadoop_path(self / name), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
