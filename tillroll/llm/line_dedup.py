@@ -74,9 +74,12 @@ def drop_repeated_lines(
 
 def _first_occurrences(rows: DataFrame) -> DataFrame:
     """For each document, the numbers of its lines that no earlier line equals. Each task reduces its copies first."""
-    lines = rows.select("document", F.posexplode("lines").alias("number", "line")).where(has_word(F.col("line")))
-    hashed = lines.select(
-        F.xxhash64("line").alias("hash"), F.hash("line").alias("second_hash"), F.struct("document", "number").alias("at")
+    # For a plain explode Spark would add a filter before the documents' shuffle, and so need a second one.
+    lines = rows.select("document", F.posexplode_outer("lines").alias("number", "line"))
+    hashed = lines.where(has_word(F.col("line"))).select(
+        F.xxhash64("line").alias("hash"),
+        F.hash("line").alias("second_hash"),
+        F.struct("document", "number").alias("at"),
     )
     firsts = hashed.groupBy("hash", "second_hash").agg(F.min("at").alias("at")).select("at.*")
     return firsts.groupBy("document").agg(F.collect_list("number").alias("firsts"))
