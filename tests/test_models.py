@@ -98,6 +98,12 @@ def test_clusters_of_users_who_hardly_differ(spark, measures):
     assert_good_clusters(CustomerClusters.fit(users).assign(users).collect())
 
 
+def test_clusters_that_have_not_settled_are_not_returned(spark):
+    users = small_frame(spark, [(n, n % 17, n % 5 + 1, float(n * n)) for n in range(50)], USERS)
+    with pytest.raises(RuntimeError, match="not settled"):
+        CustomerClusters.fit(users, max_passes=2)
+
+
 def test_stored_clusters_place_a_new_user_with_those_like_them(spark, folder):
     known = small_frame(spark, [(0, 1, 50, 9000.0), (1, 2, 1, 10.0), (2, 700, 1, 12.0), (3, 600, 20, 3000.0)], USERS)
     folder.table("model").replace(CustomerClusters.fit(known).to_frame(spark))
@@ -132,9 +138,12 @@ def area_under_curve(scores: pd.Series, outcomes: pd.Series) -> float:
     return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * negatives)
 
 
+@pytest.mark.parametrize("since", ["2000-01-01", "2023-07-01", "2023-07-15", "2023-08-15"])
 @pytest.mark.parametrize("data", ["medium_data", "large_data"])
-def test_repeat_purchase_model_beats_recency_and_any_constant_on_held_back_days(spark, request, data):
-    data = request.getfixturevalue(data)
+def test_repeat_purchase_model_beats_recency_and_any_constant_on_held_back_days(spark, request, tmp_path, data, since):
+    kept = f"SELECT * FROM raw_transactions WHERE transaction_date >= '{since}'"
+    connect(request.getfixturevalue(data)).execute(f"COPY ({kept}) TO '{tmp_path}/raw_transactions.parquet'")
+    data = str(tmp_path)
     lines = lines_by_age(data)
     recency = lines[lines.age >= 90].groupby("user_id").age.min()
     found = models.repeat_purchase_model(spark, data).toPandas().set_index("user_id").sort_index()
@@ -152,10 +161,13 @@ def test_later_purchases_reach_neither_the_model_nor_the_probabilities(spark, sm
     assert_same_rows(*scored)
 
 
-def test_a_history_too_short_to_learn_from_gives_even_odds(spark):
+def test_a_history_of_one_month_already_tells_users_apart(spark):
     rows, today = sales_of(spark, SHOP), date(2024, 1, 31)
-    found = RepeatPurchaseModel.fit(rows, today).score(rows, today)
-    assert_same_rows(found, [(1, 0.5, True), (2, 0.5, True), (4, 0.5, False)])
+    model = RepeatPurchaseModel.fit(rows, today)
+    just_now, once_long_ago, twice_long_ago = sorted(model.score(rows, today).collect())
+    assert 0 < once_long_ago.probability < min(just_now.probability, twice_long_ago.probability) < 1
+    assert [row.bought_again for row in (just_now, once_long_ago, twice_long_ago)] == [True, True, False]
+    assert min(model.score(rows, today, within_days=7).collect()).probability < just_now.probability
 
 
 @pytest.mark.parametrize("threshold", ["10MB", "-1"])
@@ -218,3 +230,9 @@ def test_customer_value_is_finite_and_not_negative_for_short_histories(spark, ro
     found = customer_value_forecast(sales_of(spark, rows)).collect()
     assert {row.user_id for row in found} == {row[0] for row in rows}
     assert all(0 <= row.expected_active_months <= 120 and 0 <= row.remaining_value < 1e5 for row in found)
+
+
+def test_customer_value_sums_the_whole_tail_of_a_loyal_user(spark):
+    rows = sales_of(spark, [line(when=f"2024-0{month}-01") for month in (1, 2)])
+    months = [customer_value_forecast(rows, *horizon).first().expected_active_months for horizon in ([], [120], [1])]
+    assert months == pytest.approx([99, sum(0.99**month for month in range(1, 121)), 0.99])

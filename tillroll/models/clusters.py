@@ -30,8 +30,11 @@ class CustomerClusters:
     centres: Sequence[Sequence[float]] = ()
 
     @classmethod
-    def fit(cls, users: DataFrame, settled_share: float = 0.99, max_passes: int = 50) -> CustomerClusters:
-        """Move the centres until ``settled_share`` of the users lie nearest the mean of their own cluster."""
+    def fit(cls, users: DataFrame, settled_share: float = 0.99, max_passes: int = 1000) -> CustomerClusters:
+        """Move the centres until ``settled_share`` of the users lie nearest the mean of their own cluster.
+
+        Raises ``RuntimeError`` rather than return centres that have not settled within ``max_passes``.
+        """
         logs = [log_scale(name) for name in MEASURES]
         spreads = [F.when(F.min(log) < F.max(log), F.stddev_pop(log)).otherwise(0.0) for log in logs]
         [(means, deviations)] = users.agg(F.array(*map(F.avg, logs)), F.array(*spreads)).collect()
@@ -74,13 +77,13 @@ def _settle(points: DataFrame, settled_share: float, max_passes: int) -> list[li
         sizes = F.count("*").alias("users"), F.count_if(now == before).alias("stayed")
         clusters = sorted(points.groupBy(now).agg(mean, *sizes).collect())
         if not clusters:
-            break
+            return []
         if candidate and sum(one.stayed for one in clusters) >= settled_share * sum(one.users for one in clusters):
             return candidate
         candidate = centres if len(centres) == len(clusters) else None
         centres = _fill_up([one.mean for one in clusters], points)
         before, now = now, _nearest(centres)["number"]
-    return centres
+    raise RuntimeError(f"The clusters have not settled in {max_passes} passes")
 
 
 def _nearest(centres: Sequence[Sequence[float]]) -> Column:

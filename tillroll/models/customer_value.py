@@ -30,10 +30,10 @@ _COHORT_SPEND_WEIGHT = 2
 _SLOWEST_DECAY = 0.99
 
 
-def customer_value_forecast(rows: DataFrame, horizon_months: int = 120) -> DataFrame:
-    """Each user's ``remaining_value`` over the next ``horizon_months``, and its two factors.
+def customer_value_forecast(rows: DataFrame, horizon_months: float = math.inf) -> DataFrame:
+    """Each user's ``remaining_value`` for good, or over the next ``horizon_months``, and its two factors.
 
-    The default horizon of ten years stands for a lifetime. The last month of ``rows`` should be a whole one.
+    The last month of ``rows`` should be a whole one.
     """
     months = checkpoint(with_cohort(monthly_user_spend(rows)))
     [(last_month,)] = months.agg(F.max("active_in")).collect()
@@ -70,13 +70,20 @@ def customer_value_forecast(rows: DataFrame, horizon_months: int = 120) -> DataF
     )
 
 
-def _months_ahead(matrix: DataFrame, horizon_months: int) -> DataFrame:
+def _months_ahead(matrix: DataFrame, horizon_months: float) -> DataFrame:
     """The active user-months that each cohort of a ``retention_matrix`` has ahead of it."""
     pooled = sorted(matrix.groupBy("period").agg(F.sum("retained_users"), F.sum("cohort_size")).collect())
-    curve = _extend([retained for _, retained, _ in pooled], [size for _, _, size in pooled], horizon_months)
+    retained, sizes = [row[1] for row in pooled], [row[2] for row in pooled]
+    curve, (level, decay) = [count / size for _, count, size in pooled], _tail(retained, sizes)
+
+    def months_after(age: int) -> float:
+        observed = sum(share for period, share in enumerate(curve) if age < period <= age + horizon_months)
+        beyond = max(age + horizon_months + 1 - len(curve), 0)
+        return observed + level * (1 - decay**beyond) / (1 - decay)
+
     ages = range(len(pooled))
     behind = F.lit([float(sum(curve[1 : age + 1])) for age in ages]).cast("array<double>")
-    ahead = F.lit([float(sum(curve[age + 1 : age + 1 + horizon_months])) for age in ages]).cast("array<double>")
+    ahead = F.lit([float(months_after(age)) for age in ages]).cast("array<double>")
 
     size, age = F.col("cohort_size"), F.max("period").cast("int")
     returns = F.sum("retained_users") - size
@@ -84,13 +91,14 @@ def _months_ahead(matrix: DataFrame, horizon_months: int) -> DataFrame:
     return matrix.groupBy("cohort", size).agg((size * standing * F.get(ahead, age)).alias("months_ahead"))
 
 
-def _extend(retained: Sequence[int], sizes: Sequence[int], months: int) -> list[float]:
-    """The share retained in each period, continued at the rate at which it fell from its first half to its second."""
-    curve = [count / size for count, size in zip(retained, sizes, strict=True)]
-    periods = range(1, len(curve))
+def _tail(retained: Sequence[int], sizes: Sequence[int]) -> tuple[float, float]:
+    """The share retained in the first unobserved period, and its monthly factor from then on.
+
+    The curve goes on falling at the rate at which it fell from its first half to its second.
+    """
+    periods = range(1, len(sizes))
     if len(periods) < 2:
-        level = curve[1] if periods else 0.0
-        return curve + [level * _SLOWEST_DECAY**step for step in range(1, months + 1)]
+        return (retained[1] / sizes[1] * _SLOWEST_DECAY if periods else 0.0), _SLOWEST_DECAY
 
     def midpoint(half: range) -> tuple[float, float]:
         users = sum(sizes[period] for period in half)
@@ -98,4 +106,4 @@ def _extend(retained: Sequence[int], sizes: Sequence[int], months: int) -> list[
 
     (early_at, early), (late_at, late) = midpoint(periods[: len(periods) // 2]), midpoint(periods[len(periods) // 2 :])
     decay = min(math.pow(late / early, 1 / (late_at - early_at)), _SLOWEST_DECAY) if early else _SLOWEST_DECAY
-    return curve + [late * decay ** (period - late_at) for period in range(len(curve), len(curve) + months)]
+    return late * decay ** (len(sizes) - late_at), decay

@@ -1,101 +1,134 @@
-"""Each user's chance of buying again within a number of days."""
+"""Each user's chance of buying again within a number of days.
+
+On every day after their first purchase, a user either leaves for good or may buy. Both chances differ between users,
+and the model learns how common each kind of user is, in the manner of the buy-till-you-die models (Schmittlein et al.
+1987). It needs no labelled window, so a history shorter than the forecast serves too.
+"""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
+from itertools import product
+from types import ModuleType
+from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import log_scale
 from tillroll.functions.periods import calendar_date
 from tillroll.models.holdout import HOLDOUT_DAYS
-from tillroll.scratch import checkpoint, small_frame
+from tillroll.scratch import small_frame
+
+# The kinds of users: mean days between two purchases, and mean days until they leave.
+_GAPS = tuple(2.0**power for power in range(-1, 10))
+_LIFETIMES = tuple(64 * 3.0**power for power in range(5))
+# So many imaginary users, spread evenly, keep every kind possible.
+_PRIOR_USERS = 10
+_SETTLED_CHANGE = 1e-4
+# For training, users are pooled if all their measures agree within about this share.
+_POOLING = 0.1
+
+
+class UserKind(NamedTuple):
+    """The daily chances of buying and of leaving, and the share of users who have them."""
 
-# A purchase day counts half as much towards recent activity after this many days.
-_HALF_LIFE_DAYS = 60
-# Just enough of a penalty to keep the weights finite where the outcomes can be separated perfectly.
-_RIDGE = 1e-3
+    buys: float
+    leaves: float
+    share: float
 
 
 def purchase_days(rows: DataFrame) -> DataFrame:
-    """One row per user and day with its ``total_amount``, which is all that the model needs of the purchases."""
-    day = calendar_date("transaction_date").alias("transaction_date")
-    return rows.groupBy("user_id", day).agg(F.sum("total_amount").alias("total_amount"))
+    """One row per user and day, which is all that the model needs of the purchases."""
+    return rows.select("user_id", calendar_date("transaction_date").alias("transaction_date")).distinct()
 
 
 @dataclass(frozen=True)
 class RepeatPurchaseModel:
-    """A logistic regression on how recently, how often and for how long a user has bought."""
+    """A mixture of kinds of users."""
 
-    intercept: float
-    weights: Mapping[str, float]
+    kinds: Sequence[UserKind]
 
     @classmethod
-    def fit(cls, rows: DataFrame, today: date, within_days: int = HOLDOUT_DAYS) -> RepeatPurchaseModel:
-        """Learn from the users as they were ``within_days`` before ``today``, and who of them has bought since."""
-        then = today - timedelta(within_days)
-        features = _features()
-        examples = checkpoint(
-            _users_at(rows.where(calendar_date("transaction_date") <= today), then).select(
-                array_to_vector(F.array(*features.values())).alias("features"),
-                F.col("bought_again").cast("double").alias("label"),
-            )
-        )
-        [(users, returned)] = examples.agg(F.count("*"), F.count_if(F.col("label") > 0)).collect()
-        if returned in (0, users):
-            return cls(math.log((returned + 1) / (users - returned + 1)), dict.fromkeys(features, 0.0))
-        fitted = LogisticRegression(regParam=_RIDGE, tol=1e-4, maxIter=50).fit(examples)
-        return cls(fitted.intercept, dict(zip(features, map(float, fitted.coefficients), strict=True)))
-
-    def score(self, rows: DataFrame, today: date) -> DataFrame:
+    def fit(cls, rows: DataFrame, today: date) -> RepeatPurchaseModel:
+        """Learn the shares from all purchases up to ``today``, by expectation-maximisation.
+
+        Spark pools the users on a logarithmic grid, whose size depends on the calendar alone.
+        """
+        measures = ("repeats", "span", "recency")
+        cells = [F.floor(F.log1p(name) / _POOLING).alias(f"{name}_cell") for name in measures]
+        means = [F.avg(name).alias(name) for name in measures]
+        pools = _users_at(rows, today).groupBy(*cells).agg(*means, F.count("*").alias("users")).toArrow()
+        buys, leaves = np.array([(-math.expm1(-1 / gap), 1 / days) for gap, days in product(_GAPS, _LIFETIMES)]).T
+        logs, _ = _explain(np, buys, leaves, *(pools[name].to_numpy()[:, None] for name in measures))
+        likelihood, users = np.exp(logs - logs.max(axis=1, keepdims=True)), pools["users"].to_numpy()
+
+        before, shares = 0, np.full(len(buys), 1 / len(buys))
+        while np.abs(shares - before).max() > _SETTLED_CHANGE:
+            expected = shares * ((users / (likelihood @ shares)) @ likelihood) + _PRIOR_USERS / len(buys)
+            before, shares = shares, expected / expected.sum()
+        return cls([UserKind(*map(float, kind)) for kind in zip(buys, leaves, shares, strict=True)])
+
+    def score(self, rows: DataFrame, today: date, within_days: int = HOLDOUT_DAYS) -> DataFrame:
         """The ``probability`` of every user who had bought by ``today``, from their rows up to that day.
 
         ``bought_again`` says whether ``rows`` holds a later purchase of theirs, for checking a past prediction.
         """
-        margin = sum((feature * self.weights[name] for name, feature in _features().items()), F.lit(self.intercept))
-        return _users_at(rows, today).select("user_id", (1 / (1 + F.exp(-margin))).alias("probability"), "bought_again")
+
+        def weigh(kind: Column) -> Column:
+            buys, leaves = kind["buys"], kind["leaves"]
+            log, is_still_there = _explain(F, buys, leaves, F.col("repeats"), F.col("span"), F.col("recency"))
+            waits = (1 - buys) * (1 - leaves)
+            returns = is_still_there * (1 - leaves) * buys * (1 - waits**within_days) / (1 - waits)
+            return F.struct((log + F.log(kind["share"])).alias("log"), returns.alias("returns"))
+
+        def total(value: Column | None) -> Column:
+            terms = F.col("weights") if value is None else F.zip_with("weights", value, lambda one, other: one * other)
+            return F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term)
+
+        listed = ", ".join(f"({kind.buys!r}D, {kind.leaves!r}D, {kind.share!r}D)" for kind in self.kinds)
+        kinds = F.expr(f"array({listed})").cast("array<struct<buys: double, leaves: double, share: double>>")
+        users = _users_at(rows, today).withColumn("kinds", F.transform(kinds, weigh))
+        users = users.withColumn("likeliest", F.explode(F.array(F.array_max("kinds.log"))))
+        users = users.withColumn("weights", F.transform("kinds.log", lambda log: F.exp(log - F.col("likeliest"))))
+        probability = total(F.col("kinds.returns")) / total(None)
+        return users.select("user_id", probability.alias("probability"), "bought_again")
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
-        """One row per term, for storing."""
-        return small_frame(spark, [("intercept", self.intercept), *self.weights.items()], "term string, weight double")
+        """One row per kind of user, for storing."""
+        return small_frame(spark, self.kinds, "buys double, leaves double, share double")
 
     @classmethod
     def from_frame(cls, stored: DataFrame) -> RepeatPurchaseModel:
         """The inverse of ``to_frame``."""
-        weights = dict(stored.collect())
-        return cls(weights.pop("intercept"), weights)
+        return cls(sorted(UserKind(*row) for row in stored.collect()))
 
 
 def _users_at(rows: DataFrame, today: date) -> DataFrame:
+    """Each user's purchase days after the first, the days from their first to their last, and the days since."""
     age = F.datediff(F.lit(today), "transaction_date")
     past_age = F.when(age >= 0, age)
-    users = purchase_days(rows).groupBy("user_id").agg(
+    measures = [
+        (F.count(past_age) - 1).alias("repeats"),
+        (F.max(past_age) - F.min(past_age)).alias("span"),
         F.min(past_age).alias("recency"),
-        F.max(past_age).alias("tenure"),
-        F.count(past_age).alias("days"),
-        F.sum(F.pow(0.5, past_age / _HALF_LIFE_DAYS)).alias("recent_days"),
-        F.sum(F.when(age >= 0, F.col("total_amount"))).alias("spend"),
         F.bool_or(age < 0).alias("bought_again"),
-    )
-    return users.where(F.col("days") > 0)
-
-
-def _features() -> dict[str, Column]:
-    recency, days = F.col("recency"), F.col("days")
-    usual_gap = (F.col("tenure") - recency + _HALF_LIFE_DAYS) / days
-    return {
-        "log_recency": log_scale(recency),
-        "root_recency": F.sqrt(recency),
-        "log_tenure": log_scale("tenure"),
-        "log_days": log_scale(days),
-        "log_recent_days": log_scale("recent_days"),
-        "log_missed_purchases": log_scale(recency / usual_gap),
-        "log_spend": log_scale("spend"),
-        "bought_once": (days == 1).cast("double"),
-    }
+    ]
+    return purchase_days(rows).groupBy("user_id").agg(*measures).where(F.col("repeats") >= 0)
+
+
+def _explain[T: (Column, np.ndarray)](
+    functions: ModuleType, buys: T, leaves: T, repeats: T, span: T, recency: T
+) -> tuple[T, T]:
+    """The log-likelihood of a user's record for one kind, and the chance that such a user has not left yet.
+
+    ``functions`` is NumPy in training and Spark's function module in scoring.
+    """
+    waits = (1 - buys) * (1 - leaves)
+    waited = waits**recency
+    silent = waited + leaves * (1 - waited) / (1 - waits)
+    bought = repeats * functions.log(buys) + (span - repeats) * functions.log1p(-buys)
+    return bought + span * functions.log1p(-leaves) + functions.log(silent), waited / silent
