@@ -6,6 +6,7 @@ import random
 from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.datasets import at, line, purchases
+from tillroll.operators import baskets as basket_pairs
 from tillroll.operators.baskets import items_bought_together
 from tillroll.operators.differences import rows_not_stored
 from tillroll.operators.fan_out import fan_out
@@ -150,3 +152,12 @@ def test_two_huge_orders_count_without_their_billions_of_pairs_being_formed(spar
     baskets = [range(60_000), range(60_000), [1, 2], [2, 3], [3, 70_000]]
     expected = [(1, 2, 3, 3, 4, 3 * 5 / 12), (2, 3, 3, 4, 4, 3 * 5 / 16)]
     assert_same_rows(items_bought_together(checkouts(spark, baskets)), expected)
+
+
+def test_large_orders_that_never_overlap_in_two_articles_form_no_pairs(spark):
+    side = range(300)
+    rows, columns = [[300 * y + x for x in side] for y in side], [[300 * y + x for y in side] for x in side]
+    diagonals = [[300 * y + (x + y) % 300 for y in side] for x in side]
+    with mock.patch.object(basket_pairs, "_add_held_back", side_effect=basket_pairs._add_held_back) as look_up:
+        assert items_bought_together(checkouts(spark, rows + columns + diagonals)).collect() == []
+    assert look_up.call_args.args[0].where("item_a <> item_b").count() == 0

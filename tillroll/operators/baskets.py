@@ -7,12 +7,17 @@ exact, and no basket or pair is left out.
 * A pair that shares ``min_count`` baskets must share one that is not among the ``min_count - 1`` largest of either
   article (prefix filtering, Bayardo et al. 2007). An article's largest baskets therefore form no pairs; they are
   only looked up for the pairs found elsewhere. One huge order thus costs time linear in its size.
-* What is left of large baskets is cut into chunks, whose pairs are counted by many tasks.
+* An article that is *rare*, in at most ``chunk_size`` large baskets, is looked up in all of them. Two rare articles
+  are paired only where two large baskets overlap in both, and such overlaps cost a bounded effort per line to find.
+* What is left, the pairs with an article of many large baskets, is cut into chunks and counted by many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import attach
@@ -47,54 +52,91 @@ def items_bought_together(rows: DataFrame, min_count: int = 3, chunk_size: int =
 
 def _count_with_large_baskets(lines: DataFrame, large: DataFrame, min_count: int, chunk_size: int) -> DataFrame:
     sized = attach(lines, large.withColumn("size", F.col("row_count")), CHECKOUT, "left")
-    in_ordinary = sized.where(F.col("size").isNull())
-    in_large = checkpoint(sized.where(F.col("size").isNotNull()).distinct())
-    held_back = checkpoint(top_per_group(in_large, ["item_id"], [F.desc("size"), *CHECKOUT], min_count - 1))
-    to_pair = checkpoint(in_large.join(held_back, [*CHECKOUT, "item_id"], "left_anti").drop("size"))
-    found = _count_pairs(_whole_baskets(in_ordinary).unionByName(_chunk_pairs(to_pair, chunk_size)))
-    return _add_held_back(found, held_back, in_large, min_count)
-
-
-def _add_held_back(pairs: DataFrame, held_back: DataFrame, in_large: DataFrame, min_count: int) -> DataFrame:
+    basket = F.struct((-F.col("size")).alias("largest_first"), *CHECKOUT).alias("basket")
+    in_large = checkpoint(sized.where(F.col("size").isNotNull()).select(basket, "item_id").distinct())
+
+    most = max(chunk_size, min_count)
+    largest = top_per_group(in_large, ["item_id"], ["basket"], most + 1)
+    baskets = F.sort_array(F.collect_list("basket"))
+    is_rare = F.size(baskets) <= most
+    held = F.when(is_rare, baskets).otherwise(F.slice(baskets, 1, min_count - 1))
+    articles = checkpoint(largest.groupBy("item_id").agg(held.alias("held"), is_rare.alias("is_rare")))
+
+    held_lines = articles.select("item_id", F.posexplode("held").alias("place", "basket"))
+    to_pair = in_large.join(held_lines, ["basket", "item_id"], "left").withColumn("leads", F.isnull("place"))
+    to_pair = to_pair.where(F.col("leads") | (F.col("place") >= min_count - 1)).drop("place")
+    facing = [
+        _whole_baskets(sized.where(F.col("size").isNull())),
+        _chunk_pairs(to_pair, ["basket"], chunk_size),
+        _chunk_pairs(_overlaps(articles, min_count), ["baskets"], chunk_size).withColumn("weight", F.lit(0)),
+    ]
+    return _add_held_back(checkpoint(_count_pairs(reduce(DataFrame.union, facing))), articles, in_large, min_count)
+
+
+def _overlaps(articles: DataFrame, min_count: int) -> DataFrame:
+    """Each rare article under every two of its ``baskets`` that could be the last two that it shares with another."""
+
+    def with_later(basket: Column, place: Column) -> Column:
+        if min_count == 1:
+            return F.array(F.array(basket))
+        return F.transform(F.slice("held", place + 2, F.size("held")), lambda later: F.array(basket, later))
+
+    rare = articles.where("is_rare").select("*", F.posexplode("held").alias("place", "basket"))
+    baskets = F.explode(with_later(F.col("basket"), F.col("place"))).alias("baskets")
+    # Overlaps only propose pairs, so two that happen to share a hash do no harm.
+    keyed = rare.where(F.col("place") >= min_count - 2).select("item_id", baskets)
+    return keyed.select(F.xxhash64("baskets").alias("baskets"), "item_id", F.lit(True).alias("leads"))
+
+
+def _add_held_back(pairs: DataFrame, articles: DataFrame, in_large: DataFrame, min_count: int) -> DataFrame:
     """Count the baskets that both articles held back, and look the other article up in those that only one did."""
-    held = checkpoint(held_back.groupBy("item_id").agg(F.collect_list(F.struct(*CHECKOUT)).alias("held")))
     of_a, of_b = (F.coalesce(name, F.array()) for name in ("held_a", "held_b"))
-    candidates = _join_both_items(pairs, held, "held").select(
+    candidates = _join_both_items(pairs, articles, "held").select(
         *_PAIR,
         (F.col("pair_count") + F.size(F.array_intersect(of_a, of_b))).alias("pair_count"),
         F.array_except(of_a, of_b).alias("only_a"),
         F.array_except(of_b, of_a).alias("only_b"),
     )
     candidates = checkpoint(candidates.where(F.col("pair_count") + F.size("only_a") + F.size("only_b") >= min_count))
-    from_a = candidates.select(*_PAIR, F.col("item_b").alias("item_id"), F.inline("only_a"))
-    from_b = candidates.select(*_PAIR, F.col("item_a").alias("item_id"), F.inline("only_b"))
-    shared = from_a.unionByName(from_b).join(in_large, [*CHECKOUT, "item_id"], "left_semi")
+    from_a = candidates.select(*_PAIR, F.col("item_b").alias("item_id"), F.explode("only_a").alias("basket"))
+    from_b = candidates.select(*_PAIR, F.col("item_a").alias("item_id"), F.explode("only_b").alias("basket"))
+    shared = from_a.unionByName(from_b).join(in_large, ["basket", "item_id"], "left_semi")
     counts = candidates.select(*_PAIR, "pair_count").unionByName(shared.select(*_PAIR, F.lit(1).alias("pair_count")))
     return counts.groupBy(*_PAIR).agg(F.sum("pair_count").alias("pair_count"))
 
 
 def _whole_baskets(lines: DataFrame) -> DataFrame:
     """Baskets already known to be of ordinary size, each facing itself."""
-    baskets = lines.groupBy(*CHECKOUT).agg(F.collect_set("item_id").alias("left"))
-    return baskets.select("left", F.col("left").alias("right"), F.lit(True).alias("same_chunk"))
+    baskets = lines.groupBy(*CHECKOUT).agg(F.collect_set("item_id").alias("items"))
+    return baskets.selectExpr("items AS left", "items AS right", "true AS same_chunk", "1 AS weight")
 
 
-def _chunk_pairs(lines: DataFrame, chunk_size: int) -> DataFrame:
-    """Each basket's articles hashed into chunks, with every chunk facing itself and the later ones."""
-    sizes = lines.groupBy(*CHECKOUT).agg(F.count("*").alias("row_count"))
+def _chunk_pairs(lines: DataFrame, keys: Sequence[str], chunk_size: int) -> DataFrame:
+    """Each group's articles hashed into chunks, with every leading chunk facing itself and all later ones.
+
+    Lines that do not lead have the last chunks. They never face each other, and their pairs get no ``weight``.
+    """
+    leading, following = (F.ceil(F.count_if(kind) / chunk_size) for kind in (F.col("leads"), ~F.col("leads")))
+    lines = checkpoint(lines)
+    sizes = lines.groupBy(*keys).agg(
+        F.count("*").alias("row_count"), leading.alias("leading"), following.alias("following")
+    )
+    chunk, items, leading, following = map(F.col, ("chunk", "items", "leading", "following"))
+    spread = F.xxhash64("item_id")
+    number = F.when(F.col("leads"), F.pmod(spread, leading)).otherwise(leading + F.pmod(spread, following))
     chunks = (
-        attach(lines, sizes.withColumn("chunks", F.ceil(F.col("row_count") / chunk_size)), CHECKOUT)
-        .groupBy(*CHECKOUT, "chunks", F.pmod(F.xxhash64("item_id"), "chunks").alias("chunk"))
+        attach(lines, sizes.where(leading > 0), keys)
+        .groupBy(*keys, leading, following, number.alias("chunk"))
         .agg(F.collect_list("item_id").alias("items"))
     )
-    chunk, items = F.col("chunk"), F.col("items")
-    later, earlier = F.sequence(chunk, F.col("chunks") - 1), F.sequence(F.lit(0), chunk)
-    left = chunks.select(*CHECKOUT, chunk.alias("low"), F.explode(later).alias("high"), items.alias("left"))
-    right = chunks.select(*CHECKOUT, F.explode(earlier).alias("low"), chunk.alias("high"), items.alias("right"))
+    later = F.when(chunk < leading, F.sequence(chunk, leading + following - 1))
+    earlier, weight = F.sequence(F.lit(0), F.least(chunk, leading - 1)), (chunk < leading).cast("int").alias("weight")
+    left = chunks.select(*keys, chunk.alias("low"), F.explode(later).alias("high"), items.alias("left"))
+    right = chunks.select(*keys, F.explode(earlier).alias("low"), chunk.alias("high"), items.alias("right"), weight)
     # Chunks are tiny next to their pairs; a fixed number of tasks keeps Spark from merging them into a few.
-    tile = [*CHECKOUT, "low", "high"]
+    tile = [*keys, "low", "high"]
     facing = left.repartition(shuffle_tasks(lines.sparkSession), *tile).join(right.hint("merge"), tile)
-    return facing.select("left", "right", (F.col("low") == F.col("high")).alias("same_chunk"))
+    return facing.select("left", "right", (F.col("low") == F.col("high")).alias("same_chunk"), "weight")
 
 
 def _count_pairs(facing: DataFrame) -> DataFrame:
@@ -103,13 +145,16 @@ def _count_pairs(facing: DataFrame) -> DataFrame:
         .withColumn("other", F.explode("right"))
         .where(~F.col("same_chunk") | (F.col("one") <= F.col("other")))
         .groupBy(F.least("one", "other").alias("item_a"), F.greatest("one", "other").alias("item_b"))
-        .agg(F.count("*").alias("pair_count"))
+        .agg(F.sum("weight").alias("pair_count"))
     )
 
 
 def _join_both_items(pairs: DataFrame, items: DataFrame, column: str) -> DataFrame:
-    """Add ``column`` of both articles. Adaptive execution splits a best-seller's pairs between tasks."""
+    """Add ``column`` of both articles to checkpointed pairs. A best-seller's pairs are salted."""
+    joined = pairs
     for side in "ab":
-        renamed = items.select(F.col("item_id").alias(f"item_{side}"), F.col(column).alias(f"{column}_{side}"))
-        pairs = pairs.join(renamed, f"item_{side}", "left")
-    return pairs
+        key = f"item_{side}"
+        facts = items.select(F.col("item_id").alias(key), F.col(column).alias(f"{column}_{side}"))
+        counted = pairs.groupBy(key).agg(F.count("*").alias("row_count")).join(facts, key, "left")
+        joined = attach(joined, counted, [key], "left")
+    return joined
