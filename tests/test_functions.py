@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import calendar
 import csv
 import io
 import unicodedata
 from datetime import date
 from decimal import Decimal
 
+import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -114,9 +116,23 @@ def test_distances_and_slots_ignore_daylight_saving(spark):
     assert (seconds, slot) == (Decimal("1860.000001"), 30)
 
 
-def test_an_unknown_grain_is_refused(spark):
+def test_every_business_calendar_has_the_periods_of_pandas(spark):
+    days = pd.date_range("1967-12-20", "1970-03-10")
+    grains = [f"W-{day.upper()}" for day in calendar.day_abbr]
+    grains += [f"{unit}-{month.upper()}" for unit in "QY" for month in calendar.month_abbr[1:]]
+    first = F.lit(days[0].date())
+    columns = [F.struct(periods.period_start("day", g), periods.periods_between(first, "day", g)) for g in grains]
+    found = sorted(small_frame(spark, zip(days.date), "day date").select("day", *columns).collect())
+    for number, grain in enumerate(grains, start=1):
+        expected = days.to_period(grain)
+        wanted = zip(expected.start_time.date, expected.asi8 - expected.asi8[0], strict=True)
+        assert [row[number] for row in found] == list(wanted)
+
+
+@pytest.mark.parametrize("grain", ["H", "W-JAN", "M-JUN", "Q-"])
+def test_an_unknown_grain_is_refused(spark, grain):
     with pytest.raises(ValueError, match="Unknown grain"):
-        periods.periods_between("a", "b", "H")
+        periods.periods_between("a", "b", grain)
 
 
 def test_a_value_on_a_cut_takes_the_lower_label(spark):

@@ -2,15 +2,39 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import ColumnOrName, as_column
 
-# Weeks run from Monday to Sunday.
+# Weeks run from Monday to Sunday, and quarters and years follow the calendar. For a business's own calendar, add the
+# last day of its week or the last month of its year, as in 'W-SAT', 'Q-JAN' or 'Y-JUN'.
 GRAINS = {"D": "day", "W": "week", "M": "month", "Q": "quarter", "Y": "year"}
-_DAYS_IN = {"D": 1, "W": 7}
-_MONTHS_IN = {"M": 1, "Q": 3, "Y": 12}
+_WEEKDAYS = ("MON", "TUE", "WED", "THU", "FRI", "SAT", "SUN")
+_MONTHS = ("JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC")
+
+
+class _Grain(NamedTuple):
+    """Periods of ``length`` days or months, which begin ``delay`` of them after the calendar's own ``unit``."""
+
+    unit: str
+    in_days: bool
+    length: int
+    delay: int = 0
+
+
+_GRAIN_CODES = {
+    "D": _Grain("day", True, 1),
+    "W": _Grain("week", True, 7),
+    "M": _Grain("month", False, 1),
+    "Q": _Grain("quarter", False, 3),
+    "Y": _Grain("year", False, 12),
+    **{f"W-{day}": _Grain("week", True, 7, number % 7) for number, day in enumerate(_WEEKDAYS, 1)},
+    **{f"Q-{month}": _Grain("quarter", False, 3, number % 3) for number, month in enumerate(_MONTHS, 1)},
+    **{f"Y-{month}": _Grain("year", False, 12, number % 12) for number, month in enumerate(_MONTHS, 1)},
+}
 
 
 def calendar_date(moment: ColumnOrName) -> Column:
@@ -20,27 +44,26 @@ def calendar_date(moment: ColumnOrName) -> Column:
 
 def period_start(moment: ColumnOrName, grain: str) -> Column:
     """The first day of the day, week, month, quarter or year that holds ``moment``."""
-    if grain not in GRAINS:
-        raise ValueError(f"Unknown grain {grain!r}; choose one of {', '.join(GRAINS)}")
-    day = calendar_date(moment)
-    return day if grain == "D" else F.trunc(day, GRAINS[grain])
+    day, (unit, in_days, _, delay) = calendar_date(moment), _grain(grain)
+    if not delay:
+        return day if unit == "day" else F.trunc(day, unit)
+    move = F.date_add if in_days else F.add_months
+    return move(F.trunc(move(day, -delay), unit), delay)
 
 
 def periods_between(earlier: ColumnOrName, later: ColumnOrName, grain: str) -> Column:
     """How many period boundaries lie between two times: 31 January to 1 February is one month."""
-    first, last = period_start(earlier, grain), period_start(later, grain)
-    if grain in _DAYS_IN:
-        return (F.datediff(last, first) / _DAYS_IN[grain]).cast("long")
+    first, last, period = period_start(earlier, grain), period_start(later, grain), _grain(grain)
+    if period.in_days:
+        return (F.datediff(last, first) / period.length).cast("long")
     months = (F.year(last) - F.year(first)) * 12 + F.month(last) - F.month(first)
-    return (months / _MONTHS_IN[grain]).cast("long")
+    return (months / period.length).cast("long")
 
 
 def add_periods(start: ColumnOrName, count: Column | int, grain: str) -> Column:
     """The first day of the period that comes ``count`` periods after the one beginning on ``start``."""
-    steps = F.lit(count).cast("int")
-    if grain in _DAYS_IN:
-        return F.date_add(start, steps * _DAYS_IN[grain])
-    return F.add_months(start, steps * _MONTHS_IN[grain])
+    period = _grain(grain)
+    return (F.date_add if period.in_days else F.add_months)(start, F.lit(count).cast("int") * period.length)
 
 
 def month_label(moment: ColumnOrName) -> Column:
@@ -57,3 +80,9 @@ def time_slot(moment: ColumnOrName, seconds: int) -> Column:
     """Cut each day into slots of ``seconds`` and number them, in time order across days."""
     second_of_day = F.hour(moment) * 3600 + F.minute(moment) * 60 + F.second(moment)
     return F.unix_date(calendar_date(moment)).cast("long") * 86400 + F.floor(second_of_day / seconds)
+
+
+def _grain(code: str) -> _Grain:
+    if code not in _GRAIN_CODES:
+        raise ValueError(f"Unknown grain {code!r}; choose {', '.join(GRAINS)}, or one like W-SAT, Q-JAN or Y-JUN")
+    return _GRAIN_CODES[code]

@@ -131,14 +131,21 @@ def retention_by_first_category(rows: DataFrame) -> DataFrame:
     return retention(months.withColumn("first_category", first_category), by=["first_category"])
 
 
-def cohort_sketches(rows: DataFrame) -> DataFrame:
-    """A sketch of the buyers of each monthly ``cohort`` in each month, from a single shuffle with one row per user.
+def month_sets(rows: DataFrame) -> DataFrame:
+    """The ``months`` in which each user bought, from a single shuffle. The set cannot outgrow the calendar."""
+    return rows.groupBy("user_id").agg(F.collect_set(period_start("transaction_date", "M")).alias("months"))
+
+
+def retention_of_month_sets(users: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The monthly retention table of ``month_sets``, which needs no second shuffle by user."""
+    cells = _visits(users).groupBy(*by, "cohort", "active_in").agg(F.count("*").alias("retained_users"))
+    period = periods_between("cohort", "active_in", "M").alias("period")
+    return with_retention_rate(cells.select(*by, "cohort", period, "retained_users"), by)
 
-    A user's set of months cannot outgrow the calendar.
-    """
-    users = rows.groupBy("user_id").agg(F.collect_set(period_start("transaction_date", "M")).alias("months"))
-    visits = users.withColumn("cohort", F.array_min("months")).withColumn("active_in", F.explode("months"))
-    return visits.groupBy("cohort", "active_in").agg(distinct_sketch("user_id").alias("user_sketch"))
+
+def cohort_sketches(rows: DataFrame) -> DataFrame:
+    """A sketch of the buyers of each monthly ``cohort`` in each month, to be stored and rolled up."""
+    return _visits(month_sets(rows)).groupBy("cohort", "active_in").agg(distinct_sketch("user_id").alias("user_sketch"))
 
 
 def approx_retention(sketches: DataFrame, grain: str = "M") -> DataFrame:
@@ -205,3 +212,7 @@ def cohort_lifetime_value(rows: DataFrame) -> DataFrame:
         round_money("sales").alias("period_sales"),
         round_money(F.sum("sales").over(lifetime)).alias("cumulative_sales"),
     ).withColumn("value_per_user", F.col("cumulative_sales") / F.col("cohort_size"))
+
+
+def _visits(users: DataFrame) -> DataFrame:
+    return users.withColumn("cohort", F.array_min("months")).withColumn("active_in", F.explode("months"))

@@ -82,10 +82,15 @@ def sales_rollup(rows: DataFrame) -> DataFrame:
 
     Each period has a row per category, and one across categories in which ``item_category`` is null.
     """
-    dated = rows.withColumns({"month": period_start("transaction_date", "M"), "year": F.year("transaction_date")})
+    month = period_start("transaction_date", "M").alias("month")
+    # Spark copies every row once per level, so the lines are summed as far as possible first.
+    subtotals = rows.groupBy(month, "item_category", "user_id").agg(
+        F.count("*").alias("lines"), *(F.sum(name).alias(name) for name in ("quantity", "total_amount"))
+    )
+    dated = subtotals.withColumn("year", F.year("month"))
     levels = [[*period, *category] for period in (["month"], ["year"], []) for category in (["item_category"], [])]
     totals = dated.groupingSets(levels, "month", "year", "item_category").agg(
-        F.count("*").alias("line_count"),
+        F.sum("lines").alias("line_count"),
         F.sum("quantity").alias("units"),
         money_sum().alias("total_amount"),
         F.count_distinct("user_id").alias("buyers"),

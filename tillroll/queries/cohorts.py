@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.functions import periods
@@ -125,9 +127,27 @@ COHORT_RETENTION_GRAINS_SQL = WITH_SALES + " UNION ALL ".join(
 )
 
 
+def fiscal_cohort_retention(
+    spark: SparkSession, data_dir: str, grains: Sequence[str] = ("W-SAT", "Q-JAN", "Y-JUN")
+) -> DataFrame:
+    """Retention by weeks that end on Saturday, and by the quarters and years of fiscal calendars."""
+    return cohorts.retention_at_grains(cleansed_sales(spark, data_dir), grains)
+
+
+_MOVED_SALES = "(SELECT user_id, transaction_date - INTERVAL {} AS transaction_date FROM sales)"
+FISCAL_COHORT_RETENTION_SQL = WITH_SALES + " UNION ALL ".join(
+    f""" SELECT '{grain}' AS grain, * REPLACE ((cohort + INTERVAL {delay})::DATE AS cohort)
+         FROM ({retention_sql(visits_sql(_MOVED_SALES.format(delay), unit))})"""
+    for grain, unit, delay in (("W-SAT", "week", "6 DAY"), ("Q-JAN", "quarter", "1 MONTH"), ("Y-JUN", "year", "6 MONTH"))
+)
+
+
 def approx_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly retention with estimated user counts."""
-    return cohorts.approx_retention(cohorts.cohort_sketches(cleansed_sales(spark, data_dir)))
+    """A quick look at monthly retention, from one shuffle by user.
+
+    Once each user's months are known, counting users costs less than sketching them, so the counts have no error.
+    """
+    return cohorts.retention_of_month_sets(cohorts.month_sets(cleansed_sales(spark, data_dir)))
 
 
 def retention_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
