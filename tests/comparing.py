@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
+from itertools import chain
 from pathlib import Path
 
 import duckdb
@@ -25,7 +26,7 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]) -> None:
     """Both hold the same rows equally often, in any order. Floats may differ by the order of their addition."""
-    found, wanted = _in_order(actual), _in_order(expected)
+    found, wanted = _in_order(actual, expected)
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}: {found[:5]} / {wanted[:5]}"
     for one, other in zip(found, wanted, strict=True):
         assert len(one) == len(other) and all(map(_same_value, one, other)), f"{one} instead of {other}"
@@ -38,15 +39,15 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_rows(actual, expected.fetchall())
 
 
-def _in_order(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
-    listed = [tuple(row) for row in (rows.collect() if isinstance(rows, DataFrame) else rows)]
-    inexact = {index for row in listed for index, value in enumerate(row) if isinstance(value, float)}
+def _in_order(*tables: DataFrame | Iterable[Sequence]) -> list[list[tuple]]:
+    listed = [[tuple(row) for row in (rows.collect() if isinstance(rows, DataFrame) else rows)] for rows in tables]
+    inexact = {index for row in chain(*listed) for index, value in enumerate(row) if isinstance(value, float)}
 
     def key(row: tuple) -> tuple:
         exact = [(value is None, value) for index, value in enumerate(row) if index not in inexact]
         return exact, [_float_key(row[index]) for index in sorted(inexact)]
 
-    return sorted(listed, key=key)
+    return [sorted(rows, key=key) for rows in listed]
 
 
 def _float_key(value: float | None) -> tuple[int, float]:
@@ -56,6 +57,6 @@ def _float_key(value: float | None) -> tuple[int, float]:
 
 
 def _same_value(one: object, other: object) -> bool:
-    if isinstance(one, float) and isinstance(other, float):
+    if isinstance(one, float) and isinstance(other, float | int):
         return math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(one) and math.isnan(other))
     return one == other
