@@ -93,7 +93,7 @@ def write(folder: Path, tables: Mapping[str, Sequence[Sequence]]) -> str:
 
 
 def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
-    """All seven tables, dense in what is rare in real data: ties, repeats, gaps, borders and damaged text."""
+    """All eight tables, dense in what is rare in real data: ties, repeats, gaps, borders and damaged text."""
     rng = random.Random(seed)
     history = _awkward_purchases(rng, 900)
     history += [line(user=90 + n, item=n, when=f"2022-05-0{day}") for day in (1, 2, 3) for n in (1, 2)]
@@ -126,6 +126,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
             for no, text in enumerate([HEADER, *inbox[n::3]], 1)
         ],
         "branch_files": [(n, "upload.csv", at(f"2023-01-0{3 - n % 3}"), text) for n, text in enumerate(_UPLOADS * 2)],
+        "later_branch_files": [(n, "upload.csv", at("2022-01-01"), text) for n, text in enumerate(_LATER_UPLOADS * 2)],
         "marketplace_transactions": [_marketplace_row(rng, row) for row in _awkward_purchases(rng, 200)],
     }
 
@@ -169,6 +170,7 @@ _UPLOADS = [
     as_csv(SHOP, 'user"id') + "1,2\n",
     *(as_csv(SHOP[:2]) + text for text in _DAMAGED_LINES),
 ]
+_LATER_UPLOADS = [as_csv(SHOP).replace("\n", "\r\n"), as_csv(SHOP[1:]), *_UPLOADS]
 
 
 def _awkward_purchases(rng: random.Random, count: int) -> list[tuple]:

@@ -1,4 +1,4 @@
-"""Looking at the physical plans of a query, including those of the steps that it checkpoints."""
+"""Looking at the physical plans of a query, including those of the steps that it checkpoints or writes."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import re
 from collections.abc import Callable
 from unittest import mock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 PYTHON_OR_CROSS_JOIN = re.compile(r"EvalPython|InPandas|InArrow|CartesianProduct|NestedLoopJoin")
 WINDOW_IN_ONE_TASK = re.compile(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition")
@@ -17,6 +17,16 @@ def run_explained(query: Callable, spark: SparkSession, data_dir: str) -> tuple[
     frame = type(spark.range(1))
     with mock.patch.object(frame, "checkpoint", autospec=True, side_effect=frame.checkpoint) as checkpoint:
         result = query(spark, data_dir)
-    frames = [*(call.args[0] for call in checkpoint.call_args_list), result]
-    plans = [rows._jdf.queryExecution().executedPlan().toString() for rows in frames]
-    return result, [plan.split("== Initial Plan ==")[-1] for plan in plans]
+    return result, [_plan(rows) for rows in [*(call.args[0] for call in checkpoint.call_args_list), result]]
+
+
+def scans_of(table: str, query: Callable, spark: SparkSession, data_dir: str) -> int:
+    """How often the query's checkpoints, Parquet writes and result scan a table of the data folder."""
+    with mock.patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet) as write:
+        _, plans = run_explained(query, spark, data_dir)
+    plans += [_plan(call.args[0]._df) for call in write.call_args_list]
+    return sum(len(re.findall(rf"FileScan .*/{table}\.parquet", plan)) for plan in plans)
+
+
+def _plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from datetime import date
+from unittest import mock
 
 import pytest
 
 from tests.comparing import assert_same_rows
-from tests.datasets import SHOP, as_csv, deliveries, delivery, purchases, with_amount, write_files
+from tests.datasets import SHOP, as_csv, deliveries, delivery, line, purchases, with_amount, write_files
+from tests.faults import stopped_before_publishing
 from tillroll import TableFolder
 from tillroll.cli import main
 from tillroll.sources.database import embedded_database
-from tillroll.sources.records import RecordTable
 
 FEED = [delivery(1, "2024-01-02"), delivery(1, "2024-01-03", price=7.0)]
 
@@ -37,13 +38,13 @@ def test_run_and_export(spark, command, folder):
 
 
 def test_a_named_run_into_a_database_can_be_triggered_twice(spark, command, configure):
-    line = "run --export {csv} --reports {out} --table sql:stored --run-name 2024-03 --runs {out}/runs"
+    call = "run --export {csv} --reports {out} --table sql:stored --run-name 2024-03 --runs {out}/runs"
     with pytest.raises(SystemExit, match="spark.tillroll.jdbc.url"):
-        command(line)
+        command(call)
     database = embedded_database(spark)
     configure("spark.tillroll.jdbc.url", database.url)
-    command(line)
-    command(line)
+    command(call)
+    command(call)
     assert_same_rows(database.table("stored").read(), with_amount(SHOP))
 
 
@@ -64,10 +65,54 @@ def test_keyed_loads(command, folder):
     command("append-records --deliveries {feed} --table {out}/first")
     command("upsert-records --deliveries {feed} --records {out}/latest")
     assert_same_rows(folder.table("first").read(), with_amount(FEED[:1]))
-    assert_same_rows(RecordTable(folder.table("latest")).read(), FEED[1:])
+    assert_same_rows(folder.record_table("latest").read(), FEED[1:])
 
 
 def test_stream(spark, command, folder):
     command("stream daily-sales --feed {feed} --folder {out}/daily --history {history}")
     command("stream daily-sales --feed {feed} --folder {out}/daily")
     assert TableFolder(spark, f"{folder.path}/daily").table("report").read().collect() == [(date(2024, 1, 1), 7.0, 1)]
+
+
+def test_a_named_run_resumes_from_stages_kept_beside_the_reports(command, folder):
+    call = "run --export {csv} --reports {out} --table {out}/stored --run-name 2024-03"
+    with stopped_before_publishing(folder.table("stored").path):
+        command(call)
+    # A second process would have another temporary folder, so nothing may be asked of that.
+    with mock.patch("tillroll.scratch.shared_folder", side_effect=AssertionError):
+        command(call)
+    assert_same_rows(folder.table("stored").read(), with_amount(SHOP))
+
+
+def test_export_reads_monthly_and_record_tables_as_they_stand(spark, command, folder, tmp_path):
+    for month in ("2024-02", "2024-03", "2024-03"):
+        command(f"load-month --extract {{csv}} --month {month} --landing {{out}}/landing")
+    deliveries(spark, [delivery(1, "2024-01-04", price=8.0)]).write.parquet(str(tmp_path / "more"))
+    for feed in ("{feed}", tmp_path / "more"):
+        command(f"upsert-records --deliveries {feed} --records {{out}}/latest")
+    for table, prices in (("landing", ["10.0", "30.0", "5.0"]), ("latest", ["8.0"])):
+        command(f"export --table {{out}}/{table} --to {{out}}/{table}-csv")
+        exported = spark.read.csv(f"{folder.path}/{table}-csv", header=True)
+        assert sorted(row.item_price for row in exported.collect()) == prices
+
+
+def test_every_scheduled_job_takes_text_ids(command, folder, tmp_path):
+    users = ["017", "17", "17.0", "u17 "]
+    files = write_files(tmp_path / "ids", a=as_csv(line(user, "i", "a", n + 1.0, n) for n, user in enumerate(users)))
+    command(f"run --text-ids --export {files} --reports {{out}}/plain --table {{out}}/stored")
+    command(f"run --text-ids --export {files} --reports {{out}}/named --table {{out}}/stored --run-name again")
+    command(f"run-incremental --text-ids --inbox {files} --folder {{out}}/ingest --reports {{out}}/incremental")
+    command(f"load-month --text-ids --extract {files} --month 2024-01 --landing {{out}}/landing")
+    tables = [folder.table(f"{run}/user_spend") for run in ("plain", "named", "incremental")]
+    for table in (*tables, folder.monthly_table("landing")):
+        assert sorted(row.user_id for row in table.read().collect()) == users
+
+
+def test_compact_and_backfill(spark, command, folder, capsys):
+    for _ in range(2):
+        folder.monthly_table("landing").append(purchases(spark, SHOP))
+    command("compact --table {out}/landing")
+    assert capsys.readouterr().out.splitlines()[1].split() == ["2024-01-01", "2", "10", "1", "10"]
+    command("backfill --table {out}/landing --reports {out} --first 2024-02")
+    best = folder.divided_table("top_categories", "run_month").read().where("item_category = 'Games'")
+    assert_same_rows(best, [(date(2024, month, 1), "Games", 200) for month in (2, 3)])

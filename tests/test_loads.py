@@ -18,7 +18,6 @@ from tillroll.plans.refresh import DailySalesReport, UserSpendReport
 from tillroll.scratch import small_frame
 from tillroll.sources.database import embedded_database
 from tillroll.sources.dataset import TABLE_SCHEMAS
-from tillroll.sources.records import RecordTable
 
 FEBRUARY, MARCH, APRIL = (date(2024, month, 1) for month in (2, 3, 4))
 
@@ -58,14 +57,14 @@ BATCHES = (
 
 @pytest.mark.parametrize("order", list(permutations(range(3)))[::2], ids=str)
 def test_merges_insert_correct_and_delete_records_in_any_order(spark, folder, order):
-    records = RecordTable(folder.table("records"))
+    records = folder.record_table("records")
     for number in (*order, order[0]):
         records.merge(deliveries(spark, BATCHES[number]))
     assert_same_rows(records.read(), [*BATCHES[2], BATCHES[1][2]])
 
 
 def test_a_failed_merge_leaves_the_earlier_records_readable(spark, folder):
-    records = RecordTable(folder.table("records"))
+    records = folder.record_table("records")
     records.merge(deliveries(spark, BATCHES[0]))
     with stopped_before_publishing(records.versions.path):
         records.merge(deliveries(spark, BATCHES[1]))

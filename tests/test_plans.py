@@ -6,8 +6,8 @@ import re
 
 import pytest
 
-from tests.explaining import run_explained
-from tillroll.queries import cleansing, cohorts, loads, runs, sales
+from tests.explaining import run_explained, scans_of
+from tillroll.queries import cleansing, cohorts, loads, runs, sales, text
 
 
 @pytest.fixture
@@ -44,3 +44,27 @@ def test_top_lists_are_cut_before_they_are_shuffled(plans):
 
 def test_a_reconciliation_reads_only_the_time_range_of_its_extracts(plans):
     assert "GreaterThanOrEqual(transaction_date,2022-06-01" in plans(loads.reconcile_extracts)[-1]
+
+
+@pytest.mark.parametrize(
+    ("query", "table", "scans"),
+    [
+        (text.load_branch_files, "branch_files", 1),
+        (text.load_branch_files_again, "later_branch_files", 1),
+        (text.validate_branch_files, "branch_files", 1),
+        (text.infer_branch_schemas, "branch_files", 1),
+        (runs.backfill_monthly_reports, "raw_transactions", 3),
+    ],
+)
+def test_jobs_that_write_scan_their_input_few_times(spark, small_data, configure, query, table, scans):
+    configure("spark.sql.maxMetadataStringLength", 10_000)
+    assert scans_of(table, query, spark, small_data) == scans
+
+
+def test_the_rollup_sums_its_lines_before_it_copies_them(plans):
+    assert re.search(r"Expand .*HashAggregate.*FileScan", plans(sales.sales_rollup)[-1], re.DOTALL)
+
+
+def test_the_quick_look_at_retention_shuffles_less_than_the_exact_one(plans):
+    quick, exact = (plans(query)[-1] for query in (cohorts.approx_cohort_retention, cohorts.cohort_retention))
+    assert quick.count("Exchange") < exact.count("Exchange")

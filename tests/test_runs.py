@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 from unittest import mock
 
 import pyarrow.parquet as pq
@@ -10,11 +11,12 @@ import pytest
 
 from tests.comparing import assert_same_rows
 from tests.datasets import HEADER, SHOP, as_csv, line, purchases, with_amount, write_files
-from tests.faults import stopped_before_publishing
+from tests.faults import STOP, failing_midway, stopped_before_publishing
 from tillroll import ResumableRun, analyze, cleanse, run_etl, run_monthly, with_line_total
 from tillroll.plans.incremental_run import run_incremental
 from tillroll.plans.reports import REPORT_NAMES
 from tillroll.sources.database import embedded_database
+from tillroll.sources.tables import write_together
 from tillroll.streaming.ingest import InboxIngest
 
 
@@ -59,6 +61,24 @@ def test_a_run_that_fails_late_leaves_the_stored_table_as_it_was(spark, folder,
     assert_same_rows(target.read(), with_amount(SHOP[:1]))
 
 
+def test_a_retry_with_other_rows_leaves_the_reports_of_the_rows_that_were_stored(spark, folder):
+    target = folder.table("transactions")
+    with stopped_before_publishing(target.path):
+        run_etl(purchases(spark, SHOP[:5]), folder, target, run_name="2024-03")
+    for rows in (SHOP, SHOP[:4]):
+        run_etl(purchases(spark, rows), folder, target, run_name="2024-03")
+    assert_same_rows(target.read(), with_amount(SHOP))
+    assert_reports_of(spark, folder, SHOP)
+
+
+def test_no_table_changes_unless_all_that_go_together_could_be_written(spark, folder):
+    rows = purchases(spark, SHOP)
+    writes = [partial(folder.table("good").replace, rows), partial(folder.table("bad").replace, failing_midway(rows))]
+    with pytest.raises(Exception, match=STOP):
+        write_together(spark, writes)
+    assert not folder.table("good").exists()
+
+
 def test_rows_and_reports_can_go_to_a_sql_database(spark):
     database = embedded_database(spark)
     for _ in range(2):

@@ -7,17 +7,21 @@ import os
 import random
 import struct
 import time
+from collections import Counter
 from datetime import date
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.comparing import assert_matches_sql, assert_same_rows
-from tests.datasets import SHOP, as_csv, deliveries, delivery, purchases, write_files
+from tests.datasets import HEADER, SHOP, as_csv, deliveries, delivery, purchases, write_files
 from tests.faults import stopped_before_publishing
+from tillroll import open_table
 from tillroll.queries import streams
 from tillroll.queries.inputs import history
+from tillroll.sources import divided
 from tillroll.sources.dataset import TABLE_SCHEMAS
 from tillroll.streaming.ingest import InboxIngest
 from tillroll.streaming.job import ScreenedJob, parquet_stream
@@ -103,6 +107,51 @@ def test_a_late_purchase_moves_its_user_and_leaves_no_trace_in_the_old_cohort(sp
     assert_same_rows(other_cohorts, [(date(2023, 12, 1), period, 1, 1, 100.0) for period in (0, 2)])
 
 
+@pytest.mark.parametrize("kind", [LiveDailySales, LiveRetention])
+def test_the_cost_of_a_micro_batch_does_not_grow_with_the_stored_table(spark, tmp_path, configure, kind):
+    configure("spark.sql.shuffle.partitions", 2)
+    job, reads = kind(spark, tmp_path / "job", span=500, buckets=1000), []
+    job.load_history(purchases(spark, SHOP))
+    rows_with_keys = divided.rows_with_keys
+
+    def measure(stored, batch, key):
+        files = [name.removeprefix("file://") for name in stored.inputFiles()]
+        reads.append((sum(pq.read_metadata(name).num_rows for name in files), len(files)))
+        return rows_with_keys(stored, batch, key)
+
+    def store(number: int, ids, when: str) -> None:
+        rows = [delivery(n, f"2024-03-01 00:{number:02d}", user=n + 10, when=when) for n in ids]
+        job.store(job.prepare(deliveries(spark, rows)), number)
+
+    store(0, range(10_000), "2000-01-01")
+    with mock.patch.object(divided, "rows_with_keys", measure):
+        for number in range(1, 21):
+            oldest, newest = range(5), range(9_900 + 100 * number, 10_000 + 100 * number)
+            store(number, [*oldest, *newest], f"{2000 + number}-01-01")
+    assert len(reads) == 20 and all(rows < 1_200 and files <= 14 for rows, files in reads)
+
+    stored = open_table(spark, f"{job.folder.path}/{'records' if kind is LiveDailySales else 'activity'}")
+    assert max(Counter(Path(name).parent.name for name in stored.read().inputFiles()).values()) <= 8
+    if kind is LiveDailySales:
+        assert [row.record_count for row in sorted(job.report.read().collect())] == [9_995, *[100] * 19, 105]
+    else:
+        first_cohort = job.report.read().where("year(cohort) = 2000")
+        assert [row.retained_users for row in sorted(first_cohort.collect())] == [10_000, *[5] * 20]
+
+
+@pytest.mark.parametrize("require_header", [False, True])
+def test_line_one_never_lands_and_an_unexpected_one_is_reported(spark, tmp_path, configure, require_header):
+    configure("spark.sql.files.maxPartitionBytes", 100)
+    record, swapped = as_csv(SHOP).splitlines()[1], HEADER.replace("user_id,item_id", "item_id,user_id")
+    heads = {"usual": f"\N{BYTE ORDER MARK}{HEADER}\r", "parseable": record, "swapped": swapped, "blank": ""}
+    ingest = InboxIngest(spark, tmp_path / "job", keep_rejected=True, require_header=require_header)
+    ingest.run(ingest.watch(write_files(tmp_path / "in", **{name: as_csv(SHOP, head) for name, head in heads.items()})))
+    assert_same_rows(ingest.read(), SHOP * (1 if require_header else 4))
+    assert_same_rows(ingest.quarantine.read().select("reason"), [("bad_header",)] * 3 * len(SHOP) * require_header)
+    del heads["usual"]
+    assert {Path(file).stem: head for file, head in ingest.odd_headers.read().collect()} == heads
+
+
 def test_repeats_are_known_by_value_and_not_by_their_bits(spark, tmp_path):
     job, feed = DistinctVersions(spark, tmp_path / "job"), tmp_path / "feed"
     [other_nan] = struct.unpack(">d", bytes.fromhex("fff8000000000001"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tests.datasets import SHOP, line, purchases
-from tests.faults import STOP, failing_midway
+from tests.faults import STOP, failing_midway, stopped_before_publishing
 from tillroll import scratch
 from tillroll.sources.database import SqlDatabase, SqlTable, embedded_database
 
@@ -124,6 +124,29 @@ def test_a_sql_table_is_read_in_parallel_with_every_row_once(spark, column):
     assert_same_rows(read.where(F.col("quantity") == 2), rows.where(F.col("quantity") == 2))
 
 
+def test_a_stray_date_does_not_put_a_whole_sql_table_into_one_task(spark, monkeypatch):
+    monkeypatch.setattr("tillroll.sources.database._FEW_ROWS", 0)
+    rows = [line(when=f"2024-01-{day:02d} {hour:02d}:00") for day in range(1, 21) for hour in range(24)]
+    table = embedded_database(spark).table("transactions")
+    table.append(purchases(spark, [*rows, line(when="1900-01-01")]))
+    per_task = [row["count"] for row in table.read().groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 481 and max(per_task) < 481 / 4
+
+
+def test_a_sql_load_computes_its_input_once(spark):
+    table, seen = embedded_database(spark).table("transactions"), []
+    unique = F.java_method(F.lit("java.util.UUID"), F.lit("randomUUID"))
+    table.append(purchases(spark, SHOP).withColumn("item_category", unique), before_commit=seen.append)
+    assert_same_rows(table.read(), seen[0])
+
+
+def test_only_an_undefined_table_counts_as_absent(spark):
+    database = embedded_database(spark)
+    assert database.count("nowhere.nothing") is database.count("nothing") is None
+    with pytest.raises(Exception, match="NO_SUCH_COLUMN"):
+        database.count("sys.systables", "no_such_column = 1")
+
+
 def test_connection_errors_are_not_taken_for_an_absent_table_and_show_no_password(spark):
     # The password is made up for the test.
     database = SqlDatabase(spark, "jdbc:derby:memory:never_created", {"password": "not-a-real-password"})
@@ -166,6 +189,53 @@ def test_months_are_replaced_and_emptied_without_touching_the_others(spark, fold
     assert_same_rows(before.drop("month_start"), SHOP)
 
 
+def unordered_purchases(spark, count: int, tasks: int):
+    """Nine in ten are dated in January, and the rest are spread over the year."""
+    month = F.when(F.col("id") % 10 > 0, 0).otherwise(F.pmod(F.hash("id"), F.lit(12)))
+    day = F.add_months(F.lit(JANUARY), month).cast("timestamp_ntz")
+    return spark.range(count, numPartitions=tasks).select(F.xxhash64("id").alias("user_id"), day.alias("transaction_date"))
+
+
+def test_unordered_rows_give_one_file_per_small_month_and_several_for_a_large_one(spark, folder, configure):
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "200k")
+    configure("spark.sql.shuffle.partitions", 200)
+    table = folder.monthly_table("landing")
+    table.replace_months(unordered_purchases(spark, 100_000, tasks=16))
+    large, *small = (size.files for _, size in sorted(table.sizes().items()))
+    assert large > 2 and small == [1] * 11
+
+
+def test_compaction_merges_small_files_up_to_a_size_and_leaves_compact_months_alone(spark, folder):
+    table, rows, file_bytes = folder.monthly_table("stored"), unordered_purchases(spark, 30_000, tasks=2), 70_000
+    for load in range(8):
+        is_due = F.when(F.month("transaction_date") <= 2, F.pmod("user_id", F.lit(8))).otherwise(0) == load
+        table.append(rows.where(is_due), f"load-{load}")
+    march_files = table.read_parts([MARCH]).inputFiles()
+    with stopped_before_publishing(table.path):
+        table.compact(file_bytes)
+    assert table.read().count() == 30_000
+
+    report = table.compact(file_bytes).collect()
+    assert [(row.files_before, row.files_after) for row in report] == [(8, 3), (8, 1), *[(1, 1)] * 10]
+    assert all(row.rows_before == row.rows_after for row in report)
+    assert 0.8 * file_bytes < table.sizes()[JANUARY].smallest <= table.sizes()[JANUARY].largest < 1.2 * file_bytes
+    assert table.read_parts([MARCH]).inputFiles() == march_files
+    assert not table.append(rows, "load-3")
+    assert_same_rows(table.read().drop("month_start"), rows)
+
+    files = set(table.read().inputFiles())
+    table.compact(file_bytes)
+    assert set(table.read().inputFiles()) == files
+
+
+def test_buckets_take_any_key_and_keep_the_layout_of_their_first_load(spark, folder):
+    rows = purchases(spark, [line(user, category=str(user)) for user in (-(2**63), -5, 0, 7, 2**63 - 1, None)])
+    for key in ("user_id", "item_category"):
+        folder.bucketed_table(key, key, span=2, buckets=5).append(rows)
+        wanted = rows.where("user_id <> 0")
+        assert_same_rows(folder.bucketed_table(key, key).rows_with_keys(wanted), wanted)
+
+
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     named = Path(scratch.shared_folder(spark).removeprefix("file:"))
     staged = scratch.stage(purchases(spark, SHOP), "test")

@@ -9,20 +9,22 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from tillroll.operators.cleansing import CleansingRules
 from tillroll.operators.outliers import DEFAULT_THRESHOLD
 from tillroll.plans import appends, month_loads
+from tillroll.plans.backfill import backfill_reports
 from tillroll.plans.file_loads import load_uploads
 from tillroll.plans.incremental_run import run_incremental
 from tillroll.plans.monthly_run import ResumableRun, run_monthly
-from tillroll.schema import DELIVERY_SCHEMA, PURCHASE_SCHEMA
-from tillroll.scratch import shared_folder
+from tillroll.schema import DELIVERY_SCHEMA, EXPORT_SCHEMA, PURCHASE_SCHEMA, with_text_ids
 from tillroll.session import build_session
 from tillroll.sources.csv_export import extract_csv, write_csv
 from tillroll.sources.database import SqlDatabase
+from tillroll.sources.divided import DividedTable, MonthlyTable
 from tillroll.sources.records import RecordTable
-from tillroll.sources.tables import MonthlyTable, ParquetTable, Table, TableFolder
+from tillroll.sources.tables import Table, TableFolder, open_table
 from tillroll.sources.uploads import read_uploads
 from tillroll.streaming.ingest import InboxIngest
 from tillroll.streaming.job import ScreenedJob, parquet_stream
@@ -53,25 +55,40 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Cleanse a CSV export, publish the five reports and append the enriched rows to a table."""
-    target, rules = _table(spark, options.table), _rules(options)
+    target, rules, schema = _table(spark, options.table), _rules(options), _schema(options, EXPORT_SCHEMA)
     if options.run_name is None:
-        run_monthly(spark, options.export, options.reports, target, rules)
+        run_monthly(spark, options.export, options.reports, target, rules, schema)
         return
-    runs, reports = options.runs or f"{shared_folder(spark)}/tillroll/runs", TableFolder(spark, options.reports)
-    source = partial(extract_csv, spark, options.export)
+    runs, reports = options.runs or f"{options.reports}/_runs", TableFolder(spark, options.reports)
+    source = partial(extract_csv, spark, options.export, schema)
     ResumableRun(spark, runs, options.run_name, source, reports, target, rules).run()
 
 
 def _run_incremental(spark: SparkSession, options: argparse.Namespace) -> None:
     """Land the CSV files that are new in an inbox, then redo the reports over everything landed."""
-    ingest = InboxIngest(spark, options.folder, keep_rejected=True)
+    schema = _schema(options, PURCHASE_SCHEMA)
+    ingest = InboxIngest(spark, options.folder, schema, keep_rejected=True, require_header=True)
     run_incremental(options.inbox, ingest, TableFolder(spark, options.reports), _rules(options))
 
 
 def _load_month(spark: SparkSession, options: argparse.Namespace) -> None:
     """Replace one month of a landing table from a CSV extract."""
-    month = date.fromisoformat(f"{options.month}-01")
-    month_loads.load_month(extract_csv(spark, options.extract), month, MonthlyTable(spark, options.landing))
+    extract = extract_csv(spark, options.extract, _schema(options, EXPORT_SCHEMA))
+    month_loads.load_month(extract, options.month, MonthlyTable(spark, options.landing))
+
+
+def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Publish the five reports as of the end of each past month of a table of purchases."""
+    purchases, reports = _table(spark, options.table).read(), TableFolder(spark, options.reports)
+    backfill_reports(purchases, reports, options.first, options.last, _rules(options))
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge the small files of a table that is divided by month, and show its files and rows before and after."""
+    table = open_table(spark, options.table)
+    if not isinstance(table, DividedTable):
+        raise SystemExit(f"{options.table} is not divided by month")
+    print(table.compact(options.file_mb * 2**20).toPandas().to_string(index=False))
 
 
 def _load_uploads(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -87,7 +104,7 @@ def _append_records(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _upsert_records(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge deliveries into a table in which each record shows its latest correction."""
-    RecordTable(ParquetTable(spark, options.records)).merge(spark.read.parquet(options.deliveries))
+    RecordTable(spark, options.records).merge(spark.read.parquet(options.deliveries))
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -104,9 +121,9 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     write_csv(_table(spark, options.table).read(), options.to)
 
 
-def _table(spark: SparkSession, name: str) -> Table:
+def _table(spark: SparkSession, name: str) -> Table | RecordTable:
     if not name.startswith("sql:"):
-        return ParquetTable(spark, name)
+        return open_table(spark, name)
     # Connection details come from Spark's settings, which keeps passwords off the command line.
     settings = spark.conf.getAll.items()
     jdbc = {key.removeprefix(_JDBC_SETTINGS): value for key, value in settings if key.startswith(_JDBC_SETTINGS)}
@@ -115,6 +132,14 @@ def _table(spark: SparkSession, name: str) -> Table:
     return SqlDatabase(spark, jdbc.pop("url"), jdbc).table(name.removeprefix("sql:"))
 
 
+def _schema(options: argparse.Namespace, usual: StructType) -> StructType:
+    return with_text_ids(usual) if options.text_ids else usual
+
+
+def _month(text: str) -> date:
+    return date.fromisoformat(f"{text}-01")
+
+
 def _rules(options: argparse.Namespace) -> CleansingRules:
     return CleansingRules(options.threshold, drop_duplicates=options.drop_duplicates, date_format=options.date_format)
 
@@ -135,14 +160,23 @@ def _parser() -> argparse.ArgumentParser:
 
     run = add("run", _run, export=csv, reports=reports, table=_TABLE_HELP)
     run.add_argument("--run-name", help="makes the run resumable, and safe to trigger again under this name")
-    run.add_argument("--runs", help="folder for the stages of named runs (default: under spark.checkpoint.dir)")
+    run.add_argument("--runs", help="folder for the stages of named runs (default: _runs in the report folder)")
     incremental = add("run-incremental", _run_incremental, inbox=csv, folder=own_folder, reports=reports)
-    for cleansing in (run, incremental):
+    backfill = add("backfill", _backfill, table=_TABLE_HELP, reports=reports)
+    backfill.add_argument("--first", type=_month, default=date.min, help="the first month to report, as yyyy-MM")
+    backfill.add_argument("--last", type=_month, default=date.max, help="the last month to report, as yyyy-MM")
+    for cleansing in (run, incremental, backfill):
         cleansing.add_argument("--threshold", type=float, default=DEFAULT_THRESHOLD, help="largest z-score to keep")
         cleansing.add_argument("--drop-duplicates", action="store_true", help="keep one of each set of equal rows")
         cleansing.add_argument("--date-format", help="Spark datetime pattern, if the dates are not ISO 8601")
 
-    add("load-month", _load_month, extract=csv, month="the month, as yyyy-MM", landing="path of the landing table")
+    load_month = add("load-month", _load_month, extract=csv, landing="path of the landing table")
+    load_month.add_argument("--month", required=True, type=_month, help="the month, as yyyy-MM")
+    for reading in (run, incremental, load_month):
+        reading.add_argument("--text-ids", action="store_true", help="keep user and item ids as text")
+
+    compact = add("compact", _compact, table="path of a table that is divided by month")
+    compact.add_argument("--file-mb", type=int, default=256, help="size of the files to aim for")
     uploads = add("load-uploads", _load_uploads, uploads=csv, table=_TABLE_HELP, folder=own_folder)
     uploads.add_argument("--run-name", help="makes it safe to repeat a load that failed halfway")
     add("append-records", _append_records, deliveries=parquet, table=_TABLE_HELP)

@@ -62,12 +62,16 @@ def parse_dates(rows: DataFrame, date_format: str | None = None) -> DataFrame:
     return with_column_once(rows, "transaction_date", or_fail(parsed, date, "Unreadable transaction_date"))
 
 
-def cleanse_with_bounds(rows: DataFrame, rules: CleansingRules = DEFAULT_RULES) -> tuple[DataFrame, OutlierBounds]:
-    """The cleansed rows, and the outlier bounds found on the way, by which later rows can be judged."""
+def complete_rows(rows: DataFrame, rules: CleansingRules = DEFAULT_RULES) -> DataFrame:
+    """The rows that cleansing tests for outliers: complete, with their dates read, and distinct if so asked."""
     require_columns(rows.columns)
     complete = parse_dates(drop_missing(rows), rules.date_format)
-    if rules.drop_duplicates:
-        complete = stage(drop_duplicates(complete), "distinct")
+    return stage(drop_duplicates(complete), "distinct") if rules.drop_duplicates else complete
+
+
+def cleanse_with_bounds(rows: DataFrame, rules: CleansingRules = DEFAULT_RULES) -> tuple[DataFrame, OutlierBounds]:
+    """The cleansed rows, and the outlier bounds found on the way, by which later rows can be judged."""
+    complete = complete_rows(rows, rules)
     bounds = OutlierBounds.fit(complete, rules.outlier_columns, rules.threshold, rules.keep_constant)
     return complete.where(bounds.passes()), bounds
 

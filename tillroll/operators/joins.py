@@ -47,7 +47,8 @@ def rows_with_keys(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     [(size, lowest, highest)] = batch.agg(_bytes_of(keys.schema), F.min(key), F.max(key)).collect()
     if _fits_broadcast(stored.sparkSession, size):
         keys = F.broadcast(keys)
-    return stored.where(F.col(key).between(lowest, highest)).join(keys, key, "left_semi")
+    found = stored.where(F.col(key).between(lowest, highest)).join(keys, key, "left_semi")
+    return found.select(*map(as_column, stored.columns))
 
 
 def _salted_join(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str, row_count: int) -> DataFrame:

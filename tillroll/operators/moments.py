@@ -10,7 +10,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import as_column, quoted
@@ -41,22 +41,41 @@ def moments(counts: DataFrame, *columns: str) -> list[Moments]:
     """The statistics of columns of ``value_counts``, over the rows that have a value in all of them."""
     counts = counts.dropna(subset=[quoted(name) for name in columns])
     found = _moments_about(counts, dict.fromkeys(columns, 0.0))
-    if any(one.smallest != one.largest and abs(one.mean) > _MAX_CENTRE_DISTANCE * one.std for one in found if one.mean):
+    if any(map(_is_far_from_zero, found)):
         return _moments_about(counts, {name: one.mean or 0.0 for name, one in zip(columns, found, strict=True)})
     return found
 
 
+def grouped_moments(counts: DataFrame, column: str, by: str, groups: Sequence) -> dict[object, Moments]:
+    """The statistics of a column of ``value_counts`` without nulls, for each of a few values of ``by``."""
+
+    def about(centres: Mapping[object, float]) -> dict[object, Moments]:
+        centre = F.create_map(*(F.lit(value) for pair in centres.items() for value in pair))[F.col(by)]
+        sums = dict(counts.withColumn("centre", centre).groupBy(by).agg(F.expr(_sums_sql(column, "centre"))).collect())
+        return {group: _from_sums(centres[group], sums.get(group, [None] * 5)) for group in groups}
+
+    found = about(dict.fromkeys(groups, 0.0)) if groups else {}
+    if any(map(_is_far_from_zero, found.values())):
+        return about({group: one.mean or 0.0 for group, one in found.items()})
+    return found
+
+
+def _is_far_from_zero(found: Moments) -> bool:
+    return bool(found.mean) and found.smallest != found.largest and abs(found.mean) > _MAX_CENTRE_DISTANCE * found.std
+
+
 def _moments_about(counts: DataFrame, centres: Mapping[str, float]) -> list[Moments]:
-    sums = []
-    for name, centre in centres.items():
-        value, distance = quoted(name), f"(double({quoted(name)}) - double('{centre!r}'))"
-        first, second = f"sum(row_count * {distance})", f"sum(row_count * {distance} * {distance})"
-        sums.append(f"struct(sum(row_count), {first}, {second}, min({value}), max({value}))")
-    [found] = counts.selectExpr(*sums).collect()
+    [found] = counts.selectExpr(*(_sums_sql(name, f"double('{at!r}')") for name, at in centres.items())).collect()
     return list(map(_from_sums, centres.values(), found))
 
 
-def _from_sums(centre: float, sums: Row) -> Moments:
+def _sums_sql(column: str, centre: str) -> str:
+    value, distance = quoted(column), f"(double({quoted(column)}) - {centre})"
+    first, second = f"sum(row_count * {distance})", f"sum(row_count * {distance} * {distance})"
+    return f"struct(sum(row_count), {first}, {second}, min({value}), max({value}))"
+
+
+def _from_sums(centre: float, sums: Sequence) -> Moments:
     count, first, second, smallest, largest = sums
     if not count or not math.isfinite(second):
         return Moments(count or 0, None, None, smallest, largest)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import as_column
-from tillroll.operators.moments import moments, value_counts
+from tillroll.operators.moments import Moments, moments, value_counts
 from tillroll.scratch import small_frame
 
 DEFAULT_THRESHOLD = 3.0
@@ -51,6 +51,11 @@ class ZScoreTest:
     ) -> ZScoreTest:
         """Fit the test on one column of ``value_counts``."""
         [found] = moments(counts, column)
+        return cls.of(found, column, threshold, keep_constant)
+
+    @classmethod
+    def of(cls, found: Moments, column: str, threshold: float, keep_constant: bool) -> ZScoreTest:
+        """The test for a column with these statistics."""
         return cls(column, found.row_count, found.mean, found.std, float(threshold), keep_constant)
 
     @property
@@ -71,13 +76,18 @@ class ZScoreTest:
             return F.lit(None).cast("double")
         return (as_column(self.column).cast("double") - self.mean) / self.std
 
+    @property
+    def passing_range(self) -> tuple[float, float] | None:
+        """The smallest and the largest value that pass, if any does."""
+        if self.std is None or (self.std == 0 and not self.keep_constant):
+            return None
+        (lower, upper), slack = self.limits, _Z_TOLERANCE * self.std
+        return lower - slack, upper + slack
+
     def passes(self) -> Column:
         """True for the rows to keep."""
-        if self.std is None or (self.std == 0 and not self.keep_constant):
-            return F.lit(False)
-        lower, upper = self.limits
-        slack = _Z_TOLERANCE * self.std
-        return as_column(self.column).cast("double").between(lower - slack, upper + slack)
+        allowed = self.passing_range
+        return as_column(self.column).cast("double").between(*allowed) if allowed else F.lit(False)
 
 
 @dataclass(frozen=True)

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.fan_out import use_all_cores
 from tillroll.operators.sales import with_line_total
-from tillroll.scratch import checkpoint, stage
+from tillroll.scratch import stage
 from tillroll.sources.inbox import accepted_records, check_lines, rejected_lines
 from tillroll.sources.tables import Table
-from tillroll.sources.uploads import first_uploads, upload_records, validate_uploads
+from tillroll.sources.uploads import file_status, parse_uploads
 
 
 def load_inbox_lines(lines: DataFrame, target: Table, quarantine: Table, load: str | None = None) -> None:
@@ -26,23 +29,42 @@ def load_inbox_lines(lines: DataFrame, target: Table, quarantine: Table, load: s
 
 
 def load_uploads(
-    files: DataFrame, target: Table, refused: Table, digests: Table | None = None, load: str | None = None
+    files: DataFrame,
+    target: Table,
+    refused: Table,
+    digests: Table | None = None,
+    load: str | None = None,
+    labels: Mapping[str, object] | None = None,
 ) -> None:
     """Append the complete records of every valid file in ``files`` to ``target``, with their ``total_amount``.
 
-    A file loads wholly or not at all, and of files with identical content only the first. All other files are
-    listed in ``refused`` with a ``reason``: their status, or 're_uploaded'. With a table of ``digests``, content
-    seen by earlier calls is recognised too. With a ``load`` name, a call that failed halfway can be repeated.
+    A file loads wholly or not at all, and of files with identical content only the first, ties to the smallest id.
+    All other files are listed in ``refused`` with a ``reason``: their status, or 're_uploaded'. With a table of
+    ``digests``, content loaded by earlier calls is recognised too; a call that fails marks nothing as loaded. With a
+    ``load`` name, a call can be repeated without listing its files twice. ``labels`` are constant columns for both
+    tables, such as a batch number.
     """
-    originals = checkpoint(first_uploads(files))
+    parsed, constants = parse_uploads(files), [F.lit(value).alias(name) for name, value in (labels or {}).items()]
+    verdicts = parsed.groupBy("file_id", "arrived_at", "digest").agg(file_status().alias("status"))
+    is_ok, first = F.col("status") == "ok", F.min(F.struct("arrived_at", "file_id"))["file_id"]
+    new = verdicts.where(is_ok).groupBy("digest").agg(first.alias("file_id"))
     if digests and digests.exists():
-        originals = originals.join(digests.read(), "digest", "left_anti")
-    status = F.col("file_status")
-    reason = F.when(status != "ok", status).when(F.col("digest").isNull(), "re_uploaded").alias("reason")
-    verdicts = validate_uploads(files).join(originals, "file_id", "left").select("file_id", reason)
-    # As Parquet the list has a known size, so Spark broadcasts it while it is small and shuffles no file text.
-    left_out = stage(verdicts.where(F.col("reason").isNotNull()), "refused")
+        new = new.join(_loaded_digests(digests, target), "digest", "left_anti")
+    reason = F.when(~is_ok, F.col("status")).when(F.col("digest").isNull(), "re_uploaded").alias("reason")
+    # As Parquet the list has a known size, so Spark broadcasts it while it is small and shuffles no record.
+    outcomes = stage(verdicts.drop("digest").join(new, "file_id", "left").select("file_id", "digest", reason), "files")
+    left_out = outcomes.where(F.col("reason").isNotNull()).select(*constants, "file_id", "reason")
+
     refused.append(left_out, load)
-    target.append(with_line_total(upload_records(files.join(left_out, "file_id", "left_anti"))), load)
     if digests:
-        digests.append(originals, load)
+        # Digests count only once the target has the load of their attempt, which makes its append the one commit.
+        load = uuid.uuid4().hex
+        digests.append(outcomes.where(F.col("reason").isNull()).select("digest", F.lit(load).alias("attempt")))
+    records = parsed.where(F.col("purchase").isNotNull()).join(left_out, "file_id", "left_anti")
+    target.append(with_line_total(records.select(*constants, "file_id", "purchase.*")), load)
+
+
+def _loaded_digests(digests: Table, target: Table) -> DataFrame:
+    known = digests.read()
+    attempts = {attempt for (attempt,) in known.select("attempt").distinct().collect()}
+    return known.where(~F.col("attempt").isin(list(attempts - target.load_names())))

@@ -13,7 +13,8 @@ from tillroll.plans.reports import publish_reports
 from tillroll.schema import EXPORT_SCHEMA
 from tillroll.sources.csv_export import extract_csv
 from tillroll.sources.folders import Folder
-from tillroll.sources.tables import BeforeCommit, Table, TableFolder, TableStore, checked_load_name
+from tillroll.sources.loads import BeforeCommit, checked_load_name
+from tillroll.sources.tables import Table, TableFolder, TableStore
 
 STAGES = ("extract", "cleanse", "transform", "store")
 
@@ -29,11 +30,12 @@ def run_etl(
 
     Ids may be numbers or text, prices double or decimal, and dates times or text; extra columns are stored too.
     Bad input fails before anything is written, and the rows become visible last, so a failed run leaves ``target``
-    as it was. Every run appends again, unless it has the ``run_name`` of an earlier one.
+    as it was. Every run appends again, unless it has the ``run_name`` of a finished one. Each attempt publishes
+    the reports of its own rows, so a retry with corrected input leaves reports and rows in step.
     """
     enriched = with_line_total(cleanse(purchases, rules))
     # Reporting on the written rows reads three columns at a time, instead of cleansing the source again and again.
-    target.append(enriched, run_name, before_commit=lambda written: publish_reports(written, reports, run_name))
+    target.append(enriched, run_name, before_commit=lambda written: publish_reports(written, reports))
 
 
 def run_monthly(
@@ -52,8 +54,9 @@ class ResumableRun:
     """One named run of the job that keeps what each stage produced, so that a restart continues where it stopped.
 
     A stage is recorded as finished after its work. Should the run stop between the two, the stage runs again, which
-    is harmless because all its writes carry the run's name. ``before_commit`` is a last check, such as one of
-    control totals or of a deadline, that can stop the run before its rows become visible.
+    is harmless because its writes either replace or carry the run's name. A resumed run keeps the input that it has
+    extracted, so corrected input needs a new name. ``before_commit`` is a last check, such as one of control totals
+    or of a deadline, that can stop the run before its rows become visible.
     """
 
     def __init__(
@@ -96,7 +99,7 @@ class ResumableRun:
         self._cleansed.replace(cleanse(self._extracted.read(), self.rules), self.name)
 
     def _transform(self) -> None:
-        publish_reports(with_line_total(self._cleansed.read()), self.reports, self.name)
+        publish_reports(with_line_total(self._cleansed.read()), self.reports)
 
     def _store(self) -> None:
         self.target.append(with_line_total(self._cleansed.read()), self.name, self.before_commit)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from tillroll.functions.periods import calendar_date
 from tillroll.operators import cohorts, sales, segments
 from tillroll.scratch import checkpoint
 from tillroll.session import side_by_side
-from tillroll.sources.tables import TableStore
+from tillroll.sources.tables import TableStore, write_together
 
 REPORT_NAMES = ("user_spend", "daily_sales", "top_categories", "customer_segments", "cohort_retention")
 
@@ -34,7 +36,7 @@ def analyze(rows: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def publish_reports(rows: DataFrame, store: TableStore, load: str | None = None) -> None:
-    """Replace the five report tables."""
-    reports = analyze(rows)
-    side_by_side(rows.sparkSession, lambda name: store.table(name).replace(reports[name], load), reports)
+def publish_reports(rows: DataFrame, store: TableStore) -> None:
+    """Replace the five report tables. None changes unless all five could be written."""
+    writes = [partial(store.table(name).replace, report) for name, report in analyze(rows).items()]
+    write_together(rows.sparkSession, writes)

@@ -79,6 +79,23 @@ def retention_sql(visits: str, by: str = "") -> str:
         JOIN (SELECT {group}, count(DISTINCT user_id) AS cohort_size FROM ({visits}) GROUP BY ALL) USING ({group})"""
 
 
+def reports_sql(source: str) -> str:
+    """A query that cleanses the complete rows of ``source`` and lists the rows of all five reports."""
+    return f"""
+    WITH seen AS ({source}), {outlier_steps_sql("seen", "cleansed")},
+        sales AS (SELECT *, item_price * quantity AS amount FROM cleansed),
+        totals AS (
+            SELECT *, quantile_cont(total, 0.33) OVER () AS low_cut, quantile_cont(total, 0.66) OVER () AS high_cut
+            FROM (SELECT user_id::VARCHAR AS entry, round(sum(amount), 6) AS total FROM sales GROUP BY 1))
+    SELECT 'customer_segments' AS report, entry, total AS report_value, {segment_sql("total")} AS segment FROM totals
+    UNION ALL SELECT 'user_spend', entry, total, NULL FROM totals
+    UNION ALL SELECT 'daily_sales', transaction_date::DATE::VARCHAR, round(sum(amount), 6), NULL FROM sales GROUP BY 2
+    UNION ALL (SELECT 'top_categories', item_category, round(sum(amount), 6), NULL FROM sales
+               GROUP BY 2 ORDER BY 3 DESC, 2 LIMIT 3)
+    UNION ALL SELECT 'cohort_retention', cohort || '/' || period, retention_rate, NULL
+              FROM ({retention_sql(visits_sql())})"""
+
+
 WITH_SALES = f"""
 WITH complete AS (SELECT * FROM raw_transactions WHERE {COMPLETE}),
     {outlier_steps_sql("complete", "cleansed")},

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import date
+import logging
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.periods import period_start
 from tillroll.operators.cleansing import cleanse, drop_missing
 from tillroll.operators.sales import with_line_total
 from tillroll.plans import appends, month_loads
@@ -22,7 +24,6 @@ from tillroll.queries.inputs import (
     outlier_steps_sql,
 )
 from tillroll.sources.dataset import read_table
-from tillroll.sources.records import RecordTable
 
 _IN_EXTRACTED_MONTH = """
     date_trunc('month', transaction_date) IN (SELECT date_trunc('month', extract_month) FROM monthly_extracts)"""
@@ -35,6 +36,8 @@ _RELOADED = f"""
 
 SECOND_LOAD_FROM = date(2024, 2, 15)
 
+_log = logging.getLogger(__name__)
+
 
 def _extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "monthly_extracts")
@@ -117,7 +120,7 @@ def upsert_corrected_records(
     spark: SparkSession, data_dir: str, second_load_from: date = SECOND_LOAD_FROM
 ) -> DataFrame:
     """Merge the feed in two loads, so that each record shows its latest correction, and return the table."""
-    records = RecordTable(fresh_folder(spark).table("records"))
+    records = fresh_folder(spark).record_table("records")
     for load in _two_loads(spark, data_dir, second_load_from):
         records.merge(load)
     return with_line_total(records.read())
@@ -127,6 +130,33 @@ UPSERT_CORRECTED_RECORDS_SQL = f"""
 SELECT *, item_price * quantity AS total_amount FROM ({LATEST_DELIVERIES}) WHERE {COMPLETE}"""
 
 
+def compact_stored_table(spark: SparkSession, data_dir: str, file_bytes: int = 256 * 2**20) -> DataFrame:
+    """Append the feed week by week, compact the table before the last load, retry the first, and return the table."""
+    table = fresh_folder(spark).monthly_table("transactions")
+    rows = with_line_total(drop_missing(read_table(spark, data_dir, "transaction_feed")))
+    weeks = sorted(week for (week,) in rows.select(period_start("arrived_at", "W")).distinct().collect())
+    if not weeks:
+        table.append(rows)
+        return table.read()
+
+    def append(week: date) -> None:
+        start, end = (F.lit(day).cast("timestamp_ntz") for day in (week, week + timedelta(weeks=1)))
+        table.append(rows.where((F.col("arrived_at") >= start) & (F.col("arrived_at") < end)), f"week-{week}")
+
+    for week in weeks[:-1]:
+        append(week)
+    if table.exists():
+        _log.info("Compacted %s: %s", table.path, table.compact(file_bytes).collect())
+    append(weeks[-1])
+    append(weeks[0])
+    return table.read()
+
+
+COMPACT_STORED_TABLE_SQL = f"""
+SELECT *, item_price * quantity AS total_amount, date_trunc('month', transaction_date)::DATE AS month_start
+FROM transaction_feed WHERE {COMPLETE}"""
+
+
 def merge_user_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history's spend per user, add the feed's purchases to it, and return the merged report."""
     report = UserSpendReport(fresh_folder(spark))

@@ -7,19 +7,18 @@ from contextlib import suppress
 from datetime import date
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import money_sum
 from tillroll.operators.cleansing import drop_missing
 from tillroll.operators.sales import with_line_total
 from tillroll.plans import reports
+from tillroll.plans.backfill import RUN, backfill_reports
 from tillroll.plans.monthly_run import ResumableRun, run_etl
 from tillroll.queries.cleansing import CLEANSE_MARKETPLACE_SQL
-from tillroll.queries.cohorts import COHORT_RETENTION_SQL
-from tillroll.queries.inputs import COMPLETE, cleansed_sales, fresh_folder, history
-from tillroll.queries.sales import DAILY_SALES_SQL, LINE_TOTAL_SQL, TOP_CATEGORIES_SQL, USER_SPEND_SQL
-from tillroll.queries.segments import CUSTOMER_SEGMENTS_SQL
+from tillroll.queries.inputs import COMPLETE, cleansed_sales, fresh_folder, history, reports_sql
+from tillroll.queries.sales import LINE_TOTAL_SQL
 from tillroll.sources.database import SqlDatabase, embedded_database
 from tillroll.sources.dataset import read_table
 
@@ -33,9 +32,11 @@ _ENTRIES = {
 }
 
 
-def _as_one_list(tables: Mapping[str, DataFrame]) -> DataFrame:
+def report_rows(tables: Mapping[str, DataFrame], *leading: Column | str) -> DataFrame:
+    """The rows of the five reports as one list, after any ``leading`` columns."""
     listed = [
         tables[name].select(
+            *leading,
             F.lit(name).alias("report"),
             F.concat_ws("/", *keys).alias("entry"),
             F.col(figure).alias("report_value"),
@@ -54,16 +55,24 @@ def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the five reports as tables, and list all their rows as read back."""
     folder = fresh_folder(spark)
     reports.publish_reports(cleansed_sales(spark, data_dir), folder)
-    return _as_one_list({name: folder.table(name).read() for name in reports.REPORT_NAMES})
+    return report_rows({name: folder.table(name).read() for name in reports.REPORT_NAMES})
 
 
-PUBLISH_REPORTS_SQL = f"""
-SELECT 'customer_segments' AS report, user_id::VARCHAR AS entry, total_amount AS report_value, segment
-FROM ({CUSTOMER_SEGMENTS_SQL})
-UNION ALL SELECT 'user_spend', user_id::VARCHAR, total_spent, NULL FROM ({USER_SPEND_SQL})
-UNION ALL SELECT 'daily_sales', transaction_date::VARCHAR, total_sales, NULL FROM ({DAILY_SALES_SQL})
-UNION ALL SELECT 'top_categories', item_category, total_amount, NULL FROM ({TOP_CATEGORIES_SQL})
-UNION ALL SELECT 'cohort_retention', cohort || '/' || period, retention_rate, NULL FROM ({COHORT_RETENTION_SQL})"""
+PUBLISH_REPORTS_SQL = reports_sql(f"SELECT * FROM raw_transactions WHERE {COMPLETE}")
+
+
+def backfill_monthly_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the five reports as of the end of every past month, and list all their rows as read back."""
+    folder = fresh_folder(spark)
+    backfill_reports(history(spark, data_dir), folder)
+    return report_rows({name: folder.divided_table(name, RUN).read() for name in reports.REPORT_NAMES}, RUN)
+
+
+_SEEN_BY_RUN = f"SELECT * FROM raw_transactions WHERE {COMPLETE} AND date_trunc('month', transaction_date) <= run_month"
+BACKFILL_MONTHLY_REPORTS_SQL = f"""
+SELECT *
+FROM (SELECT DISTINCT date_trunc('month', transaction_date)::DATE AS run_month FROM raw_transactions WHERE {COMPLETE}),
+     LATERAL ({reports_sql(_SEEN_BY_RUN)})"""
 
 
 def report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +87,7 @@ FROM ({PUBLISH_REPORTS_SQL}) GROUP BY report"""
 
 def analyze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the five reports without publishing them, and return the row count and control total of each."""
-    return _control_totals(_as_one_list(reports.analyze(cleansed_sales(spark, data_dir))))
+    return _control_totals(report_rows(reports.analyze(cleansed_sales(spark, data_dir))))
 
 
 ANALYZE_SQL = REPORT_TABLES_SQL

@@ -67,12 +67,12 @@ WITH split AS (SELECT *, {fields_sql("line")} AS fields FROM inbox_lines WHERE l
                        WHEN transaction_date IS NULL THEN 'bad_date' END AS reason
         FROM typed)"""
 
-_WITH_UPLOADS = rf"""
-WITH files AS (
+_UPLOAD_STEPS = rf"""
+    files AS (
         SELECT file_id, regexp_replace(coalesce(content, ''), '^\x{{FEFF}}', '') AS body,
                regexp_extract_all(body, '(?:[^"\n]|"[^"]*"?)*\n?') AS ended,
                list_filter(list_transform(ended, lambda r: regexp_replace(r, '\r?\n$', '')), lambda r: r <> '') AS lines
-        FROM branch_files),
+        FROM uploads),
     headers AS (SELECT file_id, len(lines) AS line_count, {fields_sql("lines[1]")} AS header FROM files),
     split AS (
         SELECT file_id, header, {fields_sql("record")} AS fields
@@ -91,6 +91,9 @@ WITH files AS (
             WHEN file_id IN (SELECT file_id FROM records WHERE complete AND NOT ({COMPLETE})) THEN 'bad_value'
             ELSE 'ok' END AS file_status
         FROM headers)"""
+_WITH_UPLOADS = f"WITH uploads AS (FROM branch_files), {_UPLOAD_STEPS}"
+_LOADED_COLUMNS = f"""{SIX}, fields[list_position(header, 'sales_channel')] AS sales_channel,
+       fields[list_position(header, 'order_note')] AS order_note, item_price * quantity AS total_amount"""
 
 
 def parse_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,12 +152,30 @@ LOAD_BRANCH_FILES_SQL = f"""{_WITH_UPLOADS},
     originals AS (
         SELECT file_id FROM branch_files
         QUALIFY row_number() OVER (PARTITION BY content ORDER BY arrived_at, file_id) = 1)
-SELECT file_id, {SIX}, fields[list_position(header, 'sales_channel')] AS sales_channel,
-       fields[list_position(header, 'order_note')] AS order_note, item_price * quantity AS total_amount
+SELECT file_id, {_LOADED_COLUMNS}
 FROM records JOIN originals USING (file_id)
 WHERE complete AND file_id IN (SELECT file_id FROM statuses WHERE file_status = 'ok')"""
 
 
+def load_branch_files_again(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load two batches of uploads into one table, skipping content that the first has loaded, and return the table."""
+    target, refused, digests = map(fresh_folder(spark).table, ("transactions", "refused", "digests"))
+    for number, name in enumerate(("branch_files", "later_branch_files"), start=1):
+        load_uploads(read_table(spark, data_dir, name), target, refused, digests, name, {"batch_no": number})
+    return target.read()
+
+
+LOAD_BRANCH_FILES_AGAIN_SQL = f"""
+WITH uploads AS (
+        SELECT * REPLACE (batch_no || '/' || file_id AS file_id), file_id AS own_id
+        FROM (SELECT 1 AS batch_no, * FROM branch_files UNION ALL SELECT 2, * FROM later_branch_files)
+        QUALIFY row_number() OVER (PARTITION BY content ORDER BY batch_no, arrived_at, own_id) = 1),
+    {_UPLOAD_STEPS}
+SELECT batch_no, own_id AS file_id, {_LOADED_COLUMNS}
+FROM records JOIN uploads USING (file_id)
+WHERE complete AND records.file_id IN (SELECT file_id FROM statuses WHERE file_status = 'ok')"""
+
+
 def infer_branch_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of each well-formed upload and the types that their values have, for spotting schema drift."""
     return infer_upload_schemas(read_table(spark, data_dir, "branch_files"))

@@ -27,6 +27,12 @@ DELIVERY_SCHEMA = StructType(
 )
 
 
+def with_text_ids(schema: StructType) -> StructType:
+    """The same columns with user and item ids as text, in which '017' and '17' differ."""
+    ids = ("user_id", "item_id")
+    return StructType([StructField(field.name, StringType()) if field.name in ids else field for field in schema])
+
+
 def require_columns(present: Iterable[str], required: Iterable[str] = PURCHASE_COLUMNS) -> None:
     """Raise ``ValueError`` naming every required column that is not present."""
     known = set(present)

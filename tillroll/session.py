@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -36,8 +36,8 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def side_by_side(spark: SparkSession, action: Callable, inputs: Iterable) -> list:
+def side_by_side(spark: SparkSession, action: Callable, inputs: Collection) -> list:
     """Call ``action`` on a few inputs at once, so that the Spark jobs of one use the cores that another leaves idle."""
-    with ThreadPoolExecutor() as pool:
+    with ThreadPoolExecutor(len(inputs)) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(action), one) for one in inputs]
         return [call.result() for call in started]

@@ -2,26 +2,19 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tillroll.functions.columns import with_column_once
-from tillroll.functions.csv_text import csv_fields, csv_records, field_value
+from tillroll.functions.csv_text import csv_fields, field_value
 from tillroll.functions.text_forms import or_fail, unless_marker
 from tillroll.schema import EXPORT_SCHEMA, require_columns
 from tillroll.scratch import small_frame, stage
-
-
-def text_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """The non-empty lines of text files, as ``file`` and ``line``. Only LF and CRLF end a line."""
-    raw = F.col("value")
-    line = F.when(raw.endswith("\r"), F.left(raw, F.length(raw) - 1)).otherwise(raw)
-    lines = reader.text(str(path), lineSep="\n").where(~raw.isin("", "\r"))
-    return lines.select(F.col("_metadata.file_path").alias("file"), line.alias("line"))
+from tillroll.sources.text_files import filled_lines, multiline_records, raw_lines
 
 
 def extract_csv(
@@ -33,12 +26,11 @@ def extract_csv(
     trailing fields and missing-value markers become null. Broken quoting, surplus fields, an unreadable value or
     a stray header fail the call. The text is parsed once, and the result is read from Parquet in the shared folder.
 
-    ``multiline`` allows line breaks inside quotes, at the price that a file can no longer be split between tasks.
+    ``multiline`` allows line breaks inside quotes, except in the header, at the price of a second scan and a shuffle.
     """
-    records = _whole_file_records(spark, path) if multiline else text_lines(spark.read, path)
-    line, fields = F.col("line"), F.col("fields")
-    split = with_column_once(records, "fields", or_fail(csv_fields(line), line, "Broken quoting"))
-    first = split.select(fields).first()
+    raw, line, fields = raw_lines(spark.read, path), F.col("line"), F.col("fields")
+    well_quoted = or_fail(csv_fields(line), line, "Broken quoting")
+    first = filled_lines(raw).limit(1).select(well_quoted.alias("fields")).first()
     if first is None:
         return small_frame(spark, [], schema)
     header = [name.replace('""', '"') for name in first["fields"]]
@@ -46,14 +38,16 @@ def extract_csv(
     if len(set(header)) < len(header):
         raise ValueError(f"The header names a column twice: {header}")
 
-    # A task cannot tell which line of a file it is on, so headers are known by their text and counted afterwards.
+    # A task cannot tell which line of a file it is on, so headers are known by their text and counted on the way.
+    split = with_column_once(multiline_records(raw) if multiline else filled_lines(raw), "fields", well_quoted)
     fitting = or_fail(F.when(F.size(fields) <= len(header), fields), line, "Surplus fields")
     checked = with_column_once(split, "fields", F.when(fields != F.lit(first["fields"]), fitting))
-    origin = F.struct("file", fields.isNull().alias("is_header")).alias("_origin")
-    texts = checked.select(origin, *(unless_marker(F.get(fields, n)).alias(f"text_{n}") for n in range(len(header))))
-    staged = stage(texts.select("_origin", *_typed_columns(header, schema)), "extract")
-    _require_one_header_each(staged.select("_origin.*"))
-    return staged.where(~F.col("_origin.is_header")).drop("_origin")
+    seen, headed = Observation(), F.collect_list(F.when(fields.isNull(), F.col("file")))
+    records = checked.observe(seen, F.collect_set("file").alias("files"), headed.alias("headed")).dropna(subset="fields")
+    texts = records.select(*(unless_marker(F.get(fields, n)).alias(f"text_{n}") for n in range(len(header))))
+    staged = stage(texts.select(*_typed_columns(header, schema)), "extract")
+    _require_one_header_each(**seen.get)
+    return staged
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -68,11 +62,6 @@ def write_csv(rows: DataFrame, path: str) -> None:
     ).csv(str(path))
 
 
-def _whole_file_records(spark: SparkSession, path: str) -> DataFrame:
-    records = F.explode(csv_records(F.col("value"))).alias("line")
-    return spark.read.text(str(path), wholetext=True).select(F.col("_metadata.file_path").alias("file"), records)
-
-
 def _typed_columns(header: Sequence[str], schema: StructType) -> Iterator[Column]:
     extras = [StructField(name, StringType()) for name in header if name not in schema.fieldNames()]
     for field in [*schema.fields, *extras]:
@@ -80,7 +69,7 @@ def _typed_columns(header: Sequence[str], schema: StructType) -> Iterator[Column
         yield or_fail(field_value(text, field.dataType), text, f"Unreadable {field.name}").alias(field.name)
 
 
-def _require_one_header_each(origins: DataFrame) -> None:
-    files = origins.groupBy("file").agg(F.count_if("is_header").alias("headers"))
-    if odd := files.where(F.col("headers") != 1).first():
-        raise ValueError(f"{odd['file']} has {odd['headers']} header lines instead of one")
+def _require_one_header_each(files: Sequence[str], headed: Sequence[str]) -> None:
+    headers = Counter(headed)
+    if odd := [file for file in files if headers[file] != 1]:
+        raise ValueError(f"{min(odd)} has {headers[min(odd)]} header lines instead of one")

@@ -1,4 +1,4 @@
-"""A data folder: the seven forms in which the shop's purchases arrive, each as ``<name>.parquet``."""
+"""A data folder: the eight forms in which the shop's purchases arrive, each as ``<name>.parquet``."""
 
 from __future__ import annotations
 
@@ -9,12 +9,14 @@ _PURCHASE = (
     "transaction_date timestamp_ntz"
 )
 _LINE = "file_id bigint, line_no bigint, line string"
+_UPLOAD = "file_id bigint, file_name string, arrived_at timestamp_ntz, content string"
 
 TABLE_SCHEMAS = {
     "raw_transactions": _PURCHASE,
     "export_lines": _LINE,
     "inbox_lines": f"{_LINE}, arrived_at timestamp_ntz",
-    "branch_files": "file_id bigint, file_name string, arrived_at timestamp_ntz, content string",
+    "branch_files": _UPLOAD,
+    "later_branch_files": _UPLOAD,
     "monthly_extracts": f"extract_month date, {_PURCHASE}",
     "transaction_feed": f"record_id bigint, arrived_at timestamp_ntz, {_PURCHASE}",
     "marketplace_transactions": (

@@ -10,6 +10,7 @@ from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillroll.functions.columns import with_column_once
 from tillroll.functions.csv_text import csv_fields, field_value, has_marker
@@ -18,14 +19,14 @@ from tillroll.schema import PURCHASE_COLUMNS, PURCHASE_SCHEMA
 _NUMBER_COLUMNS = ("user_id", "item_id", "item_price", "quantity")
 
 
-def check_lines(lines: DataFrame) -> DataFrame:
+def check_lines(lines: DataFrame, schema: StructType = PURCHASE_SCHEMA) -> DataFrame:
     """Add to a table or stream with a ``line`` column the six typed purchase columns and a ``reason``.
 
     The reason is null for a usable line. Otherwise it is the first that applies of 'bad_shape' (broken quoting, or
     not six fields), 'missing_value', 'bad_number' and 'bad_date'.
     """
     fields, purchase = F.col("fields"), F.col("purchase")
-    typed = [field_value(F.get(fields, n), field.dataType).alias(field.name) for n, field in enumerate(PURCHASE_SCHEMA)]
+    typed = [field_value(F.get(fields, n), field.dataType).alias(field.name) for n, field in enumerate(schema)]
     reason = (
         F.when(fields.isNull() | (F.size(fields) != len(PURCHASE_COLUMNS)), "bad_shape")
         .when(has_marker(fields), "missing_value")

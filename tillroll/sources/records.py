@@ -2,48 +2,50 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.cleansing import drop_missing
 from tillroll.operators.deliveries import latest_deliveries
-from tillroll.operators.joins import rows_with_keys
 from tillroll.scratch import checkpoint
-from tillroll.sources.tables import ParquetTable
+from tillroll.sources.divided import BucketedTable
+
+RECORD_KEY = "record_id"
 
 
 class RecordTable:
     """Inserts, corrects and deletes records by ``record_id`` without rewriting those that stay.
 
     It appends to ``versions`` each delivery that is newer than the stored one, together with the version that it
-    ``replaced``. A merge thus writes in proportion to its batch, and sums can be kept current from its changes.
+    ``replaced``, so sums can be kept current from its changes. A merge reads only the buckets of its own records,
+    and drops the outdated versions of a bucket once that has been appended to several times.
+
     A record whose latest delivery is incomplete counts as deleted; that delivery is kept, so that an older one
     which is merged later cannot bring the record back.
     """
 
-    def __init__(self, versions: ParquetTable):
-        self.versions = versions
+    def __init__(self, spark: SparkSession, path: str, **layout: int):
+        self.versions = BucketedTable(spark, path, RECORD_KEY, **layout)
 
     def merge(self, deliveries: DataFrame, load: str | None = None) -> None:
         """Apply a batch, wholly or not at all. Batches may come in any order and any number of times."""
         if self.versions.has_load(load):
             return
-        latest = latest_deliveries(deliveries)
-        content = latest.drop("record_id")
         if not self.versions.exists():
-            self.versions.append(latest.withColumn("replaced", F.lit(None).cast(content.schema)), load)
+            self.versions.append(_first_versions(deliveries), load)
             return
-        latest = checkpoint(latest)
-        stored = latest_deliveries(rows_with_keys(self.versions.read().drop("replaced"), latest, "record_id"))
-        known = stored.select("record_id", F.struct(*content.columns).alias("replaced"))
+        latest = checkpoint(latest_deliveries(deliveries))
+        stored = latest_deliveries(self.versions.rows_with_keys(latest).drop("replaced"))
+        known = stored.select(RECORD_KEY, F.struct(*latest.drop(RECORD_KEY).columns).alias("replaced"))
         is_newer = F.col("replaced").isNull() | (F.col("arrived_at") > F.col("replaced.arrived_at"))
-        self.versions.append(latest.join(known, "record_id", "left").where(is_newer), load)
+        self.versions.append(latest.join(known, RECORD_KEY, "left").where(is_newer), load)
+        self.versions.fold(lambda versions: _first_versions(versions.drop("replaced")))
 
     def read(self) -> DataFrame:
         """The latest delivery of every record that is not deleted."""
-        versions = self.versions.read()
-        outdated = versions.select("record_id", "replaced.arrived_at").where(F.col("arrived_at").isNotNull())
-        return drop_missing(versions.drop("replaced")).join(outdated, ["record_id", "arrived_at"], "left_anti")
+        versions = self.versions.read().drop(self.versions.column)
+        outdated = versions.select(RECORD_KEY, "replaced.arrived_at").where(F.col("arrived_at").isNotNull())
+        return drop_missing(versions.drop("replaced")).join(outdated, [RECORD_KEY, "arrived_at"], "left_anti")
 
     def changes(self, load: str) -> DataFrame:
         """What the named merge did: the purchases it added, with ``sign`` 1, and those it withdrew, with -1."""
@@ -51,4 +53,10 @@ class RecordTable:
         columns = merged.schema["replaced"].dataType.fieldNames()
         added = F.struct(*columns, F.lit(1).alias("sign"))
         withdrawn = F.struct(*(F.col("replaced")[name].alias(name) for name in columns), F.lit(-1).alias("sign"))
-        return drop_missing(merged.select("record_id", F.inline(F.array(added, withdrawn))))
+        return drop_missing(merged.select(RECORD_KEY, F.inline(F.array(added, withdrawn))))
+
+
+def _first_versions(deliveries: DataFrame) -> DataFrame:
+    """The latest delivery of each record, as a version that replaces none."""
+    latest = latest_deliveries(deliveries)
+    return latest.withColumn("replaced", F.lit(None).cast(latest.drop(RECORD_KEY).schema))

@@ -1,49 +1,32 @@
-"""Parquet tables that a failed job cannot damage.
-
-Spark's own ``append`` can leave part of a failed write behind, and its ``overwrite`` deletes before it writes. Here
-each write is a *load*: Spark writes it to a hidden folder, and one rename makes it part of the table. A load may
-carry a name, and a name is accepted only once, which makes reruns and replayed micro-batches harmless.
-
-Tables need one writer at a time and a file system that renames folders atomically. Nothing is ever deleted, so a
-DataFrame from ``read`` keeps showing the table as it was then.
-"""
+"""What the jobs need of a table, plain Parquet tables, and folders of tables."""
 
 from __future__ import annotations
 
-import json
-import re
-import uuid
-from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
-from datetime import date
-from typing import NamedTuple, Protocol
+from collections.abc import Callable, Sequence
+from contextlib import suppress
+from threading import Barrier, BrokenBarrierError
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from tillroll.functions.columns import as_column
-from tillroll.functions.periods import period_start
-from tillroll.sources.folders import Folder
-
-_LOAD_NAME = r"[A-Za-z0-9_.-]{1,128}"
-_LOAD_FOLDER = re.compile(rf"load=(\d+)-(append|replace|months)-({_LOAD_NAME})")
-_SCHEMA_FILE = "_schema.json"
 
-# Called with the rows of a load once they are written, but before they become visible. Raising abandons the load.
-BeforeCommit = Callable[[DataFrame], object]
+from tillroll.session import side_by_side
+from tillroll.sources.divided import BucketedTable, DividedTable, MonthlyTable
+from tillroll.sources.loads import BeforeCommit, LoadedTable
+from tillroll.sources.records import RECORD_KEY, RecordTable
 
 
 class Table(Protocol):
-    """What the jobs need of a place that stores rows. Writes return False if ``load`` was stored before."""
+    """A place that stores rows. Writes return False if ``load`` was stored before."""
 
     def exists(self) -> bool: ...
 
+    def load_names(self) -> set[str]: ...
+
     def read(self) -> DataFrame: ...
 
     def append(self, rows: DataFrame, load: str | None = None, before_commit: BeforeCommit | None = None) -> bool: ...
 
-    def replace(self, rows: DataFrame, load: str | None = None) -> bool: ...
+    def replace(self, rows: DataFrame, load: str | None = None, before_commit: BeforeCommit | None = None) -> bool: ...
 
 
 class TableStore(Protocol):
@@ -52,67 +35,7 @@ class TableStore(Protocol):
     def table(self, name: str) -> Table: ...
 
 
-def checked_load_name(load: str) -> str:
-    """``load``, provided that it is safe as part of a path or an SQL literal."""
-    if not re.fullmatch(_LOAD_NAME, load):
-        raise ValueError(f"A load name has 1 to 128 letters, digits, '_', '.' or '-', unlike {load!r}")
-    return load
-
-
-class _Load(NamedTuple):
-    number: int
-    kind: str
-    name: str
-    folder: str
-
-
-class _LoadedTable:
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self._folder = Folder(spark, path)
-        self.path = self._folder.path
-
-    def exists(self) -> bool:
-        """Whether any load has finished."""
-        return bool(self._loads())
-
-    def has_load(self, load: str | None) -> bool:
-        """Whether a load of this name has finished."""
-        return load is not None and any(known.name == load for known in self._loads())
-
-    def _loads(self) -> list[_Load]:
-        matches = filter(None, map(_LOAD_FOLDER.fullmatch, self._folder.names()))
-        return sorted(_Load(int(found[1]), found[2], found[3], found[0]) for found in matches)
-
-    def _current(self) -> list[_Load]:
-        """The loads from the last full replacement on."""
-        loads = self._loads()
-        replaced_at = max((known.number for known in loads if known.kind == "replace"), default=0)
-        return [known for known in loads if known.number >= replaced_at]
-
-    def _schema(self, loads: list[_Load]) -> StructType:
-        if not loads:
-            raise FileNotFoundError(f"Nothing to read in {self.path}")
-        return StructType.fromJson(json.loads(self._folder.read_text(f"{loads[0].folder}/{_SCHEMA_FILE}")))
-
-    def _require_same_columns(self, rows: DataFrame) -> None:
-        if loads := self._current():
-            stored = {field.name: field.dataType.simpleString() for field in self._schema(loads)}
-            if stored != dict(rows.dtypes):
-                raise ValueError(f"{self.path} has the columns {stored}, but the load has {dict(rows.dtypes)}")
-
-    @contextmanager
-    def _new_load(self, kind: str, load: str | None, schema: StructType) -> Iterator[str]:
-        """Yield a path to write to, and add it to the table if that succeeds."""
-        attempt = uuid.uuid4().hex
-        name, hidden = checked_load_name(load or attempt), f"_unfinished/{attempt}"
-        yield self._folder / hidden
-        self._folder.write_text(f"{hidden}/{_SCHEMA_FILE}", schema.json())
-        number = max((known.number for known in self._loads()), default=0) + 1
-        self._folder.rename(hidden, f"load={number:06d}-{kind}-{name}")
-
-
-class ParquetTable(_LoadedTable):
+class ParquetTable(LoadedTable):
     """A table that is appended to or replaced as a whole."""
 
     def append(self, rows: DataFrame, load: str | None = None, before_commit: BeforeCommit | None = None) -> bool:
@@ -120,63 +43,31 @@ class ParquetTable(_LoadedTable):
         self._require_same_columns(rows)
         return self._write(rows, "append", load, before_commit)
 
-    def replace(self, rows: DataFrame, load: str | None = None) -> bool:
+    def replace(self, rows: DataFrame, load: str | None = None, before_commit: BeforeCommit | None = None) -> bool:
         """Make ``rows``, which may be computed from this very table, its new content."""
-        return self._write(rows, "replace", load)
+        return self._write(rows, "replace", load, before_commit)
 
     def compact(self) -> None:
         """Rewrite many small loads, such as those of a stream, as one. Their names stay taken."""
         self.replace(self.read().hint("rebalance"))
 
-    def read(self, load: str | None = None) -> DataFrame:
-        """The table's rows, or only those written by the named load."""
-        loads = self._current() if load is None else [known for known in self._loads() if known.name == load]
-        return self.spark.read.schema(self._schema(loads)).parquet(*(self._folder / known.folder for known in loads))
+    def read(self) -> DataFrame:
+        """The rows of the last full replacement and of the loads after it."""
+        loads = self._loads()
+        replaced_at = max((known.number for known in loads if known.kind == "replace"), default=0)
+        folders = [self._folder / known.folder for known in loads if known.number >= replaced_at]
+        return self.spark.read.schema(self._schema()).parquet(*folders)
 
-    def _write(self, rows: DataFrame, kind: str, load: str | None, before_commit: BeforeCommit | None = None) -> bool:
+    def _write(self, rows: DataFrame, kind: str, load: str | None, before_commit: BeforeCommit | None) -> bool:
         if self.has_load(load):
             return False
-        with self._new_load(kind, load, rows.schema) as path:
-            rows.write.parquet(path)
+        with self._new_load(kind, load, rows.schema) as draft:
+            rows.write.parquet(draft.path)
             if before_commit:
-                before_commit(self.spark.read.schema(rows.schema).parquet(path))
+                before_commit(self.spark.read.schema(rows.schema).parquet(draft.path))
         return True
 
 
-class MonthlyTable(_LoadedTable):
-    """A table divided by ``month_start``, the month of its ``transaction_date``, and replaced month by month."""
-
-    def replace_months(self, rows: DataFrame, months: Iterable[date] | None = None) -> None:
-        """Replace ``months``, all at once, by those of ``rows`` that are dated in them; this can empty a month.
-
-        Without ``months``, every month that occurs in ``rows`` is replaced. Other months are not rewritten.
-        """
-        month = F.col("month_start")
-        starts = [day.replace(day=1) for day in months or ()]
-        dated = rows.withColumn("month_start", period_start("transaction_date", "M"))
-        dated = dated.where(month.isNotNull() if months is None else month.isin(starts))
-        self._require_same_columns(dated)
-        with self._new_load("months", None, dated.schema) as path:
-            # Purchases come roughly in time order, so a task meets few months and a shuffle by month would not pay.
-            dated.write.partitionBy("month_start").parquet(path)
-            written = Folder(self.spark, path)
-            for start in starts:
-                written.make_folder(f"month_start={start.isoformat()}")
-
-    def read(self) -> DataFrame:
-        """Each month as it was last loaded. A filter on ``month_start`` skips the files of other months."""
-        loads = self._loads()
-        schema = self._schema(loads)
-        newest = {
-            name: self._folder / f"{load.folder}/{name}"
-            for load in loads
-            for name in self._folder.names(load.folder)
-            if name.startswith("month_start=")
-        }
-        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*newest.values())
-        return rows.select(*map(as_column, schema.fieldNames()))
-
-
 class TableFolder:
     """A folder with one Parquet table per name."""
 
@@ -188,6 +79,47 @@ class TableFolder:
         """The table of this name, whether or not it exists yet."""
         return ParquetTable(self.spark, f"{self.path}/{name}")
 
+    def divided_table(self, name: str, column: str) -> DividedTable:
+        """Like ``table``, for a table that is divided by a column."""
+        return DividedTable(self.spark, f"{self.path}/{name}", column)
+
     def monthly_table(self, name: str) -> MonthlyTable:
         """Like ``table``, for a table that is divided by month."""
         return MonthlyTable(self.spark, f"{self.path}/{name}")
+
+    def bucketed_table(self, name: str, key: str, **layout: int) -> BucketedTable:
+        """Like ``table``, for a table that is looked up by a key."""
+        return BucketedTable(self.spark, f"{self.path}/{name}", key, **layout)
+
+    def record_table(self, name: str, **layout: int) -> RecordTable:
+        """Like ``table``, for records that can be corrected."""
+        return RecordTable(self.spark, f"{self.path}/{name}", **layout)
+
+
+def open_table(spark: SparkSession, path: str) -> ParquetTable | DividedTable | RecordTable:
+    """The table at a path, as the kind of table that wrote it. One that does not exist yet is a plain one."""
+    plain = ParquetTable(spark, path)
+    match plain.notes():
+        case {"key": key}:
+            return RecordTable(spark, path) if key == RECORD_KEY else BucketedTable(spark, path, key)
+        case {"column": "month_start"}:
+            return MonthlyTable(spark, path)
+        case {"column": column}:
+            return DividedTable(spark, path, column)
+    return plain
+
+
+def write_together(spark: SparkSession, writes: Sequence[Callable[..., object]]) -> None:
+    """Run a few writes that take ``before_commit`` side by side. None becomes visible until all are written."""
+    all_written = Barrier(len(writes))
+
+    def run(write: Callable[..., object]) -> None:
+        # A write that is abandoned because of another keeps quiet, so that the real error is the one raised.
+        with suppress(BrokenBarrierError):
+            try:
+                write(before_commit=lambda _: all_written.wait())
+            except BaseException:
+                all_written.abort()
+                raise
+
+    side_by_side(spark, run, writes)

@@ -1,8 +1,8 @@
 """Uploaded CSV files: very many, mostly small, and each with a header of its own.
 
-The input has one row per file, with ``file_id``, ``arrived_at`` and ``content``. Files are exploded into records,
-and verdicts are aggregated back per file. An ordinary file never leaves the task that scans it; only the records
-of unusually large ones are shared out.
+The input has one row per file, with ``file_id``, ``arrived_at`` and ``content``. It is scanned once: files are
+exploded into records, what is read from each record is staged, and verdicts are aggregated back per file. An ordinary
+file is parsed by the task that scans it; only the records of unusually large ones are shared out first.
 """
 
 from __future__ import annotations
@@ -11,17 +11,21 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import with_column_once
 from tillroll.functions.csv_text import csv_fields, csv_records, field_value, has_marker
 from tillroll.functions.text_forms import decimal_number, iso_timestamp, unless_marker, whole_number
 from tillroll.schema import PURCHASE_COLUMNS, PURCHASE_SCHEMA
+from tillroll.scratch import stage
 from tillroll.session import shuffle_tasks
 
 EXTRA_COLUMNS = ("sales_channel", "order_note")
 LARGE_FILE_BYTES = 2**20
+# Why a file is refused, in order of precedence. A header is bad if it lacks a purchase column or has a name twice, and
+# a value if it is an unreadable number or date in a complete record.
+FAULTS = ("empty", "bad_quotes", "bad_header", "extra_fields", "bad_value")
 
 
 def read_uploads(spark: SparkSession, path: str) -> DataFrame:
@@ -34,88 +38,101 @@ def read_uploads(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def validate_uploads(files: DataFrame) -> DataFrame:
-    """Each file's ``file_status`` and, if that is 'ok', its numbers of records and of complete records.
+def parse_uploads(files: DataFrame, extra_columns: Sequence[str] = EXTRA_COLUMNS) -> DataFrame:
+    """Every record with its ``fault`` and, if it is complete, its typed ``purchase``, beside its file's ``digest``.
 
-    The status is the first that applies of 'empty', 'bad_quotes', 'bad_header' (a purchase column is absent, or
-    a name comes twice), 'extra_fields' and 'bad_value' (an unreadable number or date in a complete record).
+    An extra column is null for files that don't have it.
     """
-    unreadable = reduce(or_, (value.isNull() for value in _purchase_values()))
-    faults = _faults_of_form() | {"bad_value": F.col("is_complete") & unreadable}
-    status = F.coalesce(*(F.when(F.bool_or(fault), name) for name, fault in faults.items()), F.lit("ok"))
+    extras = [field_value(_field(name)).alias(name) for name in extra_columns]
+    purchase = F.when(F.col("is_complete"), F.struct(*_purchase_values(), *extras))
+    described = files.select("file_id", "arrived_at", "content", F.sha2("content", 256).alias("digest"))
+    parsed = _parse_once(described, [*PURCHASE_COLUMNS, *extra_columns], purchase.alias("purchase"))
+    unreadable = reduce(or_, (F.col("purchase")[name].isNull() for name in PURCHASE_COLUMNS))
+    return parsed.withColumn("fault", _or_bad_value(F.col("purchase").isNotNull() & unreadable))
+
+
+def file_status() -> Column:
+    """An aggregate over the parsed records of a file: the first of ``FAULTS`` that any of them has, or 'ok'."""
+    return F.coalesce(F.get(F.lit(list(FAULTS)), F.min("fault")), F.lit("ok"))
+
+
+def validate_uploads(files: DataFrame) -> DataFrame:
+    """Each file's ``file_status`` and, if that is 'ok', its numbers of records and of complete records."""
+    unreadable = F.when(F.col("is_complete"), reduce(or_, (value.isNull() for value in _purchase_values())))
     verdicts = (
-        _records(files, PURCHASE_COLUMNS)
+        _parse_once(files.select("file_id", "content"), PURCHASE_COLUMNS, unreadable.alias("unreadable"))
+        .withColumn("fault", _or_bad_value(F.col("unreadable")))
         .groupBy("file_id", "record_count")
-        .agg(status.alias("file_status"), F.count_if("is_complete").alias("complete_count"))
+        .agg(file_status().alias("file_status"), F.count("unreadable").alias("complete_count"))
     )
     is_ok = F.col("file_status") == "ok"
     counts = [F.when(is_ok, F.col(name)).cast("long").alias(name) for name in ("record_count", "complete_count")]
     return verdicts.select("file_id", "file_status", *counts)
 
 
-def first_uploads(files: DataFrame) -> DataFrame:
-    """The ``digest`` of each distinct content, and the ``file_id`` that brought it first; ties go to the smallest."""
-    first = F.min(F.struct("arrived_at", "file_id"))["file_id"]
-    return files.groupBy(F.sha2("content", 256).alias("digest")).agg(first.alias("file_id"))
-
-
-def upload_records(files: DataFrame, extra_columns: Sequence[str] = EXTRA_COLUMNS) -> DataFrame:
-    """The complete records of valid files, typed. An extra column is null for files that don't have it."""
-    complete = _records(files, [*PURCHASE_COLUMNS, *extra_columns]).where("is_complete")
-    extras = [field_value(_field(name)).alias(name) for name in extra_columns]
-    return complete.select("file_id", *_purchase_values(), *extras)
-
-
 def infer_upload_schemas(files: DataFrame) -> DataFrame:
     """For each column of each well-formed file, its missing values and the type that fits all other values.
 
     The type is the first that fits of 'empty', 'whole', 'decimal', 'date' and 'text'.
     """
-    text, kind = F.col("text"), F.col("kind")
-    narrowest = (
-        F.when(whole_number(text).isNotNull(), "whole")
-        .when(decimal_number(text).isNotNull(), "decimal")
-        .when(iso_timestamp(text).isNotNull(), "date")
-        .when(text.isNotNull(), "text")
-    )
+
+    def cell(name: Column, position: Column) -> Column:
+        text = F.get("fields", position)
+        narrowest = (
+            F.when(unless_marker(text).isNull(), None)
+            .when(whole_number(text).isNotNull(), "whole")
+            .when(decimal_number(text).isNotNull(), "decimal")
+            .when(iso_timestamp(text).isNotNull(), "date")
+            .otherwise("text")
+        )
+        return F.struct((position + 1).alias("column_no"), name.alias("name"), narrowest.alias("kind"))
+
+    kind = F.col("kind")
     fitting = {"empty": [], "whole": ["whole"], "decimal": ["whole", "decimal"], "date": ["date"]}
     options = (F.when(F.count_if(kind.isin(kinds)) == F.count(kind), name) for name, kinds in fitting.items())
-    is_faulty = F.coalesce(reduce(or_, _faults_of_form().values()), F.lit(False)).alias("is_faulty")
-    cells = (
-        _records(files, [])
-        .select("file_id", "record_count", "fields", "header", is_faulty)
-        .select("*", F.posexplode("header").alias("position", "name"))
-        .withColumn("text", unless_marker(F.get("fields", "position")))
-    )
     columns = (
-        with_column_once(cells, "kind", narrowest)
-        .groupBy("file_id", "record_count", "position", "name")
+        _parse_once(files.select("file_id", "content"), PURCHASE_COLUMNS, F.transform("header", cell).alias("cells"))
+        .select("file_id", "record_count", "fault", F.inline("cells"))
+        .groupBy("file_id", "record_count", "column_no", "name")
         .agg(
             F.count(kind).alias("value_count"),
             F.coalesce(*options, F.lit("text")).alias("inferred_type"),
-            F.bool_or("is_faulty").alias("is_faulty"),
+            F.count("fault").alias("faults"),
         )
     )
-    return columns.where(~F.col("is_faulty")).select(
+    return columns.where(F.col("faults") == 0).select(
         "file_id",
-        (F.col("position") + 1).alias("column_no"),
+        "column_no",
         field_value(F.col("name")).alias("column_name"),
         (F.col("record_count") - F.col("value_count")).alias("missing_count"),
         "inferred_type",
     )
 
 
-def _records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per ``record``, with its ``fields`` and the ``positions`` of the named columns.
+def _parse_once(files: DataFrame, columns: Sequence[str], finding: Column) -> DataFrame:
+    """A staged row per record: its file's columns and ``record_count``, its ``fault`` of form, and ``finding``.
 
-    A file without records keeps one row, in which the record is null.
+    ``finding`` may use ``header``, ``fields``, ``is_complete`` and the ``positions`` of the named columns. A file
+    without records keeps one row, in which the fields are null.
     """
-    is_large = F.coalesce(F.octet_length("content"), F.lit(0)) > LARGE_FILE_BYTES
-    large = _explode(files.where(is_large), columns).repartition(shuffle_tasks(files.sparkSession))
-    records = _explode(files.where(~is_large), columns).unionByName(large)
-    fields = F.col("fields")
-    split = with_column_once(records, "fields", csv_fields(F.col("record")))
-    return split.withColumn("is_complete", (F.size(fields) == F.size("header")) & ~has_marker(fields))
+    of_file, is_large = [*files.drop("content").columns, "record_count"], F.col("is_large")
+
+    def parse(records: DataFrame, *more: str) -> DataFrame:
+        fields = F.col("fields")
+        split = with_column_once(records, "fields", csv_fields(F.col("record")))
+        judged = split.withColumn("is_complete", (F.size(fields) == F.size("header")) & ~has_marker(fields))
+        return judged.select(*of_file, _fault_of_form().alias("fault"), finding, *more)
+
+    records = _explode(files.withColumn("is_large", F.octet_length("content") > LARGE_FILE_BYTES), columns)
+    deferred = F.when(is_large, F.struct("record", "header", "bad_header", "positions"))
+    at_once = F.when(is_large, None).otherwise(F.col("record"))
+    first_pass, seen = parse(records.withColumns({"deferred": deferred, "record": at_once}), "deferred"), Observation()
+    staged = stage(first_pass.observe(seen, F.count("deferred").alias("deferred")), "uploads")
+    if not seen.get["deferred"]:
+        return staged.drop("deferred")
+    large = staged.where("deferred IS NOT NULL").select(*of_file, "deferred.*")
+    large = stage(parse(large.repartition(shuffle_tasks(files.sparkSession))), "large-uploads")
+    return staged.where("deferred IS NULL").drop("deferred").unionByName(large)
 
 
 def _explode(files: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -131,17 +148,23 @@ def _explode(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     split = with_column_once(files, "records", csv_records(F.coalesce("content", F.lit(""))))
     headed = with_column_once(with_column_once(split, "header", csv_fields(F.get(records, 0))), "layout", layout)
     record = F.explode_outer(F.slice(records, 2, F.size(records))).alias("record")
-    return headed.select("file_id", header, "layout.*", records).select("*", record).drop("records")
+    return headed.select("*", "layout.*").drop("content", "layout").select("*", record).drop("records")
 
 
-def _faults_of_form() -> dict[str, Column]:
+def _fault_of_form() -> Column:
+    """The position in ``FAULTS`` of the first fault that shows in a record or its header, without reading values."""
     header, fields = F.col("header"), F.col("fields")
-    return {
+    faults = {
         "empty": F.col("record_count") < 0,
         "bad_quotes": header.isNull() | (F.col("record").isNotNull() & fields.isNull()),
         "bad_header": F.col("bad_header"),
         "extra_fields": F.size(fields) > F.size(header),
     }
+    return F.coalesce(*(F.when(fault, FAULTS.index(name)) for name, fault in faults.items()))
+
+
+def _or_bad_value(unreadable: Column) -> Column:
+    return F.coalesce("fault", F.when(unreadable, FAULTS.index("bad_value")))
 
 
 def _field(column: str) -> Column:

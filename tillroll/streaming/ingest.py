@@ -2,45 +2,71 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillroll.functions.csv_text import csv_fields
 from tillroll.schema import PURCHASE_COLUMNS, PURCHASE_SCHEMA
-from tillroll.scratch import checkpoint, small_frame
-from tillroll.sources.csv_export import text_lines
+from tillroll.scratch import checkpoint, small_frame, stage
 from tillroll.sources.inbox import accepted_records, check_lines, rejected_lines
+from tillroll.sources.text_files import filled_lines, first_lines, raw_lines, with_place
 from tillroll.streaming.job import StreamingJob, file_source_options, load_name
 
+_log = logging.getLogger(__name__)
+
 
 class InboxIngest(StreamingJob):
     """Appends the usable lines of new files to the ``landing`` table, repeats and outliers included.
 
-    A header is no usable line, so it falls away with the others that ``check_lines`` rejects. With
-    ``keep_rejected``, those others go to the ``quarantine`` table with their file and reason.
+    Line 1 of a file never lands. If it does not name the six purchase columns in their order, the file is listed in
+    ``odd_headers``. Its other lines are still read by position, unless ``require_header`` rejects them as 'bad_header'.
+    With ``keep_rejected``, unusable lines go to the ``quarantine`` table with their file and reason. ``schema`` gives
+    the types of the six columns, for instance text ids.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, keep_rejected: bool = False):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType = PURCHASE_SCHEMA,
+        keep_rejected: bool = False,
+        require_header: bool = False,
+    ):
         super().__init__(spark, folder)
         self.landing = self.folder.table("landing")
         self.quarantine = self.folder.table("quarantine")
-        self.keep_rejected = keep_rejected
+        self.odd_headers = self.folder.table("odd_headers")
+        self.schema, self.keep_rejected, self.require_header = schema, keep_rejected, require_header
 
     def watch(self, inbox_folder: str, files_per_batch: int | None = None) -> DataFrame:
         """The lines of the files that arrive in a folder, as a stream. Large files are split between tasks."""
         reader = self.spark.readStream.schema("value string").options(**file_source_options(files_per_batch))
-        return text_lines(reader, inbox_folder)
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return check_lines(stream)
+        return raw_lines(reader, inbox_folder)
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
+        load, lines = load_name(batch_no), with_place(batch)
+        is_header = csv_fields(F.col("line")).eqNullSafe(F.lit(list(PURCHASE_COLUMNS)))
+        odd = first_lines(lines).where(~is_header)
+        # A proper header is no usable line anyway, so only the other first lines have to be taken out.
+        checked = check_lines(filled_lines(batch), self.schema) if odd.isEmpty() else self._check_odd(lines, odd, load)
         if self.keep_rejected:
-            batch = checkpoint(batch)
-            is_header = csv_fields(F.col("line")).eqNullSafe(F.lit(list(PURCHASE_COLUMNS)))
-            self.quarantine.append(rejected_lines(batch).where(~is_header), load_name(batch_no))
-        self.landing.append(accepted_records(batch), load_name(batch_no))
+            checked = checkpoint(checked)
+            self.quarantine.append(rejected_lines(checked).where(~is_header), load)
+        self.landing.append(accepted_records(checked), load)
 
     def read(self) -> DataFrame:
         """All purchases landed so far."""
-        return self.landing.read() if self.landing.exists() else small_frame(self.spark, [], PURCHASE_SCHEMA)
+        return self.landing.read() if self.landing.exists() else small_frame(self.spark, [], self.schema)
+
+    def _check_odd(self, lines: DataFrame, odd: DataFrame, load: str) -> DataFrame:
+        odd = stage(odd, "odd-headers")
+        self.odd_headers.append(odd.drop("place"), load)
+        _log.warning("%d files lack the expected header; see %s", odd.count(), self.odd_headers.path)
+        marked = filled_lines(lines).join(odd.select("file", F.col("place").alias("odd_place")), "file", "left")
+        checked = check_lines(marked.where(~F.col("place").eqNullSafe(F.col("odd_place"))), self.schema)
+        is_refused = F.col("odd_place").isNotNull() & F.lit(self.require_header)
+        reason = F.when(is_refused, "bad_header").otherwise(F.col("reason"))
+        return checked.withColumn("reason", reason).drop("place", "odd_place")

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tillroll.functions.periods import periods_between
 from tillroll.operators.cleansing import screen
 from tillroll.operators.cohorts import retention, user_periods, with_retention_rate
-from tillroll.operators.joins import rows_with_keys
 from tillroll.scratch import checkpoint
 from tillroll.streaming.job import ScreenedJob, load_name
 
@@ -16,14 +15,15 @@ from tillroll.streaming.job import ScreenedJob, load_name
 class LiveRetention(ScreenedJob):
     """Keeps the retention table in ``report``, from a stored list of the months in which each user was active.
 
-    A micro-batch looks only at its own users. It takes their months out of the cohort they were in and adds them,
-    with the new ones, to the cohort they are in now, which a late purchase can make an earlier one.
+    A micro-batch reads only the buckets of its own users, which ``layout`` sizes as in ``BucketedTable``. It takes
+    their months out of the cohort they were in and adds them, with the new ones, to the cohort they are in now, which
+    a late purchase can make an earlier one.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, **layout: int):
         super().__init__(spark, folder)
         self.report = self.folder.table("report")
-        self._activity = self.folder.table("activity")
+        self._activity = self.folder.bucketed_table("activity", "user_id", **layout)
 
     def start_from(self, cleansed: DataFrame) -> None:
         self._activity.replace(user_periods(cleansed))
@@ -34,7 +34,7 @@ class LiveRetention(ScreenedJob):
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         delivered = checkpoint(user_periods(batch))
-        known = rows_with_keys(self._activity.read(), delivered, "user_id")
+        known = self._activity.rows_with_keys(delivered)
         months = checkpoint(
             known.withColumn("is_known", F.lit(True))
             .unionByName(delivered.withColumn("is_known", F.lit(False)))
@@ -46,6 +46,7 @@ class LiveRetention(ScreenedJob):
         # The report goes first: it is computed from which months are new, and once stored they no longer are.
         self.report.replace(with_retention_rate(retained.where(F.col("retained_users") > 0)), load_name(batch_no))
         self._activity.append(months.where(~F.col("is_known")).drop("is_known"), load_name(batch_no))
+        self._activity.fold()
 
 
 def _count_changes(months: DataFrame) -> DataFrame:

@@ -11,7 +11,6 @@ from tillroll.functions.money import line_amount, round_money
 from tillroll.functions.periods import calendar_date, period_start
 from tillroll.operators.ranking import top_per_group
 from tillroll.operators.sales import best_first
-from tillroll.sources.records import RecordTable
 from tillroll.streaming.job import ScreenedJob, load_name
 
 # Running totals are decimal, so that withdrawing an amount undoes adding it exactly.
@@ -23,12 +22,13 @@ class CorrectedTotals(ScreenedJob):
 
     A streaming aggregation can only add, whereas a correction has to take back what its record added before,
     possibly to another group. Each micro-batch is therefore merged into a ``RecordTable``, and what that merge added
-    and withdrew is applied to the stored totals. No earlier purchase is summed again.
+    and withdrew is applied to the stored totals. No earlier purchase is summed again, and only the buckets of the
+    batch's own records are read. ``layout`` sizes those as in ``BucketedTable``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, **layout: int):
         super().__init__(spark, folder)
-        self.records = RecordTable(self.folder.table("records"))
+        self.records = self.folder.record_table("records", **layout)
         self.report = self.folder.table("report")
         self._totals = self.folder.table("totals")
 
@@ -70,8 +70,8 @@ class LiveDailySales(CorrectedTotals):
 class LiveTopCategories(CorrectedTotals):
     """Keeps the ``top_n`` best-selling categories of each week in ``report``."""
 
-    def __init__(self, spark: SparkSession, folder: str, top_n: int = 3):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, top_n: int = 3, **layout: int):
+        super().__init__(spark, folder, **layout)
         self.top_n = top_n
 
     def groups(self) -> dict[str, Column]:
