@@ -12,19 +12,23 @@ PYTHON_OR_CROSS_JOIN = re.compile(r"EvalPython|InPandas|InArrow|CartesianProduct
 WINDOW_IN_ONE_TASK = re.compile(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition")
 
 
-def run_explained(query: Callable, spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
-    """The query's result, and the plans of its checkpoints followed by that of the result."""
+def run_explained(
+    query: Callable, spark: SparkSession, data_dir: str, with_writes: bool = False
+) -> tuple[DataFrame, list[str]]:
+    """The query's result, and the plans of its checkpoints, optionally of its Parquet writes, and of the result."""
     frame = type(spark.range(1))
-    with mock.patch.object(frame, "checkpoint", autospec=True, side_effect=frame.checkpoint) as checkpoint:
+    with (
+        mock.patch.object(frame, "checkpoint", autospec=True, side_effect=frame.checkpoint) as checkpoint,
+        mock.patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet) as write,
+    ):
         result = query(spark, data_dir)
-    return result, [_plan(rows) for rows in [*(call.args[0] for call in checkpoint.call_args_list), result]]
+    written = [call.args[0]._df for call in write.call_args_list] if with_writes else []
+    return result, [_plan(rows) for rows in [*(call.args[0] for call in checkpoint.call_args_list), *written, result]]
 
 
 def scans_of(table: str, query: Callable, spark: SparkSession, data_dir: str) -> int:
     """How often the query's checkpoints, Parquet writes and result scan a table of the data folder."""
-    with mock.patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet) as write:
-        _, plans = run_explained(query, spark, data_dir)
-    plans += [_plan(call.args[0]._df) for call in write.call_args_list]
+    _, plans = run_explained(query, spark, data_dir, with_writes=True)
     return sum(len(re.findall(rf"FileScan .*/{table}\.parquet", plan)) for plan in plans)
 
 

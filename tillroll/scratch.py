@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_RELEASE_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,6 +48,20 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees the shuffle files of each job when it ends, not at some later garbage collection.
+
+    A chain of staged steps then needs only as much executor disk as its largest step.
+    """
+    before = spark.conf.get(_RELEASE_SETTING)
+    spark.conf.set(_RELEASE_SETTING, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_RELEASE_SETTING, before)
+
+
 def small_frame(spark: SparkSession, records: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few statistics or model parameters as a DataFrame. Going through Arrow avoids starting Python workers."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
