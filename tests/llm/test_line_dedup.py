@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import random
 from itertools import product
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.explaining import PYTHON_OR_CROSS_JOIN
-from tests.llm.corpora import assert_extras_untouched, final_plan, numbered, prose, table, with_clashing_columns, words_of
-from tillroll.llm import queries
+from tests.explaining import PYTHON_OR_CROSS_JOIN, run_explained
+from tests.llm.corpora import assert_extras_untouched, numbered, prose, table, with_clashing_columns, words_of
+from tillroll.llm import line_dedup, queries
 from tillroll.llm.edit_distance import banded_edit_distance, bigram_parity, may_be_within
 from tillroll.llm.line_dedup import Tolerance, drop_repeated_lines
 
@@ -79,6 +80,16 @@ def test_crowds_of_similar_lines_lose_no_match(spark, as_if_large):
     assert sorted(drop_repeated_lines(numbered(spark, texts)).collect()) == plain_dedup(texts, Tolerance())
 
 
+def test_a_crowd_is_divided_until_its_buckets_are_small_and_loses_no_match(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_SMALLEST_CROWD", 40)
+    chance, tolerance = random.Random(5), Tolerance(2, 8)
+    texts = [f"Your code: {chance.getrandbits(28):x}, bye" for _ in range(900)]
+    texts += [mutate(chance, chance.choice(texts), chance.randint(1, 4)) for _ in range(400)]
+    with mock.patch.object(line_dedup, "_near_repeats", side_effect=line_dedup._near_repeats) as verify:
+        assert sorted(drop_repeated_lines(numbered(spark, texts), tolerance).collect()) == plain_dedup(texts, tolerance)
+    assert verify.call_args.args[0].agg(F.max("members")).first()[0] < 80
+
+
 def test_odd_rows(spark):
     long = prose(1, 30_000)
     rows = [(1, None), (2, ""), (3, "a\n\n \na\n\nb"), (3, "a\n\n \na\n\nb"), (None, "b"), (4, "a\nb"), (5, "a\r\nA")]
@@ -102,9 +113,8 @@ def test_extra_columns_and_an_empty_table(spark):
     assert drop_repeated_lines(numbered(spark, [])).collect() == []
 
 
-def test_the_query_is_exact_and_scans_its_table_once_without_python(spark, small_data, as_if_large):
+def test_the_query_is_exact_and_runs_no_python(spark, small_data, as_if_large):
     texts = [row.text for row in queries.read_corpus_table(spark, small_data).orderBy("doc_id").collect()]
-    result = queries.deduplicated_lines(spark, small_data)
-    plan = final_plan(result)
+    result, plans = run_explained(queries.deduplicated_lines, spark, small_data, with_writes=True)
     assert sorted(result.collect()) == plain_dedup(texts, Tolerance())
-    assert plan.count("FileScan") == 1 and not PYTHON_OR_CROSS_JOIN.search(plan)
+    assert not any(map(PYTHON_OR_CROSS_JOIN.search, plans))

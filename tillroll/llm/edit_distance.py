@@ -55,7 +55,8 @@ def banded_edit_distance(one: Column, other: Column, max_edits: int) -> Column:
         return F.aggregate(F.transform(columns, lambda _, index: index), first, advance)["edits"]
 
     pair = F.struct(_code_points(one).alias("rows"), _code_points(other).alias("columns"))
-    return F.least(let(pair, distance), F.lit(max_edits + 1))
+    differing = let(let(pair, _reversed_after_common_start), _reversed_after_common_start)
+    return F.least(let(differing, distance), F.lit(max_edits + 1))
 
 
 def bigram_parity(text: Column) -> Column:
@@ -63,7 +64,8 @@ def bigram_parity(text: Column) -> Column:
 
     def parity(codes: Column) -> Column:
         bits = F.transform(codes, lambda code, index: F.hash(code, F.get(codes, index + 1)))
-        return F.aggregate(bits, _word(0), lambda word, bit: word.bitwiseXOR(F.call_function("shiftleft", _word(1), bit)))
+        places = F.transform(codes, lambda code, index: F.hash(code, F.get(codes, index + 1)))
+        return F.aggregate(places, _word(0), _flip)
 
     return let(_code_points(text), parity)
 
@@ -73,6 +75,18 @@ def may_be_within(one_parity: Column, other_parity: Column, edits: Column) -> Co
     return F.bit_count(one_parity.bitwiseXOR(other_parity)) <= 4 * edits
 
 
+def _reversed_after_common_start(pair: Column) -> Column:
+    """Drop the common start and reverse both sides, which keeps the distance. Doing it twice trims both ends."""
+    same = F.zip_with(pair["rows"], pair["columns"], lambda one, other: one.eqNullSafe(other))
+    mismatch = F.array_position(same, False)
+
+    def cut(start: Column) -> Column:
+        rests = {side: F.slice(pair[side], start, F.size(pair[side])) for side in ("rows", "columns")}
+        return F.struct(*(F.reverse(rest).alias(side) for side, rest in rests.items()))
+
+    return let(F.greatest(mismatch.cast("int"), F.lit(1)), cut)
+
+
 def _code_points(text: Column) -> Column:
     return F.when(text == "", F.array().cast("array<int>")).otherwise(F.transform(F.split(text, ""), F.ascii))
 
@@ -85,5 +99,9 @@ def _state(rises: Column, falls: Column, edits: Column) -> Column:
     return F.struct(rises.alias("rises"), falls.alias("falls"), edits.alias("edits"))
 
 
+def _flip(word: Column, place: Column) -> Column:
+    return word.bitwiseXOR(F.call_function("shiftleft", _word(1), place))
+
+
 def _either(bits: Column, more: Column) -> Column:
     return bits.bitwiseOR(more)

@@ -5,13 +5,15 @@ segments, of which the edits must leave one whole. Segments are indexed by lengt
 probes that index with the few substrings at which a whole segment could lie. Matches are verified by a banded
 bit-parallel edit distance.
 
-The documents are shuffled once. All else travels as hashes, except the lines that share a segment with another.
+Lines travel as hashes, and only those that share a segment with another are fetched. Where very many share one, as
+lines from a template do, the same join is repeated on what is left of them without that segment.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,10 +21,13 @@ from pyspark.sql import functions as F
 from tillroll.functions.columns import as_column
 from tillroll.llm.edit_distance import banded_edit_distance, bigram_parity, may_be_within
 from tillroll.llm.expressions import columns_except, has_word, let
+from tillroll.scratch import releasing_shuffles, stage
 from tillroll.session import shuffle_tasks
 
+_LINE = ["document", "number"]
 _LENGTHS_PER_CLASS = 16
 _LINES_PER_TILE = 64
+_SMALLEST_CROWD = 256
 
 
 @dataclass(frozen=True)
@@ -51,134 +56,148 @@ def drop_repeated_lines(
     lines; a null text stays null and has no lines. Null ids come first. Rows with the same id and text are one
     document and get the same result, while other texts under the same id are ordered by their hash.
     """
+    document = F.struct(as_column(id_column).alias("id"), F.hash(as_column(text_column)).alias("version"))
+    texts = documents.select(document.alias("document"), as_column(text_column).alias("text"))
+    with releasing_shuffles(documents.sparkSession):
+        distinct = stage(_distinct_lines(texts, tolerance), "distinct-lines")
+        probes = _in_shared_buckets(distinct.select(*_LINE, F.inline("probes")))
+        suspects = stage(_fetch(probes.select(_LINE), texts), "suspect-lines")
+        near = _near_repeats(_divide_crowds(probes, suspects, tolerance.max_edits).join(suspects, _LINE), tolerance)
+        originals = distinct.join(near, _LINE, "left_anti").groupBy("document")
+        originals = stage(originals.agg(F.collect_list("number").alias("originals")), "original-lines")
+
+    rows = documents.select(document.alias("document"), F.struct("*").alias("row")).join(originals, "document", "left")
+    rewritten = rows.select("row", F.inline(F.array(let(F.split(F.col("row")[text_column], "\n"), _rewrite))))
+    names = columns_except(documents, ["n_lines", "removed_lines"])
+    columns = [(F.col("text") if name == text_column else F.col("row")[name]).alias(name) for name in names]
+    return rewritten.select(*columns, "n_lines", "removed_lines")
 
-    def field(name: str) -> Column:
-        # Going through the whole row keeps Spark from pruning its uses differently, so they all share one shuffle.
-        return let(F.col("row"), lambda row: row[name])
 
-    document = F.struct(as_column(id_column).alias("id"), F.hash(as_column(text_column)).alias("version"))
-    rows = documents.select(document.alias("document"), F.struct("*").alias("row")).repartition("document")
-    rows = rows.withColumn("lines", F.split(field(text_column), "\n"))
+def _distinct_lines(texts: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """Where each line first occurs, and its ``probes``. Every task reduces its own copies before the shuffle."""
 
-    with_firsts = rows.join(_first_occurrences(rows), "document", "left")
-    distinct_lines = with_firsts.select("document", F.inline(_lines_at(F.col("firsts"))))
-    suspects = _with_text(_shared_keys(_segment_keys(distinct_lines, tolerance)), rows)
-    near = _near_repeats(suspects, tolerance).groupBy("document").agg(F.collect_set("number").alias("near"))
+    def length_class(length: Column) -> Column:
+        rounded = length - length % _LENGTHS_PER_CLASS
+        return F.greatest(rounded, tolerance.edits(length) * tolerance.characters_per_edit)
 
-    outcome = F.inline(F.array(let(F.col("lines"), _rewrite)))
-    rewritten = with_firsts.join(near, "document", "left").select("row", outcome)
-    names = columns_except(documents, ["n_lines", "removed_lines"])
-    columns = [(F.col("text") if name == text_column else field(name)).alias(name) for name in names]
-    return rewritten.select(*columns, "n_lines", "removed_lines")
+    def probes_for(length: Column) -> Column:
+        def in_class(span: Column) -> Column:
+            return _probes(F.col("line"), length, span, span, tolerance.edits(span), span == length_class(length))
 
+        reach = range(-tolerance.max_edits, tolerance.max_edits + 1)
+        classes = F.array_distinct(F.array(*(length_class(length + difference) for difference in reach)))
+        classes = F.filter(classes, lambda span: tolerance.edits(F.least(span, length)) > 0)
+        return F.flatten(F.transform(classes, in_class))
 
-def _first_occurrences(rows: DataFrame) -> DataFrame:
-    """For each document, the numbers of its lines that no earlier line equals. Each task reduces its copies first."""
-    # For a plain explode Spark would add a filter before the documents' shuffle, and so need a second one.
-    lines = rows.select("document", F.posexplode_outer("lines").alias("number", "line"))
+    lines = texts.select("document", F.posexplode(F.split("text", "\n")).alias("number", "line"))
     hashed = lines.where(has_word(F.col("line"))).select(
         F.xxhash64("line").alias("hash"),
         F.hash("line").alias("second_hash"),
-        F.struct("document", "number").alias("at"),
+        F.struct(*_LINE, let(F.length("line"), probes_for).alias("probes")).alias("line"),
     )
-    firsts = hashed.groupBy("hash", "second_hash").agg(F.min("at").alias("at")).select("at.*")
-    return firsts.groupBy("document").agg(F.collect_list("number").alias("firsts"))
+    return hashed.groupBy("hash", "second_hash").agg(F.min("line").alias("line")).select("line.*")
 
 
-def _lines_at(numbers: Column) -> Column:
-    def pick(lines: Column) -> Column:
-        return F.transform(numbers, lambda number: F.struct(number.alias("number"), lines[number].alias("line")))
+def _probes(text: Column, length: Column, bucket: Column, span: Column, edits: Column, is_own: Column) -> Column:
+    """The keys under which a text looks for the segments of texts that have ``span`` characters, or a few more.
 
-    return let(F.col("lines"), pick)
+    Some whole segment has no more edits before it than segments, and likewise after it. So segment ``i`` is looked
+    for at most ``i`` characters from its place, and the last one only at the end. If the span ``is_own``, the keys
+    without a shift are the text's own segments, and are marked as ``indexed``.
+    """
 
+    def of_width(width: Column) -> Column:
+        def probe(segment: Column, start: Column, indexed: Column) -> Column:
+            key = F.xxhash64(bucket, segment, text.substr(start + 1, width))
+            return F.struct(key.alias("key"), indexed.alias("indexed"), start.alias("start"), width.alias("width"))
 
-def _segment_keys(lines: DataFrame, tolerance: Tolerance) -> DataFrame:
-    """The keys with which each line probes. Those marked ``indexed`` are also its own segments.
+        def around(segment: Column) -> Column:
+            shifts = F.sequence(-segment, segment)
+            shifted = F.transform(shifts, lambda shift: probe(segment, width * segment + shift, is_own & (shift == 0)))
+            return F.when(segment < edits, shifted).otherwise(F.array(probe(segment, length - width, is_own)))
 
-    Lines of a length class share their number and width of segments, and the last segment is measured from the end.
-    Some whole segment has no more edits before it than segments, and likewise after it. So segment ``i`` is looked
-    for at most ``i`` characters from its place, and the last one only at the end.
-    """
+        return F.flatten(F.transform(F.sequence(F.lit(0), edits), around))
 
-    def length_class(length: Column) -> Column:
-        rounded = length - length % _LENGTHS_PER_CLASS
-        return F.greatest(rounded, tolerance.edits(length) * tolerance.characters_per_edit)
+    return let(F.floor(span / (edits + 1)).cast("int"), of_width)
+
+
+def _in_shared_buckets(probes: DataFrame) -> DataFrame:
+    """The probes at whose key a segment meets another probe, staged with the number of ``members`` there."""
+    buckets = probes.groupBy("key").agg(F.count("*").alias("members"), F.max("indexed").alias("has_segment"))
+    shared = stage(buckets.where("members > 1 AND has_segment").drop("has_segment"), "shared-keys")
+    # Both sides are plain scans, so Spark can split the partition of a hot key.
+    return stage(probes.join(shared, "key"), "shared-probes")
+
+
+def _fetch(wanted: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each wanted ``line`` once, with its ``length`` and bigram ``parity``."""
 
-    length, line = F.col("length"), F.col("line")
-    reach = range(-tolerance.max_edits, tolerance.max_edits + 1)
-    classes = F.array_distinct(F.array(*(length_class(length + difference) for difference in reach)))
-    measured = lines.select("*", F.explode(F.array(F.length(line))).alias("length")).where(tolerance.edits(length) > 0)
-    probing = measured.withColumn("class", F.explode(classes)).withColumn("edits", tolerance.edits(F.col("class")))
-    probing = probing.where("edits > 0").withColumn("width", F.expr("int(class DIV (edits + 1))"))
-    width, own_class = F.col("width"), F.col("class") == length_class(length)
-
-    def probe(segment: int, start: Column, indexed: Column) -> Column:
-        key = F.xxhash64("class", F.lit(segment), line.substr(start + 1, width))
-        return F.struct(key.alias("key"), indexed.alias("indexed"))
-
-    inner = [
-        F.when(F.col("edits") > segment, probe(segment, width * segment + shift, own_class & F.lit(shift == 0)))
-        for segment in range(tolerance.max_edits)
-        for shift in range(-segment, segment + 1)
-    ]
-    probes = F.array(*inner, probe(-1, length - width, own_class))
-    return probing.select("document", "number", F.inline(probes)).where("key IS NOT NULL")
-
-
-def _shared_keys(keys: DataFrame) -> DataFrame:
-    """The keys at which a segment meets another line, with the number of ``tiles`` to cut their lines into."""
-    most_tiles = 2 * math.isqrt(shuffle_tasks(keys.sparkSession))
-    buckets = keys.groupBy("key").agg(F.count("*").alias("lines"), F.max("indexed").alias("has_segment"))
-    tiles = F.least(F.ceil(F.col("lines") / _LINES_PER_TILE), F.lit(most_tiles)).cast("int")
-    shared = buckets.where("lines > 1 AND has_segment").select(F.bitwise_not("key").alias("inverse"), tiles.alias("tiles"))
-    # Under another key both sides get a shuffle of their own, which lets Spark split the partition of a hot one.
-    return keys.join(shared, F.bitwise_not("key") == F.col("inverse")).drop("inverse")
-
-
-def _with_text(keys: DataFrame, rows: DataFrame) -> DataFrame:
-    """Fetch the line of each key from its document."""
-    per_line = keys.groupBy("document", "number").agg(F.collect_set(F.struct("key", "indexed", "tiles")).alias("keys"))
-    per_document = per_line.groupBy("document").agg(F.collect_list(F.struct("number", "keys")).alias("wanted"))
-    lines = F.zip_with(_lines_at(F.col("wanted.number")), "wanted.keys", lambda line, keys: line.withField("keys", keys))
-    fetched = rows.join(per_document, "document").select("document", F.inline(lines))
-    measures = F.struct(F.length("line").alias("length"), bigram_parity(F.col("line")).alias("parity"))
-    return fetched.select("*", F.inline(F.array(measures))).select("*", F.inline("keys")).drop("keys")
-
-
-def _near_repeats(suspects: DataFrame, tolerance: Tolerance) -> DataFrame:
+    def pick(lines: Column) -> Column:
+        return F.transform("numbers", lambda number: F.struct(number.alias("number"), lines[number].alias("line")))
+
+    found = texts.join(wanted.groupBy("document").agg(F.collect_set("number").alias("numbers")), "document")
+    fetched = found.select("document", F.inline(let(F.split("text", "\n"), pick)))
+    return fetched.withColumns({"length": F.length("line"), "parity": bigram_parity(F.col("line"))})
+
+
+def _divide_crowds(probes: DataFrame, suspects: DataFrame, max_edits: int) -> DataFrame:
+    """Replace each crowded bucket by smaller ones that still hold all its matching pairs.
+
+    Cutting the shared segment out of two matching lines leaves two texts that match too, so these are partitioned and
+    joined again, by exact length. Long lines need many such steps, so their buckets may be larger before it pays.
+    """
+    start, width, rest, span = map(F.col, ("start", "width", "rest", "span"))
+    is_crowded = (width > 0) & (F.col("members") > _SMALLEST_CROWD + width**2 / 2)
+    without_segment = F.concat(F.left(rest, start), F.substr(rest, start + width + 1))
+    lengths = F.sequence(F.greatest(F.length(rest) - max_edits, F.lit(0)), F.length(rest) + max_edits)
+
+    settled = [probes.where(~is_crowded)]
+    crowd = probes.where(is_crowded).join(suspects.select(*_LINE, F.col("line").alias("rest")), _LINE)
+    crowd = crowd.withColumn("rest", without_segment).withColumn("span", F.explode(lengths))
+    while not probes.where(is_crowded).isEmpty():
+        is_own = F.col("indexed") & (span == F.length(rest))
+        finer = _probes(rest, F.length(rest), F.xxhash64("key", span), span, F.lit(max_edits), is_own)
+        crowd = crowd.repartition(shuffle_tasks(probes.sparkSession), *_LINE)
+        probes = _in_shared_buckets(crowd.select(*_LINE, rest, span, F.inline(finer)).distinct())
+        settled.append(probes.where(~is_crowded))
+        crowd = probes.where(is_crowded).withColumns({"rest": without_segment, "span": span - width})
+    return reduce(DataFrame.union, (found.select(*_LINE, "key", "indexed", "members") for found in settled))
+
+
+def _near_repeats(entries: DataFrame, tolerance: Tolerance) -> DataFrame:
     """The lines that an earlier line matches. A semi-join stops at the first match, so no pairs are ever listed.
 
-    The lines of a crowded key are spread over a square of tiles, in which each probe meets each segment once.
+    A large bucket is spread over a square of tiles, in which each probe meets each segment once.
     """
-    own_tile = F.pmod(F.hash("document", "number"), "tiles")
-    every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
-    probes = suspects.withColumn("across", own_tile).withColumn("down", every_tile).alias("probe")
-    index = suspects.where("indexed").withColumn("down", own_tile).withColumn("across", every_tile).alias("index")
+    most_tiles = 2 * math.isqrt(shuffle_tasks(entries.sparkSession))
+    tiles = F.least(F.ceil(F.col("members") / _LINES_PER_TILE), F.lit(most_tiles))
+    own_tile, every_tile = F.pmod(F.hash(*_LINE), tiles), F.explode(F.sequence(F.lit(0), tiles - 1))
+    probes = entries.withColumn("across", own_tile).withColumn("down", every_tile).alias("probe")
+    index = entries.where("indexed").withColumn("down", own_tile).withColumn("across", every_tile).alias("index")
 
     def both(name: str) -> tuple[Column, Column]:
         return F.col(f"probe.{name}"), F.col(f"index.{name}")
 
     allowed = tolerance.edits(F.least(*both("length")))
     plausible = (
-        (F.abs(F.col("probe.length") - F.col("index.length")) <= allowed)
-        & may_be_within(*both("parity"), allowed)
+        may_be_within(*both("parity"), allowed)
+        & (F.abs(F.col("probe.length") - F.col("index.length")) <= allowed)
         & F.expr("(index.document, index.number) < (probe.document, probe.number)")
     )
     verified = F.when(plausible, banded_edit_distance(*both("line"), tolerance.max_edits)) <= allowed
     same_tile = F.expr("probe.key = index.key AND probe.across = index.across AND probe.down = index.down")
-    return probes.join(index.hint("merge"), same_tile & verified, "left_semi").select("document", "number")
+    return probes.join(index.hint("merge"), same_tile & verified, "left_semi").select(_LINE)
 
 
 def _rewrite(lines: Column) -> Column:
-    """The text of a document's blank lines and of its ``firsts`` that are not ``near`` repeats, and what went."""
+    """The text of a document's ``originals`` and blank lines, and the numbers of the others."""
     none = F.array().cast("array<int>")
     numbers = F.coalesce(F.transform(lines, lambda _, number: number), none)
-    original = F.array_except(F.coalesce("firsts", none), F.coalesce("near", none))
-    blank = F.filter(numbers, lambda number: ~has_word(lines[number]))
+    repeats = F.filter(F.array_except(numbers, F.coalesce("originals", none)), lambda number: has_word(lines[number]))
 
-    def outcome(kept: Column) -> Column:
-        text = F.when(lines.isNotNull(), F.array_join(F.transform(kept, lambda number: lines[number]), "\n"))
-        removed = F.array_except(numbers, kept)
+    def without(removed: Column) -> Column:
+        kept = F.array_join(F.transform(F.array_except(numbers, removed), lambda number: lines[number]), "\n")
+        text = F.when(lines.isNotNull(), kept)
         return F.struct(text.alias("text"), F.size(numbers).alias("n_lines"), removed.alias("removed_lines"))
 
-    return let(F.sort_array(F.concat(original, blank)), outcome)
+    return let(repeats, without)
