@@ -35,7 +35,7 @@ def test_each_stage_removes_its_own_kind_of_document(spark):
 @pytest.mark.parametrize(("name", "function"), corpus_pipeline.STAGES)
 def test_every_stage_takes_odd_rows_by_itself(spark, name, function):
     rows = [(doc or None, text, None, None, None) for doc, text in enumerate(ODD_TEXTS)] * 2
-    expected = {"quality_rules": 0, "language_id": 14, "line_dedup": 22, "simhash_near_dedup": 9, "best_fit_packing": 22}
+    expected = dict(zip(dict(corpus_pipeline.STAGES), [0, 14, 22, 9, 22], strict=True))
     assert len(function(spark, table(spark, rows, SCHEMA), "").collect()) == expected[name]
 
 

@@ -96,7 +96,8 @@ def test_the_query_keeps_good_documents_in_one_pass_without_python(spark, medium
     assert "Exchange" not in plan and not PYTHON_OR_CROSS_JOIN.search(plan)
     documents = queries.read_corpus_table(spark, medium_data)
     assert all(row[1:7] == plain_statistics(row.text) for row in result.join(documents, "doc_id").collect())
-    assert {row.doc_id for row in keep_passing(documents).collect()} == {row.doc_id for row in result.collect() if row.kept}
+    passing = keep_passing(documents).select("doc_id").collect()
+    assert sorted(passing) == sorted(result.where("kept").select("doc_id").collect())
     labelled = result.join(queries.read_corpus_table(spark, medium_data, "labels"), "doc_id").collect()
     assert all(row.kept for row in labelled if row.quality == 1 and not row.base_failed)
     assert np.mean([row.kept for row in labelled if row.quality == 0]) < 0.05

@@ -22,7 +22,7 @@ LIBRARY = SentencePieceProcessor(model_file=MODEL_PATH)
 MERGING = PieceModel(Path(MODEL_PATH).read_bytes())
 # The appended protobuf field declares the same pieces and scores a unigram model.
 UNIGRAM = PieceModel(Path(MODEL_PATH).read_bytes() + bytes([0x12, 2, 0x18, 1]))
-FRAGMENTS = [" ", "     ", "a", "aaaaaaa", "the", "tion", "inter", "-" * 9, "=", "\n", "é", "漢", "\U000e0041", "▁", "12"]
+FRAGMENTS = [*" a=\né漢\U000e0041▁", "     ", "aaaaaaa", "the", "tion", "inter", "-" * 9, "12"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=60).map("".join)
 MATRICES = st.fixed_dictionaries({states: st.integers(-9, 9) for states in product(range(2), repeat=2)})
 

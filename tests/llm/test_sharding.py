@@ -59,8 +59,9 @@ def test_the_tree_stays_shallow_when_keys_arrive_in_order():
 
 
 def test_the_query_fills_all_shards_almost_equally(spark, medium_data):
-    rows = queries.document_shards(spark, medium_data).join(queries.read_corpus_table(spark, medium_data), "doc_id").collect()
-    assert all((row.size, row.text_crc32) == (len(row.text.encode()) + 8, zlib.crc32(row.text.encode())) for row in rows)
+    documents = queries.read_corpus_table(spark, medium_data).withColumn("bytes", F.col("text").cast("binary"))
+    rows = queries.document_shards(spark, medium_data).join(documents, "doc_id").collect()
+    assert all((row.size, row.text_crc32) == (len(row.bytes) + 8, zlib.crc32(row.bytes)) for row in rows)
     sizes = [sum(row.size for row in shard) for shard in valid_shards(rows)]
     assert len(rows) == 1000 and len(sizes) == 24 and max(sizes) < 1.02 * min(sizes)
 

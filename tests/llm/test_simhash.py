@@ -8,7 +8,15 @@ from itertools import combinations, pairwise
 import pytest
 import xxhash
 
-from tests.llm.corpora import ODD_TEXTS, assert_extras_untouched, numbered, prose, table, with_clashing_columns, words_of
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    assert_extras_untouched,
+    numbered,
+    prose,
+    table,
+    with_clashing_columns,
+    words_of,
+)
 from tillroll.llm import queries
 from tillroll.llm.components import connected_components
 from tillroll.llm.simhash import drop_near_duplicates, hamming_links, near_duplicate_groups, simhash
@@ -34,7 +42,7 @@ def smallest_reachable(nodes, edges) -> dict:
     return {node: min(members) for node, members in group.items()}
 
 
-@pytest.mark.parametrize("text", [*ODD_TEXTS, "a b c d", "a a a a a b", prose(0, 70_000)], ids=lambda text: ascii(text)[:20])
+@pytest.mark.parametrize("text", [*ODD_TEXTS, "a b c d", "a a a a a b", pytest.param(prose(0, 70_000), id="long")])
 def test_a_bit_is_set_by_a_strict_majority_of_the_shingles(text):
     assert simhash((text or "").encode(), 3) % 2**64 == plain_simhash(text)
 
@@ -76,7 +84,7 @@ def test_odd_rows_and_a_huge_group_of_copies(spark, as_if_large):
 
 
 def test_one_document_of_each_group_stays_with_its_columns(spark):
-    rows = [(4, "a b c d"), (2, "A  b c\nd"), (2, "A  b c\nd"), (3, prose(2, 20)), (None, prose(3, 20)), (8, None), (9, "")]
+    rows = [(4, "a b c d"), *[(2, "A  b c\nd")] * 2, (3, prose(2, 20)), (None, prose(3, 20)), (8, None), (9, "")]
     kept = drop_near_duplicates(with_clashing_columns(table(spark, rows), "component_id"))
     assert sorted(str(row.doc_id) for row in kept.collect()) == ["2", "3", "8", "None"]
     assert_extras_untouched(kept)

@@ -80,7 +80,7 @@ def test_records_are_assembled_across_files_whichever_way_they_point(spark, tmp_
         + record("request", "orphan", "missing")
     )
     zipped = [record("request", "a-request"), record("metadata", "a-2", "a"), record("metadata", "a-1", "a-request")]
-    zipped += [record("revisit", "b"), record("revisit", "b"), record("resource", "c", "a"), record("metadata", "tie", "c", "b")]
+    zipped += [*[record("revisit", "b")] * 2, record("resource", "c", "a"), record("metadata", "tie", "c", "b")]
     (tmp_path / "zipped.warc.gz").write_bytes(b"".join(map(gzip.compress, zipped)))
     captures = sorted(assemble_captures(with_clashing_columns(read_warc(spark, str(tmp_path)), "record")).collect())
     assert [
@@ -95,7 +95,7 @@ def test_records_are_assembled_across_files_whichever_way_they_point(spark, tmp_
 
 
 @pytest.mark.parametrize(
-    "content", [b"not an archive", record("response", "a", block=b"0123456789")[:-9], gzip.compress(b"WARC/1.0\r\n")[:-9]]
+    "content", [b"no archive", record("response", "a", block=b"0123456789")[:-9], gzip.compress(b"WARC/1.0\r\n")[:-9]]
 )
 def test_a_damaged_archive_fails_with_its_name(spark, tmp_path, content):
     (tmp_path / "damaged.warc").write_bytes(content)

@@ -29,7 +29,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = 1_000_000) -> D
         unsettled = stage(_unsettled_nodes(stars), "unsettled")
         if unsettled.isEmpty():
             return stars.toDF("node", "root")
-        edges = attach(stars, unsettled, ["parent"], "left").select("node", F.coalesce("above", "parent").alias("parent"))
+        edges = attach(stars, unsettled, ["parent"], "left").selectExpr("node", "coalesce(above, parent) AS parent")
 
 
 def _unsettled_nodes(stars: DataFrame) -> DataFrame:

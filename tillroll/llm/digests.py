@@ -52,7 +52,8 @@ def measure_rarity(documents: DataFrame, text_column: str = "text") -> np.ndarra
 
     partial = map_batches(documents.select(_as_bytes(text_column)), count_levels, "level bigint, windows bigint")
     windows = dict(partial.groupBy("level").sum("windows").collect())
-    order = sorted(range(ENTROPY_LEVELS), key=lambda level: (level <= _HIGHEST_WEAK_LEVEL, windows.get(level, 0), -level))
+    levels = np.arange(ENTROPY_LEVELS)
+    order = np.lexsort((-levels, [windows.get(level, 0) for level in levels], levels <= _HIGHEST_WEAK_LEVEL))
     return np.argsort(order).astype(np.int32)
 
 
@@ -60,7 +61,7 @@ def with_digest(documents: DataFrame, rarity: np.ndarray, text_column: str = "te
     """Add the digest of each whole text, a binary of about 3% of its size and at least one filter, without a shuffle.
 
     Equal texts get equal digests. That of a null or empty text is empty, and a text shorter than a window is its own
-    only feature. Of equally rare windows the first wins. Repeated rows stay.
+    only feature, so it resembles nothing but itself. Of equally rare windows the first wins. Repeated rows stay.
     """
 
     def digest_texts(texts: pa.Array) -> pa.Array:

@@ -28,7 +28,9 @@ class Layout(NamedTuple):
     sequences: int
 
 
-def pack_sequences(pieces: DataFrame, max_tokens: int = 2048, identity: Sequence[str] = ("doc_id", "piece")) -> DataFrame:
+def pack_sequences(
+    pieces: DataFrame, max_tokens: int = 2048, identity: Sequence[str] = ("doc_id", "piece")
+) -> DataFrame:
     """Add the ``sequence_id`` of each piece and its ``offset`` there, both from 0 without gaps.
 
     ``pieces`` has a ``length`` from 1 to ``max_tokens``, as ``token_pieces`` gives it; any other raises ``ValueError``.

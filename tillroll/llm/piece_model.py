@@ -78,12 +78,12 @@ class PieceModel:
         return matrix
 
     def backtrace(self, chunk: Chunk, before: int, after: int) -> np.ndarray:
-        """The ids from the piece of state ``before`` up to that of state ``after``, which the next chunk begins with."""
+        """The ids from the piece of state ``before`` up to that of state ``after``, which begins the next chunk."""
         first, last = chunk.start - before % self.longest_piece, chunk.end - after % self.longest_piece
         ids = self._encode(chunk.text[first:last])
         # Without byte fallback a run of unknown characters is one id, which the chunk where it begins has emitted.
-        continues_unknown = first > 0 and self._encode(chunk.text[first - 1 : first + 1]).tolist() == [self._plain.unk_id()]
-        return ids[1:] if continues_unknown else ids
+        at_border = self._plain.encode(chunk.text[first - 1 : first + 1]) if first else []
+        return ids[1:] if at_border == [self._plain.unk_id()] else ids
 
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self._plain.encode(text), np.int32)

@@ -104,7 +104,11 @@ def _has_too_few_words(text: Column) -> Column:
 
 
 def _repeats_itself(text: Column) -> Column:
-    return let(words(text), lambda found: 100.0 * repeated_word_count(found) > 1.0 * MAX_REPEATED_PERCENT * F.size(found))
+    return let(words(text), lambda found: _is_too_repetitive(repeated_word_count(found), F.size(found)))
+
+
+def _is_too_repetitive(repeated_words: Column, all_words: Column) -> Column:
+    return 100 * repeated_words.cast("bigint") > MAX_REPEATED_PERCENT * all_words.cast("bigint")
 
 
 def _is_full_of_symbols(text: Column) -> Column:
@@ -190,7 +194,7 @@ def with_base_statistics(documents: DataFrame, text_column: str = "text") -> Dat
         )
         return F.struct(*(value.cast("bigint").alias(name) for value, name in zip(values, names, strict=True)))
 
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
+    failed = (F.col("n_words") < MIN_WORDS) | _is_too_repetitive(F.col("n_repeat_words"), F.col("n_words"))
     return with_fields(documents, let(words(text), counts), names).withColumn("base_failed", failed)
 
 

@@ -57,7 +57,9 @@ def encode_pieces(
     return encoded.select(*(F.col("row")[str(index)].alias(name) for index, name in enumerate(others)), "ids")
 
 
-def decode_pieces(encoded: DataFrame, model_path: str, *, ids_column: str = "ids", text_column: str = "text") -> DataFrame:
+def decode_pieces(
+    encoded: DataFrame, model_path: str, *, ids_column: str = "ids", text_column: str = "text"
+) -> DataFrame:
     """Add the text that the ids stand for, without a shuffle.
 
     Null gives null, and no ids the empty text. An id that is null or not in the vocabulary reads as the unknown piece.
@@ -114,8 +116,8 @@ def _scan(giants: DataFrame, model: Broadcast, chunk_characters: int) -> DataFra
     chains = chunks.withColumn("matrix", transfer("chunk")).groupBy("document").agg(_in_order("matrix").alias("chain"))
     borders = chains.select("document", F.posexplode(combine("chain")).alias("place", "states"))
     traced = chunks.join(borders, ["document", "place"]).withColumn("ids", trace("chunk", "states"))
-    whole = traced.groupBy("document").agg(F.any_value("row", True).alias("row"), F.flatten(_in_order("ids")).alias("ids"))
-    return whole.select("row", "ids")
+    row, ids = F.any_value("row", ignoreNulls=True), F.flatten(_in_order("ids"))
+    return traced.groupBy("document").agg(row.alias("row"), ids.alias("ids")).drop("document")
 
 
 def _in_order(name: str) -> Column:

@@ -63,7 +63,8 @@ def write_warc(
     """
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = text_or_empty(html_column).cast("binary")
-    page = F.struct(as_column(id_column).alias("id"), F.coalesce(as_column(url_column), F.lit("about:blank")).alias("url"))
+    url = F.coalesce(as_column(url_column), F.lit("about:blank"))
+    page = F.struct(as_column(id_column).alias("id"), url.alias("url"))
     rows = pages.select(page.alias("page"), payload.alias("payload"), F.sha2(payload, 256).alias("content"))
     candidates = rows.where(F.length("payload") >= min_revisit_bytes).select("content", "page").groupBy("content")
     originals = candidates.agg(F.max("page").alias("original"), F.count("*").alias("row_count")).where("row_count > 1")
@@ -122,8 +123,8 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     is_main = F.col("record_type").isin(*_MAIN_TYPES)
 
     reached = F.explode(F.array_append(F.coalesce("concurrent_to", F.array()), F.col("record_id")))
-    owners = nested.where(is_main).select(reached.alias("record_id"), F.lit(0).alias("hops"), F.col("record_id").alias("id"))
-    links = nested.where(~is_main).select(F.col("record_id").alias("source"), F.explode("concurrent_to").alias("record_id"))
+    owners = nested.where(is_main).select(reached, F.lit(0), "record_id").toDF("record_id", "hops", "id")
+    links = nested.where(~is_main).select("record_id", F.explode("concurrent_to")).toDF("source", "record_id")
     frontier = owners
     for hops in (1, 2):
         frontier = links.join(frontier, "record_id").select(F.col("source").alias("record_id"), F.lit(hops), "id")
@@ -145,7 +146,8 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     It is null for other captures, and if the original is not among them. A much-revisited original is salted.
     """
     revisited = F.when(F.col("response.record_type") == "revisit", F.col("response.refers_to"))
-    rows = stage(captures.drop("original").select(F.struct("*").alias("capture"), revisited.alias("target")), "captures")
+    rows = captures.drop("original").select(F.struct("*").alias("capture"), revisited.alias("target"))
+    rows = stage(rows, "captures")
     revisits = rows.where("target IS NOT NULL")
     original = F.struct("capture.response", "capture.metadata")
     originals = rows.select(F.col("capture.capture_id").alias("target"), original.alias("original"))
