@@ -25,7 +25,7 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop the texts that are in none of them or have no letter."""
+    """Learn the languages of the labelled documents, and drop texts that are in none of them or have no letter."""
     return keep_languages(docs, fit_language_model(docs.where(~is_held_out())))
 
 
