@@ -193,7 +193,8 @@ def unordered_purchases(spark, count: int, tasks: int):
     """Nine in ten are dated in January, and the rest are spread over the year."""
     month = F.when(F.col("id") % 10 > 0, 0).otherwise(F.pmod(F.hash("id"), F.lit(12)))
     day = F.add_months(F.lit(JANUARY), month).cast("timestamp_ntz")
-    return spark.range(count, numPartitions=tasks).select(F.xxhash64("id").alias("user_id"), day.alias("transaction_date"))
+    rows = spark.range(count, numPartitions=tasks)
+    return rows.select(F.xxhash64("id").alias("user_id"), day.alias("transaction_date"))
 
 
 def test_unordered_rows_give_one_file_per_small_month_and_several_for_a_large_one(spark, folder, configure):

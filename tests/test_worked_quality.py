@@ -21,7 +21,10 @@ INCOMPLETE = [line(price=None, quantity=None), line(price=nan, quantity=2)]
 
 @pytest.fixture
 def run(spark, tmp_path):
-    return lambda query, history=(), **more: query(spark, datasets.write(tmp_path, {"raw_transactions": history, **more}))
+    def on_tables(query, history=(), **others):
+        return query(spark, datasets.write(tmp_path, {"raw_transactions": history, **others}))
+
+    return on_tables
 
 
 def test_column_moments_describe_the_complete_rows(run):
@@ -35,7 +38,8 @@ def test_z_scores_use_the_population_deviation(run):
 
 
 def test_the_funnel_shows_each_step_with_the_statistics_of_its_own_input(run):
-    expected = [("missing", 19, 17, *[None] * 4), ("item_price", 17, 16, 11, 4, -1, 23), ("quantity", 16, 16, 2, 1, -1, 5)]
+    expected = [("item_price", 17, 16, 11, 4, -1, 23), ("quantity", 16, 16, 2, 1, -1, 5)]
+    expected.append(("missing", 19, 17, None, None, None, None))
     assert_same_rows(run(cleansing.cleansing_funnel, SPREAD + INCOMPLETE), expected)
 
 

@@ -189,7 +189,8 @@ def test_query_gives_the_rows_worked_out_by_hand(spark, ledger, query):
 
 
 def test_moving_averages_count_days_without_sales_but_none_before_the_first(spark, tmp_path):
-    rows = [line(price=14.0, when="2024-02-27"), line(price=3.5, quantity=2, when="2024-02-29"), line(when="2024-03-05")]
+    rows = [line(price=14.0, when="2024-02-27"), line(price=3.5, quantity=2, when="2024-02-29")]
+    rows.append(line(price=10.0, when="2024-03-05"))
     found = sales.daily_sales_trend(spark, datasets.write(tmp_path, {"raw_transactions": rows}))
     assert_same_rows(
         found,

@@ -81,7 +81,8 @@ def _value_bytes(value: Column, kind: DataType) -> Column:
         case StructType():
             return sum((_value_bytes(value[field.name], field.dataType) for field in kind.fields), word)
         case ArrayType():
-            return F.coalesce(F.aggregate(value, word, lambda size, one: size + _value_bytes(one, kind.elementType)), word)
+            total = F.aggregate(value, word, lambda size, one: size + _value_bytes(one, kind.elementType))
+            return F.coalesce(total, word)
         case MapType():
             keys = _value_bytes(F.map_keys(value), ArrayType(kind.keyType))
             return keys + _value_bytes(F.map_values(value), ArrayType(kind.valueType))

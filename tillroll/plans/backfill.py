@@ -26,7 +26,7 @@ from tillroll.operators.quantiles import exact_quantiles
 from tillroll.operators.ranking import top_per_group
 from tillroll.operators.sales import best_first
 from tillroll.operators.segments import SEGMENT_FRACTIONS
-from tillroll.scratch import checkpoint, small_frame, stage
+from tillroll.scratch import small_frame, stage
 from tillroll.session import side_by_side
 from tillroll.sources.tables import TableFolder, write_together
 
@@ -110,8 +110,8 @@ def _in_runs(rows: DataFrame, runs: Runs, tested: Sequence[str]) -> DataFrame:
     ranges = {month: [test.passing_range for test in tests] for month, tests in runs.items()}
     schema = f"{RUN} date, ranges array<struct<lowest: double, highest: double>>"
     limits = small_frame(rows.sparkSession, [run for run in ranges.items() if all(run[1])], schema)
-    repeated = rows.withColumn(RUN, F.explode(F.lit(list(runs)).cast("array<date>"))).where(F.col("month") <= F.col(RUN))
-    judged = repeated.join(F.broadcast(limits), RUN)
+    repeated = rows.withColumn(RUN, F.explode(F.lit(list(runs)).cast("array<date>")))
+    judged = repeated.where(F.col("month") <= F.col(RUN)).join(F.broadcast(limits), RUN)
     for number, name in enumerate(tested):
         value, allowed = as_column(name).cast("double"), F.col("ranges")[number]
         judged = judged.where(value.isNull() | value.between(allowed["lowest"], allowed["highest"]))

@@ -134,11 +134,12 @@ def fiscal_cohort_retention(
     return cohorts.retention_at_grains(cleansed_sales(spark, data_dir), grains)
 
 
+_DELAYS = {"W-SAT": ("week", "6 DAY"), "Q-JAN": ("quarter", "1 MONTH"), "Y-JUN": ("year", "6 MONTH")}
 _MOVED_SALES = "(SELECT user_id, transaction_date - INTERVAL {} AS transaction_date FROM sales)"
 FISCAL_COHORT_RETENTION_SQL = WITH_SALES + " UNION ALL ".join(
     f""" SELECT '{grain}' AS grain, * REPLACE ((cohort + INTERVAL {delay})::DATE AS cohort)
          FROM ({retention_sql(visits_sql(_MOVED_SALES.format(delay), unit))})"""
-    for grain, unit, delay in (("W-SAT", "week", "6 DAY"), ("Q-JAN", "quarter", "1 MONTH"), ("Y-JUN", "year", "6 MONTH"))
+    for grain, (unit, delay) in _DELAYS.items()
 )
 
 

@@ -42,8 +42,8 @@ def extract_csv(
     split = with_column_once(multiline_records(raw) if multiline else filled_lines(raw), "fields", well_quoted)
     fitting = or_fail(F.when(F.size(fields) <= len(header), fields), line, "Surplus fields")
     checked = with_column_once(split, "fields", F.when(fields != F.lit(first["fields"]), fitting))
-    seen, headed = Observation(), F.collect_list(F.when(fields.isNull(), F.col("file")))
-    records = checked.observe(seen, F.collect_set("file").alias("files"), headed.alias("headed")).dropna(subset="fields")
+    seen, headed = Observation(), F.collect_list(F.when(fields.isNull(), F.col("file"))).alias("headed")
+    records = checked.observe(seen, F.collect_set("file").alias("files"), headed).where(fields.isNotNull())
     texts = records.select(*(unless_marker(F.get(fields, n)).alias(f"text_{n}") for n in range(len(header))))
     staged = stage(texts.select(*_typed_columns(header, schema)), "extract")
     _require_one_header_each(**seen.get)

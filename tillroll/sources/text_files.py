@@ -11,7 +11,7 @@ LONGEST_RECORD_BYTES = 32 * 2**20
 
 
 def raw_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """The ``text`` between the line feeds of all files below a path, with its ``file`` and the start of its ``split``."""
+    """The ``text`` of each line of the files below a path, with its ``file`` and the start of its ``split``."""
     lines = reader.text(str(path), lineSep="\n", recursiveFileLookup=True)
     return lines.selectExpr("_metadata.file_path AS file", "_metadata.file_block_start AS split", "value AS text")
 
@@ -49,7 +49,8 @@ def multiline_records(raw: DataFrame) -> DataFrame:
     in_split = Window.partitionBy("file", "split").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
     seen = F.col("carried") + F.sum("quotes").over(in_split)
     lines = lines.withColumns({"opens": (seen - F.col("quotes")) % 2 == 0, "closes": seen % 2 == 0})
-    fragments = _joined(lines.withColumn("record", F.count_if("opens").over(in_split)).groupBy("file", "split", "record"))
+    lines = lines.withColumn("record", F.count_if("opens").over(in_split))
+    fragments = _joined(lines.groupBy("file", "split", "record"))
 
     is_whole = F.col("opens") & F.col("closes")
     on_borders = fragments.where(~is_whole).withColumn("place", F.struct("split", "record"))
