@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from tillroll.functions.columns import as_column
 from tillroll.functions.missing import is_finite, is_present
@@ -16,19 +18,14 @@ from tillroll.scratch import checkpoint
 
 
 def monthly_column_profile(rows: DataFrame) -> DataFrame:
-    """For each month and column, the number of rows, of missing values and of distinct other values."""
-    profiles = [
-        F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(~is_present(field)).alias("missing_count"),
-            F.count_distinct(F.when(is_present(field), as_column(field.name))).alias("distinct_count"),
-        )
-        for field in rows.schema.fields
-    ]
-    by_month = rows.groupBy(period_start("transaction_date", "M").alias("month"))
-    label = F.coalesce(month_label("month"), F.lit("undated")).alias("month_label")
-    return by_month.agg(F.array(*profiles).alias("profiles")).select(label, F.inline("profiles"))
+    """For each month and column, the number of rows, of missing values and of distinct other values.
+
+    Spark copies each row once per distinct count. Buyer and time repeat within a checkout, and the other columns with
+    the article, so each of the two groups is reduced to its combinations first.
+    """
+    of_checkout = [field for field in rows.schema if field.name in ("user_id", "transaction_date")]
+    of_article = [field for field in rows.schema if field not in of_checkout]
+    return reduce(DataFrame.union, (_monthly_profile(rows, fields) for fields in (of_checkout, of_article) if fields))
 
 
 def date_text_profile(rows: DataFrame) -> DataFrame:
@@ -83,3 +80,19 @@ def late_arrival_report(deliveries: DataFrame, late_after_seconds: int = 86_400)
     return days.join(exact_quantiles(delays, "delay", [0.5], ["arrival_date"]), "arrival_date").select(
         *days.drop("max_delay").columns, F.col("quantiles")[0].alias("median_delay"), "max_delay"
     )
+
+
+def _monthly_profile(rows: DataFrame, fields: Sequence[StructField]) -> DataFrame:
+    month, lines = period_start("transaction_date", "M").alias("_month"), F.col("_lines")
+    counted = rows.groupBy(month, *(as_column(field.name) for field in fields)).agg(F.count("*").alias("_lines"))
+    profiles = [
+        F.struct(
+            F.lit(field.name).alias("column_name"),
+            F.sum(lines).alias("row_count"),
+            F.sum(F.when(is_present(field), 0).otherwise(lines)).alias("missing_count"),
+            F.count_distinct(F.when(is_present(field), as_column(field.name))).alias("distinct_count"),
+        )
+        for field in fields
+    ]
+    label = F.coalesce(month_label("_month"), F.lit("undated")).alias("month_label")
+    return counted.groupBy("_month").agg(F.array(*profiles).alias("profiles")).select(label, F.inline("profiles"))

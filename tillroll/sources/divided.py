@@ -107,7 +107,7 @@ class DividedTable(LoadedTable):
         return rows
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Small parts go to one task each, and so to one file, while Spark splits a large one between several."""
+        """A part goes to one task, and so to one file, unless Spark splits its shuffle partition for being large."""
         return self._with_part(rows).hint("rebalance", self.column)
 
     def _settings(self) -> dict:
