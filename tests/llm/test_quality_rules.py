@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
+from tests.comparing import assert_matches_sql
 from tests.explaining import PYTHON_OR_CROSS_JOIN
 from tests.llm import corpora
 from tests.llm.corpora import ODD_TEXTS, assert_extras_untouched, numbered, prose, with_clashing_columns, words_of
@@ -103,6 +104,12 @@ def test_the_query_keeps_good_documents_in_one_pass_without_python(spark, medium
     assert np.mean([row.kept for row in labelled if row.quality == 0]) < 0.05
 
 
+def test_the_query_matches_its_sql(spark, small_data, tmp_path):
+    given = queries.read_corpus_table(spark, small_data).select((F.col("doc_id") + 100).alias("doc_id"), "text")
+    numbered(spark, [*ODD_TEXTS, *JUNK.values()]).union(given).write.parquet(str(tmp_path / "documents.parquet"))
+    assert_matches_sql(queries.rule_verdicts(spark, str(tmp_path)), queries.RULE_VERDICTS_SQL, str(tmp_path))
+
+
 def test_extra_columns_and_an_empty_table(spark):
     documents = with_clashing_columns(numbered(spark, [CLEAN]), "Kept", "n_words")
     assert_extras_untouched(with_base_statistics(screen(documents, ALL_RULES[:1])))

@@ -121,3 +121,25 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = F.col("kept") & ~F.col("base_failed")
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select("doc_id", *counts, "base_failed", kept.alias("kept"))
+
+
+RULE_VERDICTS_SQL = r"""
+WITH texts AS (
+        SELECT doc_id, coalesce(text, '') AS body, regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
+               list_filter(string_split(body, chr(10)), lambda l: regexp_matches(l, '[^\x20\x09-\x0D]')) AS lines
+        FROM documents),
+    windows AS (
+        SELECT doc_id, unnest(range(1, len(words) - 3)) AS start,
+               unnest(list_transform(range(1, len(words) - 3), lambda n: words[n:n + 4])) AS five
+        FROM texts),
+    repeated AS (SELECT doc_id, start FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, five) > 1),
+    covered AS (SELECT doc_id, count(DISTINCT start + step) AS n FROM repeated, range(5) AS steps(step) GROUP BY 1)
+SELECT doc_id, len(words) AS n_words, coalesce(length(array_to_string(words, '')), 0) AS word_chars,
+       len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
+       len(lines) - len(list_distinct(lines)) AS n_dup_lines, coalesce(n, 0) AS n_repeat_words,
+       n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed,
+       NOT base_failed AND word_chars BETWEEN 2 * n_words AND 20 * n_words AND 2 * n_dup_lines <= len(lines)
+           AND n_symbols <= 0.05::DOUBLE * length(body)
+           AND len(regexp_extract_all(body, '\p{Lu}')) <= 0.3::DOUBLE * length(body)
+           AND 2 * len(regexp_extract_all(body, '[^\p{L}\p{M}\x20\x09-\x0D]')) <= length(body) AS kept
+FROM texts LEFT JOIN covered USING (doc_id)"""
