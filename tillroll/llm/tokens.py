@@ -16,7 +16,7 @@ from tokenizers import AddedToken, Tokenizer
 
 from tillroll.functions.columns import as_column
 from tillroll.llm.expressions import text_or_empty
-from tillroll.llm.workers import each, map_batches, slices_by_size
+from tillroll.llm.workers import each, map_batches, release_memory
 
 TOKEN_ID = np.dtype("<u4")
 
@@ -48,7 +48,7 @@ def token_pieces(
 
     def cut_into_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(vocabulary.value)
-        for part in (batch[rows] for batch in batches for rows in slices_by_size(batch["text"], _TEXT_BYTES_PER_STEP)):
+        for part in _in_steps(batches):
             closed = (np.append(ids, end_id).astype(TOKEN_ID) for ids in encoder.encode(part["text"]))
             pieces = [
                 (row, start // max_tokens, start, len(piece := ids[start : start + max_tokens]), piece.tobytes())
@@ -56,7 +56,8 @@ def token_pieces(
                 for start in range(0, len(ids), max_tokens)
             ]
             rows, numbers, *others = zip(*pieces, strict=True)
-            columns = [part["doc_id"].take(list(rows)), pa.array(numbers, pa.int32()), *map(pa.array, others)]
+            doc_ids = part["doc_id"].combine_chunks().take(list(rows))
+            columns = [doc_ids, pa.array(numbers, pa.int32()), *map(pa.array, others)]
             yield pa.record_batch(columns, ["doc_id", "piece", "start", "length", "ids"])
 
     texts = documents.select(as_column(id_column).alias("doc_id"), text_or_empty(text_column).alias("text"))
@@ -64,6 +65,18 @@ def token_pieces(
     return map_batches(texts, cut_into_pieces, f"doc_id {id_type}, piece int, start bigint, length bigint, ids binary")
 
 
+def _in_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Gather batches, because the more text is encoded at once, the more of its words are repeats."""
+    step = []
+    for batch in filter(len, batches):
+        step.append(batch)
+        if sum(one.nbytes for one in step) >= _TEXT_BYTES_PER_STEP:
+            yield pa.Table.from_batches(step)
+            step = []
+    if step:
+        yield pa.Table.from_batches(step)
+
+
 class _Encoder:
     """Encodes batches of texts. If the tokenizer discards white space, each distinct word is encoded only once."""
 
@@ -77,15 +90,21 @@ class _Encoder:
             # No word holds a line break, so as a token of its own it can separate the words of one call.
             self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
 
-    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+    def encode(self, texts: pa.ChunkedArray) -> Iterator[np.ndarray]:
         if not self._by_word:
             yield from (np.array(self._ids(text), TOKEN_ID) for text in each(texts))
             return
-        words = pc.ascii_split_whitespace(texts)
-        coded = words.values.dictionary_encode()
-        ids_of_word = self._encode_words(coded.dictionary)
-        for first, end in pairwise(words.offsets.to_pylist()):
-            yield ids_of_word.take(coded.indices[first:end]).values.to_numpy()
+        offsets, coded = [], []
+        for words in map(pc.ascii_split_whitespace, texts.chunks):
+            offsets.append(words.offsets.to_pylist())
+            coded.append(words.values.dictionary_encode())
+            release_memory()
+        coded = pa.chunked_array(coded).unify_dictionaries().chunks
+        release_memory()
+        ids_of_word = self._encode_words(coded[0].dictionary)
+        for words, starts in zip(coded, offsets, strict=True):
+            for first, end in pairwise(starts):
+                yield ids_of_word.take(words.indices[first:end]).values.to_numpy()
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         groups = (words[start : start + _WORDS_PER_CALL].to_pylist() for start in range(0, len(words), _WORDS_PER_CALL))

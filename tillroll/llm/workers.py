@@ -6,11 +6,10 @@ import io
 import weakref
 import zipfile
 from collections.abc import Callable, Iterator
+from functools import wraps
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,21 +18,39 @@ from tillroll.scratch import scratch_path
 from tillroll.sources.folders import Folder
 
 _PACKAGE = Path(__file__).resolve().parents[1]
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 2 * 2**20
+# Results can be several times the size of their texts, so they are sent back long before a batch is done.
+_ROWS_PER_CALL = 512
 _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
 def batch_function(spark: SparkSession, function: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
     """A column function from one that maps Arrow arrays to an array of the same length."""
-    _ship_package(spark)
-    return F.arrow_udf(function, returns)
+
+    def in_slices(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            columns = batch if isinstance(batch, tuple) else (batch,)
+            for start in range(0, len(columns[0]), _ROWS_PER_CALL):
+                yield function(*(column[start : start + _ROWS_PER_CALL] for column in columns))
+
+    _prepare(spark)
+    in_slices.__name__ = function.__name__
+    return F.arrow_udf(in_slices, returns)
 
 
 def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function of this package."""
-    _ship_package(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+
+    @wraps(function)
+    def then_release(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        release_memory()
+
+    _prepare(rows.sparkSession)
+    return rows.mapInArrow(then_release, schema)
 
 
 def each(values: pa.Array) -> Iterator:
@@ -41,11 +58,16 @@ def each(values: pa.Array) -> Iterator:
     return (value.as_py() for value in values)
 
 
-def slices_by_size(texts: pa.Array, size: int) -> Iterator[slice]:
-    """Consecutive ranges of texts, each of at most ``size`` bytes without its last text."""
-    lengths = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
-    _, starts = np.unique((np.cumsum(lengths) - lengths) // size, return_index=True)
-    return map(slice, starts.tolist(), [*starts[1:].tolist(), len(texts)])
+def release_memory() -> None:
+    """Hand Arrow's free memory back. A worker outlives its tasks, and would keep the most that any of them needed."""
+    pa.default_memory_pool().release_unused()
+
+
+def _prepare(spark: SparkSession) -> None:
+    """Unless the session has a limit of its own, keep batches of texts small. Both the JVM and Python buffer them."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    _ship_package(spark)
 
 
 def _ship_package(spark: SparkSession) -> None:
