@@ -145,12 +145,12 @@ def _unit_rows(presence: np.ndarray) -> np.ndarray:
 def _choose_landmarks(sample: DataFrame, count: int, longest_ngram: int) -> np.ndarray:
     """The presence rows of the first documents drawn, as bits."""
 
-    def presence_bits(texts: pa.Array) -> pa.Array:
-        rows = (presence_matrix([text], longest_ngram) > 0 for text in each(texts))
-        return pa.array([np.packbits(row).tobytes() for row in rows], pa.binary())
+    def presence_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = (presence_matrix([text], longest_ngram) > 0 for text in each(batch["text"]))
+            yield pa.record_batch({"bits": [np.packbits(row).tobytes() for row in rows]})
 
-    bits = batch_function(sample.sparkSession, presence_bits, "binary")
-    first = sample.orderBy("draw", "id", "text").limit(count).select(bits("text")).collect()
+    first = map_batches(sample.orderBy("draw", "id", "text").limit(count), presence_bits, "bits binary").collect()
     return np.array([np.frombuffer(row[0], np.uint8) for row in first])
 
 

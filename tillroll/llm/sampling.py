@@ -21,11 +21,11 @@ def labelled_sample(examples: DataFrame, labels: DataFrame, max_rows: int, balan
     With ``balanced``, all labels get equal shares as far as their rows last. Only the chosen examples are shuffled.
     """
     labels = labels.select("id", "label").dropna()
-    draw = F.xxhash64("id") / 2.0**64 + 0.5
-    if balanced:
-        counts = labels.groupBy("label").count().collect()
-        sizes = F.create_map(*(F.lit(value) for count in counts for value in count))
-        # This makes the draw a row's expected rank among those with its label.
-        draw = draw * sizes[F.col("label")] if counts else draw
-    chosen = labels.distinct().withColumn("draw", draw).orderBy("draw", "id", "label").limit(max_rows)
+    counts = labels.groupBy("label").count().collect()
+    rivals = F.lit(sum(count for _, count in counts))
+    if balanced and counts:
+        rivals = F.create_map(*(F.lit(value) for count in counts for value in count))[F.col("label")]
+    # The draw is a row's expected rank among its rivals, so nearly all rows can be ruled out before any is ranked.
+    drawn = labels.withColumn("draw", (F.xxhash64("id") / 2.0**64 + 0.5) * rivals)
+    chosen = drawn.where(F.col("draw") <= 2 * max_rows).distinct().orderBy("draw", "id", "label").limit(max_rows)
     return examples.join(F.broadcast(chosen), "id").distinct()
