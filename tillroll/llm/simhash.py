@@ -51,7 +51,8 @@ def near_duplicate_groups(
 
     fingerprint = batch_function(documents.sparkSession, simhash_texts, "bigint")
     hashed = documents.select(
-        as_column(id_column).alias("doc_id"), fingerprint(text_or_empty(text_column).cast("binary")).alias("fingerprint")
+        as_column(id_column).alias("doc_id"),
+        fingerprint(text_or_empty(text_column).cast("binary")).alias("fingerprint"),
     )
     hashed = stage(hashed, "simhashes")
     distinct = hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
@@ -101,7 +102,7 @@ def hamming_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     ball = [sum(1 << bit for bit in bits) for flips in range(outer + 1) for bits in combinations(range(_BITS), flips)]
     centres = _without_isolated(fingerprints, max_distance)
     # The rows are about to multiply, so they must not be merged into few tasks by their present size.
-    centres = centres.repartition(shuffle_tasks(fingerprints.sparkSession), "fingerprint")
+    centres = centres.repartition(shuffle_tasks(fingerprints.sparkSession), F.xxhash64("fingerprint"))
     variants = centres.select("fingerprint", F.explode(_bit_masks(ball)).alias("flips"))
     variants = variants.select(F.expr("fingerprint ^ flips").alias("variant"), "flips")
     origin = F.expr("variant ^ flips")
