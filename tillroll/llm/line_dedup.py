@@ -125,8 +125,8 @@ def _in_shared_buckets(probes: DataFrame) -> DataFrame:
     """The probes at whose key a segment meets another probe, staged with the number of ``members`` there."""
     buckets = probes.groupBy("key").agg(F.count("*").alias("members"), F.max("indexed").alias("has_segment"))
     shared = stage(buckets.where("members > 1 AND has_segment").drop("has_segment"), "shared-keys")
-    # Both sides are plain scans, so Spark can split the partition of a hot key.
-    return stage(probes.join(shared, "key"), "shared-probes")
+    # The shared keys grow with the corpus. Both sides are plain scans, so Spark can split the partition of a hot one.
+    return stage(probes.join(shared.hint("merge"), "key"), "shared-probes")
 
 
 def _fetch(wanted: DataFrame, texts: DataFrame) -> DataFrame:
