@@ -16,7 +16,7 @@ from tillroll.llm.quality_rules import keep_passing
 from tillroll.llm.queries import packing_plan, read_corpus_table
 from tillroll.llm.sampling import is_held_out
 from tillroll.llm.simhash import drop_near_duplicates
-from tillroll.scratch import stage
+from tillroll.scratch import scratch_path
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,9 +57,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, writing each result as Parquet to the shared folder and reading it back."""
-    docs = read_corpus_table(spark, sf_dir)
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, writing each result as Parquet under its stage's name and reading it back.
+
+    The results go to ``output_dir``, which must not hold them yet, or else to a new folder in ``spark.checkpoint.dir``.
+    """
+    docs, folder = read_corpus_table(spark, sf_dir), output_dir or scratch_path(spark, "corpus")
     for name, function in STAGES:
-        docs = stage(function(spark, docs, sf_dir), name)
+        function(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs
