@@ -20,8 +20,9 @@ from tillroll.llm.workers import each, map_batches, release_memory
 
 TOKEN_ID = np.dtype("<u4")
 
-_TEXT_BYTES_PER_STEP = 32 * 2**20
-_WORDS_PER_CALL = 256
+_TEXT_BYTES_PER_STEP = 16 * 2**20
+_REMEMBERED_WORD_BYTES = 16 * 2**20
+_WORDS_PER_CALL = 32
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -78,12 +79,17 @@ def _in_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 class _Encoder:
-    """Encodes batches of texts. If the tokenizer discards white space, each distinct word is encoded only once."""
+    """Encodes batches of texts. If the tokenizer discards white space, each distinct word is encoded only once.
+
+    The words that a process meets first, and so the frequent ones, are remembered for later batches.
+    """
 
     def __init__(self, vocabulary: str):
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._known_words = pa.array([], pa.string())
+        self._known_ids = pa.array([], pa.large_list(pa.uint32()))
         probe = " One two,\tthree's\r\n\n4  five\v(six)\f- "
         self._by_word = self._ids(probe) == [token for word in probe.split() for token in self._ids(word)]
         if self._by_word:
@@ -95,17 +101,30 @@ class _Encoder:
             yield from (np.array(self._ids(text), TOKEN_ID) for text in each(texts))
             return
         offsets, coded = [], []
-        for words in map(pc.ascii_split_whitespace, texts.chunks):
+        for words in map(pc.ascii_split_whitespace, texts.cast(pa.string()).chunks):
             offsets.append(words.offsets.to_pylist())
             coded.append(words.values.dictionary_encode())
-            release_memory()
+        release_memory()
         coded = pa.chunked_array(coded).unify_dictionaries().chunks
+        ids_of_word = self._look_up(coded[0].dictionary)
         release_memory()
-        ids_of_word = self._encode_words(coded[0].dictionary)
         for words, starts in zip(coded, offsets, strict=True):
             for first, end in pairwise(starts):
                 yield ids_of_word.take(words.indices[first:end]).values.to_numpy()
 
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of each of some distinct words, of which only the unknown ones are encoded."""
+        found = pc.index_in(self._known_words, words)
+        places = np.full(len(words), -1)
+        places[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
+        is_new = places < 0
+        places[is_new] = len(self._known_words) + np.arange(is_new.sum())
+        new_words = words.filter(is_new)
+        ids = pa.concat_arrays([self._known_ids, self._encode_words(new_words)])
+        if self._known_words.nbytes + new_words.nbytes <= _REMEMBERED_WORD_BYTES:
+            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new_words]), ids
+        return ids.take(places)
+
     def _encode_words(self, words: pa.Array) -> pa.Array:
         groups = (words[start : start + _WORDS_PER_CALL].to_pylist() for start in range(0, len(words), _WORDS_PER_CALL))
         ids = np.fromiter(chain.from_iterable(self._ids("\n".join(group) + "\n") for group in groups), TOKEN_ID)
