@@ -73,6 +73,12 @@ def test_a_group_with_a_third_of_the_rows_gets_its_own_shard_and_the_rest_stay_e
     assert hot == 300 * len(texts[0]) and len(others) == 5 and max(others) < 1.05 * min(others)
 
 
+def test_thousands_of_equal_sizes_fill_many_shards_exactly(spark, as_if_large):
+    rows = spark.range(5000).select(F.col("id").alias("doc_id"), F.col("id").cast("string").alias("text"))
+    shards = valid_shards(assign_shards(rows, F.lit(10), "text", capacity=79).collect())
+    assert list(map(len, shards)) == [*[7] * 714, 2]
+
+
 def test_odd_rows_fill_fixed_capacities_and_are_written_in_order(spark, tmp_path):
     rows = [*enumerate(ODD_TEXTS), (0, None), (None, "no id"), (None, "no id"), (50, "x" * 1_000_000)]
     assigned = assign_shards(with_clashing_columns(table(spark, rows), "Shard"), F.length("text"), "text", capacity=50)

@@ -29,12 +29,17 @@ def size_histogram(items: DataFrame) -> dict[int, int]:
     return dict(zip(counts["size"].to_pylist(), counts["count"].to_pylist(), strict=True))
 
 
-def deal(items: DataFrame, runs: DataFrame, identity: Sequence[str]) -> DataFrame:
+def deal(items: DataFrame, runs: DataFrame, identity: Sequence[str], block_items: int | None = None) -> DataFrame:
     """Give each item the columns of the run that takes it, and its ``number`` within that run.
 
     Items of one size are interchangeable, so a packing is planned on their histogram alone. A run of that plan takes
-    ``items`` items of its ``size``, after the ``taken`` ones that went to earlier runs.
+    ``items`` items of its ``size``, after the ``taken`` ones that went to earlier runs. If a size can have very many
+    runs, ``block_items`` lets each block of so many items meet only its own runs, which also spreads a hot size.
     """
-    numbered = number_within(items, "size", identity, "number").join(runs, "size")
-    in_run = numbered.withColumn("number", F.col("number") - F.col("taken"))
-    return in_run.where("number >= 0 AND number < items").drop("taken", "items")
+    numbered, keys = number_within(items, "size", identity, "number"), ["size"]
+    if block_items:
+        blocks = F.expr(f"sequence(taken DIV {block_items}, (taken + items - 1) DIV {block_items})")
+        numbered = numbered.withColumn("block", F.expr(f"number DIV {block_items}"))
+        runs, keys = runs.withColumn("block", F.explode(blocks)), ["size", "block"]
+    in_run = numbered.join(runs, keys).withColumn("number", F.col("number") - F.col("taken"))
+    return in_run.where("number >= 0 AND number < items").drop("taken", "items", "block")

@@ -23,6 +23,7 @@ from tillroll.scratch import small_frame, stage
 
 # The search for the smallest capacity stops within this share of it.
 _CAPACITY_TOLERANCE = 1e-4
+_GROUPS_PER_BLOCK = 1024
 
 
 class Run(NamedTuple):
@@ -49,7 +50,8 @@ def assign_shards(
     smallest capacity for which they suffice and so nearly equal sizes. A group above the capacity gets a shard of its
     own, and with few groups some shards stay empty. Null is a group like any other, and a size that is null or below 1
     counts as 1. Ties are dealt by hash. Repeated rows and null ids get slots of their own. All columns pass through
-    the shuffles, so plan on ids, sizes and digests if the texts are not needed.
+    the shuffles, so plan on ids, sizes and digests if the texts are not needed. Columns named like the added ones are
+    replaced, and an empty table gives an empty one.
     """
     if (capacity is None) == (shards is None) or (capacity or shards or 0) < 1:
         raise ValueError("Give either a positive capacity or a positive number of shards")
@@ -67,7 +69,8 @@ def assign_shards(
     histogram = size_histogram(groups)
     plan = best_fit_decreasing(histogram, capacity or smallest_capacity(histogram, shards))
     runs = small_frame(rows.sparkSession, plan, "size bigint, taken bigint, items bigint, shard int")
-    placed = attach(members, deal(groups, runs, ["group"]).select("group", "shard", "row_count"), ["group"])
+    dealt = deal(groups, runs, ["group"], _GROUPS_PER_BLOCK)
+    placed = attach(members, dealt.select("group", "shard", "row_count"), ["group"])
     return number_within(placed, "shard", ["id", "group"], "slot").select("row.*", "shard", "slot")
 
 
