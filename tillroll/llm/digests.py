@@ -62,6 +62,7 @@ def with_digest(documents: DataFrame, rarity: np.ndarray, text_column: str = "te
 
     Equal texts get equal digests. That of a null or empty text is empty, and a text shorter than a window is its own
     only feature, so it resembles nothing but itself. Of equally rare windows the first wins. Repeated rows stay.
+    A very long text is read block by block. A column called ``name`` is replaced, and an empty table stays empty.
     """
 
     def digest_texts(texts: pa.Array) -> pa.Array:

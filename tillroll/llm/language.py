@@ -94,6 +94,7 @@ def identify_language(documents: DataFrame, model: LanguageModel, text_column: s
 
     A text that is null or has no letter gets ``und`` and 0, as does every text if the model knows no language. Ties
     go to the language that sorts first. Repeated rows stay, and memory does not grow with a text's n-grams.
+    Columns named like the added ones are replaced, and an empty table gives an empty one.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 

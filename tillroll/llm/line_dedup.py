@@ -54,7 +54,8 @@ def drop_repeated_lines(
     Lines end at ``\\n``, are numbered from 0, and are ordered by document id and then by number. The earlier line
     counts even if it is removed itself. Blank lines always stay. Every row is returned, also one that loses all its
     lines; a null text stays null and has no lines. Null ids come first. Rows with the same id and text are one
-    document and get the same result, while other texts under the same id are ordered by their hash.
+    document and get the same result, while other texts under the same id are ordered by their hash. Lines may be of
+    any length. Columns named like the added ones are replaced, and an empty table gives an empty one.
     """
     document = F.struct(as_column(id_column).alias("id"), F.hash(as_column(text_column)).alias("version"))
     texts = documents.select(document.alias("document"), as_column(text_column).alias("text"))

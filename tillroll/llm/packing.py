@@ -36,6 +36,7 @@ def pack_sequences(
     ``pieces`` has a ``length`` from 1 to ``max_tokens``, as ``token_pieces`` gives it; any other raises ``ValueError``.
     Pieces of equal length are dealt out by the hash of their ``identity``, which may be null or repeat: every row gets
     a place of its own. Other columns pass through two shuffles, so leave out the ids if you only need the plan.
+    Columns named like the added ones are replaced, and an empty table gives an empty one.
     """
     carried = F.struct(*map(as_column, columns_except(pieces, ["sequence_id", "offset"])))
     items = pieces.select(

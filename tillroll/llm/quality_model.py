@@ -107,7 +107,8 @@ def score_quality(
     """Add ``score``, the probability of label 1, from the whole text and without a shuffle.
 
     ``metadata`` names the same columns as in training. A null text counts as empty and gets a score too, and null
-    metadata is a value of its own. Repeated rows stay and score the same.
+    metadata is a value of its own. Repeated rows stay and score the same. The features of a text of any length are
+    bounded by the buckets. A column named ``score`` is replaced, and an empty table gives an empty one.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 

@@ -154,7 +154,8 @@ def screen(
 
     At most ``sample_rows`` texts decide the order of the rules; every whole text is then judged, without a shuffle.
     Null counts as the empty text, a value exactly on a limit passes, and repeated rows stay. ``kept`` is repeatable,
-    but a text that fails several rules may name another of them in the next run, since costs are measured.
+    but a text that fails several rules may name another of them in the next run, since costs are measured. Columns
+    named like the added ones are replaced, and an empty table gives an empty one.
     """
     cascade = order_rules(estimate_rules(documents, rules, sample_rows, text_column))
     failed = first_failed(cascade, text_or_empty(text_column))

@@ -36,7 +36,8 @@ def encode_pieces(
 
     Texts over ``chunk_characters`` go through the scan. A shorter one is a single chunk with known borders, and is
     encoded in place. Null gives null and an empty text no ids. Repeated rows stay, and no id column is needed. If
-    segmentations tie under a unigram model, a giant text may get another of them than the library would choose.
+    segmentations tie under a unigram model, a giant text may get another of them than the library would choose. A
+    column named ``ids`` is replaced, the others pass through, and an empty table gives an empty one.
     """
     model = _share(documents, model_path)
     if chunk_characters < load_piece_model(model.value).longest_piece:

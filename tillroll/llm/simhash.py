@@ -44,6 +44,7 @@ def near_duplicate_groups(
     Fingerprints link if at most ``max_distance`` bits differ, and the component is the smallest id that links lead
     to. Null and blank texts have the fingerprint 0, which links like any other. Repeated rows stay. Null ids name no
     component, so one that has no other id is null. Equal fingerprints are searched once, however many share them.
+    Texts of any length are hashed whole, other columns are ignored, and an empty table gives an empty one.
     """
 
     def simhash_texts(texts: pa.Array) -> pa.Array:

@@ -59,7 +59,8 @@ def write_warc(
     Of pages with equal payloads of at least ``min_revisit_bytes``, the largest id gets the response, ties going to the
     largest URL, and the others get revisit records. Null HTML is an empty payload, a null URL is ``about:blank``, and a
     null id is the smallest. Repeated rows give records with the same ids, which ``assemble_captures`` reads as one.
-    Spark commits the files, so a retried task leaves no extra records. Each record is a gzip member of its own.
+    Spark commits the files, so a retried task leaves no extra records. Each record is a gzip member of its own,
+    however long its page. Other columns are ignored, and an empty table gives an archive without records.
     """
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = text_or_empty(html_column).cast("binary")
