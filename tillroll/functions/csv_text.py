@@ -8,6 +8,8 @@ All quantifiers are possessive, so a match takes linear time and no stack, howev
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType
@@ -44,6 +46,11 @@ def field_value(field: Column, data_type: DataType = StringType()) -> Column:
     return read_as(field, data_type)
 
 
+def is_header(record: Column, columns: Sequence[str]) -> Column:
+    """True if the record names exactly these columns, quoted or not. Most records fail before they are split."""
+    return record.contains(columns[0]) & csv_fields(record).eqNullSafe(F.lit(list(columns)))
+
+
 def has_marker(fields: Column) -> Column:
     """True if any field is a missing-value marker."""
     return F.arrays_overlap(fields, F.lit(list(MISSING_MARKERS)))

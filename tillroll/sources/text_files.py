@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from tillroll.functions.csv_text import is_header
+from tillroll.scratch import stage
+
 # A stray quote swallows the rest of its file. It is reported at this length, before a task runs out of memory.
 LONGEST_RECORD_BYTES = 32 * 2**20
 
@@ -16,9 +21,15 @@ def raw_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFram
     return lines.selectExpr("_metadata.file_path AS file", "_metadata.file_block_start AS split", "value AS text")
 
 
+def line_of_text() -> Column:
+    """A raw line without the carriage return of a CRLF."""
+    text = F.col("text")
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+
+
 def filled_lines(raw: DataFrame) -> DataFrame:
     """The ``raw_lines`` that are not empty, each as a ``line``. Only LF and CRLF end a line."""
-    return raw.where(~F.col("text").isin("", "\r")).withColumn("line", _without_return("text")).drop("text", "split")
+    return raw.where(~F.col("text").isin("", "\r")).withColumn("line", line_of_text()).drop("text", "split")
 
 
 def with_place(raw: DataFrame) -> DataFrame:
@@ -26,11 +37,12 @@ def with_place(raw: DataFrame) -> DataFrame:
     return raw.withColumn("place", F.monotonically_increasing_id())
 
 
-def first_lines(placed: DataFrame) -> DataFrame:
-    """The first ``line`` of each file, even if it is empty, and its ``place``."""
-    first = F.min(F.struct("place", "text")).alias("first")
-    files = placed.where(F.col("split") == 0).groupBy("file").agg(first)
-    return files.select("file", "first.place", _without_return("first.text").alias("line"))
+def files_without_header(placed: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each ``file`` whose first line, even an empty one, is not this header, and the ``first_place`` of that line."""
+    header_place = F.min(F.when(is_header(line_of_text(), columns), F.col("place")))
+    files = placed.where(F.col("split") == 0).groupBy("file")
+    found = files.agg(F.min("place").alias("first_place"), F.min("place").eqNullSafe(header_place).alias("is_headed"))
+    return found.where("NOT is_headed").drop("is_headed")
 
 
 def multiline_records(raw: DataFrame) -> DataFrame:
@@ -50,7 +62,7 @@ def multiline_records(raw: DataFrame) -> DataFrame:
     seen = F.col("carried") + F.sum("quotes").over(in_split)
     lines = lines.withColumns({"opens": (seen - F.col("quotes")) % 2 == 0, "closes": seen % 2 == 0})
     lines = lines.withColumn("record", F.count_if("opens").over(in_split))
-    fragments = _joined(lines.groupBy("file", "split", "record"))
+    fragments = stage(_joined(lines.groupBy("file", "split", "record")), "fragments")
 
     is_whole = F.col("opens") & F.col("closes")
     on_borders = fragments.where(~is_whole).withColumn("place", F.struct("split", "record"))
@@ -69,8 +81,3 @@ def _joined(pieces: GroupedData) -> DataFrame:
         F.element_at(in_order["opens"], 1).alias("opens"),
         F.element_at(in_order["closes"], -1).alias("closes"),
     )
-
-
-def _without_return(name: str) -> Column:
-    text = F.col(name)
-    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillroll.functions.csv_text import csv_fields
+from tillroll.functions.csv_text import is_header
 from tillroll.schema import PURCHASE_COLUMNS, PURCHASE_SCHEMA
 from tillroll.scratch import checkpoint, small_frame, stage
 from tillroll.sources.inbox import accepted_records, check_lines, rejected_lines
-from tillroll.sources.text_files import filled_lines, first_lines, raw_lines, with_place
+from tillroll.sources.text_files import files_without_header, filled_lines, line_of_text, raw_lines, with_place
 from tillroll.streaming.job import StreamingJob, file_source_options, load_name
 
 _log = logging.getLogger(__name__)
@@ -48,13 +48,12 @@ class InboxIngest(StreamingJob):
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         load, lines = load_name(batch_no), with_place(batch)
-        is_header = csv_fields(F.col("line")).eqNullSafe(F.lit(list(PURCHASE_COLUMNS)))
-        odd = first_lines(lines).where(~is_header)
+        odd = files_without_header(lines, PURCHASE_COLUMNS)
         # A proper header is no usable line anyway, so only the other first lines have to be taken out.
         checked = check_lines(filled_lines(batch), self.schema) if odd.isEmpty() else self._check_odd(lines, odd, load)
         if self.keep_rejected:
             checked = checkpoint(checked)
-            self.quarantine.append(rejected_lines(checked).where(~is_header), load)
+            self.quarantine.append(rejected_lines(checked).where(~is_header(F.col("line"), PURCHASE_COLUMNS)), load)
         self.landing.append(accepted_records(checked), load)
 
     def read(self) -> DataFrame:
@@ -63,10 +62,10 @@ class InboxIngest(StreamingJob):
 
     def _check_odd(self, lines: DataFrame, odd: DataFrame, load: str) -> DataFrame:
         odd = stage(odd, "odd-headers")
-        self.odd_headers.append(odd.drop("place"), load)
+        marked, is_first = lines.join(odd, "file", "left"), F.col("place").eqNullSafe(F.col("first_place"))
+        self.odd_headers.append(marked.where(is_first).select("file", line_of_text().alias("line")), load)
         _log.warning("%d files lack the expected header; see %s", odd.count(), self.odd_headers.path)
-        marked = filled_lines(lines).join(odd.select("file", F.col("place").alias("odd_place")), "file", "left")
-        checked = check_lines(marked.where(~F.col("place").eqNullSafe(F.col("odd_place"))), self.schema)
-        is_refused = F.col("odd_place").isNotNull() & F.lit(self.require_header)
+        checked = check_lines(filled_lines(marked.where(~is_first)), self.schema)
+        is_refused = F.col("first_place").isNotNull() & F.lit(self.require_header)
         reason = F.when(is_refused, "bad_header").otherwise(F.col("reason"))
-        return checked.withColumn("reason", reason).drop("place", "odd_place")
+        return checked.withColumn("reason", reason).drop("place", "first_place")
