@@ -61,7 +61,7 @@ def test_likeness_follows_the_share_of_common_text(rarity, words):
 
 def test_odd_rows_get_digests_that_tell_them_apart(spark, rarity):
     documents = with_clashing_columns(numbered(spark, [*ODD_TEXTS, *ODD_TEXTS, "z" * 100_000]), "Digest")
-    digested = digests.with_digest(documents, rarity)
+    digested = digests.with_digests(documents, rarity)
     with_itself = digests.digest_likeness(spark, "digest", "digest")
     with_null = digests.digest_likeness(spark, "digest", F.lit(None).cast("binary"))
     rows = digested.select("text", "digest", with_itself, with_null).collect()
@@ -73,4 +73,4 @@ def test_odd_rows_get_digests_that_tell_them_apart(spark, rarity):
 def test_an_empty_corpus_ranks_high_entropy_first(spark):
     empty = numbered(spark, [])
     rarity = digests.measure_rarity(empty)
-    assert rarity.tolist() == list(range(1000, -1, -1)) and digests.with_digest(empty, rarity).collect() == []
+    assert rarity.tolist() == list(range(1000, -1, -1)) and digests.with_digests(empty, rarity).collect() == []

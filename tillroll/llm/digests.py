@@ -57,19 +57,21 @@ def measure_rarity(documents: DataFrame, text_column: str = "text") -> np.ndarra
     return np.argsort(order).astype(np.int32)
 
 
-def with_digest(documents: DataFrame, rarity: np.ndarray, text_column: str = "text", name: str = "digest") -> DataFrame:
+def with_digests(documents: DataFrame, rarity: np.ndarray, **text_columns: str) -> DataFrame:
     """Add the digest of each whole text, a binary of about 3% of its size and at least one filter, without a shuffle.
 
-    Equal texts get equal digests. That of a null or empty text is empty, and a text shorter than a window is its own
-    only feature, so it resembles nothing but itself. Of equally rare windows the first wins. Repeated rows stay.
-    A very long text is read block by block. A column called ``name`` is replaced, and an empty table stays empty.
+    Each keyword names a new column and its text column; the default is ``digest="text"``. Equal texts get equal
+    digests. That of a null or empty text is empty, a text shorter than a window is its own only feature, and a very
+    long one is read block by block. Of equally rare windows the first wins. Repeated rows stay, columns named like the
+    added ones are replaced, and an empty table gives an empty one.
     """
 
     def digest_texts(texts: pa.Array) -> pa.Array:
         return pa.array([digest(text, rarity) for text in each(texts)], pa.binary())
 
+    wanted = text_columns or {"digest": "text"}
     digest_of = batch_function(documents.sparkSession, digest_texts, "binary")
-    return with_fields(documents, F.struct(digest_of(_as_bytes(text_column)).alias("digest")), [name])
+    return with_fields(documents, F.struct(*(digest_of(_as_bytes(text)) for text in wanted.values())), list(wanted))
 
 
 def digest_likeness(spark: SparkSession, one: ColumnOrName, other: ColumnOrName) -> Column:
