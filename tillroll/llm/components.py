@@ -24,12 +24,15 @@ def connected_components(edges: DataFrame, edges_per_task: int = 1_000_000) -> D
     edges = edges.toDF("node", "parent")
     while True:
         edges = stage(edges, "edges")
-        spread = edges.repartition(edges.count() // edges_per_task + 1, "node")
-        stars = stage(map_batches(spread, _contract, "node bigint, parent bigint").distinct(), "stars")
-        unsettled = stage(_unsettled_nodes(stars), "unsettled")
+        # The graph is usually tiny next to the corpus, so it is spread by its own size rather than the session's.
+        tasks = edges.count() // edges_per_task + 1
+        stars = map_batches(edges.repartition(tasks, "node"), _contract, "node bigint, parent bigint")
+        stars = stage(stars.distinct().coalesce(tasks), "stars")
+        unsettled = stage(_unsettled_nodes(stars).coalesce(tasks), "unsettled")
         if unsettled.isEmpty():
             return stars.toDF("node", "root")
-        edges = attach(stars, unsettled, ["parent"], "left").selectExpr("node", "coalesce(above, parent) AS parent")
+        skipping = attach(stars, unsettled, ["parent"], "left").coalesce(tasks)
+        edges = skipping.select("node", F.coalesce("above", "parent").alias("parent"))
 
 
 def _unsettled_nodes(stars: DataFrame) -> DataFrame:
