@@ -32,5 +32,12 @@ def scans_of(table: str, query: Callable, spark: SparkSession, data_dir: str) ->
     return sum(len(re.findall(rf"FileScan .*/{table}\.parquet", plan)) for plan in plans)
 
 
+def rows_scanned(collected: DataFrame) -> int:
+    """How many rows the file scans in the last stage of a collected result have read."""
+    leaves = collected._jdf.queryExecution().executedPlan().executedPlan().plan().collectLeaves()
+    scans = (leaves.apply(index) for index in range(leaves.size()))
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans if "Scan parquet" in scan.nodeName())
+
+
 def _plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]

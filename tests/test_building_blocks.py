@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.datasets import at, line, purchases
+from tests.explaining import rows_scanned
 from tillroll.operators import baskets as basket_pairs
 from tillroll.operators.baskets import items_bought_together
 from tillroll.operators.differences import rows_not_stored
@@ -106,6 +107,21 @@ def test_rows_with_keys_neither_repeats_rows_nor_minds_an_empty_batch(spark):
     assert_same_rows(rows_with_keys(stored, batch.limit(0), "id"), [])
 
 
+def test_rows_with_keys_finds_more_scattered_keys_than_it_has_ranges(spark):
+    wanted = [-(2**63), *(n**7 for n in range(-150, 150)), 2**63 - 1]
+    stored = spark.createDataFrame(zip([*wanted, 5, None]), "id bigint")
+    batch = spark.createDataFrame(zip([*wanted, 6, None]), "id bigint")
+    assert sorted(row.id for row in rows_with_keys(stored, batch, "id").collect()) == wanted
+
+
+def test_a_few_old_keys_among_new_ones_do_not_make_the_table_be_read(spark, tmp_path):
+    path, wanted = str(tmp_path / "stored"), [*range(0, 900_000, 90_000), *range(999_500, 1_000_000)]
+    spark.range(1_000_000, numPartitions=2).write.option("parquet.page.row.count.limit", 1000).parquet(path)
+    found = rows_with_keys(spark.read.parquet(path), spark.createDataFrame(zip(wanted), "id bigint"), "id")
+    assert sorted(row.id for row in found.collect()) == wanted
+    assert len(wanted) <= rows_scanned(found) < 15_000
+
+
 def test_fan_out_shares_one_large_count_between_tasks(spark):
     counts = {"none": 0, "one": 1, "bundle": 10_000, "many": 160_001}
     spread = fan_out(small_frame(spark, counts.items(), "name string, n bigint"), F.col("n"), "copy")

@@ -5,12 +5,16 @@ The smaller side is measured first, and broadcast only if it fits ``spark.sql.au
 
 from __future__ import annotations
 
+import operator
 import re
 from collections.abc import Sequence
+from functools import reduce
+from heapq import nlargest
+from itertools import batched, chain, pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegralType, MapType, StringType, StructType
 
 from tillroll.functions.columns import as_column
 from tillroll.scratch import checkpoint
@@ -19,6 +23,9 @@ from tillroll.session import shuffle_tasks
 _BYTE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
 # Pieces fall on tasks by their hash, so they have to be small for the tasks to come out even.
 _PIECES_PER_TASK = 32
+# Gaps between a batch's keys are looked for on a grid of so many cells, and cut its range into at most so many parts.
+_KEY_CELLS = 4096
+_KEY_RANGES = 64
 
 
 def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -39,16 +46,28 @@ def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "i
 
 
 def rows_with_keys(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The stored rows whose key occurs in ``batch``, which is read twice.
+    """The stored rows whose key occurs in ``batch``, which is read several times.
 
-    Files outside the batch's key range are skipped, and a small batch finds its rows without shuffling the table.
+    Parquet skips the files and pages outside the batch's key range. For whole numbers it also skips the widest gaps
+    inside it, so a few old keys among new ones cost a page each. A small batch needs no shuffle of the table.
     """
     keys = batch.select(key).distinct()
     [(size, lowest, highest)] = batch.agg(_bytes_of(keys.schema), F.min(key), F.max(key)).collect()
     if _fits_broadcast(stored.sparkSession, size):
         keys = F.broadcast(keys)
-    found = stored.where(F.col(key).between(lowest, highest)).join(keys, key, "left_semi")
-    return found.select(*map(as_column, stored.columns))
+    has_gaps = isinstance(keys.schema[0].dataType, IntegralType) and lowest != highest
+    ranges = _key_ranges(batch, key, lowest, highest) if has_gaps else [(lowest, highest)]
+    in_range = reduce(operator.or_, (F.col(key).between(*ends) for ends in ranges))
+    return stored.where(in_range).join(keys, key, "left_semi").select(*map(as_column, stored.columns))
+
+
+def _key_ranges(batch: DataFrame, key: str, lowest: int, highest: int) -> list[tuple[int, int]]:
+    """A few ranges that together hold all the keys, and leave out the widest gaps between them."""
+    cell = F.call_function("div", F.col(key), F.lit((highest - lowest) // _KEY_CELLS + 1))
+    cells = sorted(batch.dropna(subset=[key]).groupBy(cell).agg(F.min(key), F.max(key)).collect())
+    gaps = ((end, start) for (_, _, end), (_, start, _) in pairwise(cells) if start > end + 1)
+    widest = sorted(nlargest(_KEY_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    return list(batched([lowest, *chain.from_iterable(widest), highest], 2))
 
 
 def _salted_join(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str, row_count: int) -> DataFrame:
