@@ -49,7 +49,6 @@ RESULTS = {
         (LiveSegments, "spend"),
         (LiveSegments, "segments"),
         (LiveRetention, "report"),
-        (LiveRetention, "activity"),
         (DistinctVersions, "versions"),
         (OutlierAlerts, "passed"),
     ],
@@ -107,10 +106,9 @@ def test_a_late_purchase_moves_its_user_and_leaves_no_trace_in_the_old_cohort(sp
     assert_same_rows(other_cohorts, [(date(2023, 12, 1), period, 1, 1, 100.0) for period in (0, 2)])
 
 
-@pytest.mark.parametrize("kind", [LiveDailySales, LiveRetention])
-def test_the_cost_of_a_micro_batch_does_not_grow_with_the_stored_table(spark, tmp_path, configure, kind):
+def test_the_cost_of_a_micro_batch_does_not_grow_with_the_stored_table(spark, tmp_path, configure):
     configure("spark.sql.shuffle.partitions", 2)
-    job, reads = kind(spark, tmp_path / "job", span=500, buckets=1000), []
+    job, reads = LiveDailySales(spark, tmp_path / "job", span=500, buckets=1000), []
     job.load_history(purchases(spark, SHOP))
     rows_with_keys = divided.rows_with_keys
 
@@ -130,13 +128,43 @@ def test_the_cost_of_a_micro_batch_does_not_grow_with_the_stored_table(spark, tm
             store(number, [*oldest, *newest], f"{2000 + number}-01-01")
     assert len(reads) == 20 and all(rows < 1_200 and files <= 14 for rows, files in reads)
 
-    stored = open_table(spark, f"{job.folder.path}/{'records' if kind is LiveDailySales else 'activity'}")
+    stored = open_table(spark, f"{job.folder.path}/records")
     assert max(Counter(Path(name).parent.name for name in stored.read().inputFiles()).values()) <= 8
-    if kind is LiveDailySales:
-        assert [row.record_count for row in sorted(job.report.read().collect())] == [9_995, *[100] * 19, 105]
-    else:
-        first_cohort = job.report.read().where("year(cohort) = 2000")
-        assert [row.retained_users for row in sorted(first_cohort.collect())] == [10_000, *[5] * 20]
+    assert [row.record_count for row in sorted(job.report.read().collect())] == [9_995, *[100] * 19, 105]
+
+
+def test_a_micro_batch_touches_only_its_own_users_however_scattered_they_are(spark, tmp_path, configure):
+    configure("spark.sql.shuffle.partitions", 2)
+    job, feed = LiveRetention(spark, tmp_path / "job"), tmp_path / "feed"
+    first = [delivery(n, "2000-01-01", user=n + 10, when="2000-01-01") for n in range(10_000)]
+    job.load_history(deliveries(spark, first).drop("record_id", "arrived_at").unionByName(purchases(spark, SHOP * 500)))
+    feed.mkdir()
+    for number in range(1, 21):
+        scattered, newest = range(number, 10_000, 2_000), range(9_900 + 100 * number, 10_000 + 100 * number)
+        rows = [delivery(n, "2024-03-01", user=n + 10, when=f"{2000 + number}-01-01") for n in [*scattered, *newest]]
+        pq.write_table(deliveries(spark, rows).toArrow(), feed / f"{number}.parquet")
+
+    query = job.start(parquet_stream(spark, feed, files_per_batch=1))
+    query.awaitTermination()
+    later = query.recentProgress[1:]
+    assert [batch.numInputRows for batch in later] == [105] * 19
+    assert {state.numRowsUpdated for batch in later for state in batch.stateOperators} == {105}
+    first_cohort = job.report.read().where("year(cohort) = 2000")
+    assert [row.retained_users for row in sorted(first_cohort.collect())] == [10_000, *[5] * 20]
+
+
+def test_a_busy_user_counts_once_a_month_and_stops_adding_state(spark, tmp_path, configure):
+    configure("spark.sql.shuffle.partitions", 2)
+    job, feed = LiveRetention(spark, tmp_path / "job"), tmp_path / "feed"
+    job.load_history(purchases(spark, SHOP))
+    feed.mkdir()
+    for day in (1, 2, 3):
+        rows = [delivery(n, "2025-06-01", user=99, when=f"2025-05-0{day} 12:{n:02d}") for n in range(60)]
+        pq.write_table(deliveries(spark, rows).toArrow(), feed / f"{day}.parquet")
+    query = job.start(parquet_stream(spark, feed, files_per_batch=1))
+    query.awaitTermination()
+    assert {state.numRowsUpdated for batch in query.recentProgress[1:] for state in batch.stateOperators} == {0}
+    assert job.report.read().where("year(cohort) = 2025").collect() == [(date(2025, 5, 1), 0, 1, 1, 100.0)]
 
 
 @pytest.mark.parametrize("require_header", [False, True])

@@ -53,10 +53,13 @@ class ParquetTable(LoadedTable):
 
     def read(self) -> DataFrame:
         """The rows of the last full replacement and of the loads after it."""
+        return self.spark.read.schema(self._schema()).parquet(*self.folders())
+
+    def folders(self) -> list[str]:
+        """The paths of the loads that ``read`` covers."""
         loads = self._loads()
         replaced_at = max((known.number for known in loads if known.kind == "replace"), default=0)
-        folders = [self._folder / known.folder for known in loads if known.number >= replaced_at]
-        return self.spark.read.schema(self._schema()).parquet(*folders)
+        return [self._folder / known.folder for known in loads if known.number >= replaced_at]
 
     def _write(self, rows: DataFrame, kind: str, load: str | None, before_commit: BeforeCommit | None) -> bool:
         if self.has_load(load):

@@ -99,6 +99,11 @@ def load_name(batch_no: int) -> str:
 
 
 def append_stateful(table: ParquetTable, batch: DataFrame, batch_no: int) -> None:
-    """Append a micro-batch of a stream with state. Even one that is stored already has to run, to rebuild the state."""
+    """Append a micro-batch of a stream with state."""
     if not table.append(batch, load_name(batch_no)):
-        batch.write.format("noop").mode("append").save()
+        rebuild_state(batch)
+
+
+def rebuild_state(batch: DataFrame) -> None:
+    """Run a replayed micro-batch whose result is stored already, since Spark needs the state that it leaves."""
+    batch.write.format("noop").mode("append").save()

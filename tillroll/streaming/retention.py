@@ -2,63 +2,70 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.periods import periods_between
+from tillroll.functions.periods import period_start, periods_between
 from tillroll.operators.cleansing import screen
 from tillroll.operators.cohorts import retention, user_periods, with_retention_rate
-from tillroll.scratch import checkpoint
-from tillroll.streaming.job import ScreenedJob, load_name
+from tillroll.session import shuffle_tasks
+from tillroll.streaming.job import ScreenedJob, load_name, parquet_stream, rebuild_state
 
 
 class LiveRetention(ScreenedJob):
-    """Keeps the retention table in ``report``, from a stored list of the months in which each user was active.
+    """Keeps the retention table in ``report``, and the months in which each user was active in Spark's state store.
 
-    A micro-batch reads only the buckets of its own users, which ``layout`` sizes as in ``BucketedTable``. It takes
-    their months out of the cohort they were in and adds them, with the new ones, to the cohort they are in now, which
-    a late purchase can make an earlier one.
+    A micro-batch looks up only its own users, however their ids are scattered. It takes their months out of the cohort
+    they were in and adds them, with the new ones, to the cohort they are in now, which a late purchase can make an
+    earlier one. The months of the history enter the state with the first micro-batch.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, **layout: int):
+    output_mode = "update"
+
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.report = self.folder.table("report")
-        self._activity = self.folder.bucketed_table("activity", "user_id", **layout)
+        self._history = self.folder.table("history")
 
     def start_from(self, cleansed: DataFrame) -> None:
-        self._activity.replace(user_periods(cleansed))
-        self.report.replace(retention(self._activity.read()))
+        self._history.replace(user_periods(cleansed))
+        self.report.replace(retention(self._history.read()))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return screen(stream, self.bounds).select("user_id", "transaction_date")
+        """Each user's active months ``before`` and ``after`` the micro-batch.
 
-    def store(self, batch: DataFrame, batch_no: int) -> None:
-        delivered = checkpoint(user_periods(batch))
-        known = self._activity.rows_with_keys(delivered)
-        months = checkpoint(
-            known.withColumn("is_known", F.lit(True))
-            .unionByName(delivered.withColumn("is_known", F.lit(False)))
-            .groupBy("user_id", "active_in")
-            .agg(F.bool_or("is_known").alias("is_known"))
+        On a stream, the current time is that of the micro-batch, also in a replay, so it tells which visits are new.
+        The salt spreads a busy user over all tasks, and bounds the visits that are kept of one month.
+        """
+        month = period_start("transaction_date", "M").alias("active_in")
+        salt = F.pmod(F.hash("transaction_date"), F.lit(shuffle_tasks(self.spark))).alias("salt")
+        delivered = screen(stream, self.bounds).select("user_id", month, salt).dropDuplicates().drop("salt")
+        [history_folder] = self._history.folders()
+        history = parquet_stream(self.spark, history_folder, self._history.read().schema)
+        visits = delivered.withColumn("seen_at", F.current_timestamp()).unionByName(history, allowMissingColumns=True)
+
+        users = visits.groupBy("user_id").agg(F.collect_set(F.struct("active_in", "seen_at")).alias("visits"))
+        earlier = F.filter("visits", lambda visit: ~visit["seen_at"].eqNullSafe(F.current_timestamp()))
+        return users.select(
+            F.array_distinct(earlier["active_in"]).alias("before"), F.array_distinct("visits.active_in").alias("after")
         )
-        counts = self.report.read().select("cohort", "period", "retained_users").unionByName(_count_changes(months))
+
+    def store(self, batch: DataFrame, batch_no: int) -> None:
+        changed = batch.where(F.size("after") > F.size("before"))
+        changes = changed.select(F.inline(F.concat(_cells("after", 1), _cells("before", -1))))
+        counts = self.report.read().select("cohort", "period", "retained_users").unionByName(changes)
         retained = counts.groupBy("cohort", "period").agg(F.sum("retained_users").alias("retained_users"))
-        # The report goes first: it is computed from which months are new, and once stored they no longer are.
-        self.report.replace(with_retention_rate(retained.where(F.col("retained_users") > 0)), load_name(batch_no))
-        self._activity.append(months.where(~F.col("is_known")).drop("is_known"), load_name(batch_no))
-        self._activity.fold()
+        report = with_retention_rate(retained.where(F.col("retained_users") > 0))
+        if not self.report.replace(report, load_name(batch_no)):
+            rebuild_state(batch)
 
 
-def _count_changes(months: DataFrame) -> DataFrame:
-    user = Window.partitionBy("user_id")
-    old_cohort = F.min(F.when(F.col("is_known"), F.col("active_in"))).over(user)
-    in_cohorts = months.withColumns(
-        {"new_cohort": F.min("active_in").over(user), "old_cohort": F.when(F.col("is_known"), old_cohort)}
-    )
-    changes = in_cohorts.select(F.inline(F.array(_cell("new_cohort", 1), _cell("old_cohort", -1))))
-    return changes.where(F.col("cohort").isNotNull())
+def _cells(months: str, change: int) -> Column:
+    """The cells of the retention table in which a user with these months counts."""
 
+    def cell(month: Column) -> Column:
+        cohort = F.array_min(months)
+        period = periods_between(cohort, month, "M")
+        return F.struct(cohort.alias("cohort"), period.alias("period"), F.lit(change).alias("retained_users"))
 
-def _cell(cohort: str, change: int) -> Column:
-    period = periods_between(cohort, "active_in", "M")
-    return F.struct(F.col(cohort).alias("cohort"), period.alias("period"), F.lit(change).alias("retained_users"))
+    return F.transform(months, cell)
