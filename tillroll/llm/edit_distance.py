@@ -63,7 +63,6 @@ def bigram_parity(text: Column) -> Column:
     """A word in which each pair of adjacent characters flips one bit, for ``may_be_within``."""
 
     def parity(codes: Column) -> Column:
-        bits = F.transform(codes, lambda code, index: F.hash(code, F.get(codes, index + 1)))
         places = F.transform(codes, lambda code, index: F.hash(code, F.get(codes, index + 1)))
         return F.aggregate(places, _word(0), _flip)
 
