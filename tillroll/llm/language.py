@@ -43,12 +43,16 @@ class LanguageModel:
     longest_ngram: int
 
     def predict(self, texts: Sequence[str]) -> Iterator[tuple[str, float]]:
-        """Each text's best language, and that language's share of all positive regression outputs."""
-        outputs = presence_matrix(texts, self.longest_ngram) @ self.weights
+        """Each text's best language, and that language's share of all positive regression outputs.
+
+        The outputs add up to about 1 for a text like those learned. What they lack counts for an unknown language.
+        """
+        presence = presence_matrix(texts, self.longest_ngram)
+        outputs = presence @ self.weights / np.sqrt(presence.sum(axis=1, keepdims=True).clip(min=1))
         for text, output in zip(texts, outputs.astype(np.float64), strict=True):
             if self.languages and any(map(str.isalpha, text)):
                 votes = output.clip(min=0)
-                yield self.languages[output.argmax()], round(votes.max() / votes.sum(), 4) if votes.any() else 0.0
+                yield self.languages[output.argmax()], round(votes.max() / max(votes.sum(), 1), 4)
             else:
                 yield UNDETERMINED, 0.0
 
@@ -110,12 +114,13 @@ def keep_languages(
     documents: DataFrame,
     model: LanguageModel,
     languages: Iterable[str] | None = None,
-    min_score: float = 0.4,
+    min_score: float = 1 / 3,
     text_column: str = "text",
 ) -> DataFrame:
     """The unchanged documents that are identified as one of ``languages``, by default any that the model knows.
 
-    A model that knows no language cannot tell them apart, and rejects only null texts and those without a letter.
+    Texts that resemble no learned language, such as those in another script, fall below ``min_score``. A model that
+    knows no language cannot tell them apart, and rejects only null texts and those without a letter.
     """
     if not model.languages:
         return documents.where(as_column(text_column).rlike(LETTER))

@@ -14,11 +14,12 @@ def is_held_out(doc_id: ColumnOrName = "doc_id", folds: int = 5) -> Column:
 
 
 def labelled_sample(examples: DataFrame, labels: DataFrame, max_rows: int, balanced: bool = False) -> DataFrame:
-    """The examples of at most ``max_rows`` labelled ids, with their ``label`` and the ``draw`` that chose them.
+    """At most ``max_rows`` labelled examples, with their ``label`` and the ``draw`` that chose them.
 
     Both tables have an ``id``, and ``labels`` a ``label`` with few distinct values; rows that lack either are not
-    used, and repeated rows count once. Ids are drawn by their hash, so the sample does not depend on partitioning.
-    With ``balanced``, all labels get equal shares as far as their rows last. Only the chosen examples are shuffled.
+    used. Of the examples that share an id, the first in order stands for all. Ids are drawn by their hash, so the
+    sample does not depend on partitioning. With ``balanced``, all labels get equal shares as far as their rows last.
+    Only the chosen examples are shuffled.
     """
     labels = labels.select("id", "label").dropna()
     counts = labels.groupBy("label").count().collect()
@@ -28,4 +29,6 @@ def labelled_sample(examples: DataFrame, labels: DataFrame, max_rows: int, balan
     # The draw is a row's expected rank among its rivals, so nearly all rows can be ruled out before any is ranked.
     drawn = labels.withColumn("draw", (F.xxhash64("id") / 2.0**64 + 0.5) * rivals)
     chosen = drawn.where(F.col("draw") <= 2 * max_rows).distinct().orderBy("draw", "id", "label").limit(max_rows)
-    return examples.join(F.broadcast(chosen), "id").distinct()
+    found = examples.select("id", F.struct("*").alias("example")).join(F.broadcast(chosen), "id")
+    first = found.groupBy("id", "label", "draw").agg(F.min("example").alias("example"))
+    return first.select("example.*", "label", "draw")
