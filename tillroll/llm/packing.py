@@ -53,6 +53,19 @@ def pack_sequences(
     )
 
 
+def follow_plan(pieces: DataFrame, plan: DataFrame) -> DataFrame:
+    """The rows of a ``plan`` that was made without the ids, each with the ``ids`` of its piece, in one shuffle.
+
+    Both tables have each ``doc_id`` and ``piece`` once; a null id is one like any other. The job fails if a piece is
+    on one side only or does not match the plan's ``ids_crc32``, as happens after a change of texts or vocabulary.
+    """
+    key = F.struct("doc_id", "piece").alias("key")
+    both = plan.select(key, F.struct("*").alias("planned")).join(pieces.select(key, "ids"), "key", "full")
+    mismatch = F.raise_error(F.concat(F.lit("The plan does not fit document and piece "), F.col("key").cast("string")))
+    fits = F.when(F.crc32("ids") == F.col("planned.ids_crc32"), True).otherwise(mismatch)
+    return both.where(fits).select("planned.*", "ids")
+
+
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per ``sequence_id``: its ``ids`` joined, and the ``doc_ids`` and ``offsets`` of its pieces, in order."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
