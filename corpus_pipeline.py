@@ -6,17 +6,26 @@ the columns that they were given, extra ones included. An empty table passes thr
 
 from __future__ import annotations
 
+import argparse
+import uuid
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.expressions import has_word
 from tillroll.llm.language import fit_language_model, keep_languages
 from tillroll.llm.line_dedup import drop_repeated_lines
+from tillroll.llm.packing import assemble_sequences, follow_plan
 from tillroll.llm.quality_rules import keep_passing
-from tillroll.llm.queries import packing_plan, read_corpus_table
+from tillroll.llm.queries import PACKING_VOCABULARY, packing_plan, read_corpus_table
 from tillroll.llm.sampling import is_held_out
 from tillroll.llm.simhash import drop_near_duplicates
+from tillroll.llm.tokens import token_pieces, tokenizer_file
 from tillroll.scratch import scratch_path
+from tillroll.session import build_session
+from tillroll.sources.folders import Folder
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,10 +69,41 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``, writing each result as Parquet under its stage's name and reading it back.
 
-    The results go to ``output_dir``, which must not hold them yet, or else to a new folder in ``spark.checkpoint.dir``.
+    The results go to ``output_dir``, or else to a new folder in ``spark.checkpoint.dir``. Stages that are there already
+    do not run again, so a stopped run continues where it was, and other documents need another folder.
     """
-    docs, folder = read_corpus_table(spark, sf_dir), output_dir or scratch_path(spark, "corpus")
+    docs, folder = read_corpus_table(spark, sf_dir), Folder(spark, output_dir or scratch_path(spark, "corpus"))
     for name, function in STAGES:
-        function(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        docs = _written_once(spark, folder, name, partial(function, spark, docs, sf_dir))
     return docs
+
+
+def training_sequences(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Write the token ids of every sequence that a finished run has planned to ``sequences``, and return them."""
+    folder = Folder(spark, output_dir)
+    docs, plan = (spark.read.parquet(folder / name) for name, _ in STAGES[-2:])
+    packed = follow_plan(token_pieces(docs, tokenizer_file(PACKING_VOCABULARY)), plan)
+    return _written_once(spark, folder, "sequences", partial(assemble_sequences, packed))
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run all stages and write the training sequences."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("--data", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--out", required=True, help="folder for the stages and sequences; repeat it to resume a run")
+    options, spark = parser.parse_args(arguments), build_session()
+    run(spark, options.data, options.out)
+    training_sequences(spark, options.out)
+
+
+def _written_once(spark: SparkSession, folder: Folder, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """A result gets its name only once it is whole, so what a stopped write leaves behind is never read."""
+    if name not in folder.names():
+        attempt = f"_unfinished/{name}-{uuid.uuid4().hex}"
+        compute().write.parquet(folder / attempt)
+        folder.rename(attempt, name)
+    return spark.read.parquet(folder / name)
+
+
+if __name__ == "__main__":
+    main()
