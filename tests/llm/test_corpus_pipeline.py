@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+from unittest import mock
+
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.corpora import ODD_TEXTS, assert_extras_untouched, prose, table, with_clashing_columns
+from tillroll.llm.queries import PACKING_VOCABULARY
+from tillroll.llm.tokens import TOKEN_ID, tokenizer_file
 from tillroll.scratch import stage
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -42,3 +48,26 @@ def test_every_stage_takes_odd_rows_by_itself(spark, name, function):
 def test_an_empty_table_passes_through_the_whole_run(spark, tmp_path):
     table(spark, [], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_stopped_run_continues_and_its_sequences_hold_the_ids_of_every_kept_document(spark, tmp_path):
+    texts, out = {doc: prose(doc, 1500 if doc == 1 else 60) for doc in range(12)}, str(tmp_path / "out")
+    rows = [(doc, text, "en", None, None) for doc, text in [*texts.items(), (20, texts[3]), (21, "too short")]]
+    table(spark, rows, SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
+    *cleaning, packing = corpus_pipeline.STAGES
+    failing = (packing[0], lambda _, docs, __: docs.selectExpr("string(raise_error('stopped for the test')) AS ids"))
+    with mock.patch.object(corpus_pipeline, "STAGES", [*cleaning, failing]), pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, str(tmp_path), out)
+    finished = [(name, mock.Mock(side_effect=AssertionError)) for name, _ in cleaning]
+    with mock.patch.object(corpus_pipeline, "STAGES", [*finished, packing]):
+        corpus_pipeline.main(["--data", str(tmp_path), "--out", out])
+
+    tokenizer = Tokenizer.from_file(tokenizer_file(PACKING_VOCABULARY))
+    whole = {doc: [*tokenizer.encode(text, add_special_tokens=False).ids, 0] for doc, text in texts.items()}
+    expected = [(doc, ids[start : start + 2048]) for doc, ids in whole.items() for start in range(0, len(ids), 2048)]
+    found = [
+        (doc, ids.tolist())
+        for row in spark.read.parquet(f"{out}/sequences").collect()
+        for doc, ids in zip(row.doc_ids, np.split(np.frombuffer(row.ids, TOKEN_ID), row.offsets[1:]), strict=True)
+    ]
+    assert len(expected) > len(texts) and sorted(found) == sorted(expected)
