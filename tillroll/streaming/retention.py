@@ -38,7 +38,7 @@ class LiveRetention(ScreenedJob):
         The salt spreads a busy user over all tasks, and bounds the visits that are kept of one month.
         """
         month = period_start("transaction_date", "M").alias("active_in")
-        salt = F.pmod(F.hash("transaction_date"), F.lit(shuffle_tasks(self.spark))).alias("salt")
+        salt = F.pmod(F.spark_partition_id(), F.lit(shuffle_tasks(self.spark))).alias("salt")
         delivered = screen(stream, self.bounds).select("user_id", month, salt).dropDuplicates().drop("salt")
         [history_folder] = self._history.folders()
         history = parquet_stream(self.spark, history_folder, self._history.read().schema)
