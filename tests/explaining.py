@@ -39,5 +39,18 @@ def rows_scanned(collected: DataFrame) -> int:
     return sum(scan.metrics().apply("numOutputRows").value() for scan in scans if "Scan parquet" in scan.nodeName())
 
 
+def rows_shuffled(collected: DataFrame) -> int:
+    """How many rows the shuffles of a collected result have written, not counting those before its checkpoints."""
+    total, nodes = 0, [collected._jdf.queryExecution().executedPlan().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange":
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+        if node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        nodes += [node.children().apply(index) for index in range(node.children().size())]
+    return total
+
+
 def _plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]

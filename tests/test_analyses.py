@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 import tillroll
 from tests.comparing import assert_same_rows
 from tests.datasets import SHOP, at, line, purchases
+from tests.explaining import rows_shuffled
 from tillroll.operators import activity, segments, series, spending, suspects
+from tillroll.operators.sales import sales_rollup
 from tillroll.scratch import small_frame
 
 LOW, MEDIUM, HIGH = "low_spenders", "medium_spenders", "high_spenders"
@@ -135,3 +137,21 @@ def test_the_reports_agree_with_each_other_for_any_rows_and_partitioning(spark,
     first_periods = [row for row in reports["cohort_retention"] if row.period == 0]
     assert {row.retention_rate for row in first_periods} == {100.0}
     assert sum(row.cohort_size for row in first_periods) == len({row[0] for row in rows})
+
+
+def test_the_rollup_does_not_copy_its_buyers_once_per_level(spark):
+    rollup = sales_rollup(sales_of(spark, [line(user) for user in range(1000)]))
+    assert [row.buyers for row in rollup.collect()] == [1000] * 6
+    assert 1000 <= rows_shuffled(rollup) < 2100
+
+
+def test_the_rollup_counts_lines_without_a_user_but_no_buyer_for_them(spark):
+    lines = [line(None), line(1), line(1, when="2024-03-01"), line(1, when=None), line(None, category="Toys")]
+    undated = [("all", category, 1, 1) for category in ("Books", None)] * 2
+    expected = [
+        *(("2024-01", *row) for row in [("Books", 2, 1), ("Toys", 1, 0), (None, 3, 1)]),
+        *(("2024-03", category, 1, 1) for category in ("Books", None)),
+        *(("2024", *row) for row in [("Books", 3, 1), ("Toys", 1, 0), (None, 4, 1)]),
+        *(("all", *row) for row in [("Books", 4, 1), ("Toys", 1, 0), (None, 5, 1)]),
+    ]
+    assert_same_rows(sales_rollup(sales_of(spark, lines)).drop("units", "total_amount"), expected + undated)

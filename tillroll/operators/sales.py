@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import line_amount, money_sum, percent, round_money
 from tillroll.functions.periods import add_periods, calendar_date, month_label, period_start
 from tillroll.operators.ranking import top_per_group
+from tillroll.session import shuffle_tasks
 
 
 def with_line_total(rows: DataFrame) -> DataFrame:
@@ -83,17 +84,42 @@ def sales_rollup(rows: DataFrame) -> DataFrame:
     Each period has a row per category, and one across categories in which ``item_category`` is null.
     """
     month = period_start("transaction_date", "M").alias("month")
-    # Spark copies every row once per level, so the lines are summed as far as possible first.
-    subtotals = rows.groupBy(month, "item_category", "user_id").agg(
-        F.count("*").alias("lines"), *(F.sum(name).alias(name) for name in ("quantity", "total_amount"))
-    )
-    dated = subtotals.withColumn("year", F.year("month"))
+    sums = [F.sum(name).alias(name) for name in ("lines", "quantity", "total_amount")]
+    subtotals = rows.withColumn("lines", F.lit(1)).groupBy(month, "item_category", "user_id").agg(*sums)
+    # A user has at most one subtotal per month and category. A fixed number of tasks keeps Spark from merging them.
+    by_user = subtotals.repartition(shuffle_tasks(rows.sparkSession), "user_id")
+    # Counted only where they first appear in a period, buyers add up like the other figures. Spark copies every row
+    # once per level, and this leaves it just one row per month and category to copy.
+    firsts = _first_appearances("category", "user_id", "item_category") | _first_appearances("shop", "user_id")
+    newcomers = [F.count(F.when(F.col(name), F.col("user_id"))).alias(name) for name in firsts]
+    cells = by_user.withColumns(firsts).groupBy("month", "item_category").agg(*sums, *newcomers)
+    dated = cells.withColumn("year", F.year("month"))
     levels = [[*period, *category] for period in (["month"], ["year"], []) for category in (["item_category"], [])]
     totals = dated.groupingSets(levels, "month", "year", "item_category").agg(
         F.sum("lines").alias("line_count"),
         F.sum("quantity").alias("units"),
         money_sum().alias("total_amount"),
-        F.count_distinct("user_id").alias("buyers"),
+        F.when(F.grouping("item_category") == 0, _buyers("category")).otherwise(_buyers("shop")).alias("buyers"),
     )
     label = F.coalesce(month_label("month"), F.lpad(F.col("year").cast("string"), 4, "0"), F.lit("all"))
     return totals.select(label.alias("period_label"), "item_category", "line_count", "units", "total_amount", "buyers")
+
+
+def _first_appearances(scope: str, *keys: str) -> dict[str, Column]:
+    """Whether a row is the first with its ``keys`` in its ``month``, in its year, and ever."""
+    history, month = Window.partitionBy(*keys).orderBy("month"), F.col("month")
+    is_first, previous = F.row_number().over(history) == 1, F.lag(month).over(history)
+    return {
+        f"{scope}_month": is_first | ~previous.eqNullSafe(month),
+        f"{scope}_year": is_first | ~F.year(previous).eqNullSafe(F.year(month)),
+        f"{scope}_ever": is_first,
+    }
+
+
+def _buyers(scope: str) -> Column:
+    """An aggregate for the counted ``_first_appearances`` that belong to the period of a grouping set."""
+    return (
+        F.when(F.grouping("month") == 0, F.sum(f"{scope}_month"))
+        .when(F.grouping("year") == 0, F.sum(f"{scope}_year"))
+        .otherwise(F.sum(f"{scope}_ever"))
+    )
