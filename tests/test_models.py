@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, connect
 from tests.datasets import SHOP, at, line, purchases
+from tests.explaining import rows_shuffled
 from tillroll import customer_segments, with_line_total
 from tillroll.functions.labels import SPEND_SEGMENTS
 from tillroll.models.clusters import CustomerClusters
@@ -188,6 +189,25 @@ def test_offers_equal_those_from_scoring_every_article_for_every_user(spark, con
     assert_same_rows(recommend_items(rows), expected)
 
 
+def test_a_user_who_owns_most_articles_does_not_send_the_candidates_of_all_through_a_shuffle(spark, configure):
+    owned = {user: {user % 5, user} for user in range(1000)} | {-1: set(range(995)), -2: set(range(123))}
+    rows = purchases(spark, [line(user, item) for user, items in owned.items() for item in items])
+    buyers = Counter(item for items in owned.values() for item in items)
+    expected = [
+        (user, rank, item, buyers[item] / buyers.total())
+        for user, items in owned.items()
+        for rank, item in enumerate(sorted(buyers.keys() - items)[:10], 1)
+    ]
+    shuffled = []
+    for threshold in ("10MB", "10kB"):
+        configure("spark.sql.autoBroadcastJoinThreshold", threshold)
+        offers = recommend_items(rows)
+        assert_same_rows(offers, expected)
+        shuffled.append(rows_shuffled(offers))
+    with_catalogue_broadcast, without = shuffled
+    assert without < 1.5 * with_catalogue_broadcast
+
+
 def test_offers_are_bought_more_often_than_best_sellers_on_held_back_days(spark, large_data):
     lines = lines_by_age(large_data)
     past = lines[lines.age >= 90][["user_id", "item_id"]].drop_duplicates()

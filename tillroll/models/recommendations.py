@@ -23,6 +23,8 @@ from tillroll.scratch import checkpoint
 
 # A shelf lists articles by popularity. Each category has one, known by an odd number, and this one lists them all.
 _BEST_SELLERS = 0
+# Few users reach beyond so many articles of a shelf. This decides only how articles are looked up, not which.
+_FRONT = 128
 
 
 def recommend_items(rows: DataFrame, offers: int = 10, prior: float = 3.0) -> DataFrame:
@@ -43,7 +45,7 @@ def recommend_items(rows: DataFrame, offers: int = 10, prior: float = 3.0) -> Da
     catalogue = _catalogue(items)
 
     interests = _weigh(_interests(owned, items, catalogue, offers), prior)
-    candidates = _look_up(fan_out(interests, F.col("reach"), "step"), F.col("shelf_start") + F.col("step"), catalogue)
+    candidates = _candidates(interests, catalogue)
     score = F.col("weight") * F.col("buyers")
     scored = candidates.where(score >= F.col("sure_score")).select("user_id", "item_id", score.alias("score"))
     # An article can be found on two shelves. The score from its category's, which is the higher, is the true one.
@@ -67,11 +69,26 @@ def _catalogue(items: DataFrame) -> DataFrame:
     return checkpoint(running_sums(_on_both_shelves(items), order, {"position": F.lit(1)}))
 
 
-def _look_up(rows: DataFrame, position: Column, catalogue: DataFrame) -> DataFrame:
-    """Add the ``item_id`` and ``buyers`` found at a position of the catalogue."""
-    rows = rows.withColumn("position", position)
-    demand = rows.groupBy("position").agg(F.count("*").alias("row_count"))
-    return attach(rows, catalogue.drop("shelf").join(demand, "position"), ["position"]).drop("position")
+def _candidates(interests: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Each interest once for every article within its ``reach``."""
+    front = interests.withColumn("step", F.explode(F.sequence(F.lit(0), F.least("reach", F.lit(_FRONT)) - 1)))
+    back = fan_out(interests, F.col("reach") - _FRONT, "step").withColumn("step", F.col("step") + _FRONT)
+    return _look_up(front, back, catalogue)
+
+
+def _look_up(front: DataFrame, back: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """The rows of both, with the ``item_id`` and ``buyers`` found ``step`` places after their ``shelf_start``.
+
+    The fronts of the shelves stay small enough to broadcast as articles are added. Looked up together with the
+    rest, a single user who owns much of the catalogue would make the rows of all others go through a shuffle.
+    """
+
+    def with_articles(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("position", F.col("shelf_start") + F.col("step"))
+        demand = rows.groupBy("position").agg(F.count("*").alias("row_count"))
+        return attach(rows, catalogue.drop("shelf").join(demand, "position"), ["position"]).drop("position", "step")
+
+    return with_articles(front).unionByName(with_articles(back))
 
 
 def _interests(owned: DataFrame, items: DataFrame, catalogue: DataFrame, offers: int) -> DataFrame:
@@ -90,7 +107,8 @@ def _interests(owned: DataFrame, items: DataFrame, catalogue: DataFrame, offers:
     )
     needed = F.col("owned") + offers
     interests = checkpoint(attach(counted, shelves, ["shelf"]).withColumn("reach", F.least(needed, "shelf_size")))
-    at_reach = _look_up(interests, F.col("shelf_start") + F.col("reach") - 1, catalogue)
+    last, in_front = interests.withColumn("step", F.col("reach") - 1), F.col("step") < _FRONT
+    at_reach = _look_up(last.where(in_front), last.where(~in_front), catalogue)
     return at_reach.withColumn("sure_buyers", F.when(F.col("reach") == needed, F.col("buyers")).otherwise(0))
 
 
