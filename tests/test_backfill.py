@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tests.datasets import SHOP, line, purchases
+from tests.explaining import run_explained
 from tillroll import CleansingRules, analyze, backfill_reports, cleanse, with_line_total
 
 JANUARY, FEBRUARY, MARCH, APRIL = (date(2024, month, 1) for month in (1, 2, 3, 4))
@@ -41,3 +43,20 @@ def test_a_row_can_survive_one_run_only_and_a_rerun_replaces_just_its_own_months
     corrected = [line(when="2024-02-01"), line(price=2.0, quantity=2, when="2024-03-01"), line(when="2024-04-01")]
     backfill_reports(purchases(spark, corrected), folder, FEBRUARY, MARCH)
     assert spend_of(folder, 1) == {JANUARY: 40, MARCH: 14, APRIL: 70}
+
+
+def test_the_subtotals_of_users_are_not_shuffled_once_per_run(spark, folder):
+    def backfill(*_):
+        backfill_reports(purchases(spark, HISTORY), folder)
+        return folder.divided_table("user_spend", "run_month").read()
+
+    _, plans = run_explained(backfill, spark, folder.path, with_writes=True)
+    by_user = re.findall(r"Exchange hashpartitioning.*user_id.*", "\n".join(plans))
+    assert by_user and not any("run_month" in shuffle for shuffle in by_user)
+
+
+def test_decimal_totals_are_rounded_only_once(spark, folder):
+    lines = [line(price=1.00000025, when="2024-01-05"), line(price=2.00000024, when="2024-02-05")]
+    rows = purchases(spark, lines).withColumn("item_price", F.col("item_price").cast("decimal(12,8)"))
+    backfill_reports(rows, folder, rules=CleansingRules(outlier_columns=()))
+    assert spend_of(folder, 1) == {JANUARY: 1, FEBRUARY: 3}
