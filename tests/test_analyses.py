@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date, timedelta
 from decimal import Decimal
 
@@ -94,6 +95,43 @@ def test_a_burst_goes_on_for_as_long_as_no_pause_exceeds_a_minute(spark):
     assert_same_rows(bursts, [(times[0], times[2], 3), (times[4], times[5], 2)])
 
 
+def single_lines(count):
+    return [line(user=user) for user in range(100, 100 + count)]
+
+
+@pytest.mark.parametrize("copies", [2, 5000])
+def test_lines_are_shuffled_once_for_bursts_and_a_flood_of_copies_is_merged_first(spark, copies):
+    bursts = suspects.double_submissions(purchases(spark, [*single_lines(10_000), *[line()] * copies]))
+    assert_same_rows(bursts, [(*line(), line()[5], copies)])
+    assert rows_shuffled(bursts) < 10_100
+
+
+@pytest.mark.parametrize("other_lines", [0, 10_000])
+def test_bursts_of_odd_lines_are_the_same_whether_or_not_they_crowd_the_table(spark, other_lines):
+    def after(seconds):
+        return at("2023-12-31 23:59:30") + timedelta(seconds=seconds)
+
+    # Made up for the test, and corrupted on purpose.
+    incomplete = [line(**{name: None}) for name in ("user", "item", "category", "price", "quantity", "when")]
+    rows = [
+        *[*incomplete, line(price=math.nan)] * 2,
+        *(line(2, when=after(seconds)) for seconds in (0, 0, 60, 60, 120, 180.000001, 300, 300)),
+        *(line(3, price=price, when=after(seconds)) for price, seconds in [(0.0, 0), (-0.0, 45)]),
+        *[line(4, category="", price=math.inf, when=after(0))] * 2,
+        *(line(5, quantity=quantity) for quantity in (1, 2)),
+    ]
+    bursts = suspects.double_submissions(purchases(spark, [*rows, *single_lines(other_lines)])).collect()
+    expected = [
+        (*line(2, when=after(0)), after(120), 5),
+        (*line(2, when=after(300)), after(300), 2),
+        (*line(3, price=0.0, when=after(0)), after(45), 2),
+        (*line(4, category="", price=math.inf, when=after(0)), after(0), 2),
+    ]
+    assert_same_rows(bursts, expected)
+    assert all(math.copysign(1, burst.item_price) == 1 for burst in bursts)
+    assert_same_rows(suspects.double_submissions(purchases(spark, single_lines(other_lines))), [])
+
+
 def test_a_flat_baseline_has_no_z_score_and_a_day_without_sales_can_be_a_slump(spark):
     totals = {n: 100.1 for n in range(28)} | {28: 101.0, 30: 100.0}
     days = [(date(2024, 1, 1) + timedelta(n), total) for n, total in totals.items()]
