@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import re
+from collections import Counter
 from datetime import date
 from itertools import permutations
 
@@ -10,8 +12,9 @@ import pytest
 
 from tests.comparing import assert_same_rows
 from tests.datasets import SHOP, deliveries, delivery, line, purchases, with_amount
+from tests.explaining import run_explained
 from tests.faults import stopped_before_publishing
-from tillroll import cleanse
+from tillroll import CleansingRules, cleanse
 from tillroll.plans import month_loads
 from tillroll.plans.appends import AppendOutcome, append_new_records, append_new_rows
 from tillroll.plans.refresh import DailySalesReport, UserSpendReport
@@ -103,6 +106,53 @@ def test_a_sync_follows_moved_bounds_into_untouched_months(spark, folder, names_
     assert_same_rows(sync(), [])
 
 
+def test_a_sync_scans_the_landed_rows_twice_and_compares_only_the_stored_months_in_doubt(spark, folder, configure):
+    configure("spark.sql.maxMetadataStringLength", 10_000)
+    landing, cleansed = folder.monthly_table("landing"), folder.monthly_table("cleansed")
+    month_loads.load_history(purchases(spark, SHOP), landing)
+    cleansed.replace_months(cleanse(landing.read()))
+    months = month_loads.load_extracts(extracts(spark, [(MARCH, line(when="2024-03-02"))]), landing)
+
+    def sync(*_):
+        return month_loads.sync_cleansed(landing.read(), cleansed, months)
+
+    _, plans = run_explained(sync, spark, folder.path, with_writes=True)
+    assert len(re.findall(r"FileScan .*/landing/", "\n".join(plans))) == 2
+    [comparison] = [plan for plan in plans if "is_fresh" in plan]
+    assert re.search(r"/cleansed/.*PartitionFilters: \[[^]]*month_start#\d+ = 2024-03-01", comparison)
+
+
+@pytest.mark.parametrize(
+    ("before", "after", "rules"),
+    [
+        ([280.0] * 5, [], CleansingRules()),
+        ([], [280.0] * 5, CleansingRules()),
+        ([10.0], [280.0, 280.0, 290.0, 310.0], CleansingRules(threshold=2.5, drop_duplicates=True)),
+        ([10.0], [math.inf], CleansingRules()),
+        ([math.inf], [10.0, None, math.nan], CleansingRules()),
+    ],
+    ids=["narrower", "wider", "without_duplicates", "to_empty", "from_empty"],
+)
+def test_a_sync_keeps_every_other_copy_in_a_month_that_it_rewrites(spark, folder, before, after, rules):
+    # Made up for the test, and corrupted on purpose.
+    incomplete = [line(**{name: None}) for name in ("user", "item", "category", "price", "quantity", "when")]
+    untouched = [*SHOP * 4, *incomplete, *[line(price=300.0, when="2024-01-31 23:59:59.999999")] * 2]
+    old, new = (
+        purchases(spark, [*untouched, *(line(price=price, when="2024-04-03") for price in prices)])
+        for prices in (before, after)
+    )
+    cleansed = folder.monthly_table("cleansed")
+    cleansed.replace_months(cleanse(old, rules))
+    stored, wanted = Counter(cleansed.read().drop("month_start").collect()), Counter(cleanse(new, rules).collect())
+    inserts = [(*row, "insert", copies) for row, copies in (wanted - stored).items()]
+    deletes = [(*row, "delete", copies) for row, copies in (stored - wanted).items()]
+    assert any(change[5].date() < APRIL for change in inserts + deletes)
+
+    for expected in (inserts + deletes, []):
+        assert_same_rows(month_loads.sync_cleansed(new, cleansed, [date(2024, 4, 17)], rules), expected)
+        assert_same_rows(cleansed.read().drop("month_start"), wanted.elements())
+
+
 def test_a_batch_is_added_to_the_stored_spend_once(spark, folder):
     UserSpendReport(folder).build(purchases(spark, SHOP))
     batch = deliveries(

@@ -6,7 +6,7 @@ cannot be final when it lands.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -56,23 +56,42 @@ def sync_cleansed(
     """Make ``cleansed`` equal to a fresh cleansing of all ``landed`` rows, and return the ``row_changes`` made.
 
     Only months with a change are rewritten. Naming all months reloaded since the last sync makes the comparison
-    much smaller too: in any other month, only rows between the old and the new bounds can have changed sides.
+    much smaller too: in any other month, only rows between the old and the new bounds can have changed sides. The
+    wanted rows in doubt are then set aside once, for both the comparison and the rewrite, and the others are kept
+    as they are stored.
     """
-    stored = cleansed.read().drop("month_start")
-    wanted, bounds = cleanse_with_bounds(landed.drop("month_start"), rules)
+    stored, month = cleansed.read(), F.col("month_start")
+    fresh, bounds = cleanse_with_bounds(landed.drop("month_start"), rules)
     in_doubt = F.lit(True)
     if reloaded_months is not None:
-        in_doubt = dated_in(reloaded_months) | ~bounds.passes() | ~_within_extremes(stored, rules.outlier_columns)
-    changes = stage(row_changes(stored.where(in_doubt), wanted.where(in_doubt)), "changes")
+        fails = ~F.coalesce(bounds.passes(), F.lit(False))
+        extremes, failing_months = _extremes_and_months(stored, rules.outlier_columns, fails)
+        # Put in terms of the dividing column, so that the files of all other months stay closed.
+        is_reloaded = month.isin([day.replace(day=1) for day in reloaded_months])
+        in_doubt = is_reloaded | (month.isin(failing_months) & fails)
+        fresh = stage(fresh.where(dated_in(reloaded_months) | ~_within_extremes(extremes)), "in-doubt")
+    changes = stage(row_changes(stored.where(in_doubt).drop("month_start"), fresh), "changes")
     if changed_months := months_of(changes):
-        cleansed.replace_months(wanted.where(dated_in(changed_months)), changed_months)
+        kept = stored.where(month.isin(changed_months) & ~in_doubt).drop("month_start")
+        cleansed.replace_months(kept.unionByName(fresh.where(dated_in(changed_months))), changed_months)
     return changes
 
 
-def _within_extremes(stored: DataFrame, columns: Sequence[str]) -> Column:
+def _extremes_and_months(
+    stored: DataFrame, columns: Sequence[str], condition: Column
+) -> tuple[dict[str, list], list[date]]:
+    """From one scan, the smallest and largest value of each column, and the months where a row meets ``condition``."""
+    monthly = [F.array(F.min(name), F.max(name)).alias(name) for name in columns]
+    overall = [F.array(F.min(F.array_min(name)), F.max(F.array_max(name))) for name in columns]
+    by_month = stored.groupBy("month_start").agg(F.bool_or(condition).alias("is_met"), *monthly)
+    met_in = F.collect_list(F.when(F.col("is_met"), F.col("month_start")))
+    [(months, *extremes)] = by_month.agg(met_in, *overall).collect()
+    return dict(zip(columns, extremes, strict=True)), months
+
+
+def _within_extremes(extremes: Mapping[str, Sequence]) -> Column:
     """True for rows between the stored extremes, which the old bounds therefore let through."""
-    [extremes] = stored.agg(*(F.array(F.min(name), F.max(name)).alias(name) for name in columns)).collect()
     within = F.lit(True)
-    for name in columns:
-        within &= F.col(name).between(*extremes[name])
+    for name, (smallest, largest) in extremes.items():
+        within &= F.col(name).between(smallest, largest)
     return F.coalesce(within, F.lit(False))
