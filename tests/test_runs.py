@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date
 from functools import partial
+from pathlib import Path
 from unittest import mock
 
 import pyarrow.parquet as pq
@@ -16,6 +18,7 @@ from tillroll import ResumableRun, analyze, cleanse, run_etl, run_monthly, with_
 from tillroll.plans.incremental_run import run_incremental
 from tillroll.plans.reports import REPORT_NAMES
 from tillroll.sources.database import embedded_database
+from tillroll.sources.folders import Folder
 from tillroll.sources.tables import write_together
 from tillroll.streaming.ingest import InboxIngest
 
@@ -111,6 +114,55 @@ def test_a_resumed_run_redoes_no_finished_stage_and_stores_every_row_once(spark,
     assert_same_rows(target.read(), with_amount(SHOP * 2))
 
 
+def stop_while_storing(trigger):
+    with pytest.raises(InterruptedError):
+        trigger(before_commit=mock.Mock(side_effect=InterruptedError)).run()
+
+
+# Made up for the test, and corrupted on purpose.
+INCOMPLETE = [line(user=None), line(category=None), line(price=math.nan), line(when=None)]
+
+
+@pytest.mark.parametrize("complete", [SHOP * 2, []], ids=["repeated", "empty"])
+def test_a_resumed_run_checks_and_commits_the_files_that_it_has_written(spark, folder, tmp_path, complete):
+    source, target = partial(purchases, spark, complete + INCOMPLETE), folder.table("transactions")
+    trigger = partial(ResumableRun, spark, tmp_path / "runs", "2024-03", source, folder, target)
+    stop_while_storing(trigger)
+    written = {file.name for file in Path(target.path).rglob("*.parquet")}
+    stop_while_storing(trigger)
+    assert not target.exists()
+
+    checked = []
+    assert trigger(before_commit=lambda rows: checked.extend(rows.collect())).run() == ["store"]
+    assert {file.name for file in Path(target.path).rglob("*.parquet")} == written
+    assert_same_rows(checked, with_amount(complete))
+    assert_same_rows(target.read(), with_amount(complete))
+
+
+def test_a_resumed_run_takes_over_only_its_own_files_and_only_if_none_is_lost(spark, folder, tmp_path):
+    target = folder.table("transactions")
+    march, april = (
+        partial(ResumableRun, spark, tmp_path / "runs", name, partial(purchases, spark, rows), folder, target)
+        for name, rows in (("2024-03", SHOP), ("2024-04", SHOP[:5]))
+    )
+    stop_while_storing(march)
+    max(Path(target.path).rglob("*.parquet")).unlink()
+    stop_while_storing(april)
+
+    march().run()
+    assert_same_rows(target.read(), with_amount(SHOP))
+    april().run()
+    assert_same_rows(target.read(), with_amount(SHOP + SHOP[:5]))
+
+
+def test_an_append_that_failed_midway_is_written_anew(spark, folder, tmp_path):
+    rows, target, journal = purchases(spark, SHOP), folder.table("transactions"), Folder(spark, tmp_path / "journal")
+    with pytest.raises(Exception, match=STOP):
+        target.append_resumably(failing_midway(rows), "2024-03", journal)
+    assert [target.append_resumably(rows, "2024-03", journal) for _ in range(2)] == [True, False]
+    assert_same_rows(target.read(), SHOP)
+
+
 def test_an_incremental_run_lands_only_new_files_but_judges_all_rows_afresh(spark, folder, tmp_path):
     ingest, inbox = InboxIngest(spark, tmp_path / "ingest", keep_rejected=True), write_files(tmp_path / "inbox")
     costly = line(price=900.0, when="2023-06-01")

@@ -14,7 +14,7 @@ from tillroll.schema import EXPORT_SCHEMA
 from tillroll.sources.csv_export import extract_csv
 from tillroll.sources.folders import Folder
 from tillroll.sources.loads import BeforeCommit, checked_load_name
-from tillroll.sources.tables import Table, TableFolder, TableStore
+from tillroll.sources.tables import ParquetTable, Table, TableFolder, TableStore
 
 STAGES = ("extract", "cleanse", "transform", "store")
 
@@ -56,7 +56,8 @@ class ResumableRun:
     A stage is recorded as finished after its work. Should the run stop between the two, the stage runs again, which
     is harmless because its writes either replace or carry the run's name. A resumed run keeps the input that it has
     extracted, so corrected input needs a new name. ``before_commit`` is a last check, such as one of control totals
-    or of a deadline, that can stop the run before its rows become visible.
+    or of a deadline, that can stop the run before its rows become visible. A ``ParquetTable`` then keeps the written
+    rows hidden, and the resumed run checks and commits them without writing them again.
     """
 
     def __init__(
@@ -76,6 +77,7 @@ class ResumableRun:
         outputs = TableFolder(spark, f"{runs_folder}/run-{run_name}")
         self._extracted, self._cleansed = outputs.table("extracted"), outputs.table("cleansed")
         self._finished = Folder(spark, f"{outputs.path}/finished")
+        self._journal = Folder(spark, f"{outputs.path}/written")
 
     def finished_stages(self) -> list[str]:
         """The stages that need not run again, in order."""
@@ -102,4 +104,8 @@ class ResumableRun:
         publish_reports(with_line_total(self._cleansed.read()), self.reports)
 
     def _store(self) -> None:
-        self.target.append(with_line_total(self._cleansed.read()), self.name, self.before_commit)
+        enriched = with_line_total(self._cleansed.read())
+        if isinstance(self.target, ParquetTable):
+            self.target.append_resumably(enriched, self.name, self._journal, self.before_commit)
+        else:
+            self.target.append(enriched, self.name, self.before_commit)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 from contextlib import suppress
+from pathlib import PurePosixPath
 from threading import Barrier, BrokenBarrierError
 from typing import Protocol
 
@@ -11,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.session import side_by_side
 from tillroll.sources.divided import BucketedTable, DividedTable, MonthlyTable
+from tillroll.sources.folders import Folder
 from tillroll.sources.loads import BeforeCommit, LoadedTable
 from tillroll.sources.records import RECORD_KEY, RecordTable
 
@@ -43,6 +46,33 @@ class ParquetTable(LoadedTable):
         self._require_same_columns(rows)
         return self._write(rows, "append", load, before_commit)
 
+    def append_resumably(
+        self, rows: DataFrame, load: str, journal: Folder, before_commit: BeforeCommit | None = None
+    ) -> bool:
+        """``append``, for attempts that are sure to bring the same rows and have a ``journal`` to themselves.
+
+        An attempt lists its files there once all are written. If it is then stopped, the next one checks and commits
+        these files instead of writing the rows again, unless a file has come or gone in the meantime.
+        """
+        drafts, check = Folder(self.spark, self._folder / "_unfinished"), before_commit or (lambda _: None)
+
+        def listing(attempt: str) -> str:
+            return json.dumps(drafts.names(attempt))
+
+        def list_and_check(written: DataFrame) -> None:
+            attempt = PurePosixPath(written.inputFiles()[0]).parent.name
+            journal.write_text(attempt, listing(attempt))
+            check(written)
+
+        whole = next((attempt for attempt in journal.names() if journal.read_text(attempt) == listing(attempt)), None)
+        if whole is None or self.has_load(load):
+            return self.append(rows, load, list_and_check)
+        self._require_same_columns(rows)
+        check(self.spark.read.schema(rows.schema).parquet(drafts / whole))
+        with self._new_load("append", load, rows.schema) as draft:
+            drafts.rename(whole, PurePosixPath(draft.path).name)
+        return True
+
     def replace(self, rows: DataFrame, load: str | None = None, before_commit: BeforeCommit | None = None) -> bool:
         """Make ``rows``, which may be computed from this very table, its new content."""
         return self._write(rows, "replace", load, before_commit)
